@@ -49,7 +49,7 @@ class Draws:
             pick = F.aggregate(F.array_sort(picks), rank, lambda free, taken: free + (free >= taken).cast("bigint"))
             return F.array_append(picks, pick)
 
-        ranks = F.array(*(self.below(f"{purpose}:{n}", bound - n) for n in range(count)))
+        ranks = F.array(*(self.below(f"{purpose}:{n}", bound - n) for n in range(count))).cast("array<bigint>")
         return F.aggregate(ranks, F.array().cast("array<bigint>"), add_pick)
 
     def uuid(self, purpose: str) -> Column:

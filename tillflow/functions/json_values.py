@@ -1,7 +1,7 @@
 """Typed values from JSON and back.
 
-JSON is read as `variant`, which remembers each member's JSON type. `from_json` would turn a number into text for a
-string column, and keep the first members of a message that was cut off.
+`from_json` reads numbers strictly, but turns any value into text for a string field and knows no 1 or 0 for a
+boolean. Such members are therefore read as `variant`, which remembers the JSON type, and checked afterwards.
 """
 
 from __future__ import annotations
@@ -14,48 +14,59 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import epoch_millis, from_epoch_millis
 from tillflow.schema import Field
 
-_END_MARK = "end of document"
+# The session settings that parsing relies on: a mistyped member spares its neighbours, and a name may repeat.
+PARSER_SETTINGS = {"spark.sql.json.enablePartialResults": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_NUMBER_TYPES = {"int": "int", "bigint": "bigint", "timestamp_ntz": "bigint"}
 
-def parse_document(text: Column) -> Column:
-    """Parse `text` for `document_root`.
 
-    The parser stops after the first value, so the text goes into an array with an end mark to expose trailing junk.
+def _enclosed(text: Column) -> Column:
+    # Spark's parsers stop after the first value. Inside an array with an end mark, trailing junk shows.
+    return F.concat(F.lit('{"items":['), text, F.lit('],"end":true}'))
+
+
+def parse_object(text: Column, layout: str) -> Column:
+    """Parse `text` in one pass, reading only the members of the struct type `layout`. See `parsed_object`."""
+    return F.from_json(_enclosed(text), f"items array<{layout}>, end boolean, fault string", _STRICT)
+
+
+def parsed_object(parsed: Column, text: Column) -> Column:
+    """The struct that `parse_object` read, or null unless `text` is exactly one valid JSON object.
+
+    The parser flags mistyped members and broken syntax alike, so the few flagged texts get a second look.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    is_valid = parsed["fault"].isNull() | F.try_parse_json(_enclosed(text)).isNotNull()
+    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1) & is_valid, F.get(parsed["items"], 0))
+
+
+def has_member(text: Column, name: str) -> Column:
+    """Whether the JSON object `text` has a member of that name, even a null one. Parses only likely texts."""
+    return text.contains(f'"{name}"') & F.array_contains(F.json_object_keys(text), name)
 
 
-def document_root(document: Column, members: Iterable[str]) -> Column:
-    """The named members of a parsed document as a struct of variants, or null unless it is one JSON object."""
-    layout = ", ".join(f"{name}: variant" for name in members)
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(document, "$[0]", f"struct<{layout}>"))
+def wire_type(*data_types: str) -> str:
+    """The type to read a member as, if it holds a column of any of `data_types`."""
+    first, *others = set(data_types)
+    return "variant" if others else _NUMBER_TYPES.get(first, "variant")
 
 
-def typed(value: Column, data_type: str) -> Column:
-    """A variant as `data_type`, or null if it has another JSON type.
+def typed(value: Column, read_as: str, data_type: str) -> Column:
+    """A member that was read as its `wire_type`, as `data_type`, or null if it has another JSON type.
 
     Times are epoch milliseconds, and booleans may be 1 or 0.
     """
     if data_type == "timestamp_ntz":
-        return from_epoch_millis(typed(value, "bigint"))
+        return from_epoch_millis(typed(value, read_as, "bigint"))
+    if read_as != "variant":
+        return value
     json_type = F.schema_of_variant(value)
     if data_type == "boolean":
-        is_flag = (json_type == "BOOLEAN") | typed(value, "bigint").isin(0, 1)
+        is_flag = (json_type == "BOOLEAN") | typed(value, read_as, "bigint").isin(0, 1)
         return F.when(is_flag, value.try_cast("boolean"))
     return F.when(json_type == ("STRING" if data_type == "string" else "BIGINT"), value.try_cast(data_type))
 
 
-def member(holder: Column, name: str, data_type: str) -> Column:
-    """A member of a JSON object as `data_type`, or null if it is missing or mistyped."""
-    return typed(F.try_variant_get(holder, f"$.{name}", "variant"), data_type)
-
-
-def member_names(holder: Column) -> Column:
-    """The distinct member names of a JSON object."""
-    return F.map_keys(holder.try_cast("map<string, variant>"))
-
-
 def compact_json(*members: Column | str) -> Column:
     """A compact JSON object, with nulls written out."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
@@ -63,10 +74,9 @@ def compact_json(*members: Column | str) -> Column:
 
 def row_json(row: Column, fields: Iterable[Field]) -> Column:
     """A row struct as JSON under the source database's column names, or null for no row."""
-    members = [
-        (epoch_millis(row[field.name]) if field.data_type == "timestamp_ntz" else row[field.name]).alias(
-            field.source_name
-        )
-        for field in fields
-    ]
-    return F.when(row.isNotNull(), compact_json(*members))
+
+    def member(field: Field) -> Column:
+        value = row[field.name]
+        return (epoch_millis(value) if field.data_type == "timestamp_ntz" else value).alias(field.source_name)
+
+    return F.when(row.isNotNull(), compact_json(*map(member, fields)))

@@ -27,7 +27,7 @@ def order_parts(
 
     A header is the part whose `product_id` is null.
     """
-    return change_messages(messages, [ORDER_HEADERS, ORDER_DETAILS], ops).select(
+    return change_messages(messages, [ORDER_HEADERS, ORDER_DETAILS], [*header, *line], ops).select(
         F.col("row_id").alias("order_id"),
         F.when(is_table(ORDER_DETAILS), F.col("product_id")).alias("product_id"),
         log_order().alias("log_order"),

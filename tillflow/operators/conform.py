@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.barrier import computed_once
 from tillflow.functions.csv_fields import field_at, parse_integer, split_fields
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import round_to_second, wall_clock
@@ -25,7 +26,7 @@ def bind_by_position(lines: DataFrame, table: Table, columns: Sequence[str | Non
     """
     records = lines.where(F.col("line_no") != 1).withColumn("_fields", split_fields(F.col("line_text")))
     bound = [field_at(F.col("_fields"), n).alias(name) for n, name in enumerate(columns or table.data_columns) if name]
-    return records.select(*lines.columns, *bound)
+    return records.select(*lines.columns, computed_once(*bound))
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:

@@ -40,12 +40,14 @@ class Urn:
         """An urn of `rows`, whose first column must be unique."""
         numbered = with_dense_index(rows, [], rows.columns[0], "_ticket")
         stored, metrics = measured(numbered, materialize, size=F.count("*"))
-        if not metrics["size"]:
-            raise ValueError(f"There is no {rows.columns[0]} to draw from")
         return cls(stored, metrics["size"])
 
     def take(self, rows: DataFrame, ticket: Column) -> DataFrame:
         """Add the columns of the urn's row with that ticket to each of `rows`."""
+        if not self.size:
+            if not rows.isEmpty():
+                raise ValueError(f"There is no {self.rows.columns[0]} to draw from")
+            ticket = F.lit(0)
         return join_to_one(rows.withColumn("_ticket", ticket), self.rows, "_ticket").drop("_ticket")
 
 
@@ -73,8 +75,9 @@ def generate_stores(
         )
     )
     n_cities = dict(streets.groupBy("region").agg(F.max("city_no") + 1).collect())
-    if not n_cities:
+    if size and not n_cities:
         raise ValueError(f"There are no places in {', '.join(weights)}")
+    n_cities = n_cities or dict.fromkeys(weights, 1)
     cities = streets.groupBy("region", "city_no").agg(F.count("*").alias("n_streets"))
 
     draws = Draws(seed, ("shop_id",))

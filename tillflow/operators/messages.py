@@ -3,67 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json_values import document_root, member, parse_document, typed
+from tillflow.functions.barrier import computed_once
+from tillflow.functions.json_values import PARSER_SETTINGS, has_member, parse_object, parsed_object, typed, wire_type
 from tillflow.functions.labels import first_label
+from tillflow.functions.times import from_epoch_millis
 from tillflow.operators.row_log import DATABASE, DELETE, INSERT, POSITION, SNAPSHOT, UPDATE, by_table, is_delete
 from tillflow.schema import ORDER_DETAILS, TABLES, Table
 
 COORDINATES = ("topic", "msg_partition", "msg_offset")
 ROW_OPS = (SNAPSHOT, INSERT, UPDATE, DELETE)
 
-_PAYLOAD_MEMBERS = ("before", "after", "source", "op")
+_FIELDS = [field for table in TABLES for field in table.fields]
+# How each member of an image is read. One layout serves all tables, so a message is parsed once whatever it holds.
+_MEMBER_TYPES = {
+    field.source_name: wire_type(*(other.data_type for other in _FIELDS if other.source_name == field.source_name))
+    for field in _FIELDS
+}
+_SOURCE = "struct<db: string, table: string, file: variant, pos: bigint, row: int, ts_ms: bigint>"
 
 
 def decode(
-    messages: DataFrame, database: str = DATABASE, tables: Sequence[Table] = TABLES, *, with_sides: bool = False
+    messages: DataFrame, tables: Sequence[Table] = TABLES, columns: Sequence[str] = (), database: str = DATABASE
 ) -> DataFrame:
     """Add what each message says about a row of `tables`, or the `reason` why it can't be applied.
 
     The new columns are `table_name`, `op`, the position, `committed_at`, the row key as `row_id` and `product_id`
-    (empty except for order lines), and `image`: the row as a variant, before a delete and after anything else.
-    `with_sides` adds the variants `before` and `after`. The value may be a bare payload or wrapped with its schema.
+    (empty except for order lines), and `image`: the row before a delete or after anything else, with its key and
+    the named `columns`, for `image_column`. The value may be a bare payload or wrapped with its schema.
     """
-    # JSON allows a member name to repeat, but Spark rejects such a document unless told otherwise.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    root, source, image = F.col("_root"), F.col("_payload.source"), F.col("image")
-    layout = ", ".join(f"{name}: variant" for name in _PAYLOAD_MEMBERS)
-    payload = F.when(root["payload"].isNotNull(), root["payload"].try_cast(f"struct<{layout}>")).otherwise(
-        F.struct(*(root[name].alias(name) for name in _PAYLOAD_MEMBERS))
-    )
-    file_number = F.regexp_extract(member(source, "file", "string"), r"\.([0-9]+)\z", 1)
-    is_line = F.col("table_name") == ORDER_DETAILS.source_name
+    for name, value in PARSER_SETTINGS.items():
+        messages.sparkSession.conf.set(name, value)
+    wanted = {field.source_name for table in tables for field in table.fields if field.name in (*table.row_key, *columns)}
+    row = "struct<" + ", ".join(f"`{name}`: {_MEMBER_TYPES[name]}" for name in sorted({*wanted, "product_id"})) + ">"
+    payload = f"before: {row}, after: {row}, source: {_SOURCE}, op: string"
+
+    text, root, source = F.col("msg_value"), F.col("_root"), F.col("_payload.source")
+    is_wrapped = root["payload"].isNotNull() | has_member(text, "payload")
+    file_number = F.regexp_extract(typed(source["file"], "variant", "string"), r"\.([0-9]+)\z", 1)
     parsed = (
-        messages.withColumn("_document", parse_document(F.col("msg_value")))
-        .withColumn("_root", document_root(F.col("_document"), ("payload", *_PAYLOAD_MEMBERS)))
-        .withColumn("_payload", payload)
+        messages.withColumn("_parsed", parse_object(text, f"struct<payload: struct<{payload}>, {payload}>"))
+        .withColumn("_root", parsed_object(F.col("_parsed"), text))
+        .withColumn("_payload", F.when(is_wrapped, root["payload"]).otherwise(root.dropFields("payload")))
         .withColumns(
             {
-                "op": typed(F.col("_payload.op"), "string"),
-                "_database": member(source, "db", "string"),
-                "table_name": member(source, "table", "string"),
-                "log_file": F.when(file_number != "", file_number.try_cast("bigint")),
-                "log_pos": member(source, "pos", "bigint"),
-                "log_row": member(source, "row", "int"),
-                "committed_at": member(source, "ts_ms", "timestamp_ntz"),
+                "op": F.col("_payload.op"),
+                "table_name": source["table"],
+                "log_file": F.nullif(file_number, F.lit("")).try_cast("bigint"),
+                "log_pos": source["pos"],
+                "log_row": source["row"],
+                "committed_at": from_epoch_millis(source["ts_ms"]),
             }
         )
         .withColumn("image", F.when(is_delete(), F.col("_payload.before")).otherwise(F.col("_payload.after")))
         .withColumns(
             {
                 "row_id": by_table(lambda table: image_column(table, table.message_key).cast("string"), tables),
-                "product_id": F.when(is_line, member(image, "product_id", "string")).otherwise(""),
+                "product_id": F.when(is_table(ORDER_DETAILS), image_column(ORDER_DETAILS, "product_id")).otherwise(""),
             }
         )
     )
-    is_captured = (F.col("_database") == database) & F.col("table_name").isin(*(table.source_name for table in tables))
+    is_captured = (source["db"] == database) & F.col("table_name").isin(*(table.source_name for table in tables))
     reason = first_label(
         {
-            "tombstone": F.col("msg_value").isNull(),
+            "tombstone": text.isNull(),
             "malformed": root.isNull(),
             "no_row_change": ~F.coalesce(F.col("op").isin(*ROW_OPS), F.lit(False)),
             "out_of_scope": ~F.coalesce(is_captured, F.lit(False)),
@@ -71,29 +79,35 @@ def decode(
             "no_key": F.col("row_id").isNull() | F.col("product_id").isNull(),
         }
     )
-    sides = ["_payload.before", "_payload.after"] if with_sides else []
-    envelope = F.struct(
-        reason.alias("reason"), "table_name", "op", *POSITION, "committed_at", "row_id", "product_id", "image", *sides
-    )
-    # Filters aren't pushed through a generator. Pushed down, each one would parse the JSON again.
-    return parsed.select(*messages.columns, F.inline(F.array(envelope)))
+    envelope = ["table_name", "op", *POSITION, "committed_at", "row_id", "product_id", "image"]
+    return parsed.select(*messages.columns, computed_once(reason.alias("reason"), *envelope))
 
 
 def change_messages(
     messages: DataFrame,
     tables: Sequence[Table] = TABLES,
+    columns: Sequence[str] = (),
     ops: Sequence[str] = ROW_OPS,
     database: str = DATABASE,
-    *,
-    with_sides: bool = False,
 ) -> DataFrame:
     """The decoded messages that apply one of `ops` to a row of `tables`, redeliveries included."""
-    # A table's name stands in the text either literally or with a \u escape, so other messages needn't be parsed.
-    clues = [table.source_name for table in tables] + ["\\u"]
     if len(tables) < len(TABLES):
-        messages = messages.where(F.greatest(*(F.col("msg_value").contains(clue) for clue in clues)))
-    decoded = decode(messages, database, tables, with_sides=with_sides)
-    return decoded.where(F.col("reason").isNull() & F.col("op").isin(*ops)).drop("reason", "msg_value")
+        # A table's name is in the text either literally or with a Unicode escape, so others needn't be parsed.
+        clues = [*(f'"{table.source_name}"' for table in tables), "\\u"]
+        messages = messages.where(reduce(or_, (F.col("msg_value").contains(clue) for clue in clues)))
+    decoded = decode(messages, tables, columns, database)
+    return decoded.where(F.col("reason").isNull() & F.col("op").isin(*ops)).drop("reason")
+
+
+def with_image_texts(changes: DataFrame) -> DataFrame:
+    """Add `before_json` and `after_json` to change messages: both rows as they came, with any unknown members."""
+    sides = "before: string, after: string"
+    texts = F.col("_texts")
+    return (
+        changes.withColumn("_texts", F.from_json("msg_value", f"struct<payload: struct<{sides}>, {sides}>"))
+        .withColumn("_texts", F.coalesce(texts["payload"], texts.dropFields("payload")))
+        .select(*changes.columns, computed_once(texts["before"].alias("before_json"), texts["after"].alias("after_json")))
+    )
 
 
 def is_table(table: Table) -> Column:
@@ -103,7 +117,7 @@ def is_table(table: Table) -> Column:
 def image_column(table: Table, name: str) -> Column:
     """A column of `table` from a decoded message's image, null if it is missing or mistyped."""
     field = table[name]
-    return member(F.col("image"), field.source_name, field.data_type).alias(name)
+    return typed(F.col("image")[field.source_name], _MEMBER_TYPES[field.source_name], field.data_type).alias(name)
 
 
 def image_columns(table: Table, names: Sequence[str]) -> list[Column]:

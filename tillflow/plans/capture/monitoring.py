@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.json_values import member_names
 from tillflow.functions.numbers import or_zero
-from tillflow.operators.messages import COORDINATES, change_messages
-from tillflow.operators.row_log import by_table, position
+from tillflow.operators.messages import COORDINATES, change_messages, with_image_texts
+from tillflow.operators.row_log import by_table, is_delete, position
 from tillflow.operators.sequences import Ordering
 from tillflow.registry import job
 from tillflow.schema import TABLES
@@ -56,9 +55,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Schema changes aren't published, so the images are the only place where a new or dropped column shows.
     """
-    changes = change_messages(open_tables(spark, data_dir)["topic_messages"])
+    changes = with_image_texts(change_messages(open_tables(spark, data_dir)["topic_messages"]))
+    image = F.when(is_delete(), F.col("before_json")).otherwise(F.col("after_json"))
     shapes = materialize(
-        changes.groupBy("table_name", member_names(F.col("image")).alias("members")).agg(
+        changes.groupBy("table_name", F.json_object_keys(image).alias("members")).agg(
             F.count("*").alias("n"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import load_time
 from tillflow.operators.conform import bind_by_position, conform, cut_columns, is_refused, reason_texts, stamp
-from tillflow.operators.integrity import with_dangling_keys
+from tillflow.operators.integrity import Tables, with_dangling_keys
 from tillflow.operators.keyed import new_rows, with_key_claims
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, DIMENSIONS, LOAD_STAMP, STORES, Table
@@ -37,7 +37,7 @@ def lines_for(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where(F.col("target_table") == table.name)
 
 
-def judge_lines(lines: DataFrame, table: Table, stored: dict[str, DataFrame]) -> DataFrame:
+def judge_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage) -> DataFrame:
     """Bind each record for `table` by position and decide its `outcome`, given the `stored` table and its parents.
 
     A line is `invalid` with a null or unreadable field, an `orphan` without its parent, `existing` if its id is
@@ -45,8 +45,17 @@ def judge_lines(lines: DataFrame, table: Table, stored: dict[str, DataFrame]) ->
     in `cut_columns`. `is_stored` tells that the table holds exactly the line's values already.
     """
     records = conform(bind_by_position(lines_for(lines, table), table), table)
-    records = with_dangling_keys(records, table, stored)
-    invalid, orphan = is_refused(cut_text=True), F.size("dangling") > 0
+    records = stage(
+        with_dangling_keys(records, table, stored).select(
+            *_LINE,
+            *table.data_columns,
+            reason_texts().alias("problems"),
+            cut_columns().alias("cut_columns"),
+            is_refused(cut_text=True).alias("is_invalid"),
+            (F.size("dangling") > 0).alias("is_orphan"),
+        )
+    )
+    invalid, orphan = F.col("is_invalid"), F.col("is_orphan")
     claimed = with_key_claims(
         records,
         stored[table.name].select(*table.data_columns),
@@ -62,9 +71,9 @@ def judge_lines(lines: DataFrame, table: Table, stored: dict[str, DataFrame]) ->
     return claimed.select(
         *_LINE,
         *table.data_columns,
+        "problems",
+        "cut_columns",
         outcome.alias("outcome"),
-        reason_texts().alias("problems"),
-        cut_columns().alias("cut_columns"),
         stored_row.eqNullSafe(F.struct(*table.data_columns)).alias("is_stored"),
     )
 
@@ -81,7 +90,7 @@ def load_lines(
     judged: dict[str, DataFrame] = {}
     # Only products have a parent, so two waves keep categories ahead of them.
     for wave in ([t for t in tables if not t.foreign_keys], [t for t in tables if t.foreign_keys]):
-        results = in_parallel(changes.spark, lambda table: stage(judge_lines(lines, table, current)), wave)
+        results = in_parallel(changes.spark, lambda table: stage(judge_lines(lines, table, current, changes.stage)), wave)
         for table, result in zip(wave, results):
             rows = stamp(result.where(has_outcome("loaded")), loaded_at).select(*table.columns)
             changes.append(table.name, rows)

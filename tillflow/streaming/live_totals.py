@@ -86,7 +86,7 @@ def track_status_counts(messages: DataFrame, warehouse: Warehouse, interval: str
         )
         changes.upsert(_CURRENT_ORDERS, current, ["id"])
 
-    states = change_messages(messages, [ORDER_HEADERS]).select(
+    states = change_messages(messages, [ORDER_HEADERS], [*group, "num_product"]).select(
         F.col("row_id").alias("id"),
         log_order().alias("log_order"),
         is_delete().alias("is_deleted"),
