@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import ceil_div
-from tillflow.operators.joins import join_to_one
+from tillflow.operators.joins import join_to_one, with_true_size
 from tillflow.scratch import materialize
 
 # A basket with more products than this is cut into blocks of about this size, which different tasks combine.
@@ -34,7 +34,7 @@ def pair_counts(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     `items` is read more than once. Baskets of any size count in full.
     """
     sizes = items.groupBy("order_id").agg(ceil_div(F.count("*"), block_size).alias("n_blocks"))
-    sized = join_to_one(items, sizes.where(F.col("n_blocks") > 1), "order_id", "left")
+    sized = join_to_one(items, with_true_size(sizes.where(F.col("n_blocks") > 1)), "order_id", "left")
     n_blocks = F.col("n_blocks")
     whole = (
         sized.where(n_blocks.isNull())
@@ -74,7 +74,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFram
     singles = items.groupBy("product_id").agg(F.count("*").alias("n_baskets")).where(is_frequent)
     # At most (lines / min_baskets) products are frequent, which bounds what is left of any basket.
     baskets = (
-        join_to_one(items, singles.select("product_id"), "product_id")
+        join_to_one(items, with_true_size(singles.select("product_id")), "product_id")
         .groupBy("order_id")
         .agg(_products())
         .where(F.size("products") > 1)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.scratch import Stage, materialize
+
 # A key counts as hot above this share of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
 
@@ -17,6 +19,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def with_true_size(summary: DataFrame, stage: Stage = materialize) -> DataFrame:
+    """Compute a summary now if it looks too large to broadcast. Spark estimates it by the size of its input."""
+    return summary if fits_broadcast(summary) else stage(summary)
+
+
 def hot_key_hashes(frame: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of all keys above `HOT_SHARE`, and maybe of some others. One pass, in bounded memory."""
     hashes = frame.select(F.xxhash64(*key).alias("hash"))
@@ -30,7 +37,7 @@ def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     a broadcast of just their partners, at most 1 / `HOT_SHARE` rows; only the rest is shuffled. Adaptive execution
     can't be left to do this: it doesn't split a join whose other side is an aggregate on the same key.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. With a large `lookup`, `rows` is read three times.
     """
     key = [on] if isinstance(on, str) else list(on)
     hot = [] if fits_broadcast(lookup) else hot_key_hashes(rows, key)

@@ -33,9 +33,10 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column, *extra: Col
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    # Comparing keys as one struct makes null equal null.
+    # Comparing keys as one struct makes null equal null. It also puts a shuffle right under both sides of a large
+    # join, which is the shape in which adaptive execution splits a skewed partition of `rows`.
     packed = F.struct(*key).alias("_key")
-    return join_to_one(rows.select("*", packed), keys.select(packed).distinct(), "_key", how).drop("_key")
+    return rows.select("*", packed).join(keys.select(*key).distinct().select(packed), "_key", how).drop("_key")
 
 
 def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from tillflow.functions.labels import all_labels, first_label
 from tillflow.functions.numbers import or_zero, total
 from tillflow.functions.times import date_of
 from tillflow.operators.events import table_diff
-from tillflow.operators.keyed import matching
+from tillflow.operators.joins import join_to_one
 from tillflow.operators.merge import Cascade, apply_changes, apply_line_changes, last_changes, parent_deletes
 from tillflow.operators.pricing import with_order_totals
 from tillflow.operators.row_log import DELETE, INSERT, UPDATE
@@ -105,7 +105,7 @@ def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
     old_headers, old_lines = in_parallel(
         changes.spark,
         changes.stage,
-        [matching(headers, touched.toDF("id"), ["id"]), matching(lines, touched, ["order_id"])],
+        [headers.join(touched.toDF("id"), "id", "left_semi"), join_to_one(lines, touched, "order_id", "left_semi")],
     )
     old = revenue_by_day(old_headers, old_lines)
     new = revenue_by_day(

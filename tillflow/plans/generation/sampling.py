@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.draws import Draws
 from tillflow.functions.numbers import ceil_div
-from tillflow.operators.joins import join_to_one
+from tillflow.operators.joins import join_to_one, with_true_size
 from tillflow.operators.pricing import with_order_totals
 from tillflow.operators.sequences import Ordering
 from tillflow.plans.generation.synthetic import DEFAULT_SEED
@@ -21,7 +21,7 @@ def sample_per_store(headers: DataFrame, one_in: int, seed: int) -> DataFrame:
     """One in `one_in` of each store's orders, rounded up: those that come first in a seeded shuffle."""
     lot = Draws(seed, ("id",)).bits("sample")
     shuffled = Ordering(["store_id"], F.struct(lot, "id"), F.shiftright(lot, 54)).number(headers, "place")
-    quotas = headers.groupBy("store_id").agg(ceil_div(F.count("*"), one_in).alias("quota"))
+    quotas = with_true_size(headers.groupBy("store_id").agg(ceil_div(F.count("*"), one_in).alias("quota")))
     return join_to_one(shuffled, quotas, "store_id").where(F.col("place") < F.col("quota")).select(*headers.columns)
 
 

@@ -36,11 +36,10 @@ def score_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
     """
     value, hour = _log_value("order_total"), F.hour("ordered_at").alias("hour")
     moments = [F.count("*").alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")]
-    past = materialize(history.select("store_id", "customer_id", "ordered_at", "order_total"))
+    spark = orders.sparkSession
+    orders, past = in_parallel(spark, materialize, [orders, history.select("store_id", "customer_id", hour, "order_total")])
     store_hours, customers = in_parallel(
-        past.sparkSession,
-        materialize,
-        [past.groupBy("store_id", hour).agg(*moments), past.groupBy("customer_id").agg(*moments)],
+        spark, materialize, [past.groupBy("store_id", "hour").agg(*moments), past.groupBy("customer_id").agg(*moments)]
     )
     summed = [F.sum(name).alias(name) for name in ("n", "sum", "squares")]
     chain_hours = store_hours.groupBy("hour").agg(*summed).collect()

@@ -9,7 +9,7 @@ from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import MINUTE, slot
 from tillflow.operators.baskets import basket_items, frequent_sets, pair_counts
 from tillflow.operators.graphs import page_rank
-from tillflow.operators.joins import join_to_one
+from tillflow.operators.joins import join_to_one, with_true_size
 from tillflow.operators.sequences import Ordering
 from tillflow.registry import job
 from tillflow.schema import WALK_IN_CUSTOMER_ID
@@ -30,7 +30,7 @@ def _count_baskets(items: DataFrame) -> int:
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two products that share a basket, how often, and the confidence and lift of one given the other."""
     items = materialize(basket_items(open_tables(spark, data_dir)["order_details"]))
-    singles = items.groupBy("product_id").agg(F.count("*").alias("n_first"))
+    singles = with_true_size(items.groupBy("product_id").agg(F.count("*").alias("n_first")))
     pairs = join_to_one(pair_counts(items), singles, "product_id")
     pairs = join_to_one(pairs, singles.toDF("other_product_id", "n_second"), "other_product_id")
     n_both, n_first = F.col("n_both").cast("double"), F.col("n_first").cast("double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.barrier import computed_once
 from tillflow.functions.csv_fields import field_at
-from tillflow.operators.joins import join_to_one
+from tillflow.operators.joins import join_to_one, with_true_size
 from tillflow.plans.loading.dimensions import lines_for
 from tillflow.plans.loading.inspection import file_headers, records
 from tillflow.registry import job
@@ -27,7 +27,8 @@ def bind_by_name(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         "file_name", *((F.array_position("names", name) - 1).cast("int").alias(f"_{name}_at") for name in columns)
     )
     bound = (field_at(F.col("fields"), F.col(f"_{name}_at")).alias(name) for name in columns)
-    return join_to_one(records(lines), places, "file_name", "left").select(*lines.columns, computed_once("fields", *bound))
+    placed = join_to_one(records(lines), with_true_size(places), "file_name", "left")
+    return placed.select(*lines.columns, computed_once("fields", *bound))
 
 
 def combine_customer_files(lines: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.events import row_events
-from tillflow.operators.pricing import lines_with_header
 from tillflow.operators.row_log import INSERT
 from tillflow.plans.capture.publishing import publish_changes
 from tillflow.plans.orders.intake import JOURNAL, REFERENCED_TABLES, is_accepted, take_in
@@ -15,7 +14,7 @@ from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.topics import TopicFolder
 from tillflow.sources.warehouse import Snapshot, Warehouse, output_warehouse
-from tillflow.streaming.readiness import announce_ready_orders, ready_notices
+from tillflow.streaming.readiness import announce_ready_orders, ready_notices, ready_topic
 
 # Stands in for a log file, so that positions can tell which requests a lookup needs to cover.
 _REQUESTS_PER_LOG_FILE = 1_000_000
@@ -26,9 +25,9 @@ def insert_events(stored: Snapshot) -> DataFrame:
 
     The position is made from the request and line number, so it is the same in every run and puts a header first.
     """
-    accepted = stored[JOURNAL].where(is_accepted()).select(F.col("order_id").alias("id"), "request_no")
-    headers = stored[ORDER_HEADERS.name].join(accepted, "id")
-    lines = lines_with_header(stored[ORDER_DETAILS.name], headers, "request_no", "ordered_at")
+    accepted = stored[JOURNAL].where(is_accepted()).withColumnRenamed("order_id", "id")
+    headers = stored[ORDER_HEADERS.name].join(accepted.select("id", "request_no"), "id")
+    lines = stored[ORDER_DETAILS.name].join(accepted.select(F.col("id").alias("order_id"), "request_no", "ordered_at"), "order_id")
     request = [F.floor(F.col("request_no") / _REQUESTS_PER_LOG_FILE), F.col("request_no")]
     return row_events(headers, ORDER_HEADERS, INSERT, [*request, F.lit(0)], F.col("ordered_at")).unionByName(
         row_events(lines, ORDER_DETAILS, INSERT, [*request, F.col("line_no")], F.col("ordered_at"))
@@ -48,7 +47,7 @@ def run_order_flow(requests: DataFrame, warehouse: Warehouse) -> TopicFolder:
     topics = TopicFolder(warehouse.spark, warehouse.root / "change_topics")
     publish_changes(topics, insert_events(warehouse.snapshot()))
 
-    notices = TopicFolder(warehouse.spark, warehouse.root / "ready_topic")
+    notices = ready_topic(warehouse)
     announce_ready_orders(topics.read_stream(), warehouse, notices)
     return notices
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import compact_json
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import HOUR, epoch_micros, epoch_millis, from_epoch_millis, seconds
 from tillflow.operators.assembly import PART_KEY, assemble, is_ready, order_parts
-from tillflow.operators.joins import join_to_one
 from tillflow.operators.keyed import first_per_key, new_rows, without
 from tillflow.registry import job
 from tillflow.scratch import measured
@@ -33,6 +32,11 @@ _NOTICE = (
 )
 
 
+def ready_topic(warehouse: Warehouse) -> TopicFolder:
+    """Where the notices of a warehouse's ready orders are published by default."""
+    return TopicFolder(warehouse.spark, warehouse.root / "ready_topic")
+
+
 def announce_ready_orders(
     messages: DataFrame, warehouse: Warehouse, notices: TopicFolder, interval: str | None = None
 ) -> None:
@@ -96,10 +100,10 @@ def _revise_alerts(changes: Transaction, batch: DataFrame) -> None:
     changes.marks[_CLOCK] = max((at for at in (seen["clock"], stored.marks.get(_CLOCK)) if at is not None), default=None)
 
     parts = arrived.unionByName(stored.lookup(_TIMED_PARTS, arrived, ["order_id"]))
-    starts = parts.groupBy("order_id").agg(F.min(committed_at).alias("first_seen"))
     deadline = F.col("first_seen") + seconds(COMPLETION_SECONDS)
+    # Parts are one row per product and batch by now, however often their messages came.
     revised = (
-        join_to_one(parts, starts, "order_id")
+        parts.withColumn("first_seen", F.min(committed_at).over(Window.partitionBy("order_id")))
         .where(committed_at <= deadline)
         .groupBy("order_id", "first_seen")
         .agg(F.min("num_product").alias("num_product"), F.count_distinct("product_id").alias("lines_seen"))
@@ -120,7 +124,7 @@ def order_ready_stream(
 ) -> DataFrame:
     """Replay the archived topics, announce each order that becomes complete, and return the notices as published."""
     warehouse = output_warehouse(spark, out_dir)
-    notices = TopicFolder(spark, warehouse.root / "ready_topic")
+    notices = ready_topic(warehouse)
     archive = open_tables(spark, data_dir)["topic_messages"]
     for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
         announce_ready_orders(messages, warehouse, notices)
