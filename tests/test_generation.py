@@ -87,6 +87,12 @@ def test_a_basket_is_no_larger_than_the_catalog(spark, tmp_path):
     assert_follows((size for _, size in rows_of(orders.groupBy("order_id").count())), {1: 50, 2: 50})
 
 
+def test_a_price_beyond_the_declared_subtotal_is_kept_exact(spark, tmp_path):
+    data_dir = awkward.write_tables(tmp_path, {**awkward.tables(), "products": [("P", "Gold Leaf", 1, 2**31 - 1, None)]})
+    lines = rows_of(order_generate(spark, data_dir, size=200).select("quantity", "subtotal").distinct())
+    assert lines == [(quantity, quantity * (2**31 - 1)) for quantity in QUANTITY_WEIGHTS]
+
+
 def test_there_must_be_something_to_draw_from(spark, empty_dir):
     for generate in (store_file_generate, customer_file_generate, order_generate):
         with pytest.raises(ValueError):

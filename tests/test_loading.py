@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import rows_of, settings
 from tillflow.operators.conform import bind_by_position
 from tillflow.plans.loading.bootstrap import create_tables
@@ -121,6 +123,21 @@ def test_an_export_replaces_the_earlier_one_and_other_tools_can_read_it(spark, s
     assert sorted(records, key=repr) == exported
 
 
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, awkward_dir, tmp_path):
+    notes = write_file(tmp_path / "notes.txt", "keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_export(spark, awkward_dir, str(tmp_path))
+    assert Path(notes).exists()
+
+
+def test_every_awkward_name_survives_an_export(spark, tmp_path):
+    names = [*awkward.NAMES, *awkward.MULTILINE_NAMES, "\r", "ends\r", "ends\n", '"', '""', " ", "\\", '\\"', "\ufeffa", "\0"]
+    customers = [(n, name, name, None) for n, name in enumerate(names)]
+    exported = csv_export(spark, awkward.write_tables(tmp_path, {"customers": customers}))
+    kept = [None if name in ("", "\\N") else name for name in names]
+    assert sorted(rows_of(exported)) == [(n, name, name, None) for n, name in enumerate(kept)]
+
+
 def test_a_customer_file_can_be_extended_in_place(spark, tmp_path):
     write_file(tmp_path / "all" / "old.csv", "id,name,phone_number", "1, Lan ,007")
     addition = write_file(tmp_path / "new.csv", "tier,id,phone_number", "gold,1,0042")
@@ -134,7 +151,7 @@ def test_each_dropped_file_is_loaded_once_across_restarts(warehouse, tmp_path):
     write_file(drop / "b.csv", "id,name,phone_number", "2,Second,02", "3,Third,03")
     write_file(drop / "a.csv", "id,name,phone_number", "1,First,01", "2,Earlier,02", "x,Bad,00")
     load_arriving_customers(str(drop), warehouse, LOADED_AT)
-    write_file(drop / "c.csv", "id,name,phone_number")
+    os.utime(write_file(drop / "c.csv", "id,name,phone_number"), (0, 0))
     write_file(drop / "d.csv", "id,name,phone_number", "003,Again,03", "4,Fourth,04")
     for _ in range(2):
         load_arriving_customers(str(drop), warehouse, LOADED_AT)

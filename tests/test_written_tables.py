@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from tillflow.plans.capture.consuming import cdc_dead_letters, compact_topics, topic_compaction
+from tillflow.plans.capture.consuming import DEAD_LETTERS, cdc_dead_letters, compact_topics, topic_compaction
 from tillflow.plans.changes.merging import (
     DAILY_REVENUE,
     daily_revenue_refresh,
@@ -16,7 +16,7 @@ from tillflow.plans.changes.merging import (
 )
 from tillflow.plans.integrity.constraints import cascade_delete, foreign_key_check
 from tillflow.plans.orders.intake import REFUSED_REQUESTS, order_intake
-from tillflow.plans.reports.sales import order_documents, order_fact_build
+from tillflow.plans.reports.sales import order_fact_build
 from tillflow.registry import expected_sql
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.dataset import open_tables
@@ -48,9 +48,9 @@ def test_intake_stores_whole_orders_once_and_keeps_the_refused(spark, awkward_di
 
 def test_accepted_rows_and_orphans_add_up(spark, awkward_dir, source, tmp_path):
     foreign_key_check(spark, awkward_dir, str(tmp_path))
-    lines = spark.read.parquet(str(tmp_path / ORDER_DETAILS.name))
+    lines = Warehouse(spark, str(tmp_path))["checked_order_details"]
     assert rows_of(lines.select(*ORDER_DETAILS.columns)) == rows_of(source[ORDER_DETAILS.name])
-    accepted = lines.where(F.col("is_orphan") == "false")
+    accepted = lines.where(~F.col("is_orphan"))
     assert accepted.join(source["products"], F.col("id") == F.col("product_id"), "left_anti").isEmpty()
 
 
@@ -75,7 +75,7 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_moves_nothing(spark, awkwar
 
 
 @pytest.mark.parametrize(
-    "run", [order_fact_build, order_documents, order_changes_merge, detail_changes_merge, topic_compaction, cdc_dead_letters]
+    "run", [order_fact_build, order_changes_merge, detail_changes_merge, topic_compaction, cdc_dead_letters]
 )
 def test_a_rerun_into_the_same_place_repeats_no_row(spark, awkward_dir, tmp_path, run):
     run(spark, awkward_dir, str(tmp_path))
@@ -84,8 +84,8 @@ def test_a_rerun_into_the_same_place_repeats_no_row(spark, awkward_dir, tmp_path
 
 def test_dead_letters_keep_their_values(spark, awkward_dir, source, tmp_path):
     cdc_dead_letters(spark, awkward_dir, str(tmp_path))
-    assert spark.read.parquet(str(tmp_path)).drop("reason").exceptAll(source["topic_messages"]).isEmpty()
-    assert {"reason=malformed", "reason=tombstone", "reason=no_key"} <= {path.name for path in tmp_path.iterdir()}
+    assert Warehouse(spark, str(tmp_path))[DEAD_LETTERS].drop("reason").exceptAll(source["topic_messages"]).isEmpty()
+    assert {"reason=malformed", "reason=tombstone", "reason=no_key"} <= {path.name for path in tmp_path.rglob("reason=*")}
 
 
 def test_compacting_again_removes_nothing(source):

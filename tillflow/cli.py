@@ -24,6 +24,7 @@ from tillflow.registry import Job, all_jobs
 from tillflow.schema import DIMENSIONS, ORDER_DETAILS, ORDER_HEADERS, TABLES, TABLES_BY_NAME
 from tillflow.session import build_session
 from tillflow.sources.dataset import FEEDS, open_tables
+from tillflow.sources.files import folder_stream
 from tillflow.sources.jdbc import Database
 from tillflow.sources.topics import TopicFolder, read_kafka
 from tillflow.sources.warehouse import Warehouse
@@ -77,7 +78,7 @@ def _job_options(job: Job, given: Sequence[tuple[str, str]]) -> dict[str, object
 
 def _file_stream(spark: SparkSession, feed: str, folder: str) -> DataFrame:
     layout = FEEDS[feed] if feed in FEEDS else TABLES_BY_NAME[feed].ddl
-    return spark.readStream.schema(layout).option("recursiveFileLookup", "true").parquet(folder)
+    return folder_stream(spark).schema(layout).parquet(folder)
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:

@@ -121,12 +121,13 @@ def generate_orders(tables: Tables, size: int, seed: int, first: datetime, last:
     spark = products.sparkSession
     keys = ORDER_HEADERS.foreign_keys
     urns = in_parallel(spark, lambda key: Urn.of(tables[key.parent].select(F.col("id").alias(key.name))), keys)
-    draws = Draws(seed, ("serial",))
-    orders = spark.range(size).toDF("serial")
+    # With the start in their identity, the orders of different days have nothing in common.
+    draws = Draws(seed, ("start", "serial"))
+    orders = spark.range(size).select(F.lit(first.isoformat()).alias("start"), F.col("id").alias("serial"))
     for key, urn in zip(keys, urns):
         orders = urn.take(orders, draws.below(key.name, urn.size))
     return orders.select(
-        draws.uuid(f"order at {first}").alias("id"),
+        draws.uuid("order").alias("id"),
         _time_between(draws, "time", first, last).alias("ordered_at"),
         *(key.name for key in keys),
         F.least(draws.weighted("size", BASKET_SIZE_WEIGHTS), F.lit(products.count())).alias("num_product"),

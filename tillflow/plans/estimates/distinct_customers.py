@@ -22,9 +22,9 @@ THETA_PRECISION = 12
 
 MIN_STORE_CUSTOMERS = 10
 MIN_SIMILARITY = 0.2
-# With 64 bands of two MinHashes, a pair of similarity 0.3 becomes a candidate with probability 0.998, one of 0.2
-# with 0.93, and one of 0.01 with 0.006.
-MINHASH_BANDS = 64
+# With 96 bands of two MinHashes, a pair of similarity 0.3 becomes a candidate with probability 0.9999, one of 0.2
+# with 0.98, and one of 0.01 with 0.01.
+MINHASH_BANDS = 96
 
 
 @job

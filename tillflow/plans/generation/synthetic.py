@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.numbers import fits_int
 from tillflow.operators.conform import with_defaults
 from tillflow.operators.generate import (
     FIRST_CUSTOMER_ID,
+    QUANTITY_WEIGHTS,
     generate_baskets,
     generate_customers,
     generate_orders,
@@ -25,6 +28,11 @@ from tillflow.sources.warehouse import output_warehouse
 DEFAULT_SEED = 42
 DEFAULT_START = datetime(2026, 6, 1)
 
+_WIDE_LINES = replace(
+    ORDER_DETAILS,
+    fields=tuple(replace(item, data_type="bigint") if item.name == "subtotal" else item for item in ORDER_DETAILS.fields),
+)
+
 
 def places_of(stores: DataFrame) -> DataFrame:
     """The region, city and street of each store. Loading by position left the region in `city`."""
@@ -70,13 +78,18 @@ def order_generate(
     start: datetime = DEFAULT_START,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write a day of priced orders from `start` on as header and line tables, and return each line with its header."""
+    """Write a day of priced orders from `start` on as header and line tables, and return each line with its header.
+
+    The tables are as declared, except that `subtotal` has 64 bits if the catalog has a price that needs them.
+    """
     source = open_tables(spark, data_dir)
+    largest_subtotal = F.col("unit_price").cast("bigint") * max(QUANTITY_WEIGHTS)
+    line_table = ORDER_DETAILS if source["products"].where(~fits_int(largest_subtotal)).isEmpty() else _WIDE_LINES
     size = source[ORDER_HEADERS.name].count() if size is None else size
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
         orders = changes.stage(generate_orders(source, size, seed, start, start + timedelta(days=1, seconds=-1)))
         lines = generate_baskets(orders, source["products"], seed)
-        for table, rows in ((ORDER_HEADERS, orders), (ORDER_DETAILS, lines)):
+        for table, rows in ((ORDER_HEADERS, orders), (line_table, lines)):
             changes.create(table)
             changes.overwrite(table.name, with_defaults(rows, table))
     stored = warehouse.snapshot()

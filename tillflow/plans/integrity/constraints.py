@@ -11,7 +11,7 @@ from tillflow.operators.integrity import delete_blockers, references_to, with_da
 from tillflow.operators.merge import parent_deletes
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, RESTRICT, TABLES, Table
-from tillflow.scratch import in_parallel, materialize, scratch_path
+from tillflow.scratch import in_parallel, materialize
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Transaction, output_warehouse
 
@@ -20,16 +20,21 @@ from tillflow.sources.warehouse import Transaction, output_warehouse
 def foreign_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split each child table into accepted rows and orphans, and count the rows behind every dangling reference.
 
-    Each table is written to `<out_dir>/<table>`, partitioned by `is_orphan`. Each key is checked on its own, so a
-    parent that is an orphan itself still counts as present.
+    Each is written as `checked_<table>`, partitioned by `is_orphan`. Each key is checked on its own, so a parent
+    that is an orphan itself still counts as present.
     """
     tables = open_tables(spark, data_dir)
-    root = out_dir or scratch_path(spark, "foreign-keys")
-
-    def check(table: Table) -> DataFrame:
-        flagged = with_dangling_keys(tables[table.name], table, tables).withColumn("is_orphan", F.size("dangling") > 0)
-        flagged.write.parquet(f"{root}/{table.name}", "overwrite", ["is_orphan"])
-        orphans = spark.read.schema(flagged.schema).parquet(f"{root}/{table.name}").where("is_orphan")
+    children = [table for table in TABLES if table.foreign_keys]
+    warehouse = output_warehouse(spark, out_dir)
+    with warehouse.transaction() as changes:
+        for table in children:
+            checked = with_dangling_keys(tables[table.name], table, tables)
+            flagged = checked.withColumn("is_orphan", F.size("dangling") > 0)
+            changes.overwrite(f"checked_{table.name}", flagged, partition_by=["is_orphan"])
+    stored = warehouse.snapshot()
+
+    def dangling_references(table: Table) -> DataFrame:
+        orphans = stored[f"checked_{table.name}"].where("is_orphan")
         references = [
             F.struct(
                 F.lit(key.name).alias("child_column"),
@@ -44,7 +49,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str, out_dir: str | None =
             .drop("dangling")
         )
 
-    found = reduce(DataFrame.unionByName, in_parallel(spark, check, [table for table in TABLES if table.foreign_keys]))
+    found = reduce(DataFrame.unionByName, map(dangling_references, children))
     return found.groupBy(*found.columns).agg(F.count("*").alias("n_rows"))
 
 

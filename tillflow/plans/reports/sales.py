@@ -12,7 +12,7 @@ from tillflow.operators.pricing import catalog, lines_with_header
 from tillflow.plans.reports.revenue import payment_labels
 from tillflow.registry import job
 from tillflow.scratch import scratch_path
-from tillflow.sources.dataset import open_tables, write_partitioned
+from tillflow.sources.dataset import open_tables
 
 TOP_PLACES = 3
 
@@ -42,12 +42,14 @@ def order_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
         facts = join_to_one(facts, lookup.drop("updated_at"), key, "left")
     # Rebalancing gathers each date into few files, and splits a date that is too large for one.
     dated = facts.withColumn("order_date", date_of("ordered_at")).select(*_FACT_COLUMNS).hint("rebalance", "order_date")
-    return write_partitioned(dated, out_dir or scratch_path(spark, "order-facts"), ["order_date"])
+    path = out_dir or scratch_path(spark, "order-facts")
+    dated.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", ["order_date"])
+    return spark.read.schema(dated.schema).parquet(path).select(*_FACT_COLUMNS)
 
 
 @job
 def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one JSON receipt per order, keyed by `order_id`, with its lines nested in a fixed order."""
+    """Write one JSON receipt per order to a new folder, keyed by `order_id`, with its lines in a fixed order."""
     tables = open_tables(spark, data_dir)
     named = join_to_one(tables["order_details"], catalog(tables["products"]), "product_id", "left")
     # A product has one name, so sorting whole entries sorts by product, quantity and subtotal.
@@ -70,7 +72,7 @@ def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     path = out_dir or scratch_path(spark, "order-documents")
     options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
-    documents.write.options(**options).json(path, mode="overwrite")
+    documents.write.options(**options).json(path)
     return spark.read.options(**options).json(path, schema=documents.schema)
 
 

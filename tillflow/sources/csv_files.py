@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -13,6 +14,7 @@ from tillflow.functions.csv_fields import NULL_MARKER
 from tillflow.operators.joins import join_to_one
 from tillflow.operators.sequences import Ordering
 from tillflow.scratch import Stage
+from tillflow.sources.files import Folder, folder_stream
 
 # RFC 4180 with nothing trimmed. Spark's own defaults escape with backslashes and strip spaces on write.
 _DIALECT = {
@@ -24,7 +26,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "lineSep": "\n",
 }
-_TEXT_OPTIONS = {"recursiveFileLookup": "true"}
+_EXPORT_FILE = re.compile(r".*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def _located(text: DataFrame, target_table: str) -> DataFrame:
@@ -38,13 +40,13 @@ def _located(text: DataFrame, target_table: str) -> DataFrame:
 
 def scan_files(spark: SparkSession, deliveries: Iterable[tuple[str, str]]) -> DataFrame:
     """The lines of files, folders or globs, given as pairs of target table and path. See `number_lines`."""
-    scans = (_located(spark.read.options(**_TEXT_OPTIONS).text(path), table) for table, path in deliveries)
+    scans = (_located(spark.read.text(path, recursiveFileLookup=True), table) for table, path in deliveries)
     return reduce(DataFrame.unionByName, scans)
 
 
-def watch_folder(spark: SparkSession, folder: str, target_table: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, target_table: str, files_per_batch: int) -> DataFrame:
     """Like `scan_files`, as a stream of the files that arrive in `folder`. A batch holds whole files."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = folder_stream(spark).option("maxFilesPerTrigger", files_per_batch)
     return _located(reader.text(folder), target_table)
 
 
@@ -64,15 +66,18 @@ def number_lines(scan: DataFrame, stage: Stage) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder `path` with UTF-8 CSV files of `rows`, each with a header. Times lose their fractions."""
-    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    """Write `rows` to the folder `path` as UTF-8 CSV files, each with a header. Times lose their fractions.
 
+    An earlier export there is replaced. A folder that holds anything else is left alone, in case `path` is a slip.
+    """
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not _EXPORT_FILE.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a CSV export: it holds {foreign[0]}")
+    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, line_breaks: bool = True) -> DataFrame:
-    """Read what `write_csv` wrote. Empty fields and the null marker are null.
 
-    Files whose values may hold `line_breaks` are read one per task; others can be split.
-    """
-    rows = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path, schema=schema)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what `write_csv` wrote. Empty fields and the null marker are null, and values may hold line breaks."""
+    rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema=schema)
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     return rows.withColumns({name: F.when(~F.col(name).isin("", NULL_MARKER), F.col(name)) for name in texts})

@@ -5,6 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def folder_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for the files that arrive anywhere below a folder.
+
+    By default Spark passes over a file that is a week older than the newest, as one that was moved in may be.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 class Folder:

@@ -19,6 +19,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.operators.keyed import last_per_key, matching, without
 from tillflow.schema import Table
@@ -77,11 +78,12 @@ class Snapshot:
         return matching(self[name], rows, key) if name in self else rows.limit(0)
 
     def scan(self, table: StoredTable, folders: Sequence[str], extra_ddl: str = "") -> DataFrame:
-        reader = self.spark.read.schema(table.ddl + extra_ddl)
+        schema = StructType.fromDDL(table.ddl + extra_ddl)
+        reader = self.spark.read.schema(schema)
         if not folders:
             return reader.parquet().limit(0)
         if table.partition_by:
-            return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders).select(*self.scan(table, (), extra_ddl).columns)
+            return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders).select(*schema.names)
         return reader.parquet(*folders)
 
     def newest_upserts(self, table: StoredTable) -> DataFrame:
@@ -125,9 +127,9 @@ class Transaction:
         else:
             self.tables[name] = replace(table, folders=[*table.folders, self._queue(name, self._fit(name, rows))])
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the table's new version."""
-        self.tables[name] = replace(self._table(name, rows), folders=(), upserts=())
+        self.tables[name] = replace(self._table(name, rows, partition_by), folders=(), upserts=())
         self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | str | None = None) -> None:
@@ -164,8 +166,9 @@ class Transaction:
         return self.tables.setdefault(name, StoredTable(ddl, partition_by=list(partition_by)))
 
     def _fit(self, name: str, rows: DataFrame, *extra: Column) -> DataFrame:
-        columns = self.before.scan(self.tables[name], ()).dtypes
-        return rows.select(*(F.col(column).cast(data_type) for column, data_type in columns), *extra)
+        fields = StructType.fromDDL(self.tables[name].ddl).fields
+        casts = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in fields)
+        return rows.select(*map(F.expr, casts), *extra)
 
     def _queue(self, name: str, rows: DataFrame) -> str:
         folder = self._root / f"{name}/part=p{uuid.uuid4().hex}"
@@ -215,10 +218,10 @@ class Warehouse:
             changes.clone(source, *names)
         return self
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Commit `rows` as the new version of a table, and return it."""
         with self.transaction() as changes:
-            changes.overwrite(name, rows)
+            changes.overwrite(name, rows, partition_by)
         return self[name]
 
     def compact(self) -> None:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.files import Folder
+from tillflow.sources.files import Folder, folder_stream
 from tillflow.sources.warehouse import Transaction, Warehouse
 
 DEFAULT_INSTALMENTS = 2
@@ -73,7 +73,7 @@ def replay(rows: DataFrame, arrival: Column, root: str, instalments: int = DEFAU
         # An empty archive still gives one batch, so that the job creates its tables.
         rows.write.parquet(folder / "released/empty")
     folder.make("released")
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(folder / "released")
+    stream = folder_stream(spark).schema(rows.schema).parquet(folder / "released")
     if Folder(spark, folder / "released").names():
         yield stream
     for name in sorted(waiting, key=lambda name: int(name.partition("=")[2])):
