@@ -6,21 +6,25 @@ import json
 from collections import defaultdict
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import duck, rows_of
+from tillflow.functions.times import epoch_millis
 from tillflow.operators.events import encode, log_events, snapshot_events
 from tillflow.operators.merge import apply_changes, last_changes
 from tillflow.operators.messages import decode, image_columns
-from tillflow.plans.capture.consuming import latest_state
+from tillflow.plans.capture.consuming import compact_topics, latest_state
 from tillflow.plans.capture.monitoring import schema_drift_report
 from tillflow.plans.capture.publishing import change_capture_publish, publish_changes
+from tillflow.plans.capture.resync import drift_repair_publish
 from tillflow.registry import expected_sql
 from tillflow.schema import CUSTOMERS, LOGGED_TABLES, ORDER_HEADERS, PRODUCTS
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.topics import TopicFolder, from_kafka, to_kafka
+from tillflow.streaming.capture import relay
 
 LOGGED = {table.source_name: table for table in LOGGED_TABLES}
 
@@ -76,6 +80,37 @@ def test_a_consumer_rebuilds_the_tables_from_snapshot_and_log(spark, small_dir,
         assert rows_of(latest_state(messages, table).select(*table.columns)) == rows_of(merged.select(*table.columns))
 
 
+def test_a_repair_takes_consumers_to_the_later_export_and_is_sent_once(spark, awkward_dir, tmp_path):
+    source, topics = open_tables(spark, awkward_dir), TopicFolder(spark, str(tmp_path))
+    topics.publish(encode(snapshot_events(source, datetime(2026, 6, 1))))
+    publish_changes(topics, log_events(source["binlog_rows"]))
+    repairs = rows_of(drift_repair_publish(spark, awkward_dir, str(tmp_path)))
+    assert rows_of(drift_repair_publish(spark, awkward_dir, str(tmp_path))) == repairs
+
+    messages = topics.read().select(*source["topic_messages"].columns)
+    in_millis = [*CUSTOMERS.data_columns, epoch_millis("updated_at")]
+    exported = rows_of(source["customers_resync"].select(*in_millis))
+    assert rows_of(latest_state(messages, CUSTOMERS).select(*in_millis)) == exported
+    surviving_keys = compact_topics(messages).where(F.col("topic") == "mysql.cafe.customers").select("msg_key")
+    assert rows_of(surviving_keys) == sorted([(f'{{"id":{row[0]}}}',) for row in exported], key=repr)
+
+
+def test_the_relay_sends_each_partition_in_order_and_resumes(spark, awkward_dir, tmp_path):
+    topics, sink = TopicFolder(spark, str(tmp_path / "topics")), tmp_path / "sink"
+    events = log_events(open_tables(spark, awkward_dir)["binlog_rows"])
+    expected, sent, seen_files = defaultdict(list), defaultdict(list), set()
+    for part in (events.where(F.col("log_row") == 0), events):
+        publish_changes(topics, part)
+        relay(topics, {"path": str(sink)}, sink_format="parquet")
+        for path in set(sink.glob("*.parquet")) - seen_files:
+            seen_files.add(path)
+            for record in pq.read_table(path).to_pylist():
+                sent[record["topic"], record["partition"]].append((record["key"], record["value"]))
+    for message in topics.read().orderBy("msg_offset").collect():
+        expected[message.topic, message.msg_partition].append((message.msg_key, message.msg_value))
+    assert sent == expected
+
+
 def test_another_database_and_prefix(spark, awkward_dir):
     messages = change_capture_publish(spark, awkward_dir, database="cafe_test", prefix="staging")
     assert all(topic.startswith("staging.cafe_test.") for topic, in rows_of(messages.select("topic")))
@@ -95,6 +130,8 @@ CUSTOMER = json.dumps(awkward.payload(CUSTOMERS, "c", (7, "Lan", "01", None), po
         (CUSTOMER, None),
         (CUSTOMER.replace('"name"', '"name": "x", "name"'), None),
         (CUSTOMER.replace('"Lan"', '{"deep": [1, {"a": null}]}'), None),
+        (CUSTOMER.replace('"Lan"', '{"twice": 1, "twice": 2}'), None),
+        (CUSTOMER.replace('"ts_ms"', '"ts_ms": "soon", "ts_ms"'), None),
         (CUSTOMER.replace('"id": 7', '"id": "7"'), "no_key"),
         (CUSTOMER.replace('"id": 7', '"id": 7.0'), "no_key"),
         (CUSTOMER.replace('"log-bin.000001"', "1.5"), "no_position"),

@@ -10,10 +10,15 @@ from datetime import date, datetime
 import pytest
 
 from tests import awkward
-from tests.support import duck, rows_of, settings
+from tests.support import assert_same_rows, duck, rows_of, settings
 from tillflow.operators.generate import BASKET_SIZE_WEIGHTS, QUANTITY_WEIGHTS, SIGN_UP_PERIOD, TIERS
 from tillflow.plans.generation.sampling import order_sample
-from tillflow.plans.generation.synthetic import customer_file_generate, order_generate, store_file_generate
+from tillflow.plans.generation.synthetic import (
+    customer_append,
+    customer_file_generate,
+    order_generate,
+    store_file_generate,
+)
 from tillflow.plans.integrity.constraints import foreign_key_check
 from tillflow.plans.loading.bootstrap import create_tables
 from tillflow.plans.loading.dimensions import load_files
@@ -57,6 +62,18 @@ def test_customer_columns_are_uniform_and_independent(spark, awkward_dir):
     assert_follows((time.month for time in times), Counter(date.fromordinal(n).month for n in range(first, last)))
 
 
+def test_new_customers_follow_the_stored_ones_in_one_file(spark, awkward_dir):
+    def as_in_a_file(text: str) -> str | None:
+        return None if text in ("", "\\N") else text
+
+    stored = awkward.tables()["customers"]
+    first_id = max(row[0] for row in stored) + 1
+    new = rows_of(customer_file_generate(spark, awkward_dir, size=40, first_id=first_id))
+    old = [(key, name, phone, None, time and time.replace(microsecond=0)) for key, name, phone, time in stored]
+    expected = [(key, as_in_a_file(name), as_in_a_file(phone), *rest) for key, name, phone, *rest in old + new]
+    assert_same_rows(rows_of(customer_append(spark, awkward_dir, size=40)), expected)
+
+
 def test_orders_are_priced_valid_and_follow_their_weights(spark, awkward_dir, tmp_path):
     source = awkward.tables()
     prices = {row[0]: row[3] for row in source["products"]}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_matches_sql, duck, rows_of
 from tillflow.registry import all_jobs, expected_sql
-from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
+from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS, PRODUCTS
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse
 from tillflow.streaming.live_totals import VISITS, track_visits
@@ -40,6 +40,7 @@ REPLAYED = [
     "status_counts_stream",
     "store_revenue_stream",
     "topic_replica_sync",
+    "topic_traffic_stream",
     "trending_products_stream",
 ]
 
@@ -145,6 +146,20 @@ def test_replicas_follow_the_log_and_not_the_arrival(inbox):
     assert rows_of(inbox.warehouse[DEAD_LETTERS].select("reason")) == [("malformed",), ("out_of_scope",), ("tombstone",)]
 
 
+def test_a_parent_delete_takes_stored_lines_and_late_ones_but_not_later_ones(inbox):
+    product_delete = awkward.payload(PRODUCTS, "d", ("P", "Tea", 1, 100, None), 30)
+    deliveries = [
+        ([line("A", "P", 1), line("A", "Q", 2), line("B", "P", 40), line("C", "Q", 3)], ["AP", "AQ", "BP", "CQ"]),
+        ([product_delete], ["AQ", "BP", "CQ"]),
+        ([header("C", 20, "d"), line("D", "P", 29)], ["AQ", "BP"]),
+        ([line("C", "R", 19), line("C", "Q", 21), line("A", "P", 1)], ["AQ", "BP", "CQ"]),
+    ]
+    for messages, surviving in deliveries:
+        sync_replica(inbox.deliver(*messages), inbox.warehouse)
+        lines = inbox.warehouse[ORDER_DETAILS.name].select(F.concat("order_id", "product_id"))
+        assert rows_of(lines) == [(key,) for key in surviving]
+
+
 def test_a_late_message_withdraws_an_alert(inbox):
     def alerts_after(*messages):
         watch_for_timeouts(inbox.deliver(*messages), inbox.warehouse)

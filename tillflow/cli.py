@@ -28,11 +28,14 @@ from tillflow.sources.files import folder_stream
 from tillflow.sources.jdbc import Database
 from tillflow.sources.topics import TopicFolder, read_kafka
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming import live_totals, readiness, replica
-from tillflow.streaming.capture import capture_changes
+from tillflow.streaming import live_totals, readiness, replica, traffic
+from tillflow.streaming.capture import capture_changes, relay
 from tillflow.streaming.intake import load_arriving_customers, take_in_orders
 from tillflow.streaming.suggestions import answer_requests
 
+Parser = argparse.ArgumentParser
+Commands = argparse._SubParsersAction
+
 # Credentials come from the environment, so that they never show in a process list.
 JDBC_VARIABLES = {"user": "TILLFLOW_JDBC_USER", "password": "TILLFLOW_JDBC_PASSWORD"}
 
@@ -49,6 +52,7 @@ CONSUMERS: dict[str, tuple[str, Callable[[DataFrame, Warehouse, str | None], Non
     "timeouts": ("topic_messages", readiness.watch_for_timeouts),
     "store-revenue": ("topic_messages", live_totals.track_store_revenue),
     "status-counts": ("topic_messages", live_totals.track_status_counts),
+    "traffic": ("topic_messages", traffic.track_traffic),
     "trending": ("binlog_rows", live_totals.track_trending_products),
     "visits": (ORDER_HEADERS.name, live_totals.track_visits),
     "order-intake": ("order_requests", take_in_orders),
@@ -117,6 +121,10 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
     capture_changes(log, tables, topics, args.database, args.prefix, with_schema=args.with_schema, interval=args.every)
 
 
+def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
+    relay(TopicFolder(spark, args.topics), {"kafka.bootstrap.servers": args.servers}, interval=args.every)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     feed, consume = CONSUMERS[args.consumer]
     if feed != "topic_messages":
@@ -149,52 +157,69 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     append_orders(database, headers, lines, Warehouse(spark, args.quarantine))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillflow", description="Order data of a cafe chain, on Spark.")
-    parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
-    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _command(commands: Commands, name: str, action: Callable | None, purpose: str, *positionals: str) -> Parser:
+    added = commands.add_parser(name, help=purpose, description=purpose)
+    added.set_defaults(action=action)
+    for positional in positionals:
+        added.add_argument(positional)
+    return added
 
-    def command(name: str, action: Callable | None, purpose: str, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(action=action)
-        for positional in positionals:
-            added.add_argument(positional)
-        return added
 
-    command("jobs", None, "list the named jobs")
-    run = command("run", _run, "run a named job on a folder of tables")
+def _add_batch_commands(commands: Commands) -> None:
+    _command(commands, "jobs", None, "list the named jobs")
+    run = _command(commands, "run", _run, "run a named job on a folder of tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("options", type=_pair, nargs="*", metavar="NAME=VALUE", help="such as out_dir, size or seed")
     run.add_argument("--result", help="write the whole result to this new Parquet folder instead of showing its start")
 
-    command("create", _create, "create the missing ones of the seven tables", "warehouse")
-    load = command("load", _load, "load CSV files into the dimension tables, as one commit", "warehouse")
+    _command(commands, "create", _create, "create the missing ones of the seven tables", "warehouse")
+    load = _command(commands, "load", _load, "load CSV files into the dimension tables, as one commit", "warehouse")
     load.add_argument("files", type=_pair, nargs="+", metavar="TABLE=PATH")
-    command("extend", _extend, "add customer files to a CSV data set", "path").add_argument("additions", nargs="+")
-    command("intake", _intake, "check, price and store a Parquet folder of order requests", "warehouse", "requests")
+    extend = _command(commands, "extend", _extend, "add customer files to a CSV data set", "path")
+    extend.add_argument("additions", nargs="+")
+    _command(commands, "intake", _intake, "check, price and store a folder of order requests", "warehouse", "requests")
+
 
-    capture = command("capture", _capture, "snapshot the tables once, then publish the row log", "data_dir", "log", "topics")
+def _add_stream_commands(commands: Commands) -> None:
+    capture = _command(
+        commands, "capture", _capture, "snapshot the tables once, then publish the row log", "data_dir", "log", "topics"
+    )
     capture.add_argument("--database", default=DATABASE)
     capture.add_argument("--prefix", default=TOPIC_PREFIX)
     capture.add_argument("--with-schema", action="store_true", help="wrap each value with its schema")
-    follow = command("follow", _follow, "keep tables current from topics, or from a folder that receives Parquet files")
+    send = _command(commands, "relay", _relay, "send published topics on to Kafka", "topics", "servers")
+
+    follow = _command(commands, "follow", _follow, "keep tables current from topics or a folder of Parquet files")
     follow.add_argument("consumer", choices=CONSUMERS)
     follow.add_argument("source")
     follow.add_argument("warehouse")
     follow.add_argument("--kafka", metavar="SERVERS", help="read topics from Kafka; the source is then a topic pattern")
-    watch = command("watch", _watch, "load the customer files that arrive in a folder", "folder", "warehouse")
-    for stream in (capture, follow, watch):
-        stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up and stop")
+    watch = _command(commands, "watch", _watch, "load customer files as they arrive in a folder", "folder", "warehouse")
+    for stream in (capture, send, follow, watch):
+        stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch each INTERVAL: '1 minute'")
+
 
-    create = command("jdbc-create", _create_relational, "create the seven tables in a relational database", "url")
-    extract = command("jdbc-extract", _extract, "copy a table from a relational database", "url", "warehouse")
+def _add_relational_commands(commands: Commands) -> None:
+    create = _command(commands, "jdbc-create", _create_relational, "create the seven tables in a database", "url")
+    extract = _command(commands, "jdbc-extract", _extract, "copy a table from a database", "url", "warehouse")
     extract.add_argument("table", choices=TABLES_BY_NAME)
-    append = command("jdbc-append", _append, "add the rows that a relational database lacks", "url", "data_dir", "quarantine")
+    append = _command(
+        commands, "jdbc-append", _append, "add the rows that a database lacks", "url", "data_dir", "quarantine"
+    )
     append.add_argument("--orders-only", action="store_true", help="leave the dimension tables alone")
     for relational in (create, extract, append):
         relational.add_argument("--connections", type=int, default=Database.connections)
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="tillflow", description="Order data of a cafe chain, on Spark.")
+    parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_batch_commands(commands)
+    _add_stream_commands(commands)
+    _add_relational_commands(commands)
     return parser
 
 

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import epoch_millis, from_epoch_millis
 from tillflow.schema import Field
 
-# The session settings that parsing relies on: a mistyped member spares its neighbours, and a name may repeat.
-PARSER_SETTINGS = {"spark.sql.json.enablePartialResults": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _NUMBER_TYPES = {"int": "int", "bigint": "bigint", "timestamp_ntz": "bigint"}
 
@@ -34,15 +31,23 @@ def parse_object(text: Column, layout: str) -> Column:
 def parsed_object(parsed: Column, text: Column) -> Column:
     """The struct that `parse_object` read, or null unless `text` is exactly one valid JSON object.
 
-    The parser flags mistyped members and broken syntax alike, so the few flagged texts get a second look.
+    The parser flags mistyped members and broken syntax alike, so the few flagged texts are parsed again for their
+    syntax alone.
     """
-    is_valid = parsed["fault"].isNull() | F.try_parse_json(_enclosed(text)).isNotNull()
+    second_look = F.from_json(_enclosed(text), "end boolean, fault string", _STRICT)
+    is_valid = parsed["fault"].isNull() | second_look["fault"].isNull()
     return F.when(parsed["end"] & (F.size(parsed["items"]) == 1) & is_valid, F.get(parsed["items"], 0))
 
 
+def mentions(text: Column, word: str) -> Column:
+    """Whether `word` may be a string in the JSON `text`, unless escapes spell it. Much cheaper than parsing."""
+    # The search stops at every match of its first character, so the opening quote is left out.
+    return text.contains(f'{word}"')
+
+
 def has_member(text: Column, name: str) -> Column:
     """Whether the JSON object `text` has a member of that name, even a null one. Parses only likely texts."""
-    return text.contains(f'"{name}"') & F.array_contains(F.json_object_keys(text), name)
+    return mentions(text, name) & F.array_contains(F.json_object_keys(text), name)
 
 
 def wire_type(*data_types: str) -> str:

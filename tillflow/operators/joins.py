@@ -11,6 +11,11 @@ from tillflow.scratch import Stage, materialize
 
 # A key counts as hot above this share of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
+# Keys are counted in ranges of their hash, so that no one task merges every task's sketch. A range holds 8 hot keys
+# on average at the very most, far fewer than its sketch tracks.
+_HASH_RANGES = 64
+_LEADERS_PER_RANGE = 32
+_TRACKED_PER_RANGE = 128
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -25,9 +30,16 @@ def with_true_size(summary: DataFrame, stage: Stage = materialize) -> DataFrame:
 
 
 def hot_key_hashes(frame: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of all keys above `HOT_SHARE`, and maybe of some others. One pass, in bounded memory."""
-    hashes = frame.select(F.xxhash64(*key).alias("hash"))
-    return hashes.stat.freqItems(["hash"], HOT_SHARE).first()[0]
+    """Hashes of the keys above `HOT_SHARE`, from frequent-items sketches: one pass over the key, in bounded memory."""
+    leaders = F.call_function("approx_top_k", F.col("hash"), F.lit(_LEADERS_PER_RANGE), F.lit(_TRACKED_PER_RANGE))
+    ranges = (
+        frame.select(F.xxhash64(*key).alias("hash"))
+        .groupBy(F.pmod("hash", F.lit(_HASH_RANGES)))
+        .agg(F.count("*").alias("n_rows"), leaders.alias("leaders"))
+        .collect()
+    )
+    threshold = HOT_SHARE * sum(row.n_rows for row in ranges)
+    return sorted(key_hash for row in ranges for key_hash, n_rows in row.leaders if n_rows > threshold)
 
 
 def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,7 +49,8 @@ def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     a broadcast of just their partners, at most 1 / `HOT_SHARE` rows; only the rest is shuffled. Adaptive execution
     can't be left to do this: it doesn't split a join whose other side is an aggregate on the same key.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. With a large `lookup`, `rows` is read three times.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. With a large `lookup`, the key of `rows` is counted first,
+    and only if some are hot are both sides read twice.
     """
     key = [on] if isinstance(on, str) else list(on)
     hot = [] if fits_broadcast(lookup) else hot_key_hashes(rows, key)

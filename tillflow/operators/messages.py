@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.barrier import computed_once
-from tillflow.functions.json_values import PARSER_SETTINGS, has_member, parse_object, parsed_object, typed, wire_type
+from tillflow.functions.json_values import has_member, mentions, parse_object, parsed_object, typed, wire_type
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import from_epoch_millis
 from tillflow.operators.row_log import DATABASE, DELETE, INSERT, POSITION, SNAPSHOT, UPDATE, by_table, is_delete
@@ -28,6 +28,32 @@ _MEMBER_TYPES = {
 _SOURCE = "struct<db: string, table: string, file: variant, pos: bigint, row: int, ts_ms: bigint>"
 
 
+def _payload_type(tables: Sequence[Table], columns: Sequence[str]) -> str:
+    """The members of a payload, with images narrowed to the row keys of `tables` and the named `columns`."""
+    wanted = {"product_id"}
+    for table in tables:
+        wanted.update(field.source_name for field in table.fields if field.name in (*table.row_key, *columns))
+    row = "struct<" + ", ".join(f"`{name}`: {_MEMBER_TYPES[name]}" for name in sorted(wanted)) + ">"
+    return f"before: {row}, after: {row}, source: {_SOURCE}, op: string"
+
+
+def _unwrapped(messages: DataFrame, payload_type: str) -> DataFrame:
+    """Add each message's `payload`, and `unreadable`: why it has none, or null."""
+    text, root = F.col("msg_value"), F.col("_root")
+    layout = f"struct<payload: struct<{payload_type}>, {payload_type}>"
+    is_wrapped = root["payload"].isNotNull() | has_member(text, "payload")
+    # The parsed document is dropped at once: with it, rows would have too many fields for whole-stage codegen.
+    return (
+        messages.withColumn("_parsed", parse_object(text, layout))
+        .withColumn("_root", parsed_object(F.col("_parsed"), text))
+        .select(
+            *messages.columns,
+            F.when(is_wrapped, root["payload"]).otherwise(root.dropFields("payload")).alias("payload"),
+            first_label({"tombstone": text.isNull(), "malformed": root.isNull()}).alias("unreadable"),
+        )
+    )
+
+
 def decode(
     messages: DataFrame, tables: Sequence[Table] = TABLES, columns: Sequence[str] = (), database: str = DATABASE
 ) -> DataFrame:
@@ -37,22 +63,14 @@ def decode(
     (empty except for order lines), and `image`: the row before a delete or after anything else, with its key and
     the named `columns`, for `image_column`. The value may be a bare payload or wrapped with its schema.
     """
-    for name, value in PARSER_SETTINGS.items():
-        messages.sparkSession.conf.set(name, value)
-    wanted = {field.source_name for table in tables for field in table.fields if field.name in (*table.row_key, *columns)}
-    row = "struct<" + ", ".join(f"`{name}`: {_MEMBER_TYPES[name]}" for name in sorted({*wanted, "product_id"})) + ">"
-    payload = f"before: {row}, after: {row}, source: {_SOURCE}, op: string"
-
-    text, root, source = F.col("msg_value"), F.col("_root"), F.col("_payload.source")
-    is_wrapped = root["payload"].isNotNull() | has_member(text, "payload")
+    source = F.col("payload.source")
     file_number = F.regexp_extract(typed(source["file"], "variant", "string"), r"\.([0-9]+)\z", 1)
+    product_id = F.when(is_table(ORDER_DETAILS), image_column(ORDER_DETAILS, "product_id")).otherwise("")
     parsed = (
-        messages.withColumn("_parsed", parse_object(text, f"struct<payload: struct<{payload}>, {payload}>"))
-        .withColumn("_root", parsed_object(F.col("_parsed"), text))
-        .withColumn("_payload", F.when(is_wrapped, root["payload"]).otherwise(root.dropFields("payload")))
+        _unwrapped(messages, _payload_type(tables, columns))
         .withColumns(
             {
-                "op": F.col("_payload.op"),
+                "op": F.col("payload.op"),
                 "table_name": source["table"],
                 "log_file": F.nullif(file_number, F.lit("")).try_cast("bigint"),
                 "log_pos": source["pos"],
@@ -60,27 +78,26 @@ def decode(
                 "committed_at": from_epoch_millis(source["ts_ms"]),
             }
         )
-        .withColumn("image", F.when(is_delete(), F.col("_payload.before")).otherwise(F.col("_payload.after")))
+        .withColumn("image", F.when(is_delete(), F.col("payload.before")).otherwise(F.col("payload.after")))
         .withColumns(
             {
                 "row_id": by_table(lambda table: image_column(table, table.message_key).cast("string"), tables),
-                "product_id": F.when(is_table(ORDER_DETAILS), image_column(ORDER_DETAILS, "product_id")).otherwise(""),
+                "product_id": product_id,
             }
         )
     )
     is_captured = (source["db"] == database) & F.col("table_name").isin(*(table.source_name for table in tables))
-    reason = first_label(
+    unusable = first_label(
         {
-            "tombstone": text.isNull(),
-            "malformed": root.isNull(),
             "no_row_change": ~F.coalesce(F.col("op").isin(*ROW_OPS), F.lit(False)),
             "out_of_scope": ~F.coalesce(is_captured, F.lit(False)),
             "no_position": F.expr(" OR ".join(f"{name} IS NULL" for name in POSITION)),
             "no_key": F.col("row_id").isNull() | F.col("product_id").isNull(),
         }
     )
+    reason = F.coalesce("unreadable", unusable).alias("reason")
     envelope = ["table_name", "op", *POSITION, "committed_at", "row_id", "product_id", "image"]
-    return parsed.select(*messages.columns, computed_once(reason.alias("reason"), *envelope))
+    return parsed.select(*messages.columns, computed_once(reason, *envelope))
 
 
 def change_messages(
@@ -93,8 +110,9 @@ def change_messages(
     """The decoded messages that apply one of `ops` to a row of `tables`, redeliveries included."""
     if len(tables) < len(TABLES):
         # A table's name is in the text either literally or with a Unicode escape, so others needn't be parsed.
-        clues = [*(f'"{table.source_name}"' for table in tables), "\\u"]
-        messages = messages.where(reduce(or_, (F.col("msg_value").contains(clue) for clue in clues)))
+        text = F.col("msg_value")
+        clues = [*(mentions(text, table.source_name) for table in tables), text.contains("\\u")]
+        messages = messages.where(reduce(or_, clues))
     decoded = decode(messages, tables, columns, database)
     return decoded.where(F.col("reason").isNull() & F.col("op").isin(*ops)).drop("reason")
 

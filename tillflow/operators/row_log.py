@@ -67,13 +67,13 @@ def skip_reason(database: str = DATABASE) -> Column:
     )
 
 
-def in_scope(log: DataFrame, database: str = DATABASE, tables: Sequence[Table] = LOGGED_TABLES) -> DataFrame:
-    """The log rows that change a row of `tables` in `database`, copies included. The plain tests reach the scan."""
+def in_scope(log: DataFrame, table: Table, database: str = DATABASE) -> DataFrame:
+    """The log rows that change a row of `table` in `database`, copies included. The plain tests reach the scan."""
     return log.where(
         (F.col("db_name") == database)
+        & (F.col("table_name") == table.source_name)
         & F.col("op").isin(INSERT, UPDATE, DELETE)
-        & F.col("table_name").isin(*(table.source_name for table in tables))
-        & by_table(_has_key, tables)
+        & _has_key(table)
     )
 
 
@@ -88,7 +88,7 @@ def table_changes(log: DataFrame, table: Table, *, with_before: bool = False, da
         for column in table.columns
     ]
     before = [F.col(f"old_row.{name}").alias("before")] if with_before else []
-    return in_scope(log, database, [table]).select(*POSITION, "committed_at", "op", *columns, *before)
+    return in_scope(log, table, database).select(*POSITION, "committed_at", "op", *columns, *before)
 
 
 def once(changes: DataFrame) -> DataFrame:

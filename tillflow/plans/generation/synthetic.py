@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import fits_int
-from tillflow.operators.conform import with_defaults
+from tillflow.operators.conform import append_by_name, with_defaults
 from tillflow.operators.generate import (
     FIRST_CUSTOMER_ID,
     QUANTITY_WEIGHTS,
@@ -21,25 +20,19 @@ from tillflow.operators.generate import (
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import scratch_path
-from tillflow.sources.csv_files import write_csv
+from tillflow.sources.csv_files import read_csv, write_csv
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import output_warehouse
 
 DEFAULT_SEED = 42
 DEFAULT_START = datetime(2026, 6, 1)
 
-_WIDE_LINES = replace(
-    ORDER_DETAILS,
-    fields=tuple(replace(item, data_type="bigint") if item.name == "subtotal" else item for item in ORDER_DETAILS.fields),
-)
-
 
 def places_of(stores: DataFrame) -> DataFrame:
     """The region, city and street of each store. Loading by position left the region in `city`."""
     first_space = F.instr("address", " ")
-    return stores.where(first_space > 0).select(
-        F.col("city").alias("region"), F.col("district").alias("city"), F.substr("address", first_space + 1).alias("street")
-    )
+    street = F.substr("address", first_space + 1).alias("street")
+    return stores.where(first_space > 0).select(F.col("city").alias("region"), F.col("district").alias("city"), street)
 
 
 @job
@@ -69,6 +62,23 @@ def customer_file_generate(
     return rows
 
 
+@job
+def customer_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Write a file of the stored customers and a batch of new ones, matched by column name, and read it back.
+
+    The new ids follow the highest stored one. The table has no `tier`, so the stored customers have none in the file.
+    """
+    customers = open_tables(spark, data_dir)["customers"]
+    n_stored, last_id = customers.agg(F.count("*"), F.max("id")).first()
+    new = generate_customers(customers, n_stored if size is None else size, seed, first_id=(last_id or 0) + 1)
+    rows = append_by_name(customers, new).select(*new.columns)
+    path = out_dir or scratch_path(spark, "customer-file")
+    write_csv(rows, path)
+    return read_csv(spark, path, rows.schema)
+
+
 @job
 def order_generate(
     spark: SparkSession,
@@ -84,7 +94,8 @@ def order_generate(
     """
     source = open_tables(spark, data_dir)
     largest_subtotal = F.col("unit_price").cast("bigint") * max(QUANTITY_WEIGHTS)
-    line_table = ORDER_DETAILS if source["products"].where(~fits_int(largest_subtotal)).isEmpty() else _WIDE_LINES
+    all_fit = source["products"].where(~fits_int(largest_subtotal)).isEmpty()
+    line_table = ORDER_DETAILS if all_fit else ORDER_DETAILS.with_type("subtotal", "bigint")
     size = source[ORDER_HEADERS.name].count() if size is None else size
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
         orders = changes.stage(generate_orders(source, size, seed, start, start + timedelta(days=1, seconds=-1)))

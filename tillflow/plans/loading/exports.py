@@ -14,7 +14,7 @@ from tillflow.plans.loading.dimensions import lines_for
 from tillflow.plans.loading.inspection import file_headers, records
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, Table
-from tillflow.scratch import materialize, scratch_path
+from tillflow.scratch import scratch_path, staging
 from tillflow.sources.csv_files import number_lines, read_csv, scan_files, write_csv
 from tillflow.sources.dataset import open_tables
 
@@ -42,12 +42,10 @@ def combine_customer_files(lines: DataFrame, path: str) -> DataFrame:
 
 
 def extend_customer_file(spark: SparkSession, path: str, additions: Sequence[str]) -> DataFrame:
-    """Add the records of the files in `additions` to the data set at `path`, in place.
-
-    All lines are first copied to the shared folder, so the old files aren't needed once they are overwritten.
-    """
+    """Add the records of the files in `additions` to the data set at `path`, in place."""
     scan = scan_files(spark, [(CUSTOMERS.name, source) for source in (path, *additions)])
-    return combine_customer_files(number_lines(scan, materialize), path)
+    with staging(spark) as stage:
+        return combine_customer_files(number_lines(scan, stage), path)
 
 
 def export_table(rows: DataFrame, table: Table, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.barrier import computed_once
 from tillflow.functions.csv_fields import field_at, parse_integer
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import date_of, month_of
@@ -112,7 +113,8 @@ def delivered_tiers(lines: DataFrame) -> DataFrame:
     """Each customer's loyalty tier, from the first delivered line that has one. The table has no column for it."""
     records = bind_by_name(lines_for(lines, CUSTOMERS), ["tier"])
     return (
-        records.withColumn("customer_id", parse_integer(field_at(F.col("fields"), 0)))
+        records.select("file_name", "line_no", "tier", computed_once(field_at(F.col("fields"), 0).alias("id")))
+        .withColumn("customer_id", parse_integer(F.col("id")))
         .dropna(subset=["customer_id", "tier"])
         .groupBy("customer_id")
         .agg(F.lower(F.min_by("tier", F.struct("file_name", "line_no"))).alias("tier"))

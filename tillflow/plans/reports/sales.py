@@ -13,6 +13,7 @@ from tillflow.plans.reports.revenue import payment_labels
 from tillflow.registry import job
 from tillflow.scratch import scratch_path
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.files import replace_partitions
 
 TOP_PLACES = 3
 
@@ -43,7 +44,7 @@ def order_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     # Rebalancing gathers each date into few files, and splits a date that is too large for one.
     dated = facts.withColumn("order_date", date_of("ordered_at")).select(*_FACT_COLUMNS).hint("rebalance", "order_date")
     path = out_dir or scratch_path(spark, "order-facts")
-    dated.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", ["order_date"])
+    replace_partitions(dated, path, "order_date")
     return spark.read.schema(dated.schema).parquet(path).select(*_FACT_COLUMNS)
 
 

@@ -6,7 +6,7 @@ change messages and relational DDL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 RESTRICT = "restrict"
 CASCADE = "cascade"
@@ -46,6 +46,11 @@ class Table:
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 
+    def with_type(self, name: str, data_type: str) -> Table:
+        """The same table with another type for one column."""
+        fields = (replace(field, data_type=data_type) if field.name == name else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

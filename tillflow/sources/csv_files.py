@@ -14,7 +14,7 @@ from tillflow.functions.csv_fields import NULL_MARKER
 from tillflow.operators.joins import join_to_one
 from tillflow.operators.sequences import Ordering
 from tillflow.scratch import Stage
-from tillflow.sources.files import Folder, folder_stream
+from tillflow.sources.files import Folder, draft_name, folder_stream
 
 # RFC 4180 with nothing trimmed. Spark's own defaults escape with backslashes and strip spaces on write.
 _DIALECT = {
@@ -26,7 +26,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "lineSep": "\n",
 }
-_EXPORT_FILE = re.compile(r".*\.csv|_SUCCESS|_temporary|\..*\.crc")
+_EXPORT_FILE = re.compile(r".*\.csv|_SUCCESS|\..*\.crc")
 
 
 def _located(text: DataFrame, target_table: str) -> DataFrame:
@@ -68,12 +68,17 @@ def number_lines(scan: DataFrame, stage: Stage) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` to the folder `path` as UTF-8 CSV files, each with a header. Times lose their fractions.
 
-    An earlier export there is replaced. A folder that holds anything else is left alone, in case `path` is a slip.
+    An earlier export there is replaced only once the new one is complete, so `rows` may be read from it. A folder
+    that holds anything else is left alone, in case `path` is a slip.
     """
-    foreign = [name for name in Folder(rows.sparkSession, path).names() if not _EXPORT_FILE.fullmatch(name)]
+    target = Folder(rows.sparkSession, path)
+    foreign = [name for name in target.names() if not _EXPORT_FILE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not a CSV export: it holds {foreign[0]}")
-    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    parent_path, _, name = target.path.rpartition("/")
+    parent, draft = Folder(rows.sparkSession, f"{parent_path}/"), draft_name()
+    rows.write.options(**_DIALECT, emptyValue="").csv(parent / draft)
+    parent.replace(draft, name)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# Where the earlier contents of a replaced folder are kept. Spark reads nothing whose name starts with an underscore.
+REPLACED = "_replaced"
+
+
+def draft_name() -> str:
+    """A new name for something that readers must not see until it is published."""
+    return f"_draft-{uuid.uuid4().hex}"
+
 
 def folder_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for the files that arrive anywhere below a folder.
@@ -58,7 +66,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see complete or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = draft_name()
         stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode("utf-8"))
@@ -71,6 +79,27 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"Could not publish {self / name}: another writer got there first")
 
+    def replace(self, draft: str, name: str) -> None:
+        """Like `publish`, but whatever has the name is first set aside under `REPLACED`, so nothing is lost."""
+        if self.exists(name):
+            self.make(REPLACED)
+            self.publish(name, f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+        self.publish(draft, name)
+
     def discard(self) -> None:
         """Delete the folder. Only for scratch folders that the caller made itself."""
         self._fs.delete(self._root, True)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write `rows` as Parquet by `column`, in place of the partitions of `path` that they have values for.
+
+    This is Spark's dynamic overwrite, except that the earlier partitions are set aside rather than deleted.
+    """
+    table, draft = Folder(rows.sparkSession, path), draft_name()
+    rows.write.parquet(table / draft, partitionBy=[column])
+    written = Folder(rows.sparkSession, table / draft)
+    for name in written.names():
+        if name.startswith(f"{column}="):
+            table.replace(f"{draft}/{name}", name)
+    written.discard()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -62,23 +62,35 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        rows = self.scan(table, table.folders)
-        if not table.upserts:
-            return rows
-        live = self.newest_upserts(table).where(~F.col(_DELETED)).select(*rows.columns)
-        return without(rows, self.scan(table, table.upserts), table.key).unionByName(live)
+        return self._read(self.tables[name], narrow=lambda rows: rows)
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it hasn't been written yet."""
         return self[name] if name in self else like.limit(0)
 
     def lookup(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a key with `rows`, for a table that may not have been written yet."""
-        return matching(self[name], rows, key) if name in self else rows.limit(0)
+        """The stored rows that share a `key` with `rows`, or none like `rows` if the table hasn't been written yet.
+
+        Files are narrowed to those keys before upserts are resolved, so only the rows found are shuffled. For that,
+        `key` must be part of the key that the table is upserted by.
+        """
+        if name not in self:
+            return rows.limit(0)
+        return self._read(self.tables[name], narrow=lambda stored: matching(stored, rows, key))
 
-    def scan(self, table: StoredTable, folders: Sequence[str], extra_ddl: str = "") -> DataFrame:
-        schema = StructType.fromDDL(table.ddl + extra_ddl)
+    def _read(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self.scan(table, table.folders))
+        if not table.upserts:
+            return rows
+        upserts = narrow(self.scan_upserts(table))
+        live = _newest(upserts, table).where(~F.col(_DELETED)).select(*rows.columns)
+        return without(rows, upserts, table.key).unionByName(live) if table.folders else live
+
+    def scan_upserts(self, table: StoredTable) -> DataFrame:
+        return self.scan(replace(table, ddl=f"{table.ddl}, {_VERSION} bigint, {_DELETED} boolean"), table.upserts)
+
+    def scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(table.ddl)
         reader = self.spark.read.schema(schema)
         if not folders:
             return reader.parquet().limit(0)
@@ -86,9 +98,9 @@ class Snapshot:
             return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders).select(*schema.names)
         return reader.parquet(*folders)
 
-    def newest_upserts(self, table: StoredTable) -> DataFrame:
-        upserts = self.scan(table, table.upserts, f", {_VERSION} bigint, {_DELETED} boolean")
-        return upserts if len(table.upserts) == 1 else last_per_key(upserts, table.key, F.col(_VERSION))
+
+def _newest(upserts: DataFrame, table: StoredTable) -> DataFrame:
+    return upserts if len(table.upserts) == 1 else last_per_key(upserts, table.key, F.col(_VERSION))
 
 
 class Transaction:
@@ -154,7 +166,8 @@ class Transaction:
             self.overwrite(name, self.before[name].hint("rebalance"))
             return
         if len(table.upserts) > 1:
-            table = replace(table, upserts=[self._queue(name, self.before.newest_upserts(table))])
+            newest = _newest(self.before.scan_upserts(table), table)
+            table = replace(table, upserts=[self._queue(name, newest)])
         small = [folder for folder in table.folders if sizes[folder] * MAX_FOLDERS < 2 * whole]
         if len(small) > 1:
             merged = self._queue(name, self.before.scan(table, small).hint("rebalance"))

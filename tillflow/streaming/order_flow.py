@@ -25,11 +25,11 @@ def insert_events(stored: Snapshot) -> DataFrame:
 
     The position is made from the request and line number, so it is the same in every run and puts a header first.
     """
-    accepted = stored[JOURNAL].where(is_accepted()).withColumnRenamed("order_id", "id")
-    headers = stored[ORDER_HEADERS.name].join(accepted.select("id", "request_no"), "id")
-    lines = stored[ORDER_DETAILS.name].join(accepted.select(F.col("id").alias("order_id"), "request_no", "ordered_at"), "order_id")
+    accepted = stored[JOURNAL].where(is_accepted())
+    headers = stored[ORDER_HEADERS.name].join(accepted.select(F.col("order_id").alias("id"), "request_no"), "id")
+    lines = stored[ORDER_DETAILS.name].join(accepted.select("order_id", "request_no", "ordered_at"), "order_id")
     request = [F.floor(F.col("request_no") / _REQUESTS_PER_LOG_FILE), F.col("request_no")]
-    return row_events(headers, ORDER_HEADERS, INSERT, [*request, F.lit(0)], F.col("ordered_at")).unionByName(
+    return row_events(headers, ORDER_HEADERS, INSERT, [*request, 0], F.col("ordered_at")).unionByName(
         row_events(lines, ORDER_DETAILS, INSERT, [*request, F.col("line_no")], F.col("ordered_at"))
     )
 

@@ -1,19 +1,19 @@
 """Run a stream into a warehouse, and replay archived tables as streams.
 
-The jobs here never drop a row for being late, so their state has no expiry. It is kept in warehouse tables rather
-than in the state store: there it commits together with the results, can be queried, and is reduced with ordinary
-aggregates, which combine a hot key's rows before the shuffle where `dropDuplicates` on a stream would not.
+Consumers that go by log order never drop a row for being late, so their state has no expiry. It is kept in
+warehouse tables rather than in the state store: there it commits together with the results, can be queried, and is
+reduced with ordinary aggregates. Those combine a hot key's rows before the shuffle, whereas `dropDuplicates` or a
+state function on a stream would send them all to one task.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.files import Folder, folder_stream
+from tillflow.sources.files import Folder, draft_name, folder_stream
 from tillflow.sources.warehouse import Transaction, Warehouse
 
 DEFAULT_INSTALMENTS = 2
@@ -22,10 +22,13 @@ DEFAULT_INSTALMENTS = 2
 def run_batches(
     stream: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> None:
-    """Process what has arrived since the last run and stop, or keep running with a batch every `interval`."""
+    """Process what has arrived since the last run and stop, or keep running with a batch every `interval`.
+
+    If `stream` aggregates, a batch holds the groups that changed.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    writer.option("checkpointLocation", checkpoint_dir).start().awaitTermination()
 
 
 def commit_batches(
@@ -65,7 +68,7 @@ def replay(rows: DataFrame, arrival: Column, root: str, instalments: int = DEFAU
         fractions = F.lit([n / instalments for n in range(1, instalments + 1)])
         cuts = (rows.agg(F.percentile_approx(arrival, fractions, 1000)).first()[0] or [])[:-1]
         number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = draft_name()
         rows.withColumn("instalment", number).write.parquet(folder / draft, partitionBy=["instalment"])
         folder.publish(draft, "instalments")
     waiting = [name for name in Folder(spark, folder / "instalments").names() if name.startswith("instalment=")]
