@@ -130,7 +130,8 @@ class _Maker:
 
     def header(self, order_id: str, days: int = 0) -> tuple:
         store, customer = self.pick([1, 1, 1, 2, 3, 77]), self.pick([1, 1, 2, 2, 3, 4, 5, 6, 99])
-        return order_id, self.time(days), store, customer, self.pick([1, 2, 8]), self.pick([0, 1, 1, 2, 3]), self.pick(STATUSES)
+        ordered_at, method, size = self.time(days), self.pick([1, 2, 8]), self.pick([0, 1, 1, 2, 3])
+        return order_id, ordered_at, store, customer, method, size, self.pick(STATUSES)
 
     def line(self, order_id: str) -> tuple:
         product = self.pick(PRODUCT_IDS + UNKNOWN_PRODUCT_IDS + ["A"] * 8)
@@ -239,7 +240,8 @@ class _Maker:
             place = 0 if op == "r" else self.pick([n, n, n, n - 1, 0])
             body = payload(table, op, row, place % 300, self.time(), 999_999 + place // 300)
             key = self.pick([json.dumps({table.message_key: row[0]})] * 15 + [None, ""])
-            message = (f"mysql.cafe.{table.source_name}", self.random.randrange(2), key, self.message_value(table, body))
+            topic = f"mysql.cafe.{table.source_name}"
+            message = (topic, self.random.randrange(2), key, self.message_value(table, body))
             sent += [message] * self.pick([1] * 6 + [2])
         store = payload(TABLES[0], "c", (5, "Cafe", "1 Way", "Town", "North", None), 5)
         sent.append(("mysql.cafe.store", 0, '{"id":5}', json.dumps(store)))

@@ -48,14 +48,17 @@ def test_each_change_is_published_once_in_log_order(spark, awkward_dir, tmp_path
         name, place = change["table_name"], (change["log_file"], change["log_pos"], change["log_row"])
         message, key = by_place[*place, False], LOGGED[name].message_key
         assert message["topic"] == f"mysql.cafe.{name}"
-        assert message["msg_key"] == json.dumps({key: change["img"][name][key]}, separators=(",", ":"), ensure_ascii=False)
+        row_id = {key: change["img"][name][key]}
+        assert message["msg_key"] == json.dumps(row_id, separators=(",", ":"), ensure_ascii=False)
         value = json.loads(message["msg_value"])
-        assert (value["before"], value["after"]) == (as_published(name, change["old_row"]), as_published(name, change["new_row"]))
+        assert value["before"] == as_published(name, change["old_row"])
+        assert value["after"] == as_published(name, change["new_row"])
         assert value["op"] == change["op"]
         source = {"db": "cafe", "table": name, "file": f"log-bin.{place[0]}", "pos": place[1], "row": place[2]}
         assert value["source"] == {**source, "ts_ms": awkward.millis(change["committed_at"])}
         if change["op"] == "d":
-            assert (by_place[*place, True]["msg_key"], by_place[*place, True]["msg_value"]) == (message["msg_key"], None)
+            tombstone = by_place[*place, True]
+            assert (tombstone["msg_key"], tombstone["msg_value"]) == (message["msg_key"], None)
 
     partitions_of_key, offsets = defaultdict(set), defaultdict(list)
     for _, message in sorted(by_place.items()):

@@ -56,7 +56,7 @@ def test_customers_per_store(spark, data_dir):
 
 def test_rolling_customers(spark, data_dir):
     connection = duck(data_dir)
-    [(first, last)] = connection.sql("SELECT min(ordered_at::DATE), max(ordered_at::DATE) FROM order_headers").fetchall()
+    first, last = connection.sql("SELECT min(ordered_at::DATE), max(ordered_at::DATE) FROM order_headers").fetchone()
     daily = defaultdict(list)
     visits = "SELECT city, ordered_at::DATE, customer_id FROM order_headers JOIN stores s ON s.id = store_id"
     for region, day, customer_id in connection.sql(visits).fetchall():
@@ -79,7 +79,8 @@ def test_a_new_day_needs_only_its_own_orders(spark, awkward_dir, tmp_path):
     for part in (is_old, ~is_old, ~is_old):
         with warehouse.transaction() as changes:
             store_daily_sketches(changes, source["order_headers"].where(part), source["stores"])
-    assert rows_of(rolling_customers(warehouse[DAILY_SKETCHES])) == rows_of(approx_rolling_customers(spark, awkward_dir))
+    all_at_once = approx_rolling_customers(spark, awkward_dir)
+    assert rows_of(rolling_customers(warehouse[DAILY_SKETCHES])) == rows_of(all_at_once)
 
 
 def test_order_value_percentiles(spark, data_dir):
@@ -99,7 +100,8 @@ def test_order_value_percentiles(spark, data_dir):
 
 def test_capture_lag(spark, data_dir):
     lags = duck(data_dir).sql(
-        f"""SELECT (table_name, date_trunc('hour', committed_at)), list_sort(list(epoch_us(msg_time) // 1000 - commit_ms))
+        f"""SELECT (table_name, date_trunc('hour', committed_at)),
+            list_sort(list(epoch_us(msg_time) // 1000 - commit_ms))
         FROM ({expected_sql("change_messages")}) WHERE op <> 'r' AND committed_at IS NOT NULL GROUP BY ALL"""
     )
     lags = dict(lags.fetchall())

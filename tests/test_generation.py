@@ -56,7 +56,8 @@ def test_customer_columns_are_uniform_and_independent(spark, awkward_dir):
     assert sorted(ids) == list(range(50, 30_050))
     assert_follows(names, evenly(row[1] for row in awkward.tables()["customers"]))
     assert all(re.fullmatch("[0-9]{9}", phone) for phone in phones)
-    assert_follows(zip(tiers, (phone[0] for phone in phones)), evenly((tier, str(n)) for tier in TIERS for n in range(10)))
+    first_digits = (phone[0] for phone in phones)
+    assert_follows(zip(tiers, first_digits), evenly((tier, str(n)) for tier in TIERS for n in range(10)))
     assert SIGN_UP_PERIOD[0] <= min(times) <= max(times) <= SIGN_UP_PERIOD[1]
     first, last = (moment.toordinal() for moment in SIGN_UP_PERIOD)
     assert_follows((time.month for time in times), Counter(date.fromordinal(n).month for n in range(first, last)))
@@ -105,7 +106,8 @@ def test_a_basket_is_no_larger_than_the_catalog(spark, tmp_path):
 
 
 def test_a_price_beyond_the_declared_subtotal_is_kept_exact(spark, tmp_path):
-    data_dir = awkward.write_tables(tmp_path, {**awkward.tables(), "products": [("P", "Gold Leaf", 1, 2**31 - 1, None)]})
+    products = [("P", "Gold Leaf", 1, 2**31 - 1, None)]
+    data_dir = awkward.write_tables(tmp_path, {**awkward.tables(), "products": products})
     lines = rows_of(order_generate(spark, data_dir, size=200).select("quantity", "subtotal").distinct())
     assert lines == [(quantity, quantity * (2**31 - 1)) for quantity in QUANTITY_WEIGHTS]
 
@@ -143,5 +145,7 @@ def test_a_sample_is_a_tenth_of_each_store_and_adds_no_dangling_reference(spark,
     for order in orders:
         chances[order[3].month] += math.ceil(sizes[order[1]] / 10) / sizes[order[1]]
     assert_follows((order[3].month for order in drawn), chances)
-    in_sample, in_source = (set(rows_of(foreign_key_check(spark, tables).drop("n_rows"))) for tables in (str(tmp_path), small_dir))
+    in_sample, in_source = (
+        set(rows_of(foreign_key_check(spark, tables).drop("n_rows"))) for tables in (str(tmp_path), small_dir)
+    )
     assert in_sample <= in_source

@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -18,7 +19,8 @@ from tillflow.plans.loading.dimensions import REFUSED_LINES, dimension_batch_loa
 from tillflow.plans.loading.exports import csv_export, extend_customer_file
 from tillflow.schema import STORES, TABLES
 from tillflow.scratch import materialize
-from tillflow.sources.csv_files import number_lines, scan_files
+from tillflow.sources.csv_files import number_lines, read_csv, scan_files, write_csv
+from tillflow.sources.files import REPLACED
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.intake import LOAD_JOURNAL, load_arriving_customers
 
@@ -45,7 +47,8 @@ def test_creating_again_changes_nothing(spark, tmp_path):
     assert set(create_tables(tables).values()) == {"already there"}
     assert tables.snapshot() == first
     rules = first.tables["order_details"].declaration["fields"]
-    assert [(rule["parent"], rule["on_delete"]) for rule in rules[:2]] == [("order_headers", "cascade"), ("products", "cascade")]
+    references = [(rule["parent"], rule["on_delete"]) for rule in rules[:2]]
+    assert references == [("order_headers", "cascade"), ("products", "cascade")]
 
 
 def test_files_load_under_their_constraints_and_only_once(warehouse, tmp_path):
@@ -64,7 +67,8 @@ def test_files_load_under_their_constraints_and_only_once(warehouse, tmp_path):
         "X9,Bun",
         end="\r\n",
     )
-    deliveries = [("products", products), ("product_categories", write_file(tmp_path / "kinds.csv", "id,name", "1,Hot"))]
+    categories = write_file(tmp_path / "kinds.csv", "id,name", "1,Hot")
+    deliveries = [("products", products), ("product_categories", categories)]
     assert rows_of(load_files(warehouse, deliveries, LOADED_AT)) == [
         ("product_categories", 1, 0, 0, 0, 0, 0, 1),
         ("products", 5, 3, 1, 0, 1, 1, 5),
@@ -130,8 +134,21 @@ def test_an_export_leaves_a_folder_of_other_files_alone(spark, awkward_dir, tmp_
     assert Path(notes).exists()
 
 
+def test_an_earlier_export_outlives_a_failed_one_and_is_kept_aside_by_the_next(spark, tmp_path):
+    path = str(tmp_path / "export")
+    write_csv(spark.range(1), path)
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(5).select((1 / (F.col("id") - 3)).alias("id")), path)
+    assert rows_of(read_csv(spark, path, "id bigint")) == [(0,)]
+    write_csv(spark.range(7, 8), path)
+    assert rows_of(read_csv(spark, path, "id bigint")) == [(7,)]
+    [earlier] = (tmp_path / REPLACED).iterdir()
+    assert rows_of(read_csv(spark, str(earlier), "id bigint")) == [(0,)]
+
+
 def test_every_awkward_name_survives_an_export(spark, tmp_path):
-    names = [*awkward.NAMES, *awkward.MULTILINE_NAMES, "\r", "ends\r", "ends\n", '"', '""', " ", "\\", '\\"', "\ufeffa", "\0"]
+    marks = ["\r", "ends\r", "ends\n", '"', '""', " ", "\\", '\\"', "\ufeffa", "\0"]
+    names = [*awkward.NAMES, *awkward.MULTILINE_NAMES, *marks]
     customers = [(n, name, name, None) for n, name in enumerate(names)]
     exported = csv_export(spark, awkward.write_tables(tmp_path, {"customers": customers}))
     kept = [None if name in ("", "\\N") else name for name in names]

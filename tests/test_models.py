@@ -47,8 +47,9 @@ def test_recommendations_are_the_best_of_all_untried_products(spark, request, fo
         found[customer_id].append((product_id, score))
     for customer_id, own in past.groupby("customer_id"):
         mix = Counter(own.category_id)
+        liking = {kind: mix[kind] / max(n, 1) + PRIOR_LINES / buyers.total() for kind, n in in_category.items()}
         scores = {
-            p: buyers[p] * (mix[kind] / max(in_category[kind], 1) + PRIOR_LINES / buyers.total()) / (len(own) + PRIOR_LINES)
+            p: buyers[p] * liking[kind] / (len(own) + PRIOR_LINES)
             for p, kind in category.items()
             if p not in set(own.product_id)
         }
@@ -101,7 +102,8 @@ def test_the_forecast_beats_last_week(spark, large_dir):
     rows = rows_of(product_demand_forecast(spark, large_dir))
     assert len(rows) == 14 * len(categories_of(large_dir))
     for product_id, day, actual, baseline, forecast in rows:
-        assert (actual, baseline) == (demand[product_id, day], demand[product_id, day - timedelta(7 if day.day < 25 else 14)])
+        assert actual == demand[product_id, day]
+        assert baseline == demand[product_id, day - timedelta(7 if day.day < 25 else 14)]
         assert forecast >= 0
     assert sum(abs(row[4] - row[2]) for row in rows) <= 0.9 * sum(abs(row[3] - row[2]) for row in rows)
 
@@ -147,7 +149,8 @@ def test_later_orders_do_not_affect_a_prediction(spark, small_dir, tmp_path, pre
 def test_flow_rank_equals_page_rank_over_consecutive_orders(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     place = {product_id: n for n, product_id in enumerate(categories_of(data_dir))}
-    baskets = sold_lines(data_dir).query("customer_id != 1").groupby(["customer_id", "ordered_at", "order_id"]).product_id
+    named = sold_lines(data_dir).query("customer_id != 1")
+    baskets = named.groupby(["customer_id", "ordered_at", "order_id"]).product_id
     weights, previous = np.zeros((len(place), len(place))), {}
     for (customer_id, _, _), products in baskets.agg(set).items():
         for source in previous.get(customer_id, ()):

@@ -19,7 +19,7 @@ from tillflow.operators.conform import append_by_name, conform, is_refused, reas
 from tillflow.operators.graphs import connected_components, page_rank
 from tillflow.operators.joins import HOT_SHARE, hot_key_hashes, join_to_one
 from tillflow.operators.keyed import first_per_key, new_rows
-from tillflow.operators.sequences import Ordering, with_dense_index
+from tillflow.operators.sequences import Ordering, in_time_order, with_dense_index
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import materialize
 
@@ -31,7 +31,8 @@ def skewed(spark):
     """30,000 rows, of which a third share key 0 and a tenth have a null key or value."""
     n = F.col("id")
     key = F.when(n % 3 == 0, 0).when(n % 10 != 1, n % 5000)
-    return materialize(spark.range(30_000).select(n.alias("n"), key.alias("key"), F.when(n % 10 != 3, n * 7 % 101).alias("v")))
+    value = F.when(n % 10 != 3, n * 7 % 101)
+    return materialize(spark.range(30_000).select(n.alias("n"), key.alias("key"), value.alias("v")))
 
 
 def largest_share(frame) -> float:
@@ -54,6 +55,17 @@ def test_join_to_one_keeps_a_hot_key_out_of_the_shuffle(spark, skewed):
     assert len(hot_key_hashes(skewed, ["key"])) <= 1 / HOT_SHARE
 
 
+def test_exactly_the_hot_keys_are_found(spark):
+    n, n_hot = F.col("id"), 100
+    even = spark.range(300_000).select(n.alias("key"))
+    # A third of the rows go to a hundred keys, each just over the threshold.
+    uneven = spark.range(300_000).select(F.when(n % 3 == 0, -1 - n % n_hot).otherwise(n).alias("key"))
+    hashes = spark.range(-n_hot, 0).select(F.xxhash64("id"))
+    assert hot_key_hashes(uneven, ["key"]) == sorted(key_hash for key_hash, in rows_of(hashes))
+    assert hot_key_hashes(even, ["key"]) == []
+    assert hot_key_hashes(even.limit(0), ["key"]) == []
+
+
 @pytest.mark.parametrize("block_size", [1, 700, 100_000])
 def test_blocked_windows_equal_plain_windows(skewed, block_size):
     ordering = Ordering(["key"], F.col("n"), F.floor(F.col("n") / block_size))
@@ -74,6 +86,17 @@ def test_blocked_windows_spread_a_hot_key(spark, skewed):
         assert largest_share(numbered.where(F.col("place") >= 0)) < 0.2
 
 
+def test_copies_at_one_moment_are_spread_and_still_in_order(spark, skewed):
+    offset = F.when(F.col("key") == 0, 0).otherwise(F.col("n") * 7 % 600)
+    moment = times.from_epoch_micros(offset * times.MICROS_PER_SECOND)
+    rows = skewed.select("key", moment.alias("time"), F.md5(F.col("n").cast("string")).alias("id"))
+    plain = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
+    with settings(spark, NO_BROADCAST):
+        blocked = in_time_order(rows, ["key"], "time", "id").previous(rows, "previous", F.col("id"))
+        assert rows_of(blocked) == rows_of(plain)
+        assert largest_share(blocked.where(F.col("previous").isNotNull())) < 0.2
+
+
 def test_dense_index_has_no_gaps_and_ignores_the_partitioning(skewed):
     rows = skewed.select("n")
     numbered = rows_of(with_dense_index(rows, [], "n", "place"))
@@ -91,7 +114,7 @@ def test_times_ignore_the_session_zone(spark):
     skipped = datetime(2026, 3, 8, 2, 30, 0, 500_000)
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999_999)
     time = times.wall_clock(skipped)
-    assert rows_of(
+    [found] = rows_of(
         spark.range(1).select(
             times.epoch_millis(time).alias("millis"),
             times.round_to_second(time).alias("rounded"),
@@ -100,11 +123,14 @@ def test_times_ignore_the_session_zone(spark):
             times.epoch_millis(times.wall_clock(before_epoch)).alias("rounded_down"),
             times.from_epoch_millis(F.lit(2**62)).alias("out_of_range"),
         )
-    ) == [(1772937000500, datetime(2026, 3, 8, 2, 30, 1), datetime(2026, 3, 8, 2), "2026-03-08 02:30:00.500000", -1, None)]
+    )
+    rounded, hour = datetime(2026, 3, 8, 2, 30, 1), datetime(2026, 3, 8, 2)
+    assert found == (1772937000500, rounded, hour, "2026-03-08 02:30:00.500000", -1, None)
 
 
 def test_defaults_fill_absent_columns_but_not_explicit_nulls(spark):
-    lines = spark.createDataFrame([("o", "p", 2**31, 5, None)], "order_id string, product_id string, quantity bigint, subtotal int, is_suggestion boolean")
+    layout = "order_id string, product_id string, quantity bigint, subtotal int, is_suggestion boolean"
+    lines = spark.createDataFrame([("o", "p", 2**31, 5, None)], layout)
     checked = conform(with_defaults(lines, ORDER_DETAILS), ORDER_DETAILS)
     assert rows_of(checked.select(*ORDER_DETAILS.columns, reason_texts())) == [
         ("o", "p", None, 0, 5, None, ("is_suggestion: null", "quantity: not_integer"))
@@ -112,9 +138,10 @@ def test_defaults_fill_absent_columns_but_not_explicit_nulls(spark):
 
 
 def test_bulk_loads_cut_text_and_inserts_refuse_it(spark):
-    headers = spark.createDataFrame([("2026-01-01 08:00:00.5", "settled"), ("soon", None)], "ordered_at string, status string")
-    checked = conform(headers, ORDER_HEADERS)
-    verdicts = checked.select("ordered_at", "status", is_refused(cut_text=True).alias("a"), is_refused(cut_text=False).alias("b"))
+    headers = [("2026-01-01 08:00:00.5", "settled"), ("soon", None)]
+    checked = conform(spark.createDataFrame(headers, "ordered_at string, status string"), ORDER_HEADERS)
+    by_load, by_insert = is_refused(cut_text=True).alias("by_load"), is_refused(cut_text=False).alias("by_insert")
+    verdicts = checked.select("ordered_at", "status", by_load, by_insert)
     assert set(rows_of(verdicts)) == {(datetime(2026, 1, 1, 8, 0, 1), "settl", False, True), (None, None, True, True)}
 
 
@@ -132,12 +159,14 @@ def baskets():
 
 
 def items_of(spark, baskets):
-    return spark.createDataFrame([(n, p) for n, basket in enumerate(baskets) for p in basket], "order_id int, product_id string")
+    items = [(n, product) for n, basket in enumerate(baskets) for product in basket]
+    return spark.createDataFrame(items, "order_id int, product_id string")
 
 
 def test_baskets_cut_into_blocks_count_in_full(spark, baskets):
     expected = Counter(pair for basket in baskets for pair in permutations(basket, 2))
-    assert_same_rows(rows_of(pair_counts(items_of(spark, baskets), block_size=3)), [(*pair, n) for pair, n in expected.items()])
+    counted = pair_counts(items_of(spark, baskets), block_size=3)
+    assert_same_rows(rows_of(counted), [(*pair, n) for pair, n in expected.items()])
 
 
 def test_frequent_sets_equal_a_full_count(spark, baskets):

@@ -53,7 +53,8 @@ def test_an_extract_equals_the_table_whatever_the_ranges(spark, database, source
 def test_ranges_are_even_when_ids_are_not(spark, database):
     ids = spark.range(1000).union(spark.range(2**60, 2**60 + 5)).union(spark.range(-(2**63), -(2**63) + 1))
     database.create_tables([CUSTOMERS])
-    database.insert([(CUSTOMERS, ids.withColumns({"name": F.lit(""), "phone_number": F.lit(""), "updated_at": F.lit(None).cast("timestamp_ntz")}))])
+    blanks = {"name": F.lit(""), "phone_number": F.lit(""), "updated_at": F.lit(None).cast("timestamp_ntz")}
+    database.insert([(CUSTOMERS, ids.withColumns(blanks))])
     sizes = [row["count"] for row in database.read(CUSTOMERS, 4).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1006
     assert max(sizes) <= 2 * 1006 / 4
@@ -63,7 +64,8 @@ def test_a_rerun_completes_half_stored_orders_and_repeats_nothing(spark, databas
     headers, lines = source[ORDER_HEADERS.name], source[ORDER_DETAILS.name]
     quarantine = Warehouse(spark, str(tmp_path))
     database.create_tables([ORDER_HEADERS, ORDER_DETAILS])
-    append_orders(database, headers.where(F.col("store_id") == 1), lines.where(F.col("quantity") == 1).distinct(), quarantine)
+    some_headers, some_lines = headers.where(F.col("store_id") == 1), lines.where(F.col("quantity") == 1).distinct()
+    append_orders(database, some_headers, some_lines, quarantine)
     for _ in range(2):
         append_orders(database, headers, lines, quarantine)
         assert_matches_sql(stored_order_totals(database), with_needs(ORDER_TOTALS), awkward_dir)

@@ -46,11 +46,13 @@ REPLAYED = [
 
 
 def header(order_id: str, pos: int, op: str = "c", size: int = 1, status: str | None = None, minutes: int = 0) -> dict:
-    return awkward.payload(ORDER_HEADERS, op, (order_id, START, 1, 1, 1, size, status), pos, START + timedelta(minutes=minutes))
+    row = (order_id, START, 1, 1, 1, size, status)
+    return awkward.payload(ORDER_HEADERS, op, row, pos, START + timedelta(minutes=minutes))
 
 
 def line(order_id: str, product_id: str, pos: int, minutes: int = 0) -> dict:
-    return awkward.payload(ORDER_DETAILS, "c", (order_id, product_id, 1, 0, 100, 0), pos, START + timedelta(minutes=minutes))
+    row = (order_id, product_id, 1, 0, 100, 0)
+    return awkward.payload(ORDER_DETAILS, "c", row, pos, START + timedelta(minutes=minutes))
 
 
 class Inbox:
@@ -97,15 +99,17 @@ def test_the_orders_that_become_ready_are_announced_once(spark, awkward_dir, ins
 
 def test_an_order_is_announced_in_the_batch_that_completes_it(inbox):
     notices = ready_topic(inbox.warehouse)
+    never_complete = [header("C", 5, size=3), line("C", "P1", 6)]
     deliveries = [
-        ([header("A", 1, size=2), line("A", "P1", 2), line("B", "P2", 4), header("C", 5, size=3), line("C", "P1", 6)], []),
+        ([header("A", 1, size=2), line("A", "P1", 2), line("B", "P2", 4), *never_complete], []),
         ([line("A", "P1", 2), header("B", 3), line("D", "P3", 7)], [("B", 1, 100)]),
         ([line("A", "P2", 8), line("B", "P2", 4), header("B", 3), header("E", 9)], [("A", 2, 200), ("B", 1, 100)]),
     ]
     for messages, announced in deliveries:
         announce_ready_orders(inbox.deliver(*messages), inbox.warehouse, notices)
         assert rows_of(ready_notices(notices).select("order_id", "lines_seen", "order_total")) == announced
-    assert rows_of(notices.read().select("topic", "msg_key")) == [(READY_TOPIC, f'{{"order_id":"{key}"}}') for key in "AB"]
+    keys = [f'{{"order_id":"{order_id}"}}' for order_id in "AB"]
+    assert rows_of(notices.read().select("topic", "msg_key")) == [(READY_TOPIC, key) for key in keys]
 
 
 def test_a_stop_between_notice_and_commit_announces_nothing_twice(inbox, monkeypatch):
@@ -143,7 +147,8 @@ def test_replicas_follow_the_log_and_not_the_arrival(inbox):
         sync_replica(inbox.deliver(*messages), inbox.warehouse)
     assert rows_of(inbox.warehouse[ORDER_HEADERS.name].select("id", "ordered_at", "status")) == [("A", START, "done")]
     assert rows_of(inbox.warehouse[ORDER_DETAILS.name].select("product_id", "is_suggestion")) == [("R", False)]
-    assert rows_of(inbox.warehouse[DEAD_LETTERS].select("reason")) == [("malformed",), ("out_of_scope",), ("tombstone",)]
+    reasons = rows_of(inbox.warehouse[DEAD_LETTERS].select("reason"))
+    assert reasons == [("malformed",), ("out_of_scope",), ("tombstone",)]
 
 
 def test_a_parent_delete_takes_stored_lines_and_late_ones_but_not_later_ones(inbox):
@@ -182,7 +187,8 @@ def test_the_feed_keeps_images_and_drops_a_reformatted_copy(inbox):
 def test_the_order_flow_can_run_again(spark, awkward_dir, tmp_path):
     order_flow_end_to_end(spark, awkward_dir, str(tmp_path))
     published = spark.read.parquet(str(tmp_path / "change_topics")).count()
-    assert_matches_sql(order_flow_end_to_end(spark, awkward_dir, str(tmp_path)), expected_sql("order_flow_end_to_end"), awkward_dir)
+    again = order_flow_end_to_end(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(again, expected_sql("order_flow_end_to_end"), awkward_dir)
     stored = Warehouse(spark, str(tmp_path)).snapshot()
     assert spark.read.parquet(str(tmp_path / "change_topics")).count() == published
     assert published == stored[ORDER_HEADERS.name].count() + stored[ORDER_DETAILS.name].count()

@@ -58,7 +58,8 @@ def test_a_copy_never_changes_its_source(spark, warehouse, awkward_dir):
 def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch, base_rows):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
     expected = {key: -1 for key in range(base_rows)}
-    warehouse.overwrite("t", spark.range(base_rows, numPartitions=1).select(F.col("id").alias("key"), F.lit(-1).alias("v")))
+    warehouse.overwrite("t", spark.range(base_rows, numPartitions=1).toDF("key").withColumn("v", F.lit(-1)))
+    wanted = spark.createDataFrame([(None,), (0,), (2,)], "key bigint")
     for step, (written, deleted) in enumerate([(None, 0), (1, 2), (2, None), (None, 1), (0, 2), (1, 0)]):
         rows = spark.createDataFrame([(written, step, False), (deleted, 0, True)], "key bigint, v int, gone boolean")
         with warehouse.transaction() as changes:
@@ -68,14 +69,18 @@ def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch, b
         expected.pop(deleted, None)
         stored = warehouse.snapshot()
         assert sorted(rows_of(stored["t"]), key=repr) == sorted(expected.items(), key=repr)
+        assert dict(rows_of(stored.lookup("t", wanted, ["key"]))) == {
+            key: expected[key] for key in (None, 0, 2) if key in expected
+        }
         assert len(stored.tables["t"].folders) + len(stored.tables["t"].upserts) <= 3
 
 
 def test_compaction_keeps_appended_partitions(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
     for n in range(6):
+        row = spark.range(n, n + 1, numPartitions=1).select((F.col("id") % 2).alias("half"), "id")
         with warehouse.transaction() as changes:
-            changes.append("t", spark.range(n, n + 1, numPartitions=1).select((F.col("id") % 2).alias("half"), "id"), ["half"])
+            changes.append("t", row, partition_by=["half"])
         warehouse.compact()
     assert rows_of(warehouse["t"]) == sorted((n % 2, n) for n in range(6))
     assert len(warehouse.snapshot().tables["t"].folders) <= 4

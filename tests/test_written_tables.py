@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tillflow.plans.reports.sales import order_fact_build
 from tillflow.registry import expected_sql
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.files import replace_partitions
 from tillflow.sources.warehouse import Warehouse
 
 
@@ -82,10 +85,19 @@ def test_a_rerun_into_the_same_place_repeats_no_row(spark, awkward_dir, tmp_path
     assert_matches_sql(run(spark, awkward_dir, str(tmp_path)), expected_sql(run.__name__), awkward_dir)
 
 
+def test_writing_some_dates_again_leaves_the_others(spark, tmp_path):
+    layout = "order_date date, subtotal int"
+    first, second = date(2026, 1, 1), date(2026, 1, 2)
+    for rows in ([(first, 1), (second, 2), (second, 3)], [(second, 4)], []):
+        replace_partitions(spark.createDataFrame(rows, layout), str(tmp_path), "order_date")
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("order_date", "subtotal")) == [(first, 1), (second, 4)]
+
+
 def test_dead_letters_keep_their_values(spark, awkward_dir, source, tmp_path):
     cdc_dead_letters(spark, awkward_dir, str(tmp_path))
     assert Warehouse(spark, str(tmp_path))[DEAD_LETTERS].drop("reason").exceptAll(source["topic_messages"]).isEmpty()
-    assert {"reason=malformed", "reason=tombstone", "reason=no_key"} <= {path.name for path in tmp_path.rglob("reason=*")}
+    folders = {path.name for path in tmp_path.rglob("reason=*")}
+    assert {"reason=malformed", "reason=tombstone", "reason=no_key"} <= folders
 
 
 def test_compacting_again_removes_nothing(source):

@@ -96,6 +96,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFram
     levels = []
     for _ in range(max_size - 1):
         partial = extended(partial)
-        levels.append(materialize(partial.groupBy("product_ids").agg(F.sum("weight").alias("n_baskets")).where(is_frequent)))
+        counted = partial.groupBy("product_ids").agg(F.sum("weight").alias("n_baskets"))
+        levels.append(materialize(counted.where(is_frequent)))
         partial = join_to_one(partial, levels[-1].select("product_ids"), "product_ids", "left_semi")
     return reduce(DataFrame.unionByName, levels)

@@ -30,14 +30,16 @@ WITH objects AS (
             AS store_id,
         CASE WHEN json_type(image, 'customer_id') LIKE '%BIGINT' THEN TRY_CAST(image ->> 'customer_id' AS BIGINT) END
             AS customer_id,
-        CASE WHEN json_type(image, 'payment_method_id') LIKE '%BIGINT' THEN TRY_CAST(image ->> 'payment_method_id' AS BIGINT) END
+        CASE WHEN json_type(image, 'payment_method_id') LIKE '%BIGINT'
+            THEN TRY_CAST(image ->> 'payment_method_id' AS BIGINT) END
             AS payment_method_id,
         CASE WHEN json_type(image, 'num_product') LIKE '%BIGINT' THEN TRY_CAST(image ->> 'num_product' AS INT) END
             AS num_product,
         CASE WHEN json_type(image, 'status') = 'VARCHAR' THEN image ->> 'status' END AS status,
         CASE WHEN json_type(image, 'quantity') LIKE '%BIGINT' THEN TRY_CAST(image ->> 'quantity' AS INT) END
             AS quantity,
-        CASE WHEN json_type(image, 'discount_percent') LIKE '%BIGINT' THEN TRY_CAST(image ->> 'discount_percent' AS INT) END
+        CASE WHEN json_type(image, 'discount_percent') LIKE '%BIGINT'
+            THEN TRY_CAST(image ->> 'discount_percent' AS INT) END
             AS discount_percent,
         CASE WHEN json_type(image, 'subtotal') LIKE '%BIGINT' THEN TRY_CAST(image ->> 'subtotal' AS INT) END
             AS subtotal,

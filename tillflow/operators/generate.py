@@ -138,7 +138,8 @@ def generate_baskets(orders: DataFrame, products: DataFrame, seed: int) -> DataF
     """The `order_id`, `product_id`, `quantity` and `subtotal` of `num_product` different products per order."""
     urn = Urn.of(products.select(F.col("id").alias("product_id"), "unit_price"))
     picks = Draws(seed, ("id",)).distinct_below("product", urn.size, min(max(BASKET_SIZE_WEIGHTS), urn.size))
-    lines = orders.select(F.col("id").alias("order_id"), F.explode(F.slice(picks, 1, F.col("num_product"))).alias("pick"))
+    basket = F.slice(picks, 1, F.col("num_product"))
+    lines = orders.select(F.col("id").alias("order_id"), F.explode(basket).alias("pick"))
     quantity = Draws(seed, ("order_id", "product_id")).weighted("quantity", QUANTITY_WEIGHTS)
     return urn.take(lines, F.col("pick")).select(
         "order_id",

@@ -1,15 +1,16 @@
-"""Connected components and PageRank, as rounds of joins."""
+"""Connected components and PageRank, as repeated joins."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import join_to_one
 from tillflow.scratch import checkpoint, materialize, measured, staging
 
+_ENDS = ("a", "b")
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -17,75 +18,108 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` at either end of the edges `a`, `b`, a `component` label: one of its component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the lowest
-    hash. The graph shrinks by a constant factor per round whatever its shape, so long chains take few rounds.
+    hash. The graph shrinks by a constant factor per iteration whatever its shape, so long chains take few of them.
     """
     with staging(edges.sparkSession) as stage:
         merges = []
-        for round_no in count():
-            links = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-            edges, left = measured(links.toDF("a", "b").distinct(), stage, n=F.count("*"))
+        for iteration in count():
+            edges, left = measured(_distinct_links(edges), stage, n=F.count("*"))
             if not left["n"]:
                 break
-            lower = F.least(*(F.struct(F.xxhash64(end, F.lit(round_no)).alias("lot"), F.col(end).alias("id")) for end in "ab"))
-            ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-            merges.append(stage(ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))))
-            for end in "ab":
-                relabelled = join_to_one(edges, merges[-1].withColumnRenamed("node", end), end)
-                edges = relabelled.withColumn(end, F.col("component")).drop("component")
-
-        # Going back through the rounds, each node takes the final label of the node it merged into.
+            merges.append(stage(_lowest_neighbours(edges, seed=iteration)))
+            edges = _contracted(edges, merges[-1])
+
+        # Going back through the iterations, each node takes the final label of the node it merged into.
         labels = merges.pop() if merges else edges.toDF("node", "component")
         for merged in reversed(merges):
-            final = labels.toDF("component", "final")
-            relabelled = join_to_one(merged, final, "component", "left")
+            relabelled = join_to_one(merged, labels.toDF("component", "final"), "component", "left")
             labels = stage(relabelled.select("node", F.coalesce("final", "component").alias("component")))
         return materialize(labels)
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    links = edges.where(F.col("a") != F.col("b")).select(F.least(*_ENDS), F.greatest(*_ENDS))
+    return links.toDF(*_ENDS).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the `component` it merges into: itself or the neighbour with the lowest hash."""
+    lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id")) for end in _ENDS)
+    ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*lots).alias("lower"))
+    return ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        relabelled = join_to_one(edges, merges.withColumnRenamed("node", end), end)
+        edges = relabelled.withColumn(end, F.col("component")).drop("component")
+    return edges
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The `score` of each `node`, given edges with `source`, `target` and `weight`. Scores add up to 1.
 
     Random jumps, and steps from nodes without edges, pass through an extra node, the hub. That makes a step one
     join and one aggregate with no grand total in between, so several steps run as one Spark job.
     """
-    n_nodes = nodes.count()
-    hub = F.lit(None).cast(nodes.schema["node"].dataType)
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    followed = join_to_one(edges, out_weights, "source").select(
-        "source", "target", F.col("weight") / F.col("out_weight") * damping
-    )
-    to_hub = nodes.toDF("source").join(out_weights, "source", "left")
-    to_hub = to_hub.select("source", hub, F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping))
-    # The hub keeps some of its mass for a step. That changes no proportion, and stops mass swinging to and fro.
-    from_hub = nodes.select(hub, "node", F.lit(damping / max(n_nodes, 1)))
-    staying = nodes.limit(1).select(hub, hub, F.lit(1 - damping))
-    # In a struct, the hub's null id joins like any other.
-    moves = followed.union(to_hub).union(from_hub).union(staying).toDF("source", "target", "chance")
-    moves = materialize(moves.select(*(F.struct(F.col(end).alias("id")).alias(end) for end in ("source", "target")), "chance"))
+    even_share = 1 / max(nodes.count(), 1)
+    moves = materialize(_moves_with_hub(nodes, edges, damping, even_share))
+    on_hub = nodes.limit(1).select(_hub(nodes), F.lit((1 - damping) / damping))
+    start = nodes.select("node", F.lit(even_share)).union(on_hub).toDF("node", "mass")
+    start = start.withColumn("node", _place("node"))
 
-    hub_mass = (1 - damping) / damping
-    start = nodes.select("node", F.lit(1 / max(n_nodes, 1))).union(nodes.limit(1).select(hub, F.lit(hub_mass)))
-    mass = start.toDF("id", "mass").select(F.struct("id").alias("node"), "mass", F.col("mass").alias("change"))
-    # The walk is linear, so the last step's change can travel along with the mass.
-    first_step = moves.join(mass, F.col("source") == F.col("node")).select("target", F.col("mass") * F.col("chance"))
+    # The walk is linear, so what one step changes can travel along with the mass and needs no join of its own.
+    arriving = _step(start, moves).select("node", F.lit(0.0).alias("mass"), F.col("mass").alias("change"))
     mass = (
-        mass.select("node", "mass", -F.col("mass"))
-        .union(first_step.toDF("node", "arriving").select("node", F.lit(0.0), "arriving"))
-        .toDF("node", "mass", "change")
+        start.withColumn("change", -F.col("mass"))
+        .unionByName(arriving)
         .groupBy("node")
         .agg(F.sum("mass").alias("mass"), F.sum("change").alias("change"))
     )
+    is_node = F.col("node.id").isNotNull()
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            mass = (
-                moves.join(mass.withColumnRenamed("node", "source"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(*(F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("mass", "change")))
-            )
-        is_node = F.col("node.id").isNotNull()
+            mass = _step(mass, moves)
         mass, state = measured(
             mass, checkpoint, change=F.sum(F.abs("change")), on_nodes=F.sum(F.when(is_node, F.col("mass")))
         )
         if not state["change"] or state["change"] < tolerance:
             score = F.col("mass") / F.lit(state["on_nodes"]).cast("double")
             return mass.where(is_node).select(F.col("node.id").alias("node"), score.alias("score"))
+
+
+def _hub(nodes: DataFrame) -> Column:
+    return F.lit(None).cast(nodes.schema["node"].dataType)
+
+
+def _place(node: str) -> Column:
+    """A node in a struct, where the hub's null id joins like any other."""
+    return F.struct(F.col(node).alias("id")).alias(node)
+
+
+def _moves_with_hub(nodes: DataFrame, edges: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The `chance` of each move from a `source` to a `target`, those to and from the hub included."""
+    hub, out_weight = _hub(nodes), F.col("out_weight")
+    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    followed = join_to_one(edges, out_weights, "source").select(
+        "source", "target", F.col("weight") / out_weight * damping
+    )
+    to_hub = (
+        nodes.toDF("source")
+        .join(out_weights, "source", "left")
+        .select("source", hub, F.when(out_weight.isNull(), 1.0).otherwise(1 - damping))
+    )
+    # The hub keeps some of its mass for a step. That changes no proportion, and stops mass swinging to and fro.
+    from_hub = nodes.select(hub, "node", F.lit(damping * even_share))
+    staying = nodes.limit(1).select(hub, hub, F.lit(1 - damping))
+    moves = followed.union(to_hub).union(from_hub).union(staying).toDF("source", "target", "chance")
+    return moves.select(_place("source"), _place("target"), "chance")
+
+
+def _step(amounts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Pass each of a `node`'s amounts on along its moves."""
+    return (
+        moves.join(amounts.withColumnRenamed("node", "source"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(*(F.sum(F.col(name) * F.col("chance")).alias(name) for name in amounts.columns if name != "node"))
+    )

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.scratch import Stage, materialize
 
 # A key counts as hot above this share of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
-# Keys are counted in ranges of their hash, so that no one task merges every task's sketch. A range holds 8 hot keys
-# on average at the very most, far fewer than its sketch tracks.
+# Keys are counted in ranges of their hash, so that no one task merges all sketches. Even the greatest possible
+# number of hot keys comes to only 8 per range.
 _HASH_RANGES = 64
 _LEADERS_PER_RANGE = 32
 _TRACKED_PER_RANGE = 128
@@ -29,7 +29,7 @@ def with_true_size(summary: DataFrame, stage: Stage = materialize) -> DataFrame:
     return summary if fits_broadcast(summary) else stage(summary)
 
 
-def hot_key_hashes(frame: DataFrame, key: Sequence[str]) -> list[int]:
+def hot_key_hashes(frame: DataFrame, key: Sequence[Column | str]) -> list[int]:
     """Hashes of the keys above `HOT_SHARE`, from frequent-items sketches: one pass over the key, in bounded memory."""
     leaders = F.call_function("approx_top_k", F.col("hash"), F.lit(_LEADERS_PER_RANGE), F.lit(_TRACKED_PER_RANGE))
     ranges = (
@@ -42,6 +42,11 @@ def hot_key_hashes(frame: DataFrame, key: Sequence[str]) -> list[int]:
     return sorted(key_hash for row in ranges for key_hash, n_rows in row.leaders if n_rows > threshold)
 
 
+def has_hash_among(key: Sequence[Column | str], hashes: Sequence[int]) -> Column:
+    """Whether a row's key is one of those that `hot_key_hashes` found."""
+    return F.xxhash64(*key).isin(*hashes)
+
+
 def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a frame with at most one row per key, however the keys of `rows` are skewed.
 
@@ -56,6 +61,6 @@ def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     hot = [] if fits_broadcast(lookup) else hot_key_hashes(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hot))})")
+    is_hot = has_hash_among(key, hot)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)

@@ -121,10 +121,11 @@ def with_image_texts(changes: DataFrame) -> DataFrame:
     """Add `before_json` and `after_json` to change messages: both rows as they came, with any unknown members."""
     sides = "before: string, after: string"
     texts = F.col("_texts")
+    images = (texts[side].alias(f"{side}_json") for side in ("before", "after"))
     return (
         changes.withColumn("_texts", F.from_json("msg_value", f"struct<payload: struct<{sides}>, {sides}>"))
         .withColumn("_texts", F.coalesce(texts["payload"], texts.dropFields("payload")))
-        .select(*changes.columns, computed_once(texts["before"].alias("before_json"), texts["after"].alias("after_json")))
+        .select(*changes.columns, computed_once(*images))
     )
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
+from tillflow.functions.times import MINUTE, slot
+from tillflow.operators.joins import has_hash_among, hot_key_hashes
 
 Aggregate = Callable[[Column], Column]
 
@@ -80,6 +82,17 @@ class Ordering:
         )
 
 
+def in_time_order(rows: DataFrame, key: Sequence[str], time: str, unique: str) -> Ordering:
+    """Each key's `rows` by `time`, then by the text `unique`. Reads `rows` once, to size the blocks.
+
+    A block is a minute. A minute that is crowded, as by copies of one order, is cut further by the start of `unique`.
+    """
+    minute = slot(time, MINUTE)
+    is_crowded = has_hash_among([*key, minute], hot_key_hashes(rows, [*key, minute]))
+    part = F.when(is_crowded, F.struct(time, F.substring(unique, 1, 3).alias("start")))
+    return Ordering(key, F.struct(time, unique), F.struct(minute.alias("minute"), part.alias("part")))
+
+
 def with_counts_below(counts: DataFrame, key: Sequence[str], value: str, count: str) -> DataFrame:
     """For a table of distinct whole numbers and their counts, add `n_below`: the key's rows with a lower value."""
     ordering = Ordering(key, F.col(value), F.shiftright(value, 16))

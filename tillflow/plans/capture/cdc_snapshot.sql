@@ -14,8 +14,9 @@ WITH events(source_name, msg_key, after_json) AS (
         id: id, name: name, phone_number: phone_number,
         updated_at: epoch_ms(date_trunc('millisecond', updated_at))}) FROM customers
     UNION ALL SELECT 'orders', to_json({id: id}), to_json({
-        id: id, timestamp: epoch_ms(date_trunc('millisecond', ordered_at)), store_id: store_id, customer_id: customer_id,
-        payment_method_id: payment_method_id, num_product: num_product, status: status}) FROM order_headers
+        id: id, timestamp: epoch_ms(date_trunc('millisecond', ordered_at)), store_id: store_id,
+        customer_id: customer_id, payment_method_id: payment_method_id, num_product: num_product,
+        status: status}) FROM order_headers
     UNION ALL SELECT 'order_details', to_json({order_id: order_id}), to_json(d) FROM order_details d
 )
 SELECT 'mysql.cafe.' || source_name AS topic, msg_key::VARCHAR AS msg_key, 'r' AS op, after_json::VARCHAR AS after_json

@@ -22,11 +22,12 @@ def broken_links(exported: DataFrame, log: DataFrame, table: Table) -> DataFrame
     changes = materialize(once(table_changes(log, table, with_before=True)))
     op, state = F.col("op"), F.col("state")
     claimed = F.struct("before.id", *(f"before.{name}" for name in columns))
+    reached = F.struct("id", *(f"state.{name}" for name in columns))
     problem = first_label(
         {
             "insert_of_live_row": (op == INSERT) & state.isNotNull(),
             "change_of_missing_row": (op != INSERT) & state.isNull(),
-            "image_mismatch": (op != INSERT) & ~claimed.eqNullSafe(F.struct("id", *(f"state.{name}" for name in columns))),
+            "image_mismatch": (op != INSERT) & ~claimed.eqNullSafe(reached),
         }
     )
     return (

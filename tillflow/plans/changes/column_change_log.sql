@@ -29,5 +29,6 @@ FROM logged_changes, LATERAL (VALUES
         ('products', 'unit_price', old_row.products.unit_price::VARCHAR, new_row.products.unit_price::VARCHAR)
     ) AS cells(of_table, column_name, old_value, new_value)
 WHERE op = 'u' AND of_table = table_name AND old_value IS DISTINCT FROM new_value
-    AND CASE table_name WHEN 'orders' THEN old_row.orders IS NOT NULL WHEN 'customers' THEN old_row.customers IS NOT NULL
+    AND CASE table_name WHEN 'orders' THEN old_row.orders IS NOT NULL
+        WHEN 'customers' THEN old_row.customers IS NOT NULL
         WHEN 'products' THEN old_row.products IS NOT NULL ELSE old_row.order_details IS NOT NULL END

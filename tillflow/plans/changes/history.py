@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -93,6 +94,25 @@ def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return warehouse["customer_history"]
 
 
+def _ledger(exported: DataFrame, daily: DataFrame, first_day: date | None) -> DataFrame:
+    """Entries of a `day`, an order's `state` and a `sign`, which add up to the order table at the end of any day.
+
+    `daily` has each order's last change of each day, so the calendar bounds the window. A change that is logged
+    before one of an earlier day has been overtaken, and makes no entry.
+    """
+    earlier_days = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.col("reached")
+    moves = (
+        daily.withColumn("reached", F.max(F.struct("position", "new")).over(earlier_days))
+        .where(reached.isNull() | (F.col("position") > reached["position"]))
+        .join(exported, "id", "left")
+        .withColumn("old", F.when(reached.isNull(), F.col("exported")).otherwise(reached["new"]))
+        .select("day", F.expr("stack(2, old, -1, new, 1) AS (state, sign)"))
+        .where(F.col("state").isNotNull())
+    )
+    return moves.union(exported.select(F.lit(first_day).cast("date"), "exported", F.lit(1)))
+
+
 @job
 def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders by store and status as they stood at the end of each day of the log.
@@ -103,30 +123,19 @@ def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["store_id", "status"]
     state = F.struct(*group, or_zero("num_product").cast("bigint").alias("n_products"))
     changes = table_changes(tables["binlog_rows"], ORDER_HEADERS).select(
-        "id", date_of("committed_at").alias("day"), position().alias("position"), F.when(~is_delete(), state).alias("new")
+        "id",
+        date_of("committed_at").alias("day"),
+        position().alias("position"),
+        F.when(~is_delete(), state).alias("new"),
     )
-    # With one row per order and day, the calendar bounds both windows.
     daily = materialize(last_per_key(changes, ["id", "day"], F.col("position")))
     days = sorted(row.day for row in daily.select("day").distinct().collect())
-    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     exported = tables["order_headers"].select("id", state.alias("exported"))
-    reached = F.col("reached")
-    moves = (
-        daily.withColumn("reached", F.max(F.struct("position", "new")).over(earlier))
-        .where(reached.isNull() | (F.col("position") > reached["position"]))
-        .join(exported, "id", "left")
-        .withColumn("old", F.when(reached.isNull(), F.col("exported")).otherwise(reached["new"]))
-    )
-    opening = exported.select(F.lit(min(days, default=None)).cast("date"), "exported", F.lit(1))
-    entries = (
-        moves.select("day", F.expr("stack(2, old, -1, new, 1) AS (row, sign)"))
-        .where(F.col("row").isNotNull())
-        .union(opening)
-    )
     over_time = Window.partitionBy(*group).orderBy("day")
     levels = (
-        entries.groupBy("row.store_id", "row.status", "day")
-        .agg(F.sum("sign").alias("n_orders"), F.sum(F.col("sign") * F.col("row.n_products")).alias("n_products"))
+        _ledger(exported, daily, min(days, default=None))
+        .groupBy("state.store_id", "state.status", "day")
+        .agg(F.sum("sign").alias("n_orders"), F.sum(F.col("sign") * F.col("state.n_products")).alias("n_products"))
         .withColumns({name: F.sum(name).over(over_time) for name in ("n_orders", "n_products")})
         .withColumn("next_day", F.lead("day").over(over_time))
     )
@@ -153,8 +162,8 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
             texts = _as_text(old, table[name]).alias("old_value"), _as_text(new, table[name]).alias("new_value")
             return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("column_name"), *texts))
 
-        updates = table_changes(log, table, with_before=True).where((F.col("op") == UPDATE) & F.col("before").isNotNull())
-        return updates.select(
+        changes = table_changes(log, table, with_before=True)
+        return changes.where((F.col("op") == UPDATE) & F.col("before").isNotNull()).select(
             *POSITION,
             "committed_at",
             F.lit(table.source_name).alias("table_name"),
@@ -163,11 +172,8 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
             F.inline(F.array_compact(F.array(*map(difference, table.data_columns)))),
         )
 
-    return (
-        reduce(DataFrame.unionByName, map(trail, LOGGED_TABLES))
-        .select(*POSITION, "column_name", "committed_at", "table_name", "row_id", "product_id", "old_value", "new_value")
-        .distinct()
-    )
+    columns = ["column_name", "committed_at", "table_name", "row_id", "product_id", "old_value", "new_value"]
+    return reduce(DataFrame.unionByName, map(trail, LOGGED_TABLES)).select(*POSITION, *columns).distinct()
 
 
 @job

@@ -15,7 +15,7 @@ from tillflow.operators.pricing import with_order_totals
 from tillflow.operators.row_log import DELETE, INSERT, UPDATE
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS
-from tillflow.scratch import in_parallel, materialize
+from tillflow.scratch import materialize
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Transaction, output_warehouse
 
@@ -34,7 +34,9 @@ def order_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
     stored, logged = F.col("stored"), F.col("logged")
     action = first_label({"kept": logged.isNull(), "updated": stored.isNotNull()}, otherwise="inserted")
-    values = (F.when(logged.isNull(), stored[name]).otherwise(logged[name]).alias(name) for name in ORDER_HEADERS.columns)
+    values = (
+        F.when(logged.isNull(), stored[name]).otherwise(logged[name]).alias(name) for name in ORDER_HEADERS.columns
+    )
     merged = (
         rows(source[ORDER_HEADERS.name], "stored")
         .join(rows(last, "logged"), "id", "full")
@@ -50,7 +52,7 @@ def detail_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     source = open_tables(spark, data_dir)
     log = source["binlog_rows"]
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
-        last, deletes = in_parallel(spark, changes.stage, [last_changes(log, ORDER_DETAILS), parent_deletes(log)])
+        last, deletes = changes.stage_all(last_changes(log, ORDER_DETAILS), parent_deletes(log))
         changes.overwrite(ORDER_DETAILS.name, apply_line_changes(source[ORDER_DETAILS.name], last, Cascade(deletes)))
     return warehouse[ORDER_DETAILS.name]
 
@@ -60,7 +62,7 @@ def replica_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the customers as the log leaves them with a fresh export, and list the rows to upsert or delete."""
     tables = open_tables(spark, data_dir)
     replica = apply_changes(tables["customers"], last_changes(tables["binlog_rows"], CUSTOMERS), CUSTOMERS)
-    values = [name for name in CUSTOMERS.columns if name != "id"]
+    values = CUSTOMERS.value_columns
     op = F.col("op")
     differs = {name: (op == UPDATE) & ~F.col(f"before.{name}").eqNullSafe(F.col(f"after.{name}")) for name in values}
     return table_diff(replica, tables["customers_resync"], CUSTOMERS).select(
@@ -81,36 +83,21 @@ def revenue_by_day(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
-    """Apply the log to the stored orders, lines and daily summary, and return the days that moved.
-
-    Only the orders that the log touches are added up again, before and after. The orders change in the same commit
-    as the summary, so a second refresh finds no difference.
-    """
-    stored = changes.before
-    headers, lines = stored[ORDER_HEADERS.name], stored[ORDER_DETAILS.name]
-    header_changes, line_changes, deletes = in_parallel(
-        changes.spark,
-        changes.stage,
-        [last_changes(log, ORDER_HEADERS), last_changes(log, ORDER_DETAILS), parent_deletes(log)],
-    )
-    cascade = Cascade(deletes)
+def _touched_orders(
+    lines: DataFrame, header_changes: DataFrame, line_changes: DataFrame, cascade: Cascade
+) -> DataFrame:
+    """The `order_id` of each order with a changed header or line, or with a line that loses its parent."""
     orphaned = cascade.mark(lines.select(*ORDER_DETAILS.row_key)).where(F.col("cascaded_at").isNotNull())
-    touched = changes.stage(
+    return (
         header_changes.select(F.col("id").alias("order_id"))
         .union(line_changes.select("order_id"))
         .union(orphaned.select("order_id"))
         .distinct()
     )
-    old_headers, old_lines = in_parallel(
-        changes.spark,
-        changes.stage,
-        [headers.join(touched.toDF("id"), "id", "left_semi"), join_to_one(lines, touched, "order_id", "left_semi")],
-    )
-    old = revenue_by_day(old_headers, old_lines)
-    new = revenue_by_day(
-        apply_changes(old_headers, header_changes, ORDER_HEADERS), apply_line_changes(old_lines, line_changes, cascade)
-    )
+
+
+def _moved_days(summary: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The days of `summary` that change, before and after, if some orders add up to `new` instead of `old`."""
     withdrawn = old.withColumns({name: -F.col(name) for name in ("n_orders", "revenue")})
     differences = (
         new.unionByName(withdrawn)
@@ -119,15 +106,35 @@ def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
         .where((F.col("more_orders") != 0) | (F.col("more_revenue") != 0))
     )
     old_orders, old_revenue = or_zero("n_orders"), or_zero("revenue")
-    moved = materialize(
-        differences.join(stored[DAILY_REVENUE], _STORE_DAY, "left").select(
-            *_STORE_DAY,
-            old_orders.alias("old_orders"),
-            (old_orders + F.col("more_orders")).alias("new_orders"),
-            old_revenue.alias("old_revenue"),
-            (old_revenue + F.col("more_revenue")).alias("new_revenue"),
-        )
+    return differences.join(summary, _STORE_DAY, "left").select(
+        *_STORE_DAY,
+        old_orders.alias("old_orders"),
+        (old_orders + F.col("more_orders")).alias("new_orders"),
+        old_revenue.alias("old_revenue"),
+        (old_revenue + F.col("more_revenue")).alias("new_revenue"),
+    )
+
+
+def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
+    """Apply the log to the stored orders, lines and daily summary, and return the days that moved.
+
+    Only the orders that the log touches are added up again, before and after. The orders change in the same commit
+    as the summary, so a second refresh finds no difference.
+    """
+    stored = changes.before
+    headers, lines = stored[ORDER_HEADERS.name], stored[ORDER_DETAILS.name]
+    header_changes, line_changes, deletes = changes.stage_all(
+        last_changes(log, ORDER_HEADERS), last_changes(log, ORDER_DETAILS), parent_deletes(log)
+    )
+    cascade = Cascade(deletes)
+    touched = changes.stage(_touched_orders(lines, header_changes, line_changes, cascade))
+    old_headers, old_lines = changes.stage_all(
+        headers.join(touched.toDF("id"), "id", "left_semi"), join_to_one(lines, touched, "order_id", "left_semi")
     )
+    new_headers = apply_changes(old_headers, header_changes, ORDER_HEADERS)
+    new_lines = apply_line_changes(old_lines, line_changes, cascade)
+    old, new = revenue_by_day(old_headers, old_lines), revenue_by_day(new_headers, new_lines)
+    moved = materialize(_moved_days(stored[DAILY_REVENUE], old, new))
 
     days = moved.withColumnsRenamed({"new_orders": "n_orders", "new_revenue": "revenue"})
     changes.upsert(DAILY_REVENUE, days, _STORE_DAY, delete_if=F.col("n_orders") == 0)

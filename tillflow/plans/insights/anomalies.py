@@ -37,7 +37,8 @@ def score_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
     value, hour = _log_value("order_total"), F.hour("ordered_at").alias("hour")
     moments = [F.count("*").alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")]
     spark = orders.sparkSession
-    orders, past = in_parallel(spark, materialize, [orders, history.select("store_id", "customer_id", hour, "order_total")])
+    history = history.select("store_id", "customer_id", hour, "order_total")
+    orders, past = in_parallel(spark, materialize, [orders, history])
     store_hours, customers = in_parallel(
         spark, materialize, [past.groupBy("store_id", "hour").agg(*moments), past.groupBy("customer_id").agg(*moments)]
     )

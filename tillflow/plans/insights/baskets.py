@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
-from tillflow.functions.times import MINUTE, slot
 from tillflow.operators.baskets import basket_items, frequent_sets, pair_counts
 from tillflow.operators.graphs import page_rank
 from tillflow.operators.joins import join_to_one, with_true_size
-from tillflow.operators.sequences import Ordering
+from tillflow.operators.sequences import in_time_order
 from tillflow.registry import job
 from tillflow.schema import WALK_IN_CUSTOMER_ID
 from tillflow.scratch import materialize
@@ -66,10 +65,11 @@ def product_flows(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
     """
     known = join_to_one(lines, products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     # Only catalog products count, so the catalog bounds each set.
-    baskets = known.groupBy(F.col("order_id").alias("id")).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    contents = F.sort_array(F.collect_set("product_id")).alias("products")
+    baskets = known.groupBy(F.col("order_id").alias("id")).agg(contents)
     named = headers.where(F.col("customer_id") != WALK_IN_CUSTOMER_ID).select("id", "customer_id", "ordered_at")
     orders = materialize(named.join(baskets, "id"))
-    in_turn = Ordering(["customer_id"], F.struct("ordered_at", "id"), slot("ordered_at", MINUTE))
+    in_turn = in_time_order(orders, ["customer_id"], "ordered_at", "id")
     return (
         in_turn.previous(orders, "earlier", F.col("products"))
         .withColumn("source", F.explode("earlier"))

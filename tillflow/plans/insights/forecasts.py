@@ -23,6 +23,8 @@ HALF_LIFE_DAYS = 28
 
 DEFAULT_RETURN_MONTH = date(2026, 5, 1)
 RECENT_DAYS = (30, 90)
+# Added to the span of a customer's orders, so that two on one day don't look like a daily habit.
+PRIOR_ACTIVE_DAYS = 30
 RIDGE_PENALTY = 1e-3
 
 
@@ -65,7 +67,8 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, start: date = DE
         .withColumn("baseline_date", same_weekday)
         .join(demand.toDF("product_id", "forecast_date", "actual"), ["product_id", "forecast_date"], "left")
         .join(demand.toDF("product_id", "baseline_date", "baseline"), ["product_id", "baseline_date"], "left")
-        .select("product_id", "forecast_date", *(or_zero(name).alias(name) for name in ("actual", "baseline")), "forecast")
+        .withColumns({name: or_zero(name) for name in ("actual", "baseline")})
+        .select("product_id", "forecast_date", "actual", "baseline", "forecast")
     )
 
 
@@ -92,7 +95,8 @@ def customer_habits(headers: DataFrame, month: date) -> DataFrame:
         .where(F.col("n_orders") > 0)
     )
     # Silence says more about a frequent customer: this is how many orders they would have placed since their last.
-    missed_orders = (F.col("n_orders") - 1) * F.col("recency_days") / (F.col("tenure_days") - F.col("recency_days") + 30)
+    active_days = F.col("tenure_days") - F.col("recency_days") + PRIOR_ACTIVE_DAYS
+    missed_orders = (F.col("n_orders") - 1) * F.col("recency_days") / active_days
     signals = ["n_orders", "recency_days", "tenure_days", *(f"n_within_{days}" for days in RECENT_DAYS), missed_orders]
     features = F.array(*map(F.log1p, signals)).alias("features")
     return habits.select("customer_id", "n_orders", "recency_days", "returned", features)

@@ -24,7 +24,7 @@ def usable_phone(phone_number: Column) -> Column:
 
 
 def cluster_accounts(sightings: DataFrame) -> DataFrame:
-    """For each `id` seen with a `phone_number`, the least id and the size of its cluster of accounts linked by phone."""
+    """For each `id` seen with a `phone_number`, the least id and the size of its cluster of linked accounts."""
     accounts = materialize(sightings.select("id", usable_phone(F.col("phone_number")).alias("phone")).distinct())
     phones = accounts.where(F.col("phone").isNotNull())
     # Linking each holder of a phone to its first holder connects them all, with one edge each.

@@ -37,26 +37,19 @@ def customer_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
     return bought.select("customer_id", "product_id", "category_id")
 
 
-def recommend(bought: DataFrame, products: DataFrame, places: int = RECOMMENDATIONS) -> DataFrame:
-    """Each customer's most likely next products among those they haven't tried, from their `customer_lines`.
-
-    A product's score is the customer's smoothed share of lines in its category, times its share of that category's
-    buyers. So a customer's best products lead either a category they know or the whole catalog, and only those
-    leaders are scored, never every product for every customer.
-    """
-    purchases = bought.groupBy("customer_id", "category_id", "product_id").agg(F.count("*").alias("n_lines"))
-    purchases, learned = measured(purchases, materialize, n=F.count("*"))
+def _shelf(products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each product's `n_buyers`, its share of its category's, and its places by them from 0, overall and there."""
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-    shelf = (
+    counted = (
         products.select(F.col("id").alias("product_id"), "category_id")
         .join(buyers, "product_id", "left")
         .withColumn("n_buyers", or_zero("n_buyers"))
     )
     unpopularity = -F.col("n_buyers")
     in_category = Window.partitionBy("category_id")
-    shelf = materialize(
+    return (
         Ordering([], F.struct(unpopularity, "product_id"), unpopularity)
-        .number(shelf, "overall_place")
+        .number(counted, "overall_place")
         .withColumns(
             {
                 "category_place": F.row_number().over(in_category.orderBy("overall_place")) - 1,
@@ -65,35 +58,55 @@ def recommend(bought: DataFrame, products: DataFrame, places: int = RECOMMENDATI
         )
     )
 
-    # A customer has at most one row per catalog product, which bounds everything below.
-    tastes = purchases.groupBy("customer_id").agg(
-        F.collect_list("product_id").alias("tried"),
-        F.collect_list(F.struct("category_id", "n_lines")).alias("mix"),
-        F.sum("n_lines").alias("n_lines"),
-    )
 
-    def mix_in(category: Column) -> Column:
-        return F.filter("mix", lambda entry: entry["category_id"] == category)
+def _tried_in_category() -> Column:
+    """The entries of a customer's `mix` in the row's `category_id`."""
+    return F.filter("mix", lambda entry: entry["category_id"] == F.col("category_id"))
 
-    def leading(n_tried: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), n_tried + (places - 1)))
 
-    overall = tastes.withColumn("overall_place", leading(F.size("tried"))).join(shelf, "overall_place")
+def _candidates(tastes: DataFrame, shelf: DataFrame, places: int) -> DataFrame:
+    """For each customer, at least `places` untried leaders of each category they know, and of the whole catalog."""
+
+    def leading(tried: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.size(tried) + (places - 1)))
+
     familiar = (
         tastes.withColumn("category_id", F.explode(F.array_distinct("mix.category_id")))
-        .withColumn("category_place", leading(F.size(mix_in(F.col("category_id")))))
+        .withColumn("category_place", leading(_tried_in_category()))
         .join(shelf, ["category_id", "category_place"])
     )
-    own_lines = F.aggregate(mix_in(F.col("category_id")), F.lit(0).cast("bigint"), lambda n, entry: n + entry["n_lines"])
+    unfamiliar = (
+        tastes.withColumn("overall_place", leading(F.col("tried")))
+        .join(shelf, "overall_place")
+        .where(F.size(_tried_in_category()) == 0)
+    )
+    return familiar.unionByName(unfamiliar).where(~F.array_contains("tried", F.col("product_id")))
+
+
+def recommend(bought: DataFrame, products: DataFrame, places: int = RECOMMENDATIONS) -> DataFrame:
+    """Each customer's most likely next products among those they haven't tried, from their `customer_lines`.
+
+    A product's score is the customer's smoothed share of lines in its category, times its share of that category's
+    buyers. So a customer's best products lead either a category they know or the whole catalog, and only those
+    leaders are scored, never every product for every customer.
+    """
+    purchases = bought.groupBy("customer_id", "category_id", "product_id").agg(F.count("*").alias("n_lines"))
+    purchases, learned = measured(purchases, materialize, n=F.count("*"))
+    # A customer has at most one row per catalog product, which bounds these lists and the window below.
+    tastes = purchases.groupBy("customer_id").agg(
+        F.collect_list("product_id").alias("tried"),
+        F.collect_list(F.struct("category_id", "n_lines")).alias("mix"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+    own_lines = F.aggregate(_tried_in_category(), F.lit(0).cast("bigint"), lambda n, entry: n + entry["n_lines"])
     expected_lines = own_lines * or_zero("category_share") + F.col("n_buyers") / learned["n"] * PRIOR_LINES
-    candidates = (
-        overall.where(F.size(mix_in(F.col("category_id"))) == 0)
-        .unionByName(familiar)
-        .where(~F.array_contains("tried", F.col("product_id")))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return (
+        _candidates(tastes, materialize(_shelf(products, purchases)), places)
         .select("customer_id", "product_id", (expected_lines / (F.col("n_lines") + PRIOR_LINES)).alias("score"))
+        .select("customer_id", rank.alias("rec_rank"), "product_id", "score")
+        .where(F.col("rec_rank") <= places)
     )
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return candidates.select("customer_id", rank.alias("rec_rank"), "product_id", "score").where(F.col("rec_rank") <= places)
 
 
 @job
@@ -105,7 +118,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime
 
 
 def _squared_distance(centre: Centre) -> str:
-    # With the centre in an array literal, every round compiles to the same code.
+    # With the centre in an array literal, every iteration compiles to the same code.
     values = f"array({', '.join(f'{value!r}D' for value in centre)})"
     return " + ".join(f"pow(profile[{n}] - {values}[{n}], 2)" for n in range(len(centre)))
 
@@ -122,7 +135,7 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 def _settle(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     """Run k-means from `centres`, and add each profile's `segment` and `distance` to that segment's mean.
 
-    MLlib's k-means can't start from given centres in Python. Each round is one aggregate with a row per segment.
+    MLlib's k-means can't start from given centres in Python. An iteration is one aggregate with a row per segment.
     """
     mean = F.array(*(F.avg(F.col("profile")[n]) for n in range(len(centres[0]))))
     earlier = None

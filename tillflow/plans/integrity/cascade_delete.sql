@@ -1,6 +1,7 @@
 -- needs: logged_changes
 WITH gone_orders AS (
-    SELECT id FROM order_headers WHERE id IN (SELECT row_id FROM logged_changes WHERE op = 'd' AND table_name = 'orders')
+    SELECT id FROM order_headers
+    WHERE id IN (SELECT row_id FROM logged_changes WHERE op = 'd' AND table_name = 'orders')
 ), gone_products AS (
     SELECT id FROM products WHERE id IN (SELECT row_id FROM logged_changes WHERE op = 'd' AND table_name = 'products')
 )

@@ -8,5 +8,6 @@ WITH lines AS (
     QUALIFY row_number() OVER (PARTITION BY product_id, order_month ORDER BY count(*) DESC, price) = 1
 )
 SELECT product_id, order_month, count(*) AS n_lines, count(*) FILTER (difference < 0) AS n_under,
-    count(*) FILTER (difference > 0) AS n_over, sum(difference)::BIGINT AS net_difference, min(usual.price) AS usual_price
+    count(*) FILTER (difference > 0) AS n_over, sum(difference)::BIGINT AS net_difference,
+    min(usual.price) AS usual_price
 FROM lines LEFT JOIN usual USING (product_id, order_month) GROUP BY product_id, order_month

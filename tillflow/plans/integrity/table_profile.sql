@@ -21,5 +21,6 @@ SELECT table_name, column_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS n_null, count(cell) AS n_distinct,
     coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count,
     CASE WHEN data_type = 'string' THEN max(length(cell))::INT END AS max_chars,
-    CASE WHEN data_type = 'string' THEN coalesce(sum(n) FILTER (length(cell) >= max_length), 0)::BIGINT END AS n_at_limit
+    CASE WHEN data_type = 'string'
+        THEN coalesce(sum(n) FILTER (length(cell) >= max_length), 0)::BIGINT END AS n_at_limit
 FROM declared_columns LEFT JOIN counts USING (table_name, column_name) GROUP BY table_name, column_name, data_type

@@ -88,10 +88,13 @@ def load_lines(
     before = changes.before
     current = {table.name: before[table.name] for table in DIMENSIONS if table.name in before}
     judged: dict[str, DataFrame] = {}
+
+    def judge(table: Table) -> DataFrame:
+        return stage(judge_lines(lines, table, current, changes.stage))
+
     # Only products have a parent, so two waves keep categories ahead of them.
     for wave in ([t for t in tables if not t.foreign_keys], [t for t in tables if t.foreign_keys]):
-        results = in_parallel(changes.spark, lambda table: stage(judge_lines(lines, table, current, changes.stage)), wave)
-        for table, result in zip(wave, results):
+        for table, result in zip(wave, in_parallel(changes.spark, judge, wave)):
             rows = stamp(result.where(has_outcome("loaded")), loaded_at).select(*table.columns)
             changes.append(table.name, rows)
             current[table.name] = current[table.name].unionByName(rows)

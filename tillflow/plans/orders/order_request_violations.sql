@@ -1,6 +1,7 @@
 -- needs: priced_entries
 WITH checks(request_no, line_no, column_name, problem) AS (
-    SELECT request_no, 0, 'order_id', CASE WHEN order_id IS NULL THEN 'null' WHEN length(order_id) > 250 THEN 'too_long' END
+    SELECT request_no, 0, 'order_id', CASE WHEN order_id IS NULL THEN 'null'
+        WHEN length(order_id) > 250 THEN 'too_long' END
     FROM order_requests
     UNION ALL SELECT request_no, 0, 'ordered_at', CASE WHEN ordered_at IS NULL THEN 'null' END FROM order_requests
     UNION ALL SELECT request_no, 0, 'store_id', CASE WHEN store_id IS NULL THEN 'null'

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import quotient
@@ -41,12 +41,12 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("value").alias("lowest"))
         .collect()
     )
-    scores = (
-        F.greatest(
-            F.lit(1), F.lit(1), *(F.when(F.col(measure) >= row.lowest, row.level) for row in thresholds if row.measure == measure)
-        ).alias(name)
-        for name, measure in measures.items()
-    )
+
+    def score(measure: str) -> Column:
+        steps = sorted(((row.level, row.lowest) for row in thresholds if row.measure == measure), reverse=True)
+        return F.coalesce(*(F.when(F.col(measure) >= lowest, points) for points, lowest in steps), F.lit(1))
+
+    scores = (score(measure).alias(name) for name, measure in measures.items())
     recency = (F.lit(overall["last_day"]) - F.col("last_day")).alias("recency_days")
     return customers.select("customer_id", recency, "n_orders", "spend", *scores)
 

@@ -4,7 +4,8 @@ WITH calendar AS (
     FROM order_headers GROUP BY store_id
 ), days AS (
     SELECT c.store_id, order_date, count(h.id) AS n_orders
-    FROM calendar c LEFT JOIN order_headers h ON h.store_id = c.store_id AND h.ordered_at::DATE = order_date GROUP BY ALL
+    FROM calendar c LEFT JOIN order_headers h ON h.store_id = c.store_id AND h.ordered_at::DATE = order_date
+    GROUP BY ALL
 ), judged AS (
     SELECT *, sum(n_orders) OVER w AS total, sum(n_orders * n_orders) OVER w AS squares FROM days
     WINDOW w AS (PARTITION BY store_id ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.labels import first_label
 from tillflow.functions.numbers import quotient
-from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, date_of, dates_through, epoch_micros
-from tillflow.operators.sequences import Ordering
+from tillflow.functions.times import date_of, dates_through, seconds, seconds_between
+from tillflow.operators.sequences import in_time_order
 from tillflow.registry import job
 from tillflow.scratch import materialize
 from tillflow.sources.dataset import open_tables
@@ -40,24 +40,30 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumn("avg_orders", F.col("n_orders") / n_dates)
 
 
-@job
-def store_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a store's order count is over three deviations from that of the 28 days before.
-
-    Days without orders count as 0, so an outage shows. The test is made in whole numbers, so rounding can't tip it.
-    """
-    headers = open_tables(spark, data_dir)["order_headers"]
-    day, n_orders = date_of("ordered_at"), F.col("n_orders")
+def daily_order_counts(headers: DataFrame) -> DataFrame:
+    """Each store's `n_orders` on every `order_date` from its first through the table's last, 0 where it had none."""
+    day = date_of("ordered_at")
     by_date = Window.partitionBy("store_id").orderBy("day")
     # Each day with orders also stands for the empty days up to the next one.
     through = F.coalesce(F.date_sub(F.lead("day").over(by_date), 1), headers.agg(F.max(day)).scalar())
-    days = (
+    n_orders = F.when(F.col("order_date") == F.col("day"), F.col("n_orders")).otherwise(0)
+    return (
         headers.groupBy("store_id", day.alias("day"))
         .agg(F.count("*").alias("n_orders"))
         .withColumn("through", through)
         .withColumn("order_date", F.explode(dates_through(F.col("day"), F.col("through"))))
-        .select("store_id", "order_date", F.when(F.col("order_date") == F.col("day"), n_orders).otherwise(0).alias("n_orders"))
+        .select("store_id", "order_date", n_orders.alias("n_orders"))
     )
+
+
+@job
+def store_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a store's order count is over three deviations from that of the 28 days before.
+
+    Days without orders count as 0, so an outage shows. The test is made in whole numbers, so rounding can't tip it.
+    """
+    days = daily_order_counts(open_tables(spark, data_dir)["order_headers"])
+    n_orders = F.col("n_orders")
     before = Window.partitionBy("store_id").orderBy("order_date")
     baseline = before.rowsBetween(-BASELINE_DAYS, -1)
     exact = n_orders.cast("decimal(14, 0)")
@@ -73,8 +79,9 @@ def store_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.col("total").cast("decimal(16, 0)")
     distance = (n_orders * BASELINE_DAYS - F.col("total")).cast("decimal(16, 0)")
     spread = F.col("squares") * BASELINE_DAYS - total * total
-    is_far = (distance * distance > spread * ALERT_DEVIATIONS**2) & (F.abs(distance) >= ALERT_MIN_ORDERS * BASELINE_DAYS)
-    return judged.where(is_far).select(
+    is_unusual = distance * distance > spread * ALERT_DEVIATIONS**2
+    is_large = F.abs(distance) >= ALERT_MIN_ORDERS * BASELINE_DAYS
+    return judged.where(is_unusual & is_large).select(
         "store_id",
         "order_date",
         "n_orders",
@@ -98,22 +105,19 @@ def basket_fingerprints(lines: DataFrame) -> DataFrame:
 def double_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders that repeat the previous one of the same customer, store and basket within two minutes."""
     tables = open_tables(spark, data_dir)
-    headers = tables["order_headers"].select("id", "customer_id", "store_id", epoch_micros("ordered_at").alias("micros"))
+    headers = tables["order_headers"].select("id", "customer_id", "store_id", "ordered_at")
     orders = materialize(headers.join(basket_fingerprints(tables["order_details"]), "id"))
-    moment = F.struct("micros", "id")
-    lookalikes = Ordering(
-        ["customer_id", "store_id", "n_pairs", "high", "low"], moment, quotient(F.col("micros"), MINUTE * MICROS_PER_SECOND)
-    )
-    gap = F.col("micros") - F.col("previous.micros")
+    lookalikes = in_time_order(orders, ["customer_id", "store_id", "n_pairs", "high", "low"], "ordered_at", "id")
+    ordered_at, previous_at = F.col("ordered_at"), F.col("previous.ordered_at")
     return (
-        lookalikes.previous(orders, "previous", moment)
-        .where(gap <= DOUBLE_ORDER_SECONDS * MICROS_PER_SECOND)
+        lookalikes.previous(orders, "previous", F.struct("ordered_at", "id"))
+        .where(ordered_at - previous_at <= seconds(DOUBLE_ORDER_SECONDS))
         .select(
             F.col("id").alias("order_id"),
             F.col("previous.id").alias("previous_order_id"),
             "customer_id",
             "store_id",
-            quotient(gap, MICROS_PER_SECOND).alias("gap_seconds"),
+            seconds_between(previous_at, ordered_at).alias("gap_seconds"),
             "n_pairs",
         )
     )

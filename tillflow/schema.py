@@ -60,6 +60,11 @@ class Table:
         """All columns but the load stamp, which the database sets itself."""
         return [name for name in self.columns if name != LOAD_STAMP]
 
+    @property
+    def value_columns(self) -> list[str]:
+        """All columns but the row key."""
+        return [name for name in self.columns if name not in self.row_key]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]

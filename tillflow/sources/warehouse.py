@@ -119,6 +119,10 @@ class Transaction:
         self._root = root
         self._writes: list[tuple[DataFrame, str, Sequence[str]]] = []
 
+    def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """`stage` several frames side by side."""
+        return in_parallel(self.spark, self.stage, frames)
+
     def create(self, table: Table) -> bool:
         """Add an empty declared table unless one of its name exists, and tell whether it was added."""
         if table.name in self.tables:

@@ -64,6 +64,5 @@ def order_intake_stream(
     for requests in replay(source["order_requests"], F.col("request_no"), warehouse.root.path, instalments):
         take_in_orders(requests, warehouse)
     stored = warehouse.snapshot()
-    return lines_with_header(stored[ORDER_DETAILS.name], stored[ORDER_HEADERS.name], "ordered_at", "num_product").select(
-        "order_id", "line_no", "product_id", "quantity", "subtotal", "ordered_at", "num_product"
-    )
+    lines = stored[ORDER_DETAILS.name].select("order_id", "line_no", "product_id", "quantity", "subtotal")
+    return lines_with_header(lines, stored[ORDER_HEADERS.name], "ordered_at", "num_product")

@@ -124,8 +124,12 @@ def track_trending_products(log: DataFrame, warehouse: Warehouse, interval: str
         ranking = contenders.select("window_start", rank.alias("sales_rank"), "product_id", "units", "n_lines")
         changes.upsert(TRENDING, ranking.where(F.col("sales_rank") <= TREND_PLACES), ["window_start", "sales_rank"])
 
-    sales = table_changes(log, ORDER_DETAILS).where((F.col("op") == INSERT) & (F.col("quantity") > 0))
-    commit_batches(sales.select(*POSITION, "committed_at", "product_id", "quantity"), warehouse, "trending", revise, interval)
+    sales = (
+        table_changes(log, ORDER_DETAILS)
+        .where((F.col("op") == INSERT) & (F.col("quantity") > 0))
+        .select(*POSITION, "committed_at", "product_id", "quantity")
+    )
+    commit_batches(sales, warehouse, "trending", revise, interval)
 
 
 def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
@@ -148,7 +152,8 @@ def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None
         arrived, span = measured(periods, changes.stage, start=F.min(epoch_micros(F.col("visit_start") - gap)))
         nearby = arrived.limit(0)
         if VISITS in changes.before:
-            recent = changes.before[VISITS].where(F.col("visit_end") >= from_epoch_micros(F.lit(span["start"]).cast("bigint")))
+            earliest = from_epoch_micros(F.lit(span["start"]).cast("bigint"))
+            recent = changes.before[VISITS].where(F.col("visit_end") >= earliest)
             nearby = changes.stage(matching(recent, arrived, visitor))
 
         in_time = Window.partitionBy(*visitor).orderBy("visit_start", "visit_end")

@@ -1,7 +1,8 @@
 -- needs: change_messages
 WITH used AS (
     SELECT *, min(committed_at) OVER (PARTITION BY row_id) AS first_seen, max(committed_at) OVER () AS clock
-    FROM change_messages WHERE table_name IN ('orders', 'order_details') AND op IN ('r', 'c') AND committed_at IS NOT NULL
+    FROM change_messages
+    WHERE table_name IN ('orders', 'order_details') AND op IN ('r', 'c') AND committed_at IS NOT NULL
 ), in_time AS (
     SELECT row_id AS order_id, first_seen, min(num_product) FILTER (table_name = 'orders') AS num_product,
         count(DISTINCT product_id) FILTER (table_name = 'order_details') AS lines_seen

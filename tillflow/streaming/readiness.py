@@ -97,7 +97,8 @@ def _revise_alerts(changes: Transaction, batch: DataFrame) -> None:
     arrived, seen = measured(earliest, changes.stage, clock=F.max(epoch_micros("last_commit")))
     arrived = arrived.drop("last_commit")
     changes.append(_TIMED_PARTS, arrived)
-    changes.marks[_CLOCK] = max((at for at in (seen["clock"], stored.marks.get(_CLOCK)) if at is not None), default=None)
+    clocks = [clock for clock in (seen["clock"], stored.marks.get(_CLOCK)) if clock is not None]
+    changes.marks[_CLOCK] = max(clocks, default=None)
 
     parts = arrived.unionByName(stored.lookup(_TIMED_PARTS, arrived, ["order_id"]))
     deadline = F.col("first_seen") + seconds(COMPLETION_SECONDS)
