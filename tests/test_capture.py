@@ -20,10 +20,10 @@ from tillflow.plans.capture.consuming import compact_topics, latest_state
 from tillflow.plans.capture.monitoring import schema_drift_report
 from tillflow.plans.capture.publishing import change_capture_publish, publish_changes
 from tillflow.plans.capture.resync import drift_repair_publish
-from tillflow.registry import expected_sql
 from tillflow.schema import CUSTOMERS, LOGGED_TABLES, ORDER_HEADERS, PRODUCTS
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.topics import TopicFolder, from_kafka, to_kafka
+from tillflow.statements import expected_sql
 from tillflow.streaming.capture import relay
 
 LOGGED = {table.source_name: table for table in LOGGED_TABLES}

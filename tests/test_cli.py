@@ -25,6 +25,13 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_a_job_is_described_with_its_options(capsys):
+    run("jobs", "order_sample")
+    description = capsys.readouterr().out
+    assert description.startswith("Write a tenth")
+    assert description.endswith("Options: out_dir=None, one_in=10, seed=42\n")
+
+
 def test_a_job_takes_typed_options(spark, awkward_dir, tmp_path):
     run("run", "order_generate", awkward_dir, "size=5", "start=2027-02-03", "--result", tmp_path / "lines")
     lines = spark.read.parquet(str(tmp_path / "lines"))

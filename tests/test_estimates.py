@@ -25,9 +25,9 @@ from tillflow.plans.estimates.distributions import (
     approx_hot_message_keys,
     approx_order_value_percentiles,
 )
-from tillflow.registry import expected_sql
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Warehouse
+from tillflow.statements import expected_sql
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])

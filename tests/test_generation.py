@@ -22,9 +22,9 @@ from tillflow.plans.generation.synthetic import (
 from tillflow.plans.integrity.constraints import foreign_key_check
 from tillflow.plans.loading.bootstrap import create_tables
 from tillflow.plans.loading.dimensions import load_files
-from tillflow.registry import expected_sql
 from tillflow.schema import ORDER_DETAILS
 from tillflow.sources.warehouse import Warehouse
+from tillflow.statements import expected_sql
 
 UUID4 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 

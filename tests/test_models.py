@@ -18,8 +18,8 @@ from tillflow.plans.insights.baskets import product_flow_rank
 from tillflow.plans.insights.forecasts import customer_return_prediction, product_demand_forecast
 from tillflow.plans.insights.tastes import PRIOR_LINES, customer_segments, product_recommendations
 from tillflow.plans.reports.revenue import priced_orders
-from tillflow.registry import expected_sql
 from tillflow.sources.dataset import open_tables
+from tillflow.statements import expected_sql
 
 MAY = datetime(2026, 5, 1)
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
 from tillflow.plans.relational.transfer import HELD_BACK_LINES, append_orders, extract_table, stored_order_totals
-from tillflow.registry import with_needs
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, TABLES
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.jdbc import Database
 from tillflow.sources.warehouse import Warehouse
+from tillflow.statements import with_needs
 
 ORDER_TOTALS = """-- needs: priced_orders
 SELECT id AS order_id, ordered_at, status, n_lines, order_total FROM priced_orders

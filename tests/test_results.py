@@ -6,7 +6,8 @@ import pytest
 
 from tests import awkward
 from tests.support import assert_matches_sql, settings
-from tillflow.registry import all_jobs, expected_sql, has_sql
+from tillflow.registry import all_jobs
+from tillflow.statements import expected_sql, has_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_sql(name)]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_matches_sql, duck, rows_of
-from tillflow.registry import all_jobs, expected_sql
+from tillflow.registry import all_jobs
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS, PRODUCTS
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse
+from tillflow.statements import expected_sql
 from tillflow.streaming.live_totals import VISITS, track_visits
 from tillflow.streaming.order_flow import order_flow_end_to_end
 from tillflow.streaming.readiness import (

@@ -19,11 +19,11 @@ from tillflow.plans.changes.merging import (
 from tillflow.plans.integrity.constraints import cascade_delete, foreign_key_check
 from tillflow.plans.orders.intake import REFUSED_REQUESTS, order_intake
 from tillflow.plans.reports.sales import order_fact_build
-from tillflow.registry import expected_sql
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.files import replace_partitions
 from tillflow.sources.warehouse import Warehouse
+from tillflow.statements import expected_sql
 
 
 @pytest.fixture(scope="module")

@@ -67,6 +67,15 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _listing() -> str:
+    return "\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items())
+
+
+def _describe(job: Job) -> str:
+    options = [f"{option.name}={option.default}" for option in list(inspect.signature(job).parameters.values())[2:]]
+    return f"{inspect.getdoc(job)}\n\nOptions: {', '.join(options) or 'none'}"
+
+
 def _job_options(job: Job, given: Sequence[tuple[str, str]]) -> dict[str, object]:
     """Convert `NAME=VALUE` options to the types of the job's parameters."""
     hints = typing.get_type_hints(job)
@@ -166,7 +175,8 @@ def _command(commands: Commands, name: str, action: Callable | None, purpose: st
 
 
 def _add_batch_commands(commands: Commands) -> None:
-    _command(commands, "jobs", None, "list the named jobs")
+    jobs = _command(commands, "jobs", None, "list the named jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
     run = _command(commands, "run", _run, "run a named job on a folder of tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
@@ -226,8 +236,7 @@ def _parser() -> Parser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print(_describe(all_jobs()[args.job]) if args.job else _listing())
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     result = args.action(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)

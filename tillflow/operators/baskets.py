@@ -25,7 +25,7 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 
 def _products() -> Column:
-    return F.array_sort(F.collect_list("product_id")).alias("products")
+    return F.sort_array(F.collect_list("product_id")).alias("products")
 
 
 def pair_counts(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

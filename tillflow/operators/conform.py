@@ -60,13 +60,13 @@ def is_refused(cut_text: bool) -> Column:
 
 def cut_columns() -> Column:
     """The sorted names of a conformed row's columns whose text was cut."""
-    return F.array_sort(F.filter("violations", lambda violation: violation["problem"] == TOO_LONG)["column_name"])
+    return F.sort_array(F.filter("violations", lambda violation: violation["problem"] == TOO_LONG)["column_name"])
 
 
 def reason_texts() -> Column:
     """A row's violations as sorted, distinct `column: problem` texts."""
     texts = F.transform("violations", lambda found: F.concat_ws(": ", found["column_name"], found["problem"]))
-    return F.array_sort(F.array_distinct(texts))
+    return F.sort_array(F.array_distinct(texts))
 
 
 def append_by_name(old: DataFrame, new: DataFrame) -> DataFrame:

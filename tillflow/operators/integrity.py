@@ -12,9 +12,8 @@ from tillflow.functions.labels import all_labels
 from tillflow.functions.numbers import or_zero
 from tillflow.operators.joins import join_to_one
 from tillflow.schema import CASCADE, RESTRICT, TABLES, Field, Table
-from tillflow.sources.warehouse import Snapshot
 
-Tables = Snapshot | Mapping[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 def references_to(parent: str, on_delete: str) -> list[tuple[Table, Field]]:

@@ -14,10 +14,12 @@ from tillflow.functions.json_values import has_member, mentions, parse_object, p
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import from_epoch_millis
 from tillflow.operators.row_log import DATABASE, DELETE, INSERT, POSITION, SNAPSHOT, UPDATE, by_table, is_delete
-from tillflow.schema import ORDER_DETAILS, TABLES, Table
+from tillflow.schema import LOGGED_TABLES, ORDER_DETAILS, TABLES, Table
 
 COORDINATES = ("topic", "msg_partition", "msg_offset")
 ROW_OPS = (SNAPSHOT, INSERT, UPDATE, DELETE)
+# The logged tables' columns besides their row keys. Tables that share a name, such as `updated_at`, share its type.
+LOGGED_VALUES = {name: table for table in LOGGED_TABLES for name in table.value_columns}
 
 _FIELDS = [field for table in TABLES for field in table.fields]
 # How each member of an image is read. One layout serves all tables, so a message is parsed once whatever it holds.
@@ -144,6 +146,17 @@ def image_columns(table: Table, names: Sequence[str]) -> list[Column]:
     return [F.when(is_table(table), image_column(table, name)).alias(name) for name in names]
 
 
+def logged_values() -> list[Column]:
+    """The columns of `LOGGED_VALUES` from the image, so that one frame can hold typed rows of all logged tables."""
+    return [image_column(table, name) for name, table in LOGGED_VALUES.items()]
+
+
+def rows_of_table(changes: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """The rows of one table among `changes`, which have `logged_values` and the row key, with the `keep` columns."""
+    key = F.col("row_id").cast(table[table.message_key].data_type)
+    return changes.where(is_table(table)).withColumn(table.message_key, key).select(*table.columns, *keep)
+
+
 def log_order() -> Column:
     """Sorts decoded messages by position. A snapshot row loses to a change at its position; arrival breaks ties."""
     return F.struct(*POSITION, (F.col("op") != SNAPSHOT).alias("is_change"), *COORDINATES)

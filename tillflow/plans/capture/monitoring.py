@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
-from tillflow.operators.messages import COORDINATES, change_messages, with_image_texts
-from tillflow.operators.row_log import by_table, is_delete, position
+from tillflow.operators.conform import conform
+from tillflow.operators.messages import (
+    COORDINATES,
+    LOGGED_VALUES,
+    change_messages,
+    logged_values,
+    rows_of_table,
+    with_image_texts,
+)
+from tillflow.operators.row_log import INSERT, SNAPSHOT, UPDATE, by_table, is_delete, position
 from tillflow.operators.sequences import Ordering
 from tillflow.registry import job
-from tillflow.schema import TABLES
+from tillflow.schema import LOGGED_TABLES, TABLES
 from tillflow.scratch import materialize
 from tillflow.sources.dataset import open_tables
 
 _PARTITION = ["topic", "msg_partition"]
+# A partition is scanned in blocks of 2^14 offsets, so that many tasks share even a single one.
+_BLOCK_BITS = 14
 
 
 @job
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure redelivery, disorder and key skew in every topic partition."""
+    """Measure redelivery, disorder and key skew in every topic partition.
+
+    These tell how much a consumer has to put up with. A message is redelivered if its key and value came before,
+    and out of order if a later position did.
+    """
     messages = open_tables(spark, data_dir)["topic_messages"]
     offset, has_key = F.col("msg_offset"), F.col("msg_key").isNotNull()
     # Values are compared by their SHA-256, which keeps them out of the shuffle.
@@ -41,7 +57,7 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     positions = materialize(change_messages(messages).select(*COORDINATES, position().alias("position")))
     disorder = (
-        Ordering(_PARTITION, offset, F.shiftright(offset, 16))
+        Ordering(_PARTITION, offset, F.shiftright(offset, _BLOCK_BITS))
         .max_before(positions, "reached", F.col("position"))
         .groupBy(*_PARTITION)
         .agg(F.count_if(F.col("position") < F.col("reached")).alias("n_out_of_order"))
@@ -78,3 +94,21 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(sizes, "table_name").select(
         "table_name", "member_name", "is_declared", "n_present", n_absent, "first_seen", "last_seen"
     )
+
+
+@job
+def message_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values in change messages that the declared tables would refuse: missing ones and overlong text.
+
+    A Parquet replica takes such rows without complaint, but a relational one fails on them. A member of the wrong
+    type counts as missing. Deletes store nothing, so they aren't checked.
+    """
+    messages = open_tables(spark, data_dir)["topic_messages"]
+    place = [*COORDINATES, "table_name"]
+    written = change_messages(messages, LOGGED_TABLES, list(LOGGED_VALUES), ops=[SNAPSHOT, INSERT, UPDATE])
+    changes = materialize(written.select(*place, "row_id", "product_id", *logged_values()))
+    found = (
+        conform(rows_of_table(changes, table, *place), table).select(*place, F.inline("violations"))
+        for table in LOGGED_TABLES
+    )
+    return reduce(DataFrame.unionByName, found)

@@ -45,7 +45,12 @@ def broken_links(exported: DataFrame, log: DataFrame, table: Table) -> DataFrame
 
 @job
 def change_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect lost changes of orders and customers: each before image must equal the state the log had reached."""
+    """Detect lost changes of orders and customers: each before image must equal the state the log had reached.
+
+    A gap in the log leaves no other trace. Reported are an `insert_of_live_row`, a `change_of_missing_row` and an
+    `image_mismatch`; the load stamp isn't compared. A faulty change still counts for the next, so one loss gives
+    one row.
+    """
     tables = open_tables(spark, data_dir)
     orders, customers = in_parallel(
         spark, lambda table: broken_links(tables[table.name], tables["binlog_rows"], table), [ORDER_HEADERS, CUSTOMERS]

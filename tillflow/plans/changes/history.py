@@ -86,7 +86,11 @@ def row_versions(exported: DataFrame, log: DataFrame, table: Table, stage: Stage
 
 @job
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the customers as a versioned dimension: each name and phone with the period in which it held."""
+    """Write the customers as a versioned dimension: each name and phone with the period in which it held.
+
+    The table itself keeps only the latest values, so this is what to join older orders with. Exported rows are
+    valid from an unknown time. `closed_by` tells an update from a delete.
+    """
     source = open_tables(spark, data_dir)
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
         versions = row_versions(source["customers"], source["binlog_rows"], CUSTOMERS, changes.stage)
@@ -153,7 +157,11 @@ def _as_text(value: Column, field: Field) -> Column:
 
 @job
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn full-row updates into an audit trail, with one row per column that changed and both values as text."""
+    """Turn full-row updates into an audit trail, with one row per column that changed and both values as text.
+
+    The log repeats the whole row, which hides what an update did. The load stamp is left out, so an update that
+    only touches it gives nothing.
+    """
     log = open_tables(spark, data_dir)["binlog_rows"]
 
     def trail(table: Table) -> DataFrame:
@@ -178,7 +186,11 @@ def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves between order statuses, with exact percentiles of the seconds spent in the status left."""
+    """Count the moves between order statuses, with exact percentiles of the seconds spent in the status left.
+
+    This shows where orders get stuck. Null is a status like any other, and an update that keeps the status doesn't
+    restart the wait.
+    """
     log = open_tables(spark, data_dir)["binlog_rows"]
     changes = once(table_changes(log, ORDER_HEADERS).select(*POSITION, "committed_at", "op", "id", "status"))
     by_order = in_log_order("id")

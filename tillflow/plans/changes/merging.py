@@ -25,7 +25,11 @@ _STORE_DAY = ["store_id", "order_date"]
 
 @job
 def order_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the order table with the log applied as a new version, each row marked kept, updated or inserted."""
+    """Write the order table with the log applied as a new version, each row marked kept, updated or inserted.
+
+    This brings an export up to date without exporting again. Each order's last change in log order decides, so
+    merging twice changes no value.
+    """
     source = open_tables(spark, data_dir)
     last = last_changes(source["binlog_rows"], ORDER_HEADERS)
 
@@ -48,7 +52,11 @@ def order_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def detail_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the line table with the log applied as a new version, including the cascades that the log leaves out."""
+    """Write the line table with the log applied as a new version, including the cascades that the log leaves out.
+
+    The table has no key, so a change replaces all rows of its order and product. A deleted order or product takes
+    the lines it had at that point. `from_log` marks rows whose values come from a change.
+    """
     source = open_tables(spark, data_dir)
     log = source["binlog_rows"]
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
@@ -59,7 +67,11 @@ def detail_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def replica_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the customers as the log leaves them with a fresh export, and list the rows to upsert or delete."""
+    """Compare the customers as the log leaves them with a fresh export, and list the rows to upsert or delete.
+
+    After a gap in the log, this is the repair list: a row is `missing`, `extra` or `different`, and comes with the
+    export's values. `drift_repair_publish` sends it to the consumers.
+    """
     tables = open_tables(spark, data_dir)
     replica = apply_changes(tables["customers"], last_changes(tables["binlog_rows"], CUSTOMERS), CUSTOMERS)
     values = CUSTOMERS.value_columns
@@ -146,7 +158,11 @@ def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
 
 @job
 def daily_revenue_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store revenue by store and day unless it is stored, refresh it from the log, and report what moved."""
+    """Store revenue by store and day unless it is stored, refresh it from the log, and report what moved.
+
+    Corrections reach back to any day, and this finds those days without adding up all orders again. Each is
+    returned with its orders and revenue before and after.
+    """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir).start_from(source, ORDER_HEADERS.name, ORDER_DETAILS.name)
     stored = warehouse.snapshot()

@@ -29,7 +29,11 @@ MINHASH_BANDS = 96
 
 @job
 def approx_store_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each store's distinct customers per month, and overall by merging the months' sketches."""
+    """Estimate each store's distinct customers per month, and overall by merging the months' sketches.
+
+    No customer id is kept, so the summaries stay small however many customers there are. The `period` is a month or
+    `all`, and its number of orders is exact.
+    """
     months = (
         open_tables(spark, data_dir)["order_headers"]
         .groupBy("store_id", month_of("ordered_at").alias("month"))
@@ -91,7 +95,11 @@ def rolling_customers(sketches: DataFrame) -> DataFrame:
 
 @job
 def approx_rolling_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch per region and day, and estimate weekly and four-weekly active customers from those alone."""
+    """Store a sketch per region and day, and estimate weekly and four-weekly active customers from those alone.
+
+    Distinct counts don't add up over days, but sketches do, so a new day needs no second look at older orders.
+    Every date from the first order to the last has a row.
+    """
     source = open_tables(spark, data_dir)
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
         store_daily_sketches(changes, source["order_headers"], source["stores"])

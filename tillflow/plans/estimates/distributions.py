@@ -25,7 +25,11 @@ TRACKED_KEYS = 3000
 
 @job
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of order value per store, and for the chain under a null id."""
+    """Estimate the median, 90th and 99th percentile of order value per store, and for the chain under a null id.
+
+    They show what a usual and a large order is, which a mean can't while a few wrong quantities dwarf the rest.
+    Orders without lines are left out. Counts, minimum and maximum are exact.
+    """
     percentiles = F.percentile_approx("order_total", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
         priced_orders(open_tables(spark, data_dir))
@@ -42,7 +46,11 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 @job
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the delay from commit to topic, per table and hour of commit. Snapshots don't count."""
+    """Estimate percentiles of the delay from commit to topic, per table and hour of commit. Snapshots don't count.
+
+    The delay is how stale every consumer is at best. Counts and the maximum are exact, redeliveries included, and a
+    percentile is at most 0.05% of the messages away from its true rank.
+    """
     changes = change_messages(open_tables(spark, data_dir)["topic_messages"], ops=[INSERT, UPDATE, DELETE])
     lags = changes.where(F.col("committed_at").isNotNull()).select(
         "table_name",
@@ -61,7 +69,11 @@ def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that hold about 1% or more of a topic's messages, with one frequent-items sketch per topic."""
+    """Find the keys that hold about 1% or more of a topic's messages, with one frequent-items sketch per topic.
+
+    All messages of a key go to one partition, so such keys limit how fast a topic can be consumed. The topic's
+    total is exact and the key's count an estimate.
+    """
     keyed = open_tables(spark, data_dir)["topic_messages"].where(F.col("msg_key").isNotNull())
     most_hot_keys = int(2 / HOT_KEY_SHARE)
     leaders = F.call_function("approx_top_k", F.col("msg_key"), F.lit(most_hot_keys), F.lit(TRACKED_KEYS))

@@ -29,7 +29,11 @@ def sample_per_store(headers: DataFrame, one_in: int, seed: int) -> DataFrame:
 def order_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, one_in: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write a tenth of each store's orders with their lines and every parent they refer to, and list those orders."""
+    """Write a tenth of each store's orders with their lines and every parent they refer to, and list those orders.
+
+    The result is a test database that covers every store with orders and adds no dangling reference. The same seed
+    draws the same orders.
+    """
     source = open_tables(spark, data_dir)
     with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
         headers = changes.stage(sample_per_store(source[ORDER_HEADERS.name], one_in, seed))

@@ -39,7 +39,11 @@ def places_of(stores: DataFrame) -> DataFrame:
 def store_file_generate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write a store file whose regions, towns and streets are those of the existing stores."""
+    """Write a store file whose regions, towns and streets are those of the existing stores.
+
+    This gives load tests any number of stores in the layout of a real delivery. The same seed gives the same file
+    on any cluster.
+    """
     stores = open_tables(spark, data_dir)["stores"]
     rows = generate_stores(places_of(stores), stores.count() if size is None else size, seed)
     write_csv(rows, out_dir or scratch_path(spark, "store-file"))
@@ -55,7 +59,11 @@ def customer_file_generate(
     first_id: int = FIRST_CUSTOMER_ID,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write a file of new customers, named like the existing ones."""
+    """Write a file of new customers, named like the existing ones.
+
+    This gives load tests and demonstrations any number of customers without real phone numbers. Phone, tier and
+    time are uniform, and the same seed gives the same file on any cluster.
+    """
     customers = open_tables(spark, data_dir)["customers"]
     rows = generate_customers(customers, customers.count() if size is None else size, seed, first_id)
     write_csv(rows, out_dir or scratch_path(spark, "customer-file"))

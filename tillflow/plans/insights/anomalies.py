@@ -82,7 +82,11 @@ def score_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 @job
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each complete published order against the stored orders of its store and customer, and the catalog."""
+    """Score each complete published order against the stored orders of its store and customer, and the catalog.
+
+    Checking by hand can cover few orders, so `needs_review` marks the most surprising and `main_signal` says where
+    to look. See `score_orders`.
+    """
     tables = open_tables(spark, data_dir)
     header = ["store_id", "customer_id", "ordered_at", "num_product"]
     parts = first_parts(order_parts(tables["topic_messages"], header, ["quantity", "subtotal"]))

@@ -27,7 +27,11 @@ def _count_baskets(items: DataFrame) -> int:
 
 @job
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each two products that share a basket, how often, and the confidence and lift of one given the other."""
+    """For each two products that share a basket, how often, and the confidence and lift of one given the other.
+
+    Suggestions at the till are chosen from this. Each pair appears in both directions, and a lift above 1 means
+    more often than by chance.
+    """
     items = materialize(basket_items(open_tables(spark, data_dir)["order_details"]))
     singles = with_true_size(items.groupBy("product_id").agg(F.count("*").alias("n_first")))
     pairs = join_to_one(pair_counts(items), singles, "product_id")
@@ -46,7 +50,11 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of two to four products that are ordered together often enough to make a combo offer."""
+    """The sets of two to four products that are ordered together often enough to make a combo offer.
+
+    A set must be in one basket of 5,000, and in at least three. Quantities don't matter, and `support` is its share
+    of all baskets.
+    """
     items = materialize(basket_items(open_tables(spark, data_dir)["order_details"]))
     n_baskets = _count_baskets(items)
     min_baskets = max(MIN_COMBO_BASKETS, -(-n_baskets // COMBO_RARITY))
@@ -82,7 +90,10 @@ def product_flows(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
 
 @job
 def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the products by PageRank over the moves that customers make from one order to their next."""
+    """Rank the products by PageRank over the moves that customers make from one order to their next.
+
+    A high score marks a product that customers drift towards, even if it doesn't sell best. Scores add up to 1.
+    """
     tables = open_tables(spark, data_dir)
     flows = materialize(product_flows(tables["order_headers"], tables["order_details"], tables["products"]))
     in_weights = flows.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))

@@ -57,7 +57,11 @@ def forecast_demand(demand: DataFrame, products: DataFrame, start: date, days: i
 
 @job
 def product_demand_forecast(spark: SparkSession, data_dir: str, start: date = DEFAULT_FORECAST_START) -> DataFrame:
-    """Forecast each product's daily lines for two weeks, beside the actual demand and that of the week before."""
+    """Forecast each product's daily lines for two weeks, beside the actual demand and that of the week before.
+
+    Purchasing and baking are planned from this. Only days before `start` are learned from, and the other two
+    columns let the forecast be judged. See `forecast_demand`.
+    """
     tables = open_tables(spark, data_dir)
     lines = lines_with_header(tables["order_details"], tables["order_headers"], date_of("ordered_at").alias("day"))
     demand = materialize(lines.groupBy("product_id", "day").agg(F.count("*").alias("demand")))
@@ -104,7 +108,11 @@ def customer_habits(headers: DataFrame, month: date) -> DataFrame:
 
 @job
 def customer_return_prediction(spark: SparkSession, data_dir: str, month: date = DEFAULT_RETURN_MONTH) -> DataFrame:
-    """Predict which customers will order in `month`, with a logistic regression on who returned the month before."""
+    """Predict which customers will order in `month`, with a logistic regression on who returned the month before.
+
+    Those with a low probability are the ones to win back. Only earlier orders are learned from; `returned` shows
+    what happened, for judging the model.
+    """
     headers = open_tables(spark, data_dir)["order_headers"]
     label = F.col("returned").cast("double").alias("label")
     examples = customer_habits(headers, _shift_months(month, -1)).select("features", label)

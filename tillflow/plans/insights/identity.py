@@ -46,7 +46,11 @@ def cluster_accounts(sightings: DataFrame) -> DataFrame:
 
 @job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the accounts that ever shared a phone number in either export or the log, directly or through others."""
+    """Link the accounts that ever shared a phone number in either export or the log, directly or through others.
+
+    People sign up more than once, so accounts overstate customers. Separators in phones are ignored and
+    placeholders link nobody. A cluster is named after its least id.
+    """
     tables = open_tables(spark, data_dir)
     first, second, logged = (
         rows.select("id", "phone_number")

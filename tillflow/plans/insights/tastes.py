@@ -111,7 +111,10 @@ def recommend(bought: DataFrame, products: DataFrame, places: int = RECOMMENDATI
 
 @job
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Recommend five untried products to each customer, learning only from the orders before `cutoff`."""
+    """Recommend five untried products to each customer, learning only from the orders before `cutoff`.
+
+    Later orders can then tell how good the recommendations were. See `recommend` for the model.
+    """
     tables = open_tables(spark, data_dir)
     earlier = tables["order_headers"].where(F.col("ordered_at") < wall_clock(cutoff))
     return recommend(customer_lines(earlier, tables["order_details"], tables["products"]), tables["products"])
@@ -187,7 +190,11 @@ def segment_customers(bought: DataFrame, categories: Sequence[int], n_segments:
 
 @job
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the regular customers into six segments by the mix of categories they order."""
+    """Cluster the regular customers into six segments by the mix of categories they order.
+
+    The segments are audiences for offers. A customer is regular from five lines on, and `distance` tells how
+    untypical they are of their segment.
+    """
     tables = open_tables(spark, data_dir)
     products = tables["products"]
     categories = sorted(row.category_id for row in products.select("category_id").distinct().collect())

@@ -19,7 +19,11 @@ from tillflow.sources.dataset import open_tables
 
 @job
 def order_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders that lack a header, or whose lines aren't the number that the header announces."""
+    """Find the orders that lack a header, or whose lines aren't the number that the header announces.
+
+    Tills commit line by line, so a failure leaves half an order behind. The `finding` is the first of `no_header`,
+    `no_lines`, `short`, `surplus` and `repeated`.
+    """
     tables = open_tables(spark, data_dir)
     headers = tables["order_headers"].select(F.col("id").alias("order_id"), "store_id", "num_product")
     lines = summarize_orders(tables["order_details"]).select(
@@ -41,7 +45,11 @@ def order_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def line_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare stored subtotals with today's catalog per product and month, and find the price usually charged."""
+    """Compare stored subtotals with today's catalog per product and month, and find the price usually charged.
+
+    Tills read the catalog once, so they go on charging old prices. A usual price other than the catalog's points to
+    a price change, and scattered differences to faults.
+    """
     tables = open_tables(spark, data_dir)
     lines = lines_with_header(
         tables["order_details"], tables["order_headers"], month_of("ordered_at").alias("order_month")
@@ -104,6 +112,10 @@ def profile(rows: DataFrame, table: Table) -> DataFrame:
 
 @job
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile all columns of the seven tables: nulls, distinct values, skew, and text at its declared length."""
+    """Profile all columns of the seven tables: nulls, distinct values, skew, and text at its declared length.
+
+    Run it before a load or a migration. Many values at the declared length mean that text was cut, and `top_count`
+    shows a hot key. All figures are exact.
+    """
     tables = open_tables(spark, data_dir)
     return reduce(DataFrame.unionByName, (profile(tables[table.name], table) for table in TABLES))

@@ -93,7 +93,11 @@ def delete_with_lines(changes: Transaction, order_ids: DataFrame, product_ids: D
 
 @job
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete every order and product that the row log deletes, with their lines, from copies of the three tables."""
+    """Delete every order and product that the row log deletes, with their lines, from copies of the three tables.
+
+    Parquet enforces no delete rule, so deleting a parent alone would leave orphan lines. The three tables change in
+    one commit. Each removed row key is returned with its number of rows and the parent that caused it.
+    """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
     warehouse.start_from(source, ORDER_HEADERS.name, PRODUCTS.name, ORDER_DETAILS.name)
@@ -105,7 +109,10 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 @job
 def restrict_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every store, customer, payment method and category whether references forbid deleting it."""
+    """Tell for every store, customer, payment method and category whether references forbid deleting it.
+
+    These parents can't go while a row refers to them. `first_child` names one such row, as a place to start.
+    """
     tables = open_tables(spark, data_dir)
     verdicts = (
         delete_blockers(tables, table.name, tables[table.name].select("id")).select(
@@ -119,7 +126,11 @@ def restrict_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the line table with one row per order and product: exact repeats count once, other rows are merged."""
+    """Write the line table with one row per order and product: exact repeats count once, other rows are merged.
+
+    The table has no key of its own, and this gives it the one that change messages assume. Merging adds quantities
+    and subtotals and keeps the largest discount.
+    """
     lines = open_tables(spark, data_dir)[ORDER_DETAILS.name]
     merged = (
         lines.groupBy(*ORDER_DETAILS.columns)

@@ -53,7 +53,11 @@ def describe_tables(stored: Snapshot) -> DataFrame:
 
 @job
 def schema_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up a new warehouse around an existing product catalog, and describe its columns."""
+    """Set up a new warehouse around an existing product catalog, and describe its columns.
+
+    Creation runs twice, since it must be safe to run at every deployment: the second run has to find all seven
+    tables and change none.
+    """
     warehouse = output_warehouse(spark, out_dir)
     warehouse.start_from(open_tables(spark, data_dir), PRODUCT_CATEGORIES.name, PRODUCTS.name)
     create_tables(warehouse)

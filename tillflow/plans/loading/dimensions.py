@@ -108,7 +108,7 @@ def load_lines(
             for result in judged.values()
         ),
     )
-    changes.append(REFUSED_LINES, new_rows(refused, before.get(REFUSED_LINES, like=refused), _LINE))
+    changes.append(REFUSED_LINES, new_rows(refused, before.or_empty(REFUSED_LINES, like=refused), _LINE))
     return judged
 
 
@@ -154,7 +154,11 @@ def _load_delivery(
 def dimension_batch_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_at: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Load the delivered lines into copies of all five dimension tables as one commit, and count the outcomes."""
+    """Load the delivered lines into copies of all five dimension tables as one commit, and count the outcomes.
+
+    Readers never see a product without its new category, and loading the same lines again adds nothing. See
+    `judge_lines` for the outcomes.
+    """
     warehouse, judged = _load_delivery(spark, data_dir, out_dir, DIMENSIONS, loaded_at)
     return load_report(judged, warehouse)
 
@@ -163,7 +167,11 @@ def dimension_batch_load(
 def customer_file_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_at: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Load the delivered customers into a copy of their table, and return that table with the new rows marked."""
+    """Load the delivered customers into a copy of their table, and return that table with the new rows marked.
+
+    The first three fields are id, name and phone, whatever the header says. Stored rows never change, the first
+    line for a new id wins, and lines that can't be loaded go to `refused_lines`.
+    """
     warehouse, judged = _load_delivery(spark, data_dir, out_dir, [CUSTOMERS], loaded_at)
     loaded = judged[CUSTOMERS.name].where(has_outcome("loaded")).select("id", F.lit(True).alias("is_new"))
     return warehouse[CUSTOMERS.name].join(loaded, "id", "left").fillna({"is_new": False})

@@ -56,13 +56,21 @@ def export_table(rows: DataFrame, table: Table, path: str) -> DataFrame:
 
 @job
 def customer_file_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Combine the delivered customer files, whatever the order of their columns, into one CSV data set."""
+    """Combine the delivered customer files, whatever the order of their columns, into one CSV data set.
+
+    A load binds by position and drops the tier, so this is where all columns are kept. Values stay text, a column
+    that a file lacks is null, and repeats stay. The rows returned are read back from the written files.
+    """
     lines = lines_for(open_tables(spark, data_dir)["csv_lines"], CUSTOMERS)
     return combine_customer_files(lines, out_dir or scratch_path(spark, "customer-file"))
 
 
 @job
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the customers as CSV. Empty text and the null marker come back as null, and times in whole seconds."""
+    """Export the customers as CSV. Empty text and the null marker come back as null, and times in whole seconds.
+
+    The files are plain UTF-8 with a header, for spreadsheets and for the loader. An earlier export in `out_dir` is
+    replaced. The rows returned are read back from the files.
+    """
     customers = open_tables(spark, data_dir)[CUSTOMERS.name]
     return export_table(customers, CUSTOMERS, out_dir or scratch_path(spark, "customer-export"))

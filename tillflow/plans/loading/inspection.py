@@ -67,13 +67,21 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
 @job
 def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of the delivered files from all of its values."""
+    """Infer the type of every column of the delivered files from all of its values.
+
+    This shows what a delivery holds before a table is declared for it. One text value makes a column `string`, and
+    the counts by kind tell a stray value from a real text column.
+    """
     return infer_columns(open_tables(spark, data_dir)["csv_lines"])
 
 
 @job
 def csv_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every delivered field that is null, no integer or too long for the column it would be loaded into."""
+    """List every delivered field that is null, no integer or too long for the column it would be loaded into.
+
+    Senders can correct a whole delivery from this list before it is loaded. Fields are bound by position, as in a
+    load. Keys and references aren't checked.
+    """
     lines = open_tables(spark, data_dir)["csv_lines"]
     found = (
         conform(bind_by_position(lines_for(lines, table), table), table).select(

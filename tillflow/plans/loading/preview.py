@@ -16,7 +16,10 @@ from tillflow.sources.dataset import open_tables
 
 @job
 def csv_positional_load(spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Show the typed, cut and stamped row that each delivered customer line would become, and whether it is refused."""
+    """Show the typed, cut and stamped row that each delivered customer line would become, and whether it is refused.
+
+    This is a dry run: it writes nothing and doesn't look at the stored ids.
+    """
     lines = lines_for(open_tables(spark, data_dir)["csv_lines"], CUSTOMERS)
     rows = stamp(conform(bind_by_position(lines, CUSTOMERS), CUSTOMERS), loaded_at)
     return rows.select(
@@ -30,6 +33,9 @@ def csv_positional_load(spark: SparkSession, data_dir: str, loaded_at: datetime
 
 @job
 def insert_ignore_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that reloading the later export would add. Ids that are stored are skipped, changed or not."""
+    """The customers that reloading the later export would add. Ids that are stored are skipped, changed or not.
+
+    A reload never updates a stored row, so this is all that it would do.
+    """
     tables = open_tables(spark, data_dir)
     return new_rows(tables["customers_resync"], tables[CUSTOMERS.name], CUSTOMERS.row_key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import round_to_second
-from tillflow.operators.conform import reason_texts, with_defaults
+from tillflow.operators.conform import is_refused, reason_texts, with_defaults
 from tillflow.operators.keyed import new_rows, with_key_claims
 from tillflow.operators.pricing import basket_entries, price_lines
 from tillflow.plans.orders.requests import check_requests
@@ -38,7 +38,7 @@ def take_in(changes: Transaction, requests: DataFrame) -> None:
     if JOURNAL in stored:
         requests = changes.stage(new_rows(requests, stored[JOURNAL], ["request_no"]))
     checked = changes.stage(check_requests(requests, stored))
-    is_valid = F.size("violations") == 0
+    is_valid = ~is_refused(cut_text=False)
     stored_ids = stored[ORDER_HEADERS.name].select(F.col("id").alias("order_id"))
     claimed = with_key_claims(checked, stored_ids, "order_id", F.col("request_no"), eligible=is_valid)
     outcome = first_label(
@@ -68,7 +68,11 @@ def take_in(changes: Transaction, requests: DataFrame) -> None:
 
 @job
 def order_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take the waiting requests into copies of the order tables, and return what became of each."""
+    """Take the waiting requests into copies of the order tables, and return what became of each.
+
+    Accepted orders come with their time in whole seconds, their number of lines and their total. See `take_in` for
+    the outcomes.
+    """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
     warehouse.start_from(source, *REFERENCED_TABLES, ORDER_HEADERS.name, ORDER_DETAILS.name)

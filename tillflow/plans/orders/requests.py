@@ -52,7 +52,10 @@ def check_entries(requests: DataFrame, tables: Tables) -> DataFrame:
 
 
 def check_requests(requests: DataFrame, tables: Tables) -> DataFrame:
-    """Add all `violations` of each request, and its `order_total`, which means something only without any."""
+    """Add all `violations` of each request, and its `order_total`, which means something only without any.
+
+    A request's violations are gathered from its own basket, so their list is no longer than a row already is.
+    """
     baskets = (
         check_entries(requests, tables)
         .groupBy("request_no")
@@ -71,7 +74,11 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every basket entry from the catalog, fill in the line defaults, and name what keeps it from a price."""
+    """Price every basket entry from the catalog, fill in the line defaults, and name what keeps it from a price.
+
+    A subtotal is price times quantity, with no discount or tax. Headers aren't checked and no entry is dropped: one
+    with a `problem` just has no subtotal.
+    """
     tables = open_tables(spark, data_dir)
     priced = price_lines(basket_entries(tables["order_requests"], "request_no", "order_id"), tables["products"])
     return with_defaults(priced, ORDER_DETAILS).select(
@@ -91,7 +98,11 @@ def order_line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every rule that each request breaks, so that a till can fix them all at once."""
+    """List every rule that each request breaks, so that a till can fix them all at once.
+
+    `line_no` is 0 for the request's own columns, else the place in its basket. A repeated order id is no violation
+    here; `order_intake` settles those.
+    """
     tables = open_tables(spark, data_dir)
     requests = tables["order_requests"]
     in_headers, in_entries = (
@@ -102,7 +113,11 @@ def order_request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def primary_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first request for each order id. More than one version tells a conflict from a plain resend."""
+    """Keep the first request for each order id. More than one version tells a conflict from a plain resend.
+
+    Tills send again when an answer is lost. The first request is kept whole, nulls included, and requests without
+    an id are left out.
+    """
     versions = (
         open_tables(spark, data_dir)["order_requests"]
         .where(F.col("order_id").isNotNull())
@@ -116,5 +131,9 @@ def primary_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines, products and units of each stored order and add up what it costs."""
+    """Count the lines, products and units of each stored order and add up what it costs.
+
+    `num_product` counts lines, not units, as a header announces it. Every stored line counts, whether or not it is
+    a repeat or has a header.
+    """
     return summarize_orders(open_tables(spark, data_dir)["order_details"])

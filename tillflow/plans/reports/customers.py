@@ -53,7 +53,11 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers by the week of their first order, and show how many order in each later week."""
+    """Group customers by the week of their first order, and show how many order in each later week.
+
+    This tells whether newer customers stay as well as older ones did. Weeks start on Monday, and weeks in which
+    nobody of a cohort ordered have a row too.
+    """
     headers = open_tables(spark, data_dir)["order_headers"]
     day = date_of("ordered_at")
     monday = F.date_sub(day, F.weekday(day))

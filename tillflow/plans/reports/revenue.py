@@ -46,7 +46,10 @@ def _per_customer(orders: DataFrame, *group: str) -> DataFrame:
 
 @job
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's orders, customers and revenue per day, with the trailing week and the month to date."""
+    """Each store's orders, customers and revenue per day, with the trailing week and the month to date.
+
+    Both running totals go by the calendar, so days without orders, which have no row, don't stretch the week.
+    """
     days = (
         _per_customer(priced_orders(open_tables(spark, data_dir)), "store_id", "order_date")
         .groupBy("store_id", "order_date")
@@ -62,7 +65,11 @@ def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly orders, distinct customers and revenue per store, district and city, and for the chain."""
+    """Monthly orders, distinct customers and revenue per store, district and city, and for the chain.
+
+    Loading by position left a store's town in `district` and its region in `city`. Unknown stores form a group with
+    both null, which `level` tells from a subtotal.
+    """
     tables = open_tables(spark, data_dir)
     places = tables["stores"].select(F.col("id").alias("store_id"), "city", "district")
     located = join_to_one(_per_customer(priced_orders(tables), "order_month", "store_id"), places, "store_id", "left")
@@ -85,7 +92,11 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def payment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's takings per payment method, with its bank and its share of the day."""
+    """Each day's takings per payment method, with its bank and its share of the day.
+
+    These are the amounts to expect from each bank. `bank` is null for methods without one, and an unknown method
+    keeps its row.
+    """
     tables = open_tables(spark, data_dir)
     takings = (
         priced_orders(tables)
@@ -123,7 +134,10 @@ def delivered_tiers(lines: DataFrame) -> DataFrame:
 
 @job
 def tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly customers, orders and revenue per loyalty tier, null for customers without one."""
+    """Monthly customers, orders and revenue per loyalty tier, null for customers without one.
+
+    The customer table has no tier, since loading by position drops it, so it is read from the delivered files.
+    """
     tables = open_tables(spark, data_dir)
     return (
         _per_customer(priced_orders(tables), "order_month")

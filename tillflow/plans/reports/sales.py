@@ -50,7 +50,11 @@ def order_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one JSON receipt per order to a new folder, keyed by `order_id`, with its lines in a fixed order."""
+    """Write one JSON receipt per order to a new folder, keyed by `order_id`, with its lines in a fixed order.
+
+    A key-value store can then serve a receipt with one read. A receipt holds all of its order's lines, so each
+    order must fit in a task's memory.
+    """
     tables = open_tables(spark, data_dir)
     named = join_to_one(tables["order_details"], catalog(tables["products"]), "product_id", "left")
     # A product has one name, so sorting whole entries sorts by product, quantity and subtotal.
@@ -79,7 +83,10 @@ def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 @job
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's three best sellers of each month by units, then revenue, with their share of its units."""
+    """Each store's three best sellers of each month by units, then revenue, with their share of its units.
+
+    Each store's range is planned from this. Only catalog products count, and the lower id wins a full tie.
+    """
     tables = open_tables(spark, data_dir)
     lines = lines_with_header(
         tables["order_details"], tables["order_headers"], "store_id", month_of("ordered_at").alias("order_month")
@@ -108,7 +115,11 @@ def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def suggestion_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each category's monthly revenue by whether the till suggested the line, and value its discounts."""
+    """Split each category's monthly revenue by whether the till suggested the line, and value its discounts.
+
+    Subtotals are stored before any discount, so `discount_value` is what granting them would cost. Percentages
+    outside 0 to 100 are counted but not valued.
+    """
     tables = open_tables(spark, data_dir)
     lines = lines_with_header(
         tables["order_details"], tables["order_headers"], month_of("ordered_at").alias("order_month")

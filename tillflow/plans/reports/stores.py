@@ -21,7 +21,11 @@ DOUBLE_ORDER_SECONDS = 120
 
 @job
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's orders by weekday (1 is Monday) and hour: in total, on the busiest date, and on average."""
+    """Each store's orders by weekday (1 is Monday) and hour: in total, on the busiest date, and on average.
+
+    Shifts and baking are planned from this. The average is over all dates with that weekday in the table's span, so
+    quiet dates lower it.
+    """
     headers = open_tables(spark, data_dir)["order_headers"]
     day = date_of("ordered_at")
     profile = (
@@ -103,7 +107,11 @@ def basket_fingerprints(lines: DataFrame) -> DataFrame:
 
 @job
 def double_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders that repeat the previous one of the same customer, store and basket within two minutes."""
+    """Find orders that repeat the previous one of the same customer, store and basket within two minutes.
+
+    Such orders were probably rung up twice and may be due a refund. Baskets are equal if they have the same
+    products in the same quantities.
+    """
     tables = open_tables(spark, data_dir)
     headers = tables["order_headers"].select("id", "customer_id", "store_id", "ordered_at")
     orders = materialize(headers.join(basket_fingerprints(tables["order_details"]), "id"))

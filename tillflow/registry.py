@@ -1,20 +1,16 @@
-"""The named jobs, and the SQL statements that say what they must return."""
+"""The named jobs."""
 
 from __future__ import annotations
 
 import importlib
 import pkgutil
-import re
 from collections.abc import Callable
-from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("tillflow.plans", "tillflow.streaming")
-_NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
 _jobs: dict[str, Job] = {}
 
 
@@ -33,26 +29,3 @@ def all_jobs() -> dict[str, Job]:
         for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))
-
-
-@cache
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def has_sql(name: str) -> bool:
-    return name in _sql_files()
-
-
-def expected_sql(name: str) -> str:
-    """The DuckDB statement in `<name>.sql`, ready to run."""
-    return with_needs(_sql_files()[name].read_text(encoding="utf-8"))
-
-
-def with_needs(text: str) -> str:
-    """Turn the `.sql` files named on a statement's `-- needs:` line into its common tables."""
-    needs = _NEEDS.search(text)
-    if not needs:
-        return text
-    common = ",\n".join(f"{part} AS MATERIALIZED (\n{expected_sql(part)})" for part in needs[1].split(", "))
-    return f"WITH {common}\nSELECT * FROM (\n{text})\n"

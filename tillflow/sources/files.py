@@ -35,7 +35,7 @@ class Folder:
         self.path: str = self._root.toString()
 
     def __truediv__(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path.rstrip('/')}/{name}"
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

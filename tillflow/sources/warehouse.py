@@ -50,7 +50,7 @@ class StoredTable:
 
 
 @dataclass(frozen=True)
-class Snapshot:
+class Snapshot(Mapping[str, DataFrame]):
     """A consistent view of a set of tables. `marks` are small values that jobs commit along with their rows."""
 
     spark: SparkSession
@@ -58,13 +58,19 @@ class Snapshot:
     marks: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
 
-    def __contains__(self, name: str) -> bool:
+    def __contains__(self, name: object) -> bool:
         return name in self.tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
+    def __len__(self) -> int:
+        return len(self.tables)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(self.tables[name], narrow=lambda rows: rows)
 
-    def get(self, name: str, like: DataFrame) -> DataFrame:
+    def or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it hasn't been written yet."""
         return self[name] if name in self else like.limit(0)
 

@@ -58,7 +58,10 @@ def load_arriving_customers(
 def order_intake_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the requests in order of arrival into the order tables, and return the lines that were stored."""
+    """Replay the requests in order of arrival into the order tables, and return the lines that were stored.
+
+    The rules are those of `order_intake`. An order id is stored once, however long after it a resend comes.
+    """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir).start_from(source, *REFERENCED_TABLES, ORDER_HEADERS.name)
     for requests in replay(source["order_requests"], F.col("request_no"), warehouse.root.path, instalments):

@@ -182,7 +182,10 @@ def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None
 def store_revenue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the archived topics, and return each store's hourly revenue as first rung up."""
+    """Replay the archived topics, and return each store's hourly revenue as first rung up.
+
+    This shows takings within minutes, long before the daily report. See `track_store_revenue`.
+    """
     warehouse = output_warehouse(spark, out_dir)
     archive = open_tables(spark, data_dir)["topic_messages"]
     for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
@@ -194,7 +197,10 @@ def store_revenue_stream(
 def status_counts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the archived topics, and return the orders per store and status that they end with."""
+    """Replay the archived topics, and return the orders per store and status that they end with.
+
+    A store can see from this how many orders are waiting. See `track_status_counts`.
+    """
     warehouse = output_warehouse(spark, out_dir)
     archive = open_tables(spark, data_dir)["topic_messages"]
     for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
@@ -206,7 +212,11 @@ def status_counts_stream(
 def trending_products_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the row log, and return the five best sellers of the hour from every quarter of an hour."""
+    """Replay the row log, and return the five best sellers of the hour from every quarter of an hour.
+
+    Counters and screens are stocked from this. Products rank by the units of newly inserted lines. See
+    `track_trending_products`.
+    """
     warehouse = output_warehouse(spark, out_dir)
     archive = open_tables(spark, data_dir)["binlog_rows"]
     for log in replay(archive, epoch_micros("committed_at"), warehouse.root.path, instalments):
@@ -218,7 +228,10 @@ def trending_products_stream(
 def customer_visit_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the orders, and return the visits: a customer's orders at one store, at most half an hour apart."""
+    """Replay the orders, and return the visits: a customer's orders at one store, at most half an hour apart.
+
+    Visits count footfall better than orders do, since guests order again while they stay. See `track_visits`.
+    """
     warehouse = output_warehouse(spark, out_dir)
     archive = open_tables(spark, data_dir)["order_headers"]
     for headers in replay(archive, epoch_micros("ordered_at"), warehouse.root.path, instalments):

@@ -54,7 +54,11 @@ def run_order_flow(requests: DataFrame, warehouse: Warehouse) -> TopicFolder:
 
 @job
 def order_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Carry the requests through empty order tables and the topics, and return the orders announced as ready."""
+    """Carry the requests through empty order tables and the topics, and return the orders announced as ready.
+
+    The consumer reads nothing but the topics, so this shows that no order is lost or altered on the way. A basket
+    that names a product twice never becomes ready, as its distinct lines fall short.
+    """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir).start_from(source, *REFERENCED_TABLES)
     return ready_notices(run_order_flow(source["order_requests"], warehouse)).drop("lines_seen")

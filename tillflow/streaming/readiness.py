@@ -49,7 +49,7 @@ def announce_ready_orders(
     def announce(changes: Transaction, batch: DataFrame) -> None:
         # Of several headers, the one that asks for the fewest lines is satisfied first.
         preference = F.struct(F.col("num_product").isNull(), "num_product", "log_order")
-        known = batch.unionByName(changes.before.get(_UNFINISHED, like=batch))
+        known = batch.unionByName(changes.before.or_empty(_UNFINISHED, like=batch))
         parts = changes.stage(first_per_key(known, PART_KEY, preference))
         if notices.next_offset():
             announced = notices.read().where(F.col("topic") == READY_TOPIC)
@@ -110,7 +110,7 @@ def _revise_alerts(changes: Transaction, batch: DataFrame) -> None:
         .agg(F.min("num_product").alias("num_product"), F.count_distinct("product_id").alias("lines_seen"))
         .where(~is_ready())
     )
-    untouched = without(stored.get(_INCOMPLETE, like=revised), arrived, ["order_id"])
+    untouched = without(stored.or_empty(_INCOMPLETE, like=revised), arrived, ["order_id"])
     incomplete = changes.stage(revised.unionByName(untouched))
     changes.overwrite(_INCOMPLETE, incomplete)
 
@@ -123,7 +123,11 @@ def _revise_alerts(changes: Transaction, batch: DataFrame) -> None:
 def order_ready_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the archived topics, announce each order that becomes complete, and return the notices as published."""
+    """Replay the archived topics, announce each order that becomes complete, and return the notices as published.
+
+    Headers and lines travel on different topics, so checking needs a signal that an order is whole. See
+    `announce_ready_orders`.
+    """
     warehouse = output_warehouse(spark, out_dir)
     notices = ready_topic(warehouse)
     archive = open_tables(spark, data_dir)["topic_messages"]
@@ -136,7 +140,10 @@ def order_ready_stream(
 def order_timeout_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Replay the archived topics, and return the alerts for orders that weren't complete within an hour."""
+    """Replay the archived topics, and return the alerts for orders that weren't complete within an hour.
+
+    An order that never becomes ready would otherwise never be noticed. See `watch_for_timeouts`.
+    """
     warehouse = output_warehouse(spark, out_dir)
     archive = open_tables(spark, data_dir)["topic_messages"]
     for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):

@@ -33,7 +33,7 @@ def suggest(requests: DataFrame, companions: DataFrame, stage: Stage) -> DataFra
 
     Tills send the same few baskets over and over, so each distinct one is scored once.
     """
-    basket = F.array_sort(F.array_distinct(F.array_compact(F.col("basket.product_id"))))
+    basket = F.sort_array(F.array_distinct(F.array_compact(F.col("basket.product_id"))))
     baskets = requests.select("request_no", "order_id", basket.alias("products"))
     items = baskets.select("products").distinct().withColumn("product_id", F.explode("products"))
     best = (
@@ -63,7 +63,11 @@ def answer_requests(requests: DataFrame, warehouse: Warehouse, interval: str | N
 def order_suggestion_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
 ) -> DataFrame:
-    """Learn from the stored lines what is bought together, replay the requests, and return the suggestions."""
+    """Learn from the stored lines what is bought together, replay the requests, and return the suggestions.
+
+    The till can offer the product while the customer is still ordering. Every request gets a row, with nulls if
+    nothing was ever bought with its basket. See `suggest`.
+    """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
     learn_companions(source["order_details"], source["products"], warehouse)
