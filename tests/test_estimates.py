@@ -56,7 +56,8 @@ def test_customers_per_store(spark, data_dir):
 
 def test_rolling_customers(spark, data_dir):
     connection = duck(data_dir)
-    first, last = connection.sql("SELECT min(ordered_at::DATE), max(ordered_at::DATE) FROM order_headers").fetchone()
+    span = connection.sql("SELECT min(ordered_at::DATE), max(ordered_at::DATE) FROM order_headers")
+    [(first, last)] = span.fetchall()
     daily = defaultdict(list)
     visits = "SELECT city, ordered_at::DATE, customer_id FROM order_headers JOIN stores s ON s.id = store_id"
     for region, day, customer_id in connection.sql(visits).fetchall():
