@@ -16,6 +16,7 @@ from tillflow.functions.times import epoch_millis
 from tillflow.operators.events import encode, log_events, snapshot_events
 from tillflow.operators.merge import apply_changes, last_changes
 from tillflow.operators.messages import decode, image_columns
+from tillflow.operators.row_log import log_files
 from tillflow.plans.capture.consuming import compact_topics, latest_state
 from tillflow.plans.capture.monitoring import schema_drift_report
 from tillflow.plans.capture.publishing import change_capture_publish, publish_changes
@@ -98,6 +99,17 @@ def test_a_repair_takes_consumers_to_the_later_export_and_is_sent_once(spark, aw
     assert rows_of(surviving_keys) == sorted([(f'{{"id":{row[0]}}}',) for row in exported], key=repr)
 
 
+def test_a_batch_opens_only_the_segments_of_its_log_files_and_still_drops_late_copies(spark, awkward_dir, tmp_path):
+    topics, events = TopicFolder(spark, str(tmp_path)), log_events(open_tables(spark, awkward_dir)["binlog_rows"])
+    first, last = log_files(events)
+    counts = [publish_changes(topics, events.where(F.col("log_file") == number)) for number in range(first, last + 1)]
+    newest = topics.read_log_files(last, last)
+    assert newest.count() == counts[-1]
+    assert all(f"_{last}_{last}/" in path for path in newest.inputFiles())
+    assert publish_changes(topics, events) == publish_changes(topics, events.limit(0)) == 0
+    assert topics.read().count() == sum(counts)
+
+
 def test_the_relay_sends_each_partition_in_order_and_resumes(spark, awkward_dir, tmp_path):
     topics, sink = TopicFolder(spark, str(tmp_path / "topics")), tmp_path / "sink"
     events = log_events(open_tables(spark, awkward_dir)["binlog_rows"])

@@ -14,6 +14,7 @@ from tillflow.cli import main
 from tillflow.registry import all_jobs
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.readiness import ready_notices, ready_topic
+from tillflow.streaming.suggestions import SUGGESTIONS
 
 
 def run(*words) -> None:
@@ -41,6 +42,13 @@ def test_a_job_takes_typed_options(spark, awkward_dir, tmp_path):
         run("run", "order_summary", awkward_dir, "colour=red")
 
 
+def test_received_files_can_be_inspected_before_they_are_loaded(spark, tmp_path):
+    (tmp_path / "kinds.csv").write_text("id,name\n1,Hot\nx,Cold\n")
+    run("receive", tmp_path / "tables", f"product_categories={tmp_path / 'kinds.csv'}")
+    violations = all_jobs()["csv_line_violations"](spark, str(tmp_path / "tables"))
+    assert rows_of(violations.select("line_no", "column_name", "problem")) == [(3, "id", "not_integer")]
+
+
 def test_from_files_to_ready_orders_and_a_relational_copy(spark, empty_dir, tmp_path):
     files = {
         "stores": "1,Cafe,1 Way,Town,North",
@@ -67,6 +75,14 @@ def test_from_files_to_ready_orders_and_a_relational_copy(spark, empty_dir, tmp_
     assert rows_of(ready_notices(ready_topic(replica)).select("order_id", "order_total")) == [("A", 500)]
     assert rows_of(all_jobs()["order_summary"](spark, str(consumer))) == [("A", 1, 1, 2, 500)]
 
+    run("follow", "archive", topics, consumer)
+    reconciled = all_jobs()["order_ready_reconcile"](spark, str(consumer))
+    assert rows_of(reconciled.select("order_id", "ready")) == [("A", True)]
+    (waiting := tmp_path / "waiting").mkdir()
+    shutil.copy(Path(requests) / "order_requests.parquet", waiting)
+    run("follow", "suggestions", waiting, tables)
+    assert rows_of(Warehouse(spark, str(tables))[SUGGESTIONS]) == [(1, "A", None, None, None)]
+
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     run("jdbc-create", url)

@@ -75,6 +75,18 @@ def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch, b
         assert len(stored.tables["t"].folders) + len(stored.tables["t"].upserts) <= 3
 
 
+def test_rows_appended_after_upserts_keep_their_repeats(spark, warehouse):
+    def rows(*values: tuple[int, str]):
+        return spark.createDataFrame(list(values), "key int, v string")
+
+    warehouse.overwrite("t", rows((1, "a"), (1, "a"), (2, "b")))
+    with warehouse.transaction() as changes:
+        changes.upsert("t", rows((2, "b")), ["key"], delete_if=F.lit(True))
+    with warehouse.transaction() as changes:
+        changes.append("t", rows((2, "c"), (2, "c"), (3, "d"), (3, "e")))
+    assert rows_of(warehouse["t"]) == [(1, "a"), (1, "a"), (2, "c"), (2, "c"), (3, "d"), (3, "e")]
+
+
 def test_compaction_keeps_appended_partitions(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
     for n in range(6):

@@ -18,10 +18,11 @@ from tillflow.operators.row_log import DATABASE
 from tillflow.plans.loading.bootstrap import create_tables
 from tillflow.plans.loading.dimensions import load_files
 from tillflow.plans.loading.exports import extend_customer_file
+from tillflow.plans.loading.inspection import receive_files
 from tillflow.plans.orders.intake import JOURNAL, take_in
 from tillflow.plans.relational.transfer import append_new_rows, append_orders, extract_table
 from tillflow.registry import Job, all_jobs
-from tillflow.schema import DIMENSIONS, ORDER_DETAILS, ORDER_HEADERS, TABLES, TABLES_BY_NAME
+from tillflow.schema import DIMENSIONS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, TABLES, TABLES_BY_NAME
 from tillflow.session import build_session
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.files import folder_stream
@@ -31,7 +32,7 @@ from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import live_totals, readiness, replica, traffic
 from tillflow.streaming.capture import capture_changes, relay
 from tillflow.streaming.intake import load_arriving_customers, take_in_orders
-from tillflow.streaming.suggestions import answer_requests
+from tillflow.streaming.suggestions import answer_requests, learn_companions
 
 Parser = argparse.ArgumentParser
 Commands = argparse._SubParsersAction
@@ -44,8 +45,14 @@ def _announce(messages: DataFrame, warehouse: Warehouse, interval: str | None) -
     readiness.announce_ready_orders(messages, warehouse, readiness.ready_topic(warehouse), interval)
 
 
+def _suggest(requests: DataFrame, warehouse: Warehouse, interval: str | None) -> None:
+    learn_companions(warehouse[ORDER_DETAILS.name], warehouse[PRODUCTS.name], warehouse)
+    answer_requests(requests, warehouse, interval)
+
+
 # What `follow` can keep current: the feed that each consumer reads, and the consumer.
 CONSUMERS: dict[str, tuple[str, Callable[[DataFrame, Warehouse, str | None], None]]] = {
+    "archive": ("topic_messages", replica.archive_messages),
     "replica": ("topic_messages", replica.sync_replica),
     "change-feed": ("topic_messages", replica.deduplicate_changes),
     "ready-orders": ("topic_messages", _announce),
@@ -56,7 +63,7 @@ CONSUMERS: dict[str, tuple[str, Callable[[DataFrame, Warehouse, str | None], Non
     "trending": ("binlog_rows", live_totals.track_trending_products),
     "visits": (ORDER_HEADERS.name, live_totals.track_visits),
     "order-intake": ("order_requests", take_in_orders),
-    "suggestions": ("order_requests", answer_requests),
+    "suggestions": ("order_requests", _suggest),
 }
 
 
@@ -113,6 +120,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_files(Warehouse(spark, args.warehouse), args.files)
 
 
+def _receive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return receive_files(Warehouse(spark, args.warehouse), args.files).groupBy("target_table").count()
+
+
 def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extend_customer_file(spark, args.path, args.additions).groupBy().count()
 
@@ -185,7 +196,9 @@ def _add_batch_commands(commands: Commands) -> None:
 
     _command(commands, "create", _create, "create the missing ones of the seven tables", "warehouse")
     load = _command(commands, "load", _load, "load CSV files into the dimension tables, as one commit", "warehouse")
-    load.add_argument("files", type=_pair, nargs="+", metavar="TABLE=PATH")
+    receive = _command(commands, "receive", _receive, "keep CSV files as csv_lines, for jobs to inspect", "warehouse")
+    for delivery in (load, receive):
+        delivery.add_argument("files", type=_pair, nargs="+", metavar="TABLE=PATH")
     extend = _command(commands, "extend", _extend, "add customer files to a CSV data set", "path")
     extend.add_argument("additions", nargs="+")
     _command(commands, "intake", _intake, "check, price and store a folder of order requests", "warehouse", "requests")

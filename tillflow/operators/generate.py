@@ -83,21 +83,16 @@ def generate_stores(
     draws = Draws(seed, ("shop_id",))
     region = draws.weighted("region", {name: weight for name, weight in weights.items() if name in n_cities})
     cities_of_region = F.coalesce(*(F.when(F.col("region") == name, count) for name, count in n_cities.items()))
-    return (
-        places.sparkSession.range(1, size + 1)
-        .toDF("shop_id")
-        .withColumn("region", region)
-        .withColumn("city_no", draws.below("city", cities_of_region))
-        .join(cities, ["region", "city_no"])
-        .withColumn("street_no", draws.below("street", F.col("n_streets")))
-        .join(streets, ["region", "city_no", "street_no"])
-        .select(
-            "shop_id",
-            F.concat_ws(" ", F.lit(brand), "city").alias("shop_name"),
-            F.concat_ws(" ", draws.between("house", *HOUSE_NUMBERS), "street").alias("address"),
-            "city",
-            "region",
-        )
+    shops = places.sparkSession.range(1, size + 1).toDF("shop_id").withColumn("region", region)
+    shops = shops.withColumn("city_no", draws.below("city", cities_of_region))
+    shops = join_to_one(shops, cities, ["region", "city_no"])
+    shops = shops.withColumn("street_no", draws.below("street", F.col("n_streets")))
+    return join_to_one(shops, streets, ["region", "city_no", "street_no"]).select(
+        "shop_id",
+        F.concat_ws(" ", F.lit(brand), "city").alias("shop_name"),
+        F.concat_ws(" ", draws.between("house", *HOUSE_NUMBERS), "street").alias("address"),
+        "city",
+        "region",
     )
 
 

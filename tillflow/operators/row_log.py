@@ -96,10 +96,15 @@ def once(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(list(POSITION))
 
 
+def log_files(changes: DataFrame) -> tuple[int, int]:
+    """The first and last log file of `changes`; an empty span if there are none."""
+    first, last = changes.agg(F.min("log_file"), F.max("log_file")).first()
+    return (0, -1) if first is None else (first, last)
+
+
 def not_yet_in(stored: DataFrame, changes: DataFrame, key: Sequence[str] = POSITION) -> DataFrame:
     """The `changes` that `stored` lacks, however old they are. `changes` is read more than once.
 
     Only the log files that `changes` spans are looked up, so Parquet statistics skip the rest of the history.
     """
-    first_file, last_file = changes.agg(F.min("log_file"), F.max("log_file")).first()
-    return new_rows(changes, stored.where(F.col("log_file").between(first_file, last_file)), key)
+    return new_rows(changes, stored.where(F.col("log_file").between(*log_files(changes))), key)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import load_time
@@ -43,9 +43,12 @@ def publish_difference(
 
     They share the position `at`, which must lie in the gap. If the topic has it already, nothing is sent again.
     """
+    log_file, log_pos, log_row = at
+    is_repair = (F.col("log_pos") == log_pos) & (F.col("log_row") == log_row)
 
     def repairs() -> DataFrame:
-        return topics.read().where(_is_at(at) & (F.col("topic") == f"{prefix}.{database}.{table.source_name}"))
+        messages = topics.read_log_files(log_file, log_file)
+        return messages.where(is_repair & (F.col("topic") == f"{prefix}.{database}.{table.source_name}"))
 
     if repairs().isEmpty():
         with staging(topics.spark) as stage:
@@ -54,11 +57,6 @@ def publish_difference(
     return repairs()
 
 
-def _is_at(at: Sequence[int]) -> Column:
-    log_file, log_pos, log_row = at
-    return (F.col("log_file") == log_file) & (F.col("log_pos") == log_pos) & (F.col("log_row") == log_row)
-
-
 @job
 def drift_repair_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the changes that take consumers from the customers as the log leaves them to the later export.

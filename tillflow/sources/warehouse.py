@@ -17,11 +17,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.keyed import last_per_key, matching, without
+from tillflow.operators.keyed import matching, without
 from tillflow.schema import Table
 from tillflow.scratch import Stage, in_parallel, scratch_path, staging
 from tillflow.sources.files import Folder
@@ -106,7 +106,11 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 def _newest(upserts: DataFrame, table: StoredTable) -> DataFrame:
-    return upserts if len(table.upserts) == 1 else last_per_key(upserts, table.key, F.col(_VERSION))
+    """The rows that the last commit to touch each key gave it. Compaction keeps the commits of a key few."""
+    if len(table.upserts) == 1:
+        return upserts
+    age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_VERSION)))
+    return upserts.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 class Transaction:
@@ -142,7 +146,10 @@ class Transaction:
             self.tables.setdefault(name, source.tables[name])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows. A new table takes their columns; an existing one keeps only those it has."""
+        """Add rows. A new table takes their columns; an existing one keeps only those it has.
+
+        Once a table has upserts, added rows take the place of any earlier ones with their key.
+        """
         table = self._table(name, rows, partition_by)
         if table.upserts:
             self.upsert(name, rows, table.key)
