@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,57 @@ PRICE_TOLERANCE = 0.1
 # About four standard deviations on a single signal.
 REVIEW_SCORE = 8.0
 
+_HOURS = 24
+_MOMENTS = ("n", "sum", "squares")
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """The habits of the whole chain: the moments of its log order values, and its orders in each hour of the day."""
+
+    n: int
+    sum: float
+    squares: float
+    orders_by_hour: Mapping[int, int]
+
+    @classmethod
+    def of(cls, store_hours: DataFrame) -> _Chain:
+        hours = _added_up(store_hours, "hour").collect()
+        return cls(*(sum(row[name] for row in hours) for name in _MOMENTS), {row.hour: row.n for row in hours})
+
+    def value_surprise(self, habits: str) -> Column:
+        """How far an order's value is from the mean of the struct `habits`, which start out as the chain's."""
+        if not self.n:
+            return F.lit(0.0)
+        n = or_zero(f"{habits}.n") + PRIOR_ORDERS
+        mean = (or_zero(f"{habits}.sum") + PRIOR_ORDERS * self.sum / self.n) / n
+        mean_square = (or_zero(f"{habits}.squares") + PRIOR_ORDERS * self.squares / self.n) / n
+        variance = F.greatest(mean_square - mean * mean, F.lit(MIN_VARIANCE))
+        return F.pow(_log_value("order_total") - mean, 2) / (2 * variance)
+
+    def hour_surprise(self) -> Column:
+        """How much rarer an order's hour is at its store than it would be if all hours were alike."""
+        shares = [(self.orders_by_hour.get(hour, 0) + 1) / (self.n + _HOURS) for hour in range(_HOURS)]
+        prior = F.get(F.lit(shares), F.col("hour")) * PRIOR_ORDERS
+        share = (or_zero("store_hour.n") + prior) / (or_zero("store.n") + PRIOR_ORDERS)
+        return F.greatest(-F.log(share * _HOURS), F.lit(0.0))
+
 
-def _log_value(amount: Column | str) -> Column:
+def _log_value(amount: str) -> Column:
     return F.signum(amount) * F.log1p(F.abs(amount))
 
 
+def _habits(history: DataFrame, *key: str) -> DataFrame:
+    """The moments of the log order values for each `key`."""
+    value = _log_value("order_total")
+    moments = F.count("*"), F.sum(value), F.sum(value * value)
+    return history.groupBy(*key).agg(*(moment.alias(name) for moment, name in zip(moments, _MOMENTS)))
+
+
+def _added_up(habits: DataFrame, key: str) -> DataFrame:
+    return habits.groupBy(key).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+
+
 def score_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Add how surprising each order is given `history`: four signals, their sum `anomaly_score`, and `main_signal`.
 
@@ -34,43 +83,28 @@ def score_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
     A signal is a negative log-likelihood, about 0 for an ordinary order: of its value at its store, its value for
     its customer, its hour at its store, and its price against the catalog.
     """
-    value, hour = _log_value("order_total"), F.hour("ordered_at").alias("hour")
-    moments = [F.count("*").alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")]
-    spark = orders.sparkSession
+    spark, hour = orders.sparkSession, F.hour("ordered_at").alias("hour")
     history = history.select("store_id", "customer_id", hour, "order_total")
     orders, past = in_parallel(spark, materialize, [orders, history])
     store_hours, customers = in_parallel(
-        spark, materialize, [past.groupBy("store_id", "hour").agg(*moments), past.groupBy("customer_id").agg(*moments)]
+        spark, materialize, [_habits(past, "store_id", "hour"), _habits(past, "customer_id")]
     )
-    summed = [F.sum(name).alias(name) for name in ("n", "sum", "squares")]
-    chain_hours = store_hours.groupBy("hour").agg(*summed).collect()
-    n_chain, chain_sum, chain_squares = (sum(row[name] for row in chain_hours) for name in ("n", "sum", "squares"))
-    orders_at = {row.hour: row.n for row in chain_hours}
-    hour_shares = [(orders_at.get(n, 0) + 1) / (n_chain + 24) for n in range(24)]
-
-    def value_surprise(habits: str) -> Column:
-        n = or_zero(f"{habits}.n") + PRIOR_ORDERS
-        mean = (or_zero(f"{habits}.sum") + PRIOR_ORDERS * chain_sum / max(n_chain, 1)) / n
-        mean_square = (or_zero(f"{habits}.squares") + PRIOR_ORDERS * chain_squares / max(n_chain, 1)) / n
-        variance = F.greatest(mean_square - mean * mean, F.lit(MIN_VARIANCE))
-        return F.pow(value - mean, 2) / (2 * variance) if n_chain else F.lit(0.0)
-
-    known = orders.select("*", hour)
     lookups = {
-        "store": (store_hours.groupBy("store_id").agg(*summed), ["store_id"]),
+        "store": (_added_up(store_hours, "store_id"), ["store_id"]),
         "store_hour": (store_hours, ["store_id", "hour"]),
         "customer": (customers, ["customer_id"]),
     }
+    known = orders.select("*", hour)
     for name, (habits, key) in lookups.items():
-        known = join_to_one(known, habits.select(*key, F.struct("n", "sum", "squares").alias(name)), key, "left")
+        known = join_to_one(known, habits.select(*key, F.struct(*_MOMENTS).alias(name)), key, "left")
 
-    prior_at_hour = F.get(F.lit(hour_shares), F.col("hour")) * PRIOR_ORDERS
-    hour_share = (or_zero("store_hour.n") + prior_at_hour) / (or_zero("store.n") + PRIOR_ORDERS)
+    chain = _Chain.of(store_hours)
+    price_gap = _log_value("order_total") - _log_value("catalog_total")
     signals = {
-        "value_for_store": value_surprise("store"),
-        "value_for_customer": value_surprise("customer"),
-        "hour_for_store": F.greatest(-F.log(hour_share * 24), F.lit(0.0)),
-        "price_for_catalog": F.pow((value - _log_value("catalog_total")) / PRICE_TOLERANCE, 2) / 2,
+        "value_for_store": chain.value_surprise("store"),
+        "value_for_customer": chain.value_surprise("customer"),
+        "hour_for_store": chain.hour_surprise(),
+        "price_for_catalog": F.pow(price_gap / PRICE_TOLERANCE, 2) / 2,
     }
     strongest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals))
     return (

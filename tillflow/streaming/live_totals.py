@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import HOUR, MINUTE, epoch_micros, from_epoch_micros, seconds, slot, slot_start, truncate
 from tillflow.operators.assembly import assemble, first_parts, order_parts
-from tillflow.operators.keyed import first_per_key, last_per_key, matching
+from tillflow.operators.keyed import first_per_key, last_per_key
 from tillflow.operators.messages import change_messages, image_columns, log_order
 from tillflow.operators.row_log import INSERT, POSITION, is_delete, not_yet_in, once, table_changes
 from tillflow.registry import job
@@ -32,6 +32,7 @@ _RUNG_UP_PARTS = "rung_up_order_parts"
 _CURRENT_ORDERS = "current_orders"
 _COUNTED_LINES = "counted_line_positions"
 _WINDOW_SALES = "window_sales"
+_VISITOR = ("customer_id", "store_id")
 
 
 def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
@@ -132,44 +133,49 @@ def track_trending_products(log: DataFrame, warehouse: Warehouse, interval: str
     commit_batches(sales, warehouse, "trending", revise, interval)
 
 
-def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
-    """Keep `customer_visits` current from a stream of orders. A late order may extend a visit or join two into one."""
-    visitor = ["customer_id", "store_id"]
-    key = [*visitor, "visit_start"]
-    gap = seconds(VISIT_GAP_SECONDS)
-
-    def combined(stretches: DataFrame, by: str) -> DataFrame:
-        return stretches.groupBy(*visitor, by).agg(
+def _combined(stretches: DataFrame, by: Column) -> DataFrame:
+    """One stretch of time for each visitor and value of `by`."""
+    return (
+        stretches.groupBy(*_VISITOR, by.alias("_part"))
+        .agg(
             F.min("visit_start").alias("visit_start"),
             F.max("visit_end").alias("visit_end"),
             F.sum("n_orders").alias("n_orders"),
             F.sum("n_products").alias("n_products"),
         )
+        .drop("_part")
+    )
+
+
+def _visits(stretches: DataFrame) -> DataFrame:
+    """Join each visitor's stretches of time wherever they overlap or lie no more than the gap apart."""
+    in_time = Window.partitionBy(*_VISITOR).orderBy("visit_start", "visit_end")
+    reached = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    is_new_visit = F.coalesce(F.col("visit_start") > reached + seconds(VISIT_GAP_SECONDS), F.lit(True))
+    marked = stretches.withColumn("is_new_visit", is_new_visit)
+    return _combined(marked.withColumn("visit_no", F.count_if("is_new_visit").over(in_time)), F.col("visit_no"))
+
+
+def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
+    """Keep `customer_visits` current from a stream of orders. A late order may extend a visit or join two into one."""
+    key = [*_VISITOR, "visit_start"]
 
     def revise(changes: Transaction, batch: DataFrame) -> None:
         # Orders in one period as long as the gap share a visit. That leaves even the walk-in account one row a period.
-        periods = combined(batch.withColumn("period", slot("visit_start", VISIT_GAP_SECONDS)), "period").drop("period")
-        arrived, span = measured(periods, changes.stage, start=F.min(epoch_micros(F.col("visit_start") - gap)))
-        nearby = arrived.limit(0)
-        if VISITS in changes.before:
-            earliest = from_epoch_micros(F.lit(span["start"]).cast("bigint"))
-            recent = changes.before[VISITS].where(F.col("visit_end") >= earliest)
-            nearby = changes.stage(matching(recent, arrived, visitor))
-
-        in_time = Window.partitionBy(*visitor).orderBy("visit_start", "visit_end")
-        reached = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        stretches = (
-            arrived.unionByName(nearby)
-            .withColumn("is_new_visit", F.coalesce(F.col("visit_start") > reached + gap, F.lit(True)))
-            .withColumn("visit_no", F.count_if("is_new_visit").over(in_time))
-        )
-        visits = combined(stretches, "visit_no").drop("visit_no").withColumn("is_gone", F.lit(False))
+        periods = _combined(batch, slot("visit_start", VISIT_GAP_SECONDS))
+        if VISITS not in changes.before:
+            changes.upsert(VISITS, _visits(periods), key)
+            return
+        arrived, span = measured(periods, changes.stage, start=F.min(epoch_micros("visit_start")))
+        earliest = from_epoch_micros(F.lit(span["start"]).cast("bigint")) - seconds(VISIT_GAP_SECONDS)
+        nearby = changes.stage(changes.before.lookup(VISITS, arrived, _VISITOR).where(F.col("visit_end") >= earliest))
+        visits = _visits(arrived.unionByName(nearby)).withColumn("is_gone", F.lit(False))
         # A stored visit whose start no longer begins one has been absorbed.
         outcome = first_per_key(visits.unionByName(nearby.withColumn("is_gone", F.lit(True))), key, F.col("is_gone"))
-        changes.upsert(VISITS, outcome if VISITS in changes.before else visits, key, delete_if="is_gone")
+        changes.upsert(VISITS, outcome, key, delete_if="is_gone")
 
     orders = headers.select(
-        *visitor,
+        *_VISITOR,
         F.col("ordered_at").alias("visit_start"),
         F.col("ordered_at").alias("visit_end"),
         F.lit(1).alias("n_orders"),
