@@ -6,11 +6,13 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import permutations
 
 import pytest
 
 from tests import awkward
 from tests.support import assert_same_rows, duck, rows_of, settings
+from tillflow.functions.draws import Draws
 from tillflow.operators.generate import BASKET_SIZE_WEIGHTS, QUANTITY_WEIGHTS, SIGN_UP_PERIOD, TIERS
 from tillflow.plans.generation.sampling import order_sample
 from tillflow.plans.generation.synthetic import (
@@ -98,6 +100,11 @@ def test_orders_are_priced_valid_and_follow_their_weights(spark, awkward_dir, tm
     assert rows_of(stored.select("discount_percent", "is_suggestion").distinct()) == [(0, False)]
 
 
+def test_every_ordered_selection_is_equally_likely(spark):
+    picks = spark.range(60_000).select(Draws(7, ("id",)).distinct_below("pick", 5, 4))
+    assert_follows((selection for selection, in rows_of(picks)), evenly(permutations(range(5), 4)))
+
+
 def test_a_basket_is_no_larger_than_the_catalog(spark, tmp_path):
     tables = awkward.tables()
     data_dir = awkward.write_tables(tmp_path, {**tables, "products": tables["products"][:2]})

@@ -42,15 +42,16 @@ class Draws:
     def distinct_below(self, purpose: str, bound: int, count: int) -> Column:
         """An array of `count` different integers below `bound`; every prefix is a uniform sample too.
 
-        Each pick is drawn among the numbers still free, then stepped past the earlier picks in ascending order.
+        Each is drawn as a rank among the numbers still free, then stepped past the earlier ranks, latest first
+        (a Lehmer code). The expression doubles with each pick, so this is for a handful of them.
         """
-
-        def add_pick(picks: Column, rank: Column) -> Column:
-            pick = F.aggregate(F.array_sort(picks), rank, lambda free, taken: free + (free >= taken).cast("bigint"))
-            return F.array_append(picks, pick)
-
-        ranks = F.array(*(self.below(f"{purpose}:{n}", bound - n) for n in range(count))).cast("array<bigint>")
-        return F.aggregate(ranks, F.array().cast("array<bigint>"), add_pick)
+        ranks = [self.below(f"{purpose}:{n}", bound - n) for n in range(count)]
+        picks = []
+        for n, pick in enumerate(ranks):
+            for earlier in reversed(ranks[:n]):
+                pick = pick + (pick >= earlier).cast("bigint")
+            picks.append(pick)
+        return F.array(*picks).cast("array<bigint>")
 
     def uuid(self, purpose: str) -> Column:
         """A lower-case version 4 UUID."""

@@ -100,6 +100,9 @@ def with_counts_below(counts: DataFrame, key: Sequence[str], value: str, count:
 
 
 def with_dense_index(rows: DataFrame, key: Sequence[str], unique: str, name: str) -> DataFrame:
-    """Number the rows of each key from 0, in an order that depends only on the values of the column `unique`."""
+    """Number the rows of each key from 0, in an order that depends only on the values of the column `unique`.
+
+    The top 12 bits of a hash make 4,096 even blocks, so even without a key one task sees no more rows than that.
+    """
     scattered = F.xxhash64(unique)
-    return Ordering(key, F.struct(scattered, unique), F.shiftright(scattered, 50)).number(rows, name)
+    return Ordering(key, F.struct(scattered, unique), F.shiftright(scattered, 52)).number(rows, name)

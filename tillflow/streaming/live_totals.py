@@ -10,7 +10,7 @@ from tillflow.functions.times import HOUR, MINUTE, epoch_micros, from_epoch_micr
 from tillflow.operators.assembly import assemble, first_parts, order_parts
 from tillflow.operators.keyed import first_per_key, last_per_key
 from tillflow.operators.messages import change_messages, image_columns, log_order
-from tillflow.operators.row_log import INSERT, POSITION, is_delete, not_yet_in, once, table_changes
+from tillflow.operators.row_log import INSERT, POSITION, in_scope, is_delete, not_yet_in, once, table_changes
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import measured
@@ -224,7 +224,7 @@ def trending_products_stream(
     `track_trending_products`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["binlog_rows"]
+    archive = in_scope(open_tables(spark, data_dir)["binlog_rows"], ORDER_DETAILS)
     for log in replay(archive, epoch_micros("committed_at"), warehouse.root.path, instalments):
         track_trending_products(log, warehouse)
     return warehouse[TRENDING]
@@ -239,7 +239,7 @@ def customer_visit_stream(
     Visits count footfall better than orders do, since guests order again while they stay. See `track_visits`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["order_headers"]
+    archive = open_tables(spark, data_dir)["order_headers"].select(*_VISITOR, "ordered_at", "num_product")
     for headers in replay(archive, epoch_micros("ordered_at"), warehouse.root.path, instalments):
         track_visits(headers, warehouse)
     return warehouse[VISITS]

@@ -16,6 +16,8 @@ from tillflow.streaming.runner import DEFAULT_INSTALMENTS, commit_batches, repla
 COMPANIONS = "product_companions"
 SUGGESTIONS = "order_suggestions"
 
+_REQUEST = ("request_no", "order_id", "basket")
+
 
 def learn_companions(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> None:
     """Store, for each product, the catalog products bought with it and in how many orders."""
@@ -56,7 +58,7 @@ def answer_requests(requests: DataFrame, warehouse: Warehouse, interval: str | N
     def answer(changes: Transaction, batch: DataFrame) -> None:
         changes.append(SUGGESTIONS, suggest(batch, changes.before[COMPANIONS], changes.stage))
 
-    commit_batches(requests.select("request_no", "order_id", "basket"), warehouse, "suggestions", answer, interval)
+    commit_batches(requests.select(*_REQUEST), warehouse, "suggestions", answer, interval)
 
 
 @job
@@ -71,6 +73,7 @@ def order_suggestion_stream(
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
     learn_companions(source["order_details"], source["products"], warehouse)
-    for requests in replay(source["order_requests"], F.col("request_no"), warehouse.root.path, instalments):
+    archive = source["order_requests"].select(*_REQUEST)
+    for requests in replay(archive, F.col("request_no"), warehouse.root.path, instalments):
         answer_requests(requests, warehouse)
     return warehouse[SUGGESTIONS]
