@@ -60,7 +60,7 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, start: date = DE
     """Forecast each product's daily lines for two weeks, beside the actual demand and that of the week before.
 
     Purchasing and baking are planned from this. Only days before `start` are learned from, and the other two
-    columns let the forecast be judged. See `forecast_demand`.
+    columns let the forecast be checked. See `forecast_demand`.
     """
     tables = open_tables(spark, data_dir)
     lines = lines_with_header(tables["order_details"], tables["order_headers"], date_of("ordered_at").alias("day"))
@@ -111,7 +111,7 @@ def customer_return_prediction(spark: SparkSession, data_dir: str, month: date =
     """Predict which customers will order in `month`, with a logistic regression on who returned the month before.
 
     Those with a low probability are the ones to win back. Only earlier orders are learned from; `returned` shows
-    what happened, for judging the model.
+    what happened, for checking the model.
     """
     headers = open_tables(spark, data_dir)["order_headers"]
     label = F.col("returned").cast("double").alias("label")

@@ -1,4 +1,4 @@
--- needs: judged_lines
+-- needs: classified_lines
 WITH sizes(target_table, n) AS (
     SELECT 'stores', count(*) FROM stores UNION ALL SELECT 'payment_methods', count(*) FROM payment_methods
     UNION ALL SELECT 'product_categories', count(*) FROM product_categories
@@ -9,4 +9,4 @@ SELECT target_table,
     count(*) FILTER (outcome = 'orphan') AS n_orphan, count(*) FILTER (outcome = 'existing') AS n_existing,
     count(*) FILTER (outcome = 'duplicate') AS n_duplicate,
     count(*) FILTER (outcome = 'loaded' AND len(cut_columns) > 0) AS n_cut, n + n_loaded AS rows_after
-FROM sizes LEFT JOIN judged_lines USING (target_table) GROUP BY target_table, n
+FROM sizes LEFT JOIN classified_lines USING (target_table) GROUP BY target_table, n

@@ -37,7 +37,7 @@ def lines_for(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where(F.col("target_table") == table.name)
 
 
-def judge_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage) -> DataFrame:
+def classify_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage) -> DataFrame:
     """Bind each record for `table` by position and decide its `outcome`, given the `stored` table and its parents.
 
     A line is `invalid` with a null or unreadable field, an `orphan` without its parent, `existing` if its id is
@@ -81,38 +81,38 @@ def judge_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage) ->
 def load_lines(
     changes: Transaction, lines: DataFrame, tables: Sequence[Table], loaded_at: datetime, stage: Stage = materialize
 ) -> dict[str, DataFrame]:
-    """Load delivered lines into `tables` within a transaction, and return each table's judged lines.
+    """Load delivered lines into `tables` within a transaction, and return each table's classified lines.
 
     Lines whose values don't end up in a table go to `refused_lines`, once however often they are delivered.
     """
     before = changes.before
     current = {table.name: before[table.name] for table in DIMENSIONS if table.name in before}
-    judged: dict[str, DataFrame] = {}
+    classified: dict[str, DataFrame] = {}
 
-    def judge(table: Table) -> DataFrame:
-        return stage(judge_lines(lines, table, current, changes.stage))
+    def classify(table: Table) -> DataFrame:
+        return stage(classify_lines(lines, table, current, changes.stage))
 
     # Only products have a parent, so two waves keep categories ahead of them.
     for wave in ([t for t in tables if not t.foreign_keys], [t for t in tables if t.foreign_keys]):
-        for table, result in zip(wave, in_parallel(changes.spark, judge, wave)):
+        for table, result in zip(wave, in_parallel(changes.spark, classify, wave)):
             rows = stamp(result.where(has_outcome("loaded")), loaded_at).select(*table.columns)
             changes.append(table.name, rows)
             current[table.name] = current[table.name].unionByName(rows)
-            judged[table.name] = result
+            classified[table.name] = result
     refused = reduce(
         DataFrame.unionByName,
         (
             result.where(~has_outcome("loaded") & ~F.col("is_stored")).select(
                 *_LINE, F.col("outcome").alias("reason"), "problems"
             )
-            for result in judged.values()
+            for result in classified.values()
         ),
     )
     changes.append(REFUSED_LINES, new_rows(refused, before.or_empty(REFUSED_LINES, like=refused), _LINE))
-    return judged
+    return classified
 
 
-def load_report(judged: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def load_report(classified: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Per table: its lines by outcome, the loaded ones with cut text, and the rows it holds now."""
     counts = [F.count_if(has_outcome(outcome)).alias(f"n_{outcome}") for outcome in OUTCOMES]
     cut = F.count_if(has_outcome("loaded") & (F.size("cut_columns") > 0)).alias("n_cut")
@@ -121,7 +121,7 @@ def load_report(judged: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame
         lines.agg(*counts, cut).select(
             F.lit(name).alias("target_table"), "*", stored[name].agg(F.count("*")).scalar().alias("rows_after")
         )
-        for name, lines in judged.items()
+        for name, lines in classified.items()
     )
     return reduce(DataFrame.unionByName, reports)
 
@@ -136,8 +136,8 @@ def load_files(
         raise ValueError(f"Not a dimension table: {', '.join(sorted(unknown))}")
     with warehouse.transaction() as changes:
         lines = number_lines(scan_files(warehouse.spark, deliveries), changes.stage)
-        judged = load_lines(changes, lines, tables, load_time(loaded_at))
-    return load_report(judged, warehouse)
+        classified = load_lines(changes, lines, tables, load_time(loaded_at))
+    return load_report(classified, warehouse)
 
 
 def _load_delivery(
@@ -146,8 +146,8 @@ def _load_delivery(
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir).start_from(source, *(table.name for table in tables))
     with warehouse.transaction() as changes:
-        judged = load_lines(changes, source["csv_lines"], tables, loaded_at)
-    return warehouse, judged
+        classified = load_lines(changes, source["csv_lines"], tables, loaded_at)
+    return warehouse, classified
 
 
 @job
@@ -157,10 +157,10 @@ def dimension_batch_load(
     """Load the delivered lines into copies of all five dimension tables as one commit, and count the outcomes.
 
     Readers never see a product without its new category, and loading the same lines again adds nothing. See
-    `judge_lines` for the outcomes.
+    `classify_lines` for the outcomes.
     """
-    warehouse, judged = _load_delivery(spark, data_dir, out_dir, DIMENSIONS, loaded_at)
-    return load_report(judged, warehouse)
+    warehouse, classified = _load_delivery(spark, data_dir, out_dir, DIMENSIONS, loaded_at)
+    return load_report(classified, warehouse)
 
 
 @job
@@ -172,8 +172,8 @@ def customer_file_load(
     The first three fields are id, name and phone, whatever the header says. Stored rows never change, the first
     line for a new id wins, and lines that can't be loaded go to `refused_lines`.
     """
-    warehouse, judged = _load_delivery(spark, data_dir, out_dir, [CUSTOMERS], loaded_at)
-    loaded = judged[CUSTOMERS.name].where(has_outcome("loaded")).select("id", F.lit(True).alias("is_new"))
+    warehouse, classified = _load_delivery(spark, data_dir, out_dir, [CUSTOMERS], loaded_at)
+    loaded = classified[CUSTOMERS.name].where(has_outcome("loaded")).select("id", F.lit(True).alias("is_new"))
     return warehouse[CUSTOMERS.name].join(loaded, "id", "left").fillna({"is_new": False})
 
 
@@ -185,6 +185,6 @@ def store_file_load(
 
     Binding is by position, so the file's city lands in `district` and its region in `city`.
     """
-    warehouse, judged = _load_delivery(spark, data_dir, out_dir, [STORES], loaded_at)
-    loaded = judged[STORES.name].where(has_outcome("loaded")).select("id", "cut_columns")
+    warehouse, classified = _load_delivery(spark, data_dir, out_dir, [STORES], loaded_at)
+    loaded = classified[STORES.name].where(has_outcome("loaded")).select("id", "cut_columns")
     return warehouse[STORES.name].join(loaded, "id").select(*STORES.data_columns, LOAD_STAMP, "cut_columns")

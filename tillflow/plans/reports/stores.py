@@ -71,7 +71,7 @@ def store_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     before = Window.partitionBy("store_id").orderBy("order_date")
     baseline = before.rowsBetween(-BASELINE_DAYS, -1)
     exact = n_orders.cast("decimal(14, 0)")
-    judged = days.withColumns(
+    baselined = days.withColumns(
         {
             "day_no": F.row_number().over(before),
             "total": F.sum(n_orders).over(baseline),
@@ -85,7 +85,7 @@ def store_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = F.col("squares") * BASELINE_DAYS - total * total
     is_unusual = distance * distance > spread * ALERT_DEVIATIONS**2
     is_large = F.abs(distance) >= ALERT_MIN_ORDERS * BASELINE_DAYS
-    return judged.where(is_unusual & is_large).select(
+    return baselined.where(is_unusual & is_large).select(
         "store_id",
         "order_date",
         "n_orders",

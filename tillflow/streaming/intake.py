@@ -38,8 +38,8 @@ def load_arriving_customers(
 
     def load(changes: Transaction, batch: DataFrame) -> None:
         lines = number_lines(batch, changes.stage)
-        judged = load_lines(changes, lines, [CUSTOMERS], load_time(loaded_at), changes.stage)[CUSTOMERS.name]
-        counts = judged.groupBy("file_name").agg(
+        classified = load_lines(changes, lines, [CUSTOMERS], load_time(loaded_at), changes.stage)[CUSTOMERS.name]
+        counts = classified.groupBy("file_name").agg(
             F.count_if(has_outcome("loaded")).alias("n_loaded"),
             F.count_if(has_outcome("existing", "duplicate")).alias("n_skipped"),
             F.count_if(has_outcome("invalid")).alias("n_invalid"),

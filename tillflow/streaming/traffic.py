@@ -24,7 +24,8 @@ def track_traffic(messages: DataFrame, warehouse: Warehouse, interval: str | Non
     """Keep `topic_traffic` current: the messages and bytes of each partition in every quarter of an hour.
 
     A partition that stalls shows as missing windows followed by a burst. Windows go by arrival time, which unlike
-    commit time only moves forward, so a watermark can bound the state without losing a message.
+    commit time only moves forward, so a watermark can bound the state. A message would go uncounted only if it were
+    stamped more than `MAX_CLOCK_SKEW` before one of an earlier batch.
     """
     windows = (
         # Watermarks need an instant, so the wall clock is taken as UTC on the way in and out.
