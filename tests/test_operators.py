@@ -47,6 +47,15 @@ def test_join_to_one_equals_a_plain_join(spark, skewed, how):
         assert rows_of(join_to_one(skewed, lookup, "key", how)) == rows_of(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("row_type", "lookup_type"), [("int", "bigint"), ("bigint", "int")])
+def test_join_to_one_matches_hot_keys_of_another_width(spark, skewed, row_type, lookup_type):
+    rows = skewed.withColumn("key", F.col("key").cast(row_type))
+    keys = spark.range(0, 5000, 2).union(spark.range(2**40, 2**40 + 1))
+    lookup = keys.select(F.col("id").try_cast(lookup_type).alias("key"))
+    with settings(spark, NO_BROADCAST):
+        assert rows_of(join_to_one(rows, lookup, "key")) == rows_of(rows.join(lookup, "key"))
+
+
 def test_join_to_one_keeps_a_hot_key_out_of_the_shuffle(spark, skewed):
     lookup = spark.range(5000).toDF("key")
     with settings(spark, NO_BROADCAST):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import awkward
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings
 from tillflow.registry import all_jobs
 from tillflow.statements import expected_sql, has_sql
 
@@ -42,6 +42,18 @@ def test_when_nothing_fits_a_broadcast(spark, other_awkward_dir, name):
     assert "Python" not in plan
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_do_not_depend_on_broadcasts_either(spark, other_awkward_dir, name):
+    def result() -> list[tuple]:
+        # Only the order of offsets is fixed, not their gaps.
+        return rows_of(JOBS[name](spark, other_awkward_dir).drop("msg_offset"))
+
+    expected = result()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(result(), expected)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):

@@ -62,5 +62,8 @@ def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = has_hash_among(key, hot)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    # Equal numbers of different widths hash differently, so partners are hashed in the types of `rows`.
+    types = dict(rows.dtypes)
+    partners = lookup.where(has_hash_among([F.col(name).try_cast(types[name]) for name in key], hot))
+    in_place = rows.where(is_hot).join(F.broadcast(partners), key, how)
     return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)
