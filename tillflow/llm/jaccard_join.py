@@ -9,6 +9,8 @@ Put all shingles in one order. If two sets overlap in `o` shingles, then the fir
 3. The rest order their shingles rarest first, and each picks the `m` with the lowest estimated cost.
 4. Each set is verified against one leader. That joins up a crowd of near copies in linear time.
 5. The prefixes are joined between sets that follow different leaders, and those with enough matches are verified.
+   Parity bitmaps (Sandes, Teodoro and Melo, 2020) stop most pairs that narrowly miss the threshold inside that join.
+   Such sets are still compared with each other, at a few instructions a pair, but make no rows.
 """
 
 from __future__ import annotations
@@ -32,7 +34,11 @@ MAX_MATCHES = 8
 _SHINGLES_PER_MATCH = 16
 # The screen asks for one match per this many shingles.
 _SCREEN_STEP = 16
-_SHINGLES = "struct<n_shingles: bigint, fingerprint: struct<a: bigint, b: bigint>, shingles: array<bigint>>"
+_PARITY_WORDS = 4
+_SHINGLES = (
+    "struct<n_shingles: bigint, fingerprint: struct<a: bigint, b: bigint>, parities: array<bigint>, "
+    "shingles: array<bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -60,14 +66,14 @@ def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80) -> Clus
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     texts = one_row_per_id(docs.select("doc_id", "text"))
     with workspace(docs.sparkSession) as stage:
-        screens = stage(_shingled(texts, width, partial(_screen_length, percent=percent)))
+        screens = stage(_shingled(texts, width, partial(_screen_length, percent=percent)).drop("parities"))
         copies = stage(_with_copy_of(screens.drop("shingles"), stage))
         hopeful = stage(_screened(screens, copies, percent))
         sets = stage(_shingled(texts.join(broadcast_if_few(hopeful), "doc_id", "left_semi"), width).drop("fingerprint"))
         prefixes = stage(_adaptive_prefixes(sets, percent, stage))
 
         to_leaders = stage(_verified(_leader_pairs(prefixes, stage), sets, percent))
-        others = _verified(_candidates(prefixes, to_leaders, stage), sets, percent)
+        others = _verified(_candidates(prefixes, sets, to_leaders, percent, stage), sets, percent)
         links = materialize(to_leaders.unionByName(others))
         return Clusters(materialize(_with_components(copies, links, stage)), links)
 
@@ -94,7 +100,7 @@ def _least_overlap_of(size: Column, percent: int) -> Column:
 
 
 def _shingled(texts: DataFrame, width: int, prefix_length=None) -> DataFrame:
-    """Each `doc_id` with the size and `fingerprint` of its set, and its sorted `shingles`, or a prefix of them."""
+    """Each `doc_id` with its set's size, `fingerprint` and `parities`, and its sorted `shingles` or a prefix of them."""
     shingle = in_blocks(partial(_shingle_block, width=width, prefix_length=prefix_length), _SHINGLES)
     return with_fields(texts, shingle("text")).drop("text")
 
@@ -120,10 +126,19 @@ def _shingle_block(texts: pa.Array, width: int, prefix_length) -> pa.Array:
     return structs(
         n_shingles=sizes,
         fingerprint=structs(a=list_sums(hashes, bounds), b=list_sums(scrambled(hashes).view(np.int64), bounds)),
+        parities=_parities(hashes, owner[is_new], len(texts)),
         shingles=pa.ListArray.from_arrays(bounds_of(kept).astype(np.int32), hashes[ranges(bounds[:-1], kept)]),
     )
 
 
+def _parities(hashes: np.ndarray, owner: np.ndarray, n_sets: int) -> pa.Array:
+    """A bitmap per set in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
+    n_bits = 64 * _PARITY_WORDS
+    flips = np.bincount(owner * n_bits + hashes % n_bits, minlength=n_sets * n_bits)
+    bounds = np.arange(n_sets + 1, dtype=np.int32) * _PARITY_WORDS
+    return pa.ListArray.from_arrays(bounds, np.packbits(flips & 1).view(np.int64))
+
+
 def _with_copy_of(profiles: DataFrame, stage: Stage) -> DataFrame:
     shared = (
         profiles.where(F.col("n_shingles") > 0)
@@ -205,28 +220,32 @@ def _leader_pairs(prefixes: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
-def _candidates(prefixes: DataFrame, to_leaders: DataFrame, stage: Stage) -> DataFrame:
+def _candidates(prefixes: DataFrame, sets: DataFrame, to_leaders: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """The pairs `a`, `b` that follow different leaders and have as many prefix matches as both ask for.
 
     A shingle's holders are paired crowd by crowd first, so the members of one crowd never meet each other.
     """
     followed = to_leaders.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"))
-    holders = stage(
-        prefixes.join(followed, "doc_id", "left").select(
-            "shingle", F.coalesce("leader", "doc_id").alias("crowd"), "doc_id", "size", "reach", "matches"
+    members = sets.join(followed, "doc_id", "left").select(
+        "doc_id", F.coalesce("leader", "doc_id").alias("crowd"), "parities"
+    )
+    holders = stage(prefixes.drop("n_own").join(members, "doc_id"))
+    # A crowd stands in with its best case, and has a bitmap only where one member holds the shingle.
+    only_bitmap = F.when(F.count("*") == 1, F.array(*(F.max(F.col("parities")[n]) for n in range(_PARITY_WORDS))))
+    crowds = stage(
+        holders.groupBy("shingle", "crowd").agg(
+            F.min("size").alias("size"), F.max("reach").alias("reach"), only_bitmap.alias("parities")
         )
     )
-    crowds = holders.groupBy("shingle", "crowd").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    crowds = stage(crowds)
-    fits = (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
+    fits = _may_link(percent)
     meetings = (
         _side(crowds, "a")
         .join(_side(crowds, "b"), "shingle")
         .where((F.col("crowd_a") < F.col("crowd_b")) & fits)
-        .drop("size_a", "reach_a")
+        .drop("size_a", "reach_a", "parities_a")
         .join(_side(holders, "a"), ["shingle", "crowd_a"])
         .where(fits)
-        .drop("size_b", "reach_b")
+        .drop("size_b", "reach_b", "parities_b")
         .join(_side(holders, "b"), ["shingle", "crowd_b"])
         .where(fits)
     )
@@ -238,6 +257,14 @@ def _candidates(prefixes: DataFrame, to_leaders: DataFrame, stage: Stage) -> Dat
     )
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sides `a` and `b` of a meeting pass the length, positional and bitmap filters."""
+    size_a, size_b, bits_a, bits_b = map(F.col, ("size_a", "size_b", "parities_a", "parities_b"))
+    differing = sum(F.bit_count(bits_a[n].bitwiseXOR(bits_b[n])) for n in range(_PARITY_WORDS))
+    is_close = F.coalesce(differing * (100 + percent) <= (size_a + size_b) * (100 - percent), F.lit(True))
+    return (size_a <= F.col("reach_b")) & (size_b <= F.col("reach_a")) & is_close
+
+
 def _side(frame: DataFrame, end: str) -> DataFrame:
     return frame.toDF(*(name if name == "shingle" else f"{name}_{end}" for name in frame.columns))
 
@@ -245,7 +272,7 @@ def _side(frame: DataFrame, end: str) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `pairs` that are similar enough, with their `jaccard`."""
     for end in ("a", "b"):
-        pairs = pairs.join(_side(sets, end).withColumnRenamed(f"doc_id_{end}", end), end)
+        pairs = pairs.join(_side(sets.drop("parities"), end).withColumnRenamed(f"doc_id_{end}", end), end)
     overlap, union = F.col("overlap"), F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("overlap")
     measured = with_fields(pairs, F.struct(F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap")))
     return measured.where(overlap.cast("long") * 100 >= union * percent).select("a", "b", (overlap / union).alias("jaccard"))
