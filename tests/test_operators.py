@@ -56,7 +56,7 @@ def test_join_to_one_matches_hot_keys_of_another_width(spark, skewed, row_type,
         assert rows_of(join_to_one(rows, lookup, "key")) == rows_of(rows.join(lookup, "key"))
 
 
-def test_join_to_one_keeps_a_hot_key_out_of_the_shuffle(spark, skewed):
+def test_join_to_one_spreads_a_hot_key(spark, skewed):
     lookup = spark.range(5000).toDF("key")
     with settings(spark, NO_BROADCAST):
         assert largest_share(skewed.join(lookup, "key", "left")) > 0.33

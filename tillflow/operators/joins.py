@@ -16,6 +16,9 @@ HOT_SHARE = 0.002
 _HASH_RANGES = 64
 _LEADERS_PER_RANGE = 32
 _TRACKED_PER_RANGE = 128
+_SALT = "_salt"
+_SALTS_PER_PARTITION = 16
+_NARROW_TYPES = ("int", "bigint", "date", "timestamp_ntz")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -47,23 +50,33 @@ def has_hash_among(key: Sequence[Column | str], hashes: Sequence[int]) -> Column
     return F.xxhash64(*key).isin(*hashes)
 
 
-def join_to_one(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_to_one(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to a frame with at most one row per key, however the keys of `rows` are skewed.
 
-    Spark broadcasts a small `lookup` by itself. With a large one, the rows of hot keys stay where they are and meet
-    a broadcast of just their partners, at most 1 / `HOT_SHARE` rows; only the rest is shuffled. Adaptive execution
-    can't be left to do this: it doesn't split a join whose other side is an aggregate on the same key.
+    Spark broadcasts a small `lookup` by itself. With a large one, the rows of each hot key are salted, and its partner
+    is copied for every salt; at most 1 / `HOT_SHARE` rows are. Adaptive execution can't be left to do this: it doesn't
+    split a join whose other side is an aggregate on the same key.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. With a large `lookup`, the key of `rows` is counted first,
-    and only if some are hot are both sides read twice.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. The join reads each side once. With a large `lookup`, hot keys
+    are counted first, in `keys_like` if that is a cheaper frame with the same keys.
     """
     key = [on] if isinstance(on, str) else list(on)
-    hot = [] if fits_broadcast(lookup) else hot_key_hashes(rows, key)
+    hot = [] if fits_broadcast(lookup) else hot_key_hashes(rows if keys_like is None else keys_like, key)
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot = has_hash_among(key, hot)
+    n_salts = _SALTS_PER_PARTITION * rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    # A task that runs again must salt its rows as before. Narrow columns tell rows apart, and the partition copies.
+    narrow = (F.col(f"`{name}`") for name, data_type in rows.dtypes if data_type in _NARROW_TYPES)
+    spread = F.pmod(F.hash(F.spark_partition_id(), *narrow), F.lit(n_salts))
+    salt = F.when(has_hash_among(key, hot), spread).otherwise(0)
     # Equal numbers of different widths hash differently, so partners are hashed in the types of `rows`.
     types = dict(rows.dtypes)
-    partners = lookup.where(has_hash_among([F.col(name).try_cast(types[name]) for name in key], hot))
-    in_place = rows.where(is_hot).join(F.broadcast(partners), key, how)
-    return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)
+    is_partner = has_hash_among([F.col(name).try_cast(types[name]) for name in key], hot)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_partner, n_salts - 1).otherwise(0)))
+    return rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, salts), [*key, _SALT], how).drop(_SALT)

@@ -13,7 +13,7 @@ from tillflow.plans.reports.revenue import payment_labels
 from tillflow.registry import job
 from tillflow.scratch import scratch_path
 from tillflow.sources.dataset import open_tables
-from tillflow.sources.files import replace_partitions
+from tillflow.sources.files import replace_export, replace_partitions
 
 TOP_PLACES = 3
 
@@ -30,17 +30,21 @@ def order_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A missing parent leaves its columns null and never drops the line. A rerun replaces the dates it has rows for.
     """
     tables = open_tables(spark, data_dir)
-    names = tables["customers"].select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    headers = join_to_one(tables["order_headers"], names, "customer_id", "left")
-    facts = lines_with_header(tables["order_details"], headers, *(name for name in headers.columns if name != "id"))
-    lookups = {
+    stored_headers, stored_lines = tables["order_headers"], tables["order_details"]
+    parents = {
+        "customer_id": tables["customers"].select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")),
         "store_id": tables["stores"].select(F.col("id").alias("store_id"), "district", "city"),
-        "payment_method_id": payment_labels(tables["payment_methods"]),
-        "product_id": tables["products"].withColumnsRenamed({"id": "product_id", "name": "product_name"}),
-        "category_id": tables["product_categories"].withColumnsRenamed({"id": "category_id", "name": "category_name"}),
+        "payment_method_id": payment_labels(tables["payment_methods"]).drop("updated_at"),
     }
-    for key, lookup in lookups.items():
-        facts = join_to_one(facts, lookup.drop("updated_at"), key, "left")
+    headers = stored_headers.withColumnRenamed("id", "order_id")
+    for key, parent in parents.items():
+        headers = join_to_one(headers, parent, key, "left", keys_like=stored_headers)
+    categories = tables["product_categories"].select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    products = join_to_one(tables["products"], categories, "category_id", "left").select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name"
+    )
+    lines = join_to_one(stored_lines, products, "product_id", "left")
+    facts = join_to_one(lines, headers, "order_id", keys_like=stored_lines)
     # Rebalancing gathers each date into few files, and splits a date that is too large for one.
     dated = facts.withColumn("order_date", date_of("ordered_at")).select(*_FACT_COLUMNS).hint("rebalance", "order_date")
     path = out_dir or scratch_path(spark, "order-facts")
@@ -50,13 +54,15 @@ def order_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one JSON receipt per order to a new folder, keyed by `order_id`, with its lines in a fixed order.
+    """Write one JSON receipt per order keyed by `order_id`, with its lines in a fixed order, in place of earlier ones.
 
     A key-value store can then serve a receipt with one read. A receipt holds all of its order's lines, so each
     order must fit in a task's memory.
     """
     tables = open_tables(spark, data_dir)
-    named = join_to_one(tables["order_details"], catalog(tables["products"]), "product_id", "left")
+    stored_lines, order_ids = tables["order_details"], tables["order_headers"].select(F.col("id").alias("order_id"))
+    with_header = join_to_one(stored_lines, order_ids, "order_id", "left_semi")
+    named = join_to_one(with_header, catalog(tables["products"]), "product_id", "left", keys_like=stored_lines)
     # A product has one name, so sorting whole entries sorts by product, quantity and subtotal.
     entry = F.struct("product_id", "product_name", "quantity", "subtotal")
     contents = named.groupBy("order_id").agg(
@@ -77,7 +83,7 @@ def order_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     path = out_dir or scratch_path(spark, "order-documents")
     options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
-    documents.write.options(**options).json(path)
+    replace_export(spark, path, "json", documents.write.options(**options).json)
     return spark.read.options(**options).json(path, schema=documents.schema)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -79,11 +81,15 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"Could not publish {self / name}: another writer got there first")
 
-    def replace(self, draft: str, name: str) -> None:
-        """Like `publish`, but whatever has the name is first set aside under `REPLACED`, so nothing is lost."""
+    def set_aside(self, name: str) -> None:
+        """Free a name by moving whatever has it under `REPLACED`, so that nothing is lost."""
         if self.exists(name):
             self.make(REPLACED)
             self.publish(name, f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+
+    def replace(self, draft: str, name: str) -> None:
+        """Like `publish`, but whatever has the name is first set aside."""
+        self.set_aside(name)
         self.publish(draft, name)
 
     def discard(self) -> None:
@@ -91,6 +97,21 @@ class Folder:
         self._fs.delete(self._root, True)
 
 
+def replace_export(spark: SparkSession, path: str, extension: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a draft folder, and put that in place of the export at `path`, which it may read meanwhile.
+
+    A folder that holds anything but files with the `extension` is left alone, in case `path` is a slip.
+    """
+    target = Folder(spark, path)
+    foreign = [name for name in target.names() if not re.fullmatch(rf".*\.{extension}|_SUCCESS|\..*\.crc", name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a {extension.upper()} export: it holds {foreign[0]}")
+    parent_path, _, name = target.path.rpartition("/")
+    parent, draft = Folder(spark, f"{parent_path}/"), draft_name()
+    write(parent / draft)
+    parent.replace(draft, name)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Write `rows` as Parquet by `column`, in place of the partitions of `path` that they have values for.
 
