@@ -16,6 +16,7 @@ from tillflow.plans.estimates.distinct_customers import (
     DAILY_SKETCHES,
     approx_rolling_customers,
     approx_store_customers,
+    candidate_stores,
     rolling_customers,
     similar_stores,
     store_daily_sketches,
@@ -155,3 +156,12 @@ def test_similar_stores(spark, request, folder):
     wanted = [pair for pair, similarity in exact.items() if similarity >= 0.3]
     assert wanted
     assert sum(pair in found for pair in wanted) >= 0.95 * len(wanted)
+
+
+def test_common_customers_make_few_stores_candidates(spark, large_dir):
+    visits = open_tables(spark, large_dir)["order_headers"].select("store_id", "customer_id").distinct()
+    n_stores = visits.groupBy("store_id").count().where("count >= 10").count()
+    assert candidate_stores(visits).count() < 0.05 * math.comb(n_stores, 2)
+    # Every store has two customers of its own, and two that all share.
+    customer = F.explode(F.array(F.lit(-1), F.lit(-2), F.col("id") * 2, F.col("id") * 2 + 1)).alias("customer_id")
+    assert candidate_stores(spark.range(100).select(F.col("id").alias("store_id"), customer)).isEmpty()

@@ -22,9 +22,10 @@ THETA_PRECISION = 12
 
 MIN_STORE_CUSTOMERS = 10
 MIN_SIMILARITY = 0.2
-# With 96 bands of two MinHashes, a pair of similarity 0.3 becomes a candidate with probability 0.9999, one of 0.2
-# with 0.98, and one of 0.01 with 0.01.
-MINHASH_BANDS = 96
+# A band splits the customers into three parts at random and takes the MinHash of each, so two stores meet in a bucket
+# only through three different common customers. A pair of similarity 0.3 does so with a probability above 0.98.
+MINHASH_BANDS = 256
+_PARTS_PER_BAND = 3
 
 
 @job
@@ -61,7 +62,7 @@ def store_daily_sketches(changes: Transaction, headers: DataFrame, stores: DataF
         .groupBy("region", date_of("ordered_at").alias("day"))
         .agg(F.count("*").alias("n_orders"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"))
     )
-    changes.upsert(DAILY_SKETCHES, days, ["region", "day"])
+    changes.upsert(DAILY_SKETCHES, days, ["day", "region"])
 
 
 def rolling_customers(sketches: DataFrame) -> DataFrame:
@@ -106,43 +107,49 @@ def approx_rolling_customers(spark: SparkSession, data_dir: str, out_dir: str |
     return rolling_customers(warehouse[DAILY_SKETCHES])
 
 
+def candidate_stores(visits: DataFrame) -> DataFrame:
+    """The pairs `store_id` < `other_store_id` that share a MinHash bucket, from distinct stores and customers."""
+    # The band goes last: hashing it into the customer's hash gives each band an unrelated order.
+    lots = visits.select("*", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))).alias("band")).select(
+        "store_id", "band", F.xxhash64("customer_id", "band").alias("lot")
+    )
+    winners = [f"winner_{part}" for part in range(_PARTS_PER_BAND)]
+    part = F.pmod("lot", F.lit(_PARTS_PER_BAND))
+    buckets = (
+        lots.groupBy("store_id", "band")
+        .agg(*(F.min(F.when(part == number, F.col("lot"))).alias(name) for number, name in enumerate(winners)))
+        .dropna()
+        .select("store_id", F.xxhash64(*winners).alias("bucket"))
+    )
+    return (
+        buckets.join(buckets.withColumnRenamed("store_id", "other_store_id"), "bucket")
+        .where(F.col("store_id") < F.col("other_store_id"))
+        .select("store_id", "other_store_id")
+        .distinct()
+    )
+
+
 @job
 def similar_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of stores that share about a fifth or more of their customers.
 
-    MinHash bands propose candidates and theta sketches measure them. Stores are never paired through a common
-    customer, as the walk-in account would pair them all.
+    MinHash bands propose candidates and theta sketches measure them. No one or two customers can make a pair a
+    candidate, so the walk-in account doesn't pair all stores.
     """
     visits = open_tables(spark, data_dir)["order_headers"].select("store_id", "customer_id").distinct()
-    # The seed goes last: hashing it into the customer's hash gives each function an unrelated order.
-    bands = ", ".join(
-        f"xxhash64({band}, min(xxhash64(customer_id, {2 * band})), min(xxhash64(customer_id, {2 * band + 1})))"
-        for band in range(MINHASH_BANDS)
-    )
     stores = materialize(
         visits.groupBy("store_id")
-        .agg(
-            F.count("*").alias("n_customers"),
-            F.theta_sketch_agg("customer_id", THETA_PRECISION).alias("sketch"),
-            F.expr(f"array({bands})").alias("buckets"),
-        )
+        .agg(F.count("*").alias("n_customers"), F.theta_sketch_agg("customer_id", THETA_PRECISION).alias("sketch"))
         .where(F.col("n_customers") >= MIN_STORE_CUSTOMERS)
     )
-    buckets = stores.select("store_id", F.explode("buckets").alias("bucket"))
-    candidates = (
-        buckets.join(buckets.withColumnRenamed("store_id", "other_store_id"), "bucket")
-        .where(F.col("store_id") < F.col("other_store_id"))
-        .select("store_id", "other_store_id")
-        .distinct()
-    )
-    sketches = stores.drop("buckets")
-    others = sketches.toDF(*(f"other_{name}" for name in sketches.columns))
+    candidates = candidate_stores(visits)
+    others = stores.toDF(*(f"other_{name}" for name in stores.columns))
     either = F.theta_union("sketch", "other_sketch", THETA_PRECISION)
     # Intersecting with the union puts both counts on the same sample of hashes.
     both = F.theta_intersection(F.theta_intersection("sketch", "other_sketch"), either)
     similarity = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
     return (
-        candidates.join(sketches, "store_id")
+        candidates.join(stores, "store_id")
         .join(others, "other_store_id")
         .select("store_id", "other_store_id", "n_customers", "other_n_customers", similarity.alias("approx_similarity"))
         .where(F.col("approx_similarity") >= MIN_SIMILARITY)
