@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import ceil_div
 from tillflow.operators.joins import join_to_one, with_true_size
-from tillflow.scratch import materialize
+from tillflow.scratch import Stage, materialize
 
 # A basket with more products than this is cut into blocks of about this size, which different tasks combine.
 BLOCK_SIZE = 128
@@ -64,7 +64,7 @@ def pair_counts(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def frequent_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, stage: Stage = materialize) -> DataFrame:
     """The sorted `product_ids` of each set of 2 to `max_size` products in at least `min_baskets` baskets.
 
     Sets grow one product at a time, and only from sets that are frequent (Agrawal and Srikant, 1994). MLlib's
@@ -92,11 +92,11 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFram
 
     # Regrouping merges baskets that end alike, and spreads a large basket over as many tasks as it has products.
     starts = extended(baskets).where(F.size("rest") > 0)
-    partial = materialize(starts.groupBy("product_ids", "rest").agg(F.sum("weight").alias("weight")))
+    partial = stage(starts.groupBy("product_ids", "rest").agg(F.sum("weight").alias("weight")))
     levels = []
     for _ in range(max_size - 1):
         partial = extended(partial)
         counted = partial.groupBy("product_ids").agg(F.sum("weight").alias("n_baskets"))
-        levels.append(materialize(counted.where(is_frequent)))
+        levels.append(stage(counted.where(is_frequent)))
         partial = join_to_one(partial, levels[-1].select("product_ids"), "product_ids", "left_semi")
     return reduce(DataFrame.unionByName, levels)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import or_zero
 from tillflow.operators.baskets import basket_items, frequent_sets, pair_counts
 from tillflow.operators.graphs import page_rank
-from tillflow.operators.joins import join_to_one, with_true_size
+from tillflow.operators.joins import join_to_one
 from tillflow.operators.sequences import in_time_order
 from tillflow.registry import job
 from tillflow.schema import WALK_IN_CUSTOMER_ID
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, staging
 from tillflow.sources.dataset import open_tables
 
 MAX_COMBO_SIZE = 4
@@ -32,9 +32,11 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     Suggestions at the till are chosen from this. Each pair appears in both directions, and a lift above 1 means
     more often than by chance.
     """
-    items = materialize(basket_items(open_tables(spark, data_dir)["order_details"]))
-    singles = with_true_size(items.groupBy("product_id").agg(F.count("*").alias("n_first")))
-    pairs = join_to_one(pair_counts(items), singles, "product_id")
+    with staging(spark) as stage:
+        items = stage(basket_items(open_tables(spark, data_dir)["order_details"]))
+        n_baskets = _count_baskets(items)
+        singles = materialize(items.groupBy("product_id").agg(F.count("*").alias("n_first")))
+        pairs = join_to_one(materialize(pair_counts(items)), singles, "product_id")
     pairs = join_to_one(pairs, singles.toDF("other_product_id", "n_second"), "other_product_id")
     n_both, n_first = F.col("n_both").cast("double"), F.col("n_first").cast("double")
     return pairs.select(
@@ -44,7 +46,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_first",
         "n_second",
         (n_both / n_first).alias("confidence"),
-        (n_both * _count_baskets(items) / (n_first * F.col("n_second"))).alias("lift"),
+        (n_both * n_baskets / (n_first * F.col("n_second"))).alias("lift"),
     )
 
 
@@ -55,10 +57,12 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     A set must be in one basket of 5,000, and in at least three. Quantities don't matter, and `support` is its share
     of all baskets.
     """
-    items = materialize(basket_items(open_tables(spark, data_dir)["order_details"]))
-    n_baskets = _count_baskets(items)
-    min_baskets = max(MIN_COMBO_BASKETS, -(-n_baskets // COMBO_RARITY))
-    return frequent_sets(items, min_baskets, MAX_COMBO_SIZE).select(
+    with staging(spark) as stage:
+        items = stage(basket_items(open_tables(spark, data_dir)["order_details"]))
+        n_baskets = _count_baskets(items)
+        min_baskets = max(MIN_COMBO_BASKETS, -(-n_baskets // COMBO_RARITY))
+        combos = materialize(frequent_sets(items, min_baskets, MAX_COMBO_SIZE, stage))
+    return combos.select(
         "product_ids",
         F.size("product_ids").alias("set_size"),
         "n_baskets",
@@ -76,16 +80,17 @@ def product_flows(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
     contents = F.sort_array(F.collect_set("product_id")).alias("products")
     baskets = known.groupBy(F.col("order_id").alias("id")).agg(contents)
     named = headers.where(F.col("customer_id") != WALK_IN_CUSTOMER_ID).select("id", "customer_id", "ordered_at")
-    orders = materialize(named.join(baskets, "id"))
-    in_turn = in_time_order(orders, ["customer_id"], "ordered_at", "id")
-    return (
-        in_turn.previous(orders, "earlier", F.col("products"))
-        .withColumn("source", F.explode("earlier"))
-        .select("source", F.explode("products").alias("target"))
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
+    with staging(headers.sparkSession) as stage:
+        orders = stage(named.join(baskets, "id"))
+        in_turn = in_time_order(orders, ["customer_id"], "ordered_at", "id")
+        return materialize(
+            in_turn.previous(orders, "earlier", F.col("products"))
+            .withColumn("source", F.explode("earlier"))
+            .select("source", F.explode("products").alias("target"))
+            .where(F.col("source") != F.col("target"))
+            .groupBy("source", "target")
+            .agg(F.count("*").alias("weight"))
+        )
 
 
 @job
@@ -95,7 +100,7 @@ def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     A high score marks a product that customers drift towards, even if it doesn't sell best. Scores add up to 1.
     """
     tables = open_tables(spark, data_dir)
-    flows = materialize(product_flows(tables["order_headers"], tables["order_details"], tables["products"]))
+    flows = product_flows(tables["order_headers"], tables["order_details"], tables["products"])
     in_weights = flows.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     return (
         page_rank(tables["products"].select(F.col("id").alias("node")), flows)

@@ -10,7 +10,7 @@ from tillflow.functions.numbers import quotient
 from tillflow.functions.times import date_of, dates_through, seconds, seconds_between
 from tillflow.operators.sequences import in_time_order
 from tillflow.registry import job
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, staging
 from tillflow.sources.dataset import open_tables
 
 BASELINE_DAYS = 28
@@ -114,18 +114,19 @@ def double_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     headers = tables["order_headers"].select("id", "customer_id", "store_id", "ordered_at")
-    orders = materialize(headers.join(basket_fingerprints(tables["order_details"]), "id"))
-    lookalikes = in_time_order(orders, ["customer_id", "store_id", "n_pairs", "high", "low"], "ordered_at", "id")
     ordered_at, previous_at = F.col("ordered_at"), F.col("previous.ordered_at")
-    return (
-        lookalikes.previous(orders, "previous", F.struct("ordered_at", "id"))
-        .where(ordered_at - previous_at <= seconds(DOUBLE_ORDER_SECONDS))
-        .select(
-            F.col("id").alias("order_id"),
-            F.col("previous.id").alias("previous_order_id"),
-            "customer_id",
-            "store_id",
-            seconds_between(previous_at, ordered_at).alias("gap_seconds"),
-            "n_pairs",
+    with staging(spark) as stage:
+        orders = stage(headers.join(basket_fingerprints(tables["order_details"]), "id"))
+        lookalikes = in_time_order(orders, ["customer_id", "store_id", "n_pairs", "high", "low"], "ordered_at", "id")
+        return materialize(
+            lookalikes.previous(orders, "previous", F.struct("ordered_at", "id"))
+            .where(ordered_at - previous_at <= seconds(DOUBLE_ORDER_SECONDS))
+            .select(
+                F.col("id").alias("order_id"),
+                F.col("previous.id").alias("previous_order_id"),
+                "customer_id",
+                "store_id",
+                seconds_between(previous_at, ordered_at).alias("gap_seconds"),
+                "n_pairs",
+            )
         )
-    )
