@@ -16,6 +16,7 @@ from tillflow.functions.draws import Draws
 from tillflow.operators.generate import BASKET_SIZE_WEIGHTS, QUANTITY_WEIGHTS, SIGN_UP_PERIOD, TIERS
 from tillflow.plans.generation.sampling import order_sample
 from tillflow.plans.generation.synthetic import (
+    REFUSED_LINES,
     customer_append,
     customer_file_generate,
     order_generate,
@@ -112,11 +113,15 @@ def test_a_basket_is_no_larger_than_the_catalog(spark, tmp_path):
     assert_follows((size for _, size in rows_of(orders.groupBy("order_id").count())), {1: 50, 2: 50})
 
 
-def test_a_price_beyond_the_declared_subtotal_is_kept_exact(spark, tmp_path):
+def test_an_order_beyond_the_declared_subtotal_is_refused_and_kept_exact(spark, tmp_path):
     products = [("P", "Gold Leaf", 1, 2**31 - 1, None)]
     data_dir = awkward.write_tables(tmp_path, {**awkward.tables(), "products": products})
-    lines = rows_of(order_generate(spark, data_dir, size=200).select("quantity", "subtotal").distinct())
-    assert lines == [(quantity, quantity * (2**31 - 1)) for quantity in QUANTITY_WEIGHTS]
+    lines = order_generate(spark, data_dir, str(tmp_path / "out"), size=200)
+    assert rows_of(lines.select("quantity", "subtotal").distinct()) == [(n, n * (2**31 - 1)) for n in QUANTITY_WEIGHTS]
+    stored = Warehouse(spark, str(tmp_path / "out")).snapshot()
+    assert dict(stored[ORDER_DETAILS.name].dtypes)["subtotal"] == "int"
+    assert stored["order_headers"].count() == stored[ORDER_DETAILS.name].count() == lines.where("quantity = 1").count()
+    assert rows_of(stored[REFUSED_LINES]) == rows_of(lines.where("quantity > 1"))
 
 
 def test_there_must_be_something_to_draw_from(spark, empty_dir):

@@ -130,15 +130,16 @@ def generate_orders(tables: Tables, size: int, seed: int, first: datetime, last:
 
 
 def generate_baskets(orders: DataFrame, products: DataFrame, seed: int) -> DataFrame:
-    """The `order_id`, `product_id`, `quantity` and `subtotal` of `num_product` different products per order."""
+    """Each order's columns with its `num_product` different lines: `order_id`, `product_id`, `quantity`, `subtotal`."""
     urn = Urn.of(products.select(F.col("id").alias("product_id"), "unit_price"))
     picks = Draws(seed, ("id",)).distinct_below("product", urn.size, min(max(BASKET_SIZE_WEIGHTS), urn.size))
     basket = F.slice(picks, 1, F.col("num_product"))
-    lines = orders.select(F.col("id").alias("order_id"), F.explode(basket).alias("pick"))
+    lines = orders.withColumn("pick", F.explode(basket)).withColumnRenamed("id", "order_id")
     quantity = Draws(seed, ("order_id", "product_id")).weighted("quantity", QUANTITY_WEIGHTS)
     return urn.take(lines, F.col("pick")).select(
         "order_id",
         "product_id",
+        *(name for name in orders.columns if name != "id"),
         quantity.alias("quantity"),
         (F.col("unit_price").cast("bigint") * quantity).alias("subtotal"),
     )

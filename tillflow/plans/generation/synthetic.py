@@ -11,7 +11,6 @@ from tillflow.functions.numbers import fits_int
 from tillflow.operators.conform import append_by_name, with_defaults
 from tillflow.operators.generate import (
     FIRST_CUSTOMER_ID,
-    QUANTITY_WEIGHTS,
     generate_baskets,
     generate_customers,
     generate_orders,
@@ -19,13 +18,14 @@ from tillflow.operators.generate import (
 )
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
-from tillflow.scratch import scratch_path
+from tillflow.scratch import materialize, scratch_path
 from tillflow.sources.csv_files import read_csv, write_csv
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import output_warehouse
 
 DEFAULT_SEED = 42
 DEFAULT_START = datetime(2026, 6, 1)
+REFUSED_LINES = "refused_order_lines"
 
 
 def places_of(stores: DataFrame) -> DataFrame:
@@ -98,23 +98,21 @@ def order_generate(
 ) -> DataFrame:
     """Write a day of priced orders from `start` on as header and line tables, and return each line with its header.
 
-    The tables are as declared, except that `subtotal` has 64 bits if the catalog has a price that needs them.
+    The tables are as declared. An order with a subtotal too large for them goes to `refused_order_lines` instead, whole,
+    and is returned like the others.
     """
     source = open_tables(spark, data_dir)
-    largest_subtotal = F.col("unit_price").cast("bigint") * max(QUANTITY_WEIGHTS)
-    all_fit = source["products"].where(~fits_int(largest_subtotal)).isEmpty()
-    line_table = ORDER_DETAILS if all_fit else ORDER_DETAILS.with_type("subtotal", "bigint")
     size = source[ORDER_HEADERS.name].count() if size is None else size
-    with (warehouse := output_warehouse(spark, out_dir)).transaction() as changes:
+    with output_warehouse(spark, out_dir).transaction() as changes:
         orders = changes.stage(generate_orders(source, size, seed, start, start + timedelta(days=1, seconds=-1)))
-        lines = generate_baskets(orders, source["products"], seed)
-        for table, rows in ((ORDER_HEADERS, orders), (line_table, lines)):
+        lines = materialize(generate_baskets(orders, source["products"], seed))
+        unfit = changes.stage(lines.where(~fits_int(F.col("subtotal"))).select("order_id"))
+        fitting = {
+            ORDER_HEADERS: orders.join(unfit.toDF("id"), "id", "left_anti"),
+            ORDER_DETAILS: lines.join(unfit, "order_id", "left_anti"),
+        }
+        for table, rows in fitting.items():
             changes.create(table)
             changes.overwrite(table.name, with_defaults(rows, table))
-    stored = warehouse.snapshot()
-    headers = stored[ORDER_HEADERS.name].withColumnRenamed("id", "order_id").drop("status")
-    return (
-        stored[ORDER_DETAILS.name]
-        .join(headers, "order_id")
-        .select(*ORDER_DETAILS.row_key, *headers.columns[1:], "quantity", F.col("subtotal").cast("bigint"))
-    )
+        changes.overwrite(REFUSED_LINES, lines.join(unfit, "order_id", "left_semi"))
+    return lines

@@ -9,7 +9,6 @@ from tillflow.functions.labels import first_label
 from tillflow.functions.times import round_to_second
 from tillflow.operators.conform import is_refused, reason_texts, with_defaults
 from tillflow.operators.keyed import new_rows, with_key_claims
-from tillflow.operators.pricing import basket_entries, price_lines
 from tillflow.plans.orders.requests import check_requests
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
@@ -36,7 +35,10 @@ def take_in(changes: Transaction, requests: DataFrame) -> None:
     """
     stored = changes.before
     if JOURNAL in stored:
-        requests = changes.stage(new_rows(requests, stored[JOURNAL], ["request_no"]))
+        # Request numbers rise, so Parquet statistics skip all of the journal but its end.
+        first = requests.agg(F.min("request_no")).first()[0]
+        recent = stored[JOURNAL].where(F.col("request_no") >= F.lit(first))
+        requests = changes.stage(new_rows(requests, recent, ["request_no"]))
     checked = changes.stage(check_requests(requests, stored))
     is_valid = ~is_refused(cut_text=False)
     stored_ids = stored[ORDER_HEADERS.name].select(F.col("id").alias("order_id"))
@@ -54,7 +56,7 @@ def take_in(changes: Transaction, requests: DataFrame) -> None:
     }
     accepted = decided.where(is_accepted())
     headers = accepted.withColumns({"id": F.col("order_id"), **stored_values})
-    lines = price_lines(basket_entries(accepted, "order_id"), stored["products"])
+    lines = accepted.select("order_id", F.inline("priced_lines"))
     lines = with_defaults(lines.withColumn("quantity", F.col("quantity").cast("int")), ORDER_DETAILS)
     changes.append(ORDER_HEADERS.name, with_defaults(headers, ORDER_HEADERS))
     changes.append(ORDER_DETAILS.name, lines.select(*ORDER_DETAILS.columns, "line_no"))

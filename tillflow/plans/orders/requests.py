@@ -52,14 +52,18 @@ def check_entries(requests: DataFrame, tables: Tables) -> DataFrame:
 
 
 def check_requests(requests: DataFrame, tables: Tables) -> DataFrame:
-    """Add all `violations` of each request, and its `order_total`, which means something only without any.
+    """Add all `violations` of each request, and its `priced_lines` and `order_total`, which count only without any.
 
-    A request's violations are gathered from its own basket, so their list is no longer than a row already is.
+    Both lists are gathered from the request's own basket, so they are no longer than a row already is.
     """
     baskets = (
         check_entries(requests, tables)
         .groupBy("request_no")
-        .agg(F.sum("subtotal").alias("order_total"), F.flatten(F.collect_list("violations")).alias("in_basket"))
+        .agg(
+            F.sum("subtotal").alias("order_total"),
+            F.collect_list(F.struct("line_no", "product_id", "quantity", "subtotal")).alias("priced_lines"),
+            F.flatten(F.collect_list("violations")).alias("in_basket"),
+        )
     )
     violations = F.when(F.col("in_basket").isNull(), F.col("violations")).otherwise(F.concat("violations", "in_basket"))
     checked = check_headers(requests, tables).join(baskets, "request_no", "left")
