@@ -15,6 +15,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Possessive quantifiers keep the match linear, and its stack flat, on fields of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = f"({_QUOTED}|[^,]*+),"
+_WELL_FORMED = f'(?:{_QUOTED}|[^,"]*+)'
+_ENDS_IN_QUOTES = rf'\A(?:{_WELL_FORMED},)*+"(?:[^"]++|"")*+\z'
+_STARTS_IN_QUOTES = rf'\A(?:[^"]++|"")*+"(?:,{_WELL_FORMED})*+\r?\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -25,11 +28,29 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
-def field_value(field: Column) -> Column:
-    """A field without its quotes, or null if it is empty or the null marker. Nothing is trimmed."""
+def has_odd_quotes(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def opens_quotes(line: Column) -> Column:
+    """Whether the line is the well-formed start of a record, up to a line break inside quotes."""
+    return line.rlike(_ENDS_IN_QUOTES)
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether the line is the well-formed end of a record, from a line break inside quotes."""
+    return line.rlike(_STARTS_IN_QUOTES)
+
+
+def unquoted(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"')
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(enclosed, inner).otherwise(field)
+    return F.when(enclosed, inner).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """A field without its quotes, or null if it is empty or the null marker. Nothing is trimmed."""
+    text = unquoted(field)
     return F.when(~text.isin("", NULL_MARKER), text)
 
 

@@ -17,7 +17,7 @@ from tillflow.operators.keyed import new_rows, with_key_claims
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, DIMENSIONS, LOAD_STAMP, STORES, Table
 from tillflow.scratch import Stage, in_parallel, materialize
-from tillflow.sources.csv_files import number_lines, scan_files
+from tillflow.sources.csv_files import read_records
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
 
@@ -135,7 +135,7 @@ def load_files(
     if unknown := dict(deliveries).keys() - {table.name for table in tables}:
         raise ValueError(f"Not a dimension table: {', '.join(sorted(unknown))}")
     with warehouse.transaction() as changes:
-        lines = number_lines(scan_files(warehouse.spark, deliveries), changes.stage)
+        lines = read_records(warehouse.spark, deliveries, changes.stage)
         classified = load_lines(changes, lines, tables, load_time(loaded_at))
     return load_report(classified, warehouse)
 

@@ -1,4 +1,4 @@
-"""Write customers back out as CSV."""
+"""Write tables back out as CSV."""
 
 from __future__ import annotations
 
@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.barrier import computed_once
-from tillflow.functions.csv_fields import field_at
+from tillflow.functions.csv_fields import field_at, unquoted
+from tillflow.operators.integrity import Tables
 from tillflow.operators.joins import join_to_one, with_true_size
 from tillflow.plans.loading.dimensions import lines_for
 from tillflow.plans.loading.inspection import file_headers, records
 from tillflow.registry import job
-from tillflow.schema import CUSTOMERS, Table
-from tillflow.scratch import scratch_path, staging
-from tillflow.sources.csv_files import number_lines, read_csv, scan_files, write_csv
+from tillflow.schema import CUSTOMERS, DIMENSIONS, Table
+from tillflow.scratch import in_parallel, materialize, scratch_path, staging
+from tillflow.sources.csv_files import read_csv, read_records, write_csv
 from tillflow.sources.dataset import open_tables
 
 CUSTOMER_FILE_COLUMNS = ("id", "name", "phone_number", "tier", "updated_at")
+# The header that each dimension's files are delivered with.
+DELIVERY_HEADERS = {
+    "stores": "shop_id,shop_name,address,city,region",
+    "payment_methods": "id,method_name,bank",
+    "product_categories": "id,name",
+    "products": "id,name,category,unit_price",
+    "customers": "id,name,phone_number",
+}
 
 
 def bind_by_name(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,17 +52,56 @@ def combine_customer_files(lines: DataFrame, path: str) -> DataFrame:
 
 def extend_customer_file(spark: SparkSession, path: str, additions: Sequence[str]) -> DataFrame:
     """Add the records of the files in `additions` to the data set at `path`, in place."""
-    scan = scan_files(spark, [(CUSTOMERS.name, source) for source in (path, *additions)])
+    deliveries = [(CUSTOMERS.name, source) for source in (path, *additions)]
     with staging(spark) as stage:
-        return combine_customer_files(number_lines(scan, stage), path)
+        return combine_customer_files(read_records(spark, deliveries, stage), path)
 
 
-def export_table(rows: DataFrame, table: Table, path: str) -> DataFrame:
+def export_table(rows: DataFrame, table: Table, path: str, *, byte_order_mark: bool = False) -> DataFrame:
     """Replace the export at `path` with the table's rows, and return them as read back with the declared types."""
-    write_csv(rows.select(*table.columns), path)
+    write_csv(rows.select(*table.columns), path, byte_order_mark=byte_order_mark)
     return read_csv(rows.sparkSession, path, table.ddl)
 
 
+def export_deliveries(source: Tables, tables: Sequence[Table], target: str, *, byte_order_mark: bool = True) -> None:
+    """Write each of the dimension `tables` to `<target>/<table>`, in the form that the loader takes, without stamps."""
+
+    def export(table: Table) -> None:
+        rows = source[table.name].select(*table.data_columns).toDF(*DELIVERY_HEADERS[table.name].split(","))
+        write_csv(rows, f"{target}/{table.name}", byte_order_mark=byte_order_mark)
+
+    in_parallel(source[tables[0].name].sparkSession, export, tables)
+
+
+@job
+def dimension_files_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the five dimension tables as delivery files with a byte-order mark, and list the records as written.
+
+    Spreadsheets need the mark to show accents, and the loader takes the files back. Each record comes with its file's
+    first three bytes in hexadecimal, and its header. An earlier export in `out_dir` is replaced.
+    """
+    target = out_dir or scratch_path(spark, "dimension-files")
+    export_deliveries(open_tables(spark, data_dir), DIMENSIONS, target)
+    deliveries = [(table.name, f"{target}/{table.name}") for table in DIMENSIONS]
+    content = F.col("content")
+    header = F.substring(content, 4, F.instr(F.substring(content, 4, 200).cast("string"), "\n") - 1).cast("string")
+    files = (
+        spark.read.format("binaryFile")
+        .load([path for _, path in deliveries])
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.hex(F.substring(content, 1, 3)).alias("file_start"),
+            header.alias("header"),
+        )
+    )
+    with staging(spark) as stage:
+        written = join_to_one(records(read_records(spark, deliveries, stage)), stage(files), "file_name")
+        row_id = unquoted(F.col("fields")[0]).alias("row_id")
+        return materialize(
+            written.select("target_table", row_id, "file_start", "header", F.col("line_text").alias("record_text"))
+        )
+
+
 @job
 def customer_file_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the delivered customer files, whatever the order of their columns, into one CSV data set.

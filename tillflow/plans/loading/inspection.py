@@ -15,7 +15,7 @@ from tillflow.operators.conform import bind_by_position, conform
 from tillflow.plans.loading.dimensions import lines_for
 from tillflow.registry import job
 from tillflow.schema import DIMENSIONS
-from tillflow.sources.csv_files import number_lines, scan_files
+from tillflow.sources.csv_files import read_records
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ from tillflow.sources.warehouse import Warehouse
 def receive_files(warehouse: Warehouse, deliveries: Iterable[tuple[str, str]]) -> DataFrame:
     """Make CSV files, given as pairs of table name and path, the warehouse's `csv_lines`. Nothing is loaded."""
     with warehouse.transaction() as changes:
-        changes.overwrite("csv_lines", number_lines(scan_files(warehouse.spark, deliveries), changes.stage))
+        changes.overwrite("csv_lines", read_records(warehouse.spark, deliveries, changes.stage))
     return warehouse["csv_lines"]
 
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.csv_fields import NULL_MARKER
+from tillflow.functions.csv_fields import BYTE_ORDER_MARK, NULL_MARKER, closes_quotes, has_odd_quotes, opens_quotes
 from tillflow.operators.joins import join_to_one
 from tillflow.operators.sequences import Ordering
 from tillflow.scratch import Stage
-from tillflow.sources.files import Folder, draft_name, folder_stream
+from tillflow.sources.files import folder_stream, replace_export
 
 # RFC 4180 with nothing trimmed. Spark's own defaults escape with backslashes and strip spaces on write.
 _DIALECT = {
@@ -26,7 +25,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "lineSep": "\n",
 }
-_EXPORT_FILE = re.compile(r".*\.csv|_SUCCESS|\..*\.crc")
+# A file has one writer and one reader, so this bounds the work of both.
+_ROWS_PER_FILE = 1_000_000
 
 
 def _located(text: DataFrame, target_table: str) -> DataFrame:
@@ -39,9 +39,9 @@ def _located(text: DataFrame, target_table: str) -> DataFrame:
 
 
 def scan_files(spark: SparkSession, deliveries: Iterable[tuple[str, str]]) -> DataFrame:
-    """The lines of files, folders or globs, given as pairs of target table and path. See `number_lines`."""
-    scans = (_located(spark.read.text(path, recursiveFileLookup=True), table) for table, path in deliveries)
-    return reduce(DataFrame.unionByName, scans)
+    """The lines of files, folders or globs, given as pairs of target table and path. See `read_records`."""
+    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
+    return reduce(DataFrame.unionByName, (_located(reader.text(path), table) for table, path in deliveries))
 
 
 def watch_folder(spark: SparkSession, folder: str, target_table: str, files_per_batch: int) -> DataFrame:
@@ -65,20 +65,57 @@ def number_lines(scan: DataFrame, stage: Stage) -> DataFrame:
     return join_to_one(lines, starts, split).select("file_name", line_no.alias("line_no"), "target_table", "line_text")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def read_records(spark: SparkSession, deliveries: Iterable[tuple[str, str]], stage: Stage) -> DataFrame:
+    """The records of files, folders or globs, given as pairs of target table and path, in the shape of `csv_lines`.
+
+    A record ends in a line feed, with or without a carriage return, unless that is inside a quoted field; it has the
+    number of its first line. Files are still read by many tasks, and only the lines of such records are shuffled.
+    """
+    lines = number_lines(scan_files(spark, deliveries), stage)
+    text, place = F.col("line_text"), ["file_name", "line_no", "target_table"]
+    wrapped = stage(_wrapped_records(lines))
+    if not wrapped.isEmpty():
+        pieces = wrapped.withColumn("line_no", F.explode(F.sequence("first_line", "last_line"))).drop("last_line")
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+        joined = lines.join(pieces, place).groupBy("file_name", F.col("first_line").alias("line_no"), "target_table")
+        whole = joined.agg(F.array_join(in_order, "\n").alias("line_text"))
+        lines = stage(lines.join(pieces, place, "left_anti").unionByName(whole))
+    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+
+
+def _wrapped_records(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of each record with a quoted line break. A stray quote starts none.
+
+    Only lines with an odd number of quotes enter or leave a field. Where each of several could end the record of the
+    one before it, they pair up from the first.
+    """
+    text = F.col("line_text")
+    in_file = Window.partitionBy("file_name", "target_table").orderBy("line_no")
+    odd = lines.where(has_odd_quotes(text)).select(
+        "file_name", "target_table", "line_no", opens_quotes(text).alias("opens"), closes_quotes(text).alias("closes")
+    )
+    chained = odd.withColumns(
+        {
+            "place": F.row_number().over(in_file),
+            "last_line": F.when(F.col("opens") & F.lead("closes").over(in_file), F.lead("line_no").over(in_file)),
+            "follows": F.col("closes") & F.lag("opens", default=False).over(in_file),
+        }
+    ).withColumn("chain_start", F.max(F.when(~F.col("follows"), F.col("place"))).over(in_file))
+    is_first = F.col("last_line").isNotNull() & ((F.col("place") - F.col("chain_start")) % 2 == 0)
+    return chained.where(is_first).select("file_name", "target_table", F.col("line_no").alias("first_line"), "last_line")
+
+
+def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> None:
     """Write `rows` to the folder `path` as UTF-8 CSV files, each with a header. Times lose their fractions.
 
-    An earlier export there is replaced only once the new one is complete, so `rows` may be read from it. A folder
-    that holds anything else is left alone, in case `path` is a slip.
+    A field is quoted exactly if it holds a comma, a quote or a line break. `byte_order_mark` starts each file with the
+    mark by which spreadsheets recognise UTF-8. See `replace_export` for what becomes of an earlier export.
     """
-    target = Folder(rows.sparkSession, path)
-    foreign = [name for name in target.names() if not _EXPORT_FILE.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a CSV export: it holds {foreign[0]}")
-    parent_path, _, name = target.path.rpartition("/")
-    parent, draft = Folder(rows.sparkSession, f"{parent_path}/"), draft_name()
-    rows.write.options(**_DIALECT, emptyValue="").csv(parent / draft)
-    parent.replace(draft, name)
+    first, *others = rows.columns
+    marked = rows.toDF(BYTE_ORDER_MARK * byte_order_mark + first, *others)
+    # The writer quotes a record that starts with its comment character, so that is one which no text has.
+    writer = marked.write.options(**_DIALECT, emptyValue="", comment="\uffff", maxRecordsPerFile=_ROWS_PER_FILE)
+    replace_export(rows.sparkSession, path, "csv", writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
