@@ -17,12 +17,12 @@ from tillflow.operators.events import TOPIC_PREFIX
 from tillflow.operators.row_log import DATABASE
 from tillflow.plans.loading.bootstrap import create_tables
 from tillflow.plans.loading.dimensions import load_files
-from tillflow.plans.loading.exports import extend_customer_file
+from tillflow.plans.loading.exports import DELIVERY_HEADERS, export_deliveries, extend_customer_file
 from tillflow.plans.loading.inspection import receive_files
 from tillflow.plans.orders.intake import JOURNAL, take_in
 from tillflow.plans.relational.transfer import append_new_rows, append_orders, extract_table
 from tillflow.registry import Job, all_jobs
-from tillflow.schema import DIMENSIONS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, TABLES, TABLES_BY_NAME
+from tillflow.schema import DIMENSIONS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, TABLES, TABLES_BY_NAME, with_message_keys
 from tillflow.session import build_session
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.files import folder_stream
@@ -30,7 +30,7 @@ from tillflow.sources.jdbc import Database
 from tillflow.sources.topics import TopicFolder, read_kafka
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import live_totals, readiness, replica, traffic
-from tillflow.streaming.capture import capture_changes, relay
+from tillflow.streaming.capture import OfferedLog, capture_changes, relay
 from tillflow.streaming.intake import load_arriving_customers, take_in_orders
 from tillflow.streaming.suggestions import answer_requests, learn_companions
 
@@ -128,6 +128,11 @@ def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extend_customer_file(spark, args.path, args.additions).groupBy().count()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = [TABLES_BY_NAME[name] for name in args.tables or DELIVERY_HEADERS]
+    export_deliveries(open_tables(spark, args.data_dir), tables, args.target, byte_order_mark=not args.no_mark)
+
+
 def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.transaction() as changes:
@@ -136,9 +141,20 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    log, topics = _file_stream(spark, "binlog_rows", args.log), TopicFolder(spark, args.topics)
-    tables = open_tables(spark, args.data_dir)
-    capture_changes(log, tables, topics, args.database, args.prefix, with_schema=args.with_schema, interval=args.every)
+    folders = {"binlog_rows": args.log, "binlog_office_rows": args.office_log}
+    folders = {feed: folder for feed, folder in folders.items() if folder}
+    reader = spark.read.option("recursiveFileLookup", True)
+    capture_changes(
+        [_file_stream(spark, feed, folder) for feed, folder in folders.items()],
+        open_tables(spark, args.data_dir),
+        TopicFolder(spark, args.topics),
+        OfferedLog.of([reader.schema(FEEDS[feed]).parquet(folder) for feed, folder in folders.items()]),
+        tables=with_message_keys({table: columns.split(",") for table, columns in args.key}),
+        database=args.database,
+        prefix=args.prefix,
+        with_schema=args.with_schema,
+        interval=args.every,
+    )
 
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -201,6 +217,9 @@ def _add_batch_commands(commands: Commands) -> None:
         delivery.add_argument("files", type=_pair, nargs="+", metavar="TABLE=PATH")
     extend = _command(commands, "extend", _extend, "add customer files to a CSV data set", "path")
     extend.add_argument("additions", nargs="+")
+    export = _command(commands, "export", _export, "write dimension tables as delivery files", "data_dir", "target")
+    export.add_argument("--tables", nargs="+", choices=DELIVERY_HEADERS)
+    export.add_argument("--no-mark", action="store_true", help="leave out the byte-order mark")
     _command(commands, "intake", _intake, "check, price and store a folder of order requests", "warehouse", "requests")
 
 
@@ -208,6 +227,8 @@ def _add_stream_commands(commands: Commands) -> None:
     capture = _command(
         commands, "capture", _capture, "snapshot the tables once, then publish the row log", "data_dir", "log", "topics"
     )
+    capture.add_argument("--office-log", metavar="FOLDER", help="the log of stores, payment methods and categories")
+    capture.add_argument("--key", type=_pair, action="append", default=[], metavar="TABLE=COLUMN,COLUMN")
     capture.add_argument("--database", default=DATABASE)
     capture.add_argument("--prefix", default=TOPIC_PREFIX)
     capture.add_argument("--with-schema", action="store_true", help="wrap each value with its schema")

@@ -15,17 +15,20 @@ from tillflow.functions.times import epoch_millis, from_epoch_millis
 from tillflow.schema import Field
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_MARK = "_digest"
 _NUMBER_TYPES = {"int": "int", "bigint": "bigint", "timestamp_ntz": "bigint"}
 
 
 def _enclosed(text: Column) -> Column:
-    # Spark's parsers stop after the first value. Inside an array with an end mark, trailing junk shows.
-    return F.concat(F.lit('{"items":['), text, F.lit('],"end":true}'))
+    # Spark's parsers stop after the first value. In an array between two marks, trailing junk shows. The marks hold a
+    # digest of the text, so a text that closes the array and opens another can't supply the one it has lost.
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
 
-def parse_object(text: Column, layout: str) -> Column:
-    """Parse `text` in one pass, reading only the members of the struct type `layout`. See `parsed_object`."""
-    return F.from_json(_enclosed(text), f"items array<{layout}>, end boolean, fault string", _STRICT)
+def parse_object(text: Column, members: str) -> Column:
+    """Parse `text` in one pass, reading only the `members`, given as in a struct type. See `parsed_object`."""
+    return F.from_json(_enclosed(text), f"items array<struct<{_MARK}: bigint, {members}>>, fault string", _STRICT)
 
 
 def parsed_object(parsed: Column, text: Column) -> Column:
@@ -34,9 +37,11 @@ def parsed_object(parsed: Column, text: Column) -> Column:
     The parser flags mistyped members and broken syntax alike, so the few flagged texts are parsed again for their
     syntax alone.
     """
-    second_look = F.from_json(_enclosed(text), "end boolean, fault string", _STRICT)
+    second_look = F.from_json(_enclosed(text), "absent boolean, fault string", _STRICT)
     is_valid = parsed["fault"].isNull() | second_look["fault"].isNull()
-    return F.when(parsed["end"] & (F.size(parsed["items"]) == 1) & is_valid, F.get(parsed["items"], 0))
+    items, digest = parsed["items"], F.xxhash64(text)
+    is_alone = (F.size(items) == 3) & (F.get(items, 0)[_MARK] == digest) & (F.get(items, 2)[_MARK] == digest)
+    return F.when(is_alone & is_valid, F.get(items, 1).dropFields(_MARK))
 
 
 def mentions(text: Column, word: str) -> Column:

@@ -18,8 +18,6 @@ from tillflow.schema import LOGGED_TABLES, ORDER_DETAILS, TABLES, Table
 
 COORDINATES = ("topic", "msg_partition", "msg_offset")
 ROW_OPS = (SNAPSHOT, INSERT, UPDATE, DELETE)
-# The logged tables' columns besides their row keys. Tables that share a name, such as `updated_at`, share its type.
-LOGGED_VALUES = {name: table for table in LOGGED_TABLES for name in table.value_columns}
 
 _FIELDS = [field for table in TABLES for field in table.fields]
 # How each member of an image is read. One layout serves all tables, so a message is parsed once whatever it holds.
@@ -42,11 +40,11 @@ def _payload_type(tables: Sequence[Table], columns: Sequence[str]) -> str:
 def _unwrapped(messages: DataFrame, payload_type: str) -> DataFrame:
     """Add each message's `payload`, and `unreadable`: why it has none, or null."""
     text, root = F.col("msg_value"), F.col("_root")
-    layout = f"struct<payload: struct<{payload_type}>, {payload_type}>"
+    members = f"payload: struct<{payload_type}>, {payload_type}"
     is_wrapped = root["payload"].isNotNull() | has_member(text, "payload")
     # The parsed document is dropped at once: with it, rows would have too many fields for whole-stage codegen.
     return (
-        messages.withColumn("_parsed", parse_object(text, layout))
+        messages.withColumn("_parsed", parse_object(text, members))
         .withColumn("_root", parsed_object(F.col("_parsed"), text))
         .select(
             *messages.columns,
@@ -146,9 +144,14 @@ def image_columns(table: Table, names: Sequence[str]) -> list[Column]:
     return [F.when(is_table(table), image_column(table, name)).alias(name) for name in names]
 
 
-def logged_values() -> list[Column]:
-    """The columns of `LOGGED_VALUES` from the image, so that one frame can hold typed rows of all logged tables."""
-    return [image_column(table, name) for name, table in LOGGED_VALUES.items()]
+def value_columns(tables: Sequence[Table] = LOGGED_TABLES) -> dict[str, Table]:
+    """The tables' columns besides their row keys. Tables that share a name, such as `updated_at`, share its type."""
+    return {name: table for table in tables for name in table.value_columns}
+
+
+def logged_values(tables: Sequence[Table] = LOGGED_TABLES) -> list[Column]:
+    """The `value_columns` from the image, so that one frame can hold typed rows of all `tables`."""
+    return [image_column(table, name) for name, table in value_columns(tables).items()]
 
 
 def rows_of_table(changes: DataFrame, table: Table, *keep: str) -> DataFrame:

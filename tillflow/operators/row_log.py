@@ -67,9 +67,14 @@ def skip_reason(database: str = DATABASE) -> Column:
     )
 
 
-def in_scope(log: DataFrame, table: Table, database: str = DATABASE) -> DataFrame:
-    """The log rows that change a row of `table` in `database`, copies included. The plain tests reach the scan."""
-    return log.where(
+def carries(log: DataFrame, table: Table) -> bool:
+    """Whether the log's rows have a place for those of `table`."""
+    return table.source_name in log.schema["new_row"].dataType.names
+
+
+def is_change(table: Table, database: str = DATABASE) -> Column:
+    """Whether a log row changes a row of `table` in `database`. The plain tests reach the scan."""
+    return (
         (F.col("db_name") == database)
         & (F.col("table_name") == table.source_name)
         & F.col("op").isin(INSERT, UPDATE, DELETE)
@@ -77,6 +82,11 @@ def in_scope(log: DataFrame, table: Table, database: str = DATABASE) -> DataFram
     )
 
 
+def in_scope(log: DataFrame, table: Table, database: str = DATABASE) -> DataFrame:
+    """The log rows that change a row of `table` in `database`, copies included."""
+    return log.where(is_change(table, database))
+
+
 def table_changes(log: DataFrame, table: Table, *, with_before: bool = False, database: str = DATABASE) -> DataFrame:
     """The changes of one table, copies included: position, `committed_at`, `op` and the columns of the image.
 

@@ -28,6 +28,9 @@ class Ordering:
     order: Column
     block: Column
 
+    def then_by(self, tie_break: Column) -> Ordering:
+        return Ordering(self.key, F.struct(self.order, tie_break), self.block)
+
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null `value` among the key's earlier rows: a lag, or an as-of lookup."""
         return self._scan(

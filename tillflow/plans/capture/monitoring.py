@@ -11,11 +11,11 @@ from tillflow.functions.numbers import or_zero
 from tillflow.operators.conform import conform
 from tillflow.operators.messages import (
     COORDINATES,
-    LOGGED_VALUES,
     change_messages,
     logged_values,
     rows_of_table,
     with_image_texts,
+    value_columns,
 )
 from tillflow.operators.row_log import INSERT, SNAPSHOT, UPDATE, by_table, is_delete, position
 from tillflow.operators.sequences import Ordering
@@ -105,7 +105,7 @@ def message_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = open_tables(spark, data_dir)["topic_messages"]
     place = [*COORDINATES, "table_name"]
-    written = change_messages(messages, LOGGED_TABLES, list(LOGGED_VALUES), ops=[SNAPSHOT, INSERT, UPDATE])
+    written = change_messages(messages, LOGGED_TABLES, list(value_columns()), ops=[SNAPSHOT, INSERT, UPDATE])
     changes = materialize(written.select(*place, "row_id", "product_id", *logged_values()))
     found = (
         conform(rows_of_table(changes, table, *place), table).select(*place, F.inline("violations"))

@@ -73,7 +73,7 @@ def delete_with_lines(changes: Transaction, order_ids: DataFrame, product_ids: D
     changes.overwrite(ORDER_DETAILS.name, lines.where(n_causes == 0))
 
     cause = F.when(n_causes > 1, "both").otherwise(F.replace(F.get("deleted_parents", 0), F.lit("_id")))
-    removed_lines = (
+    removed_lines = materialize(
         lines.where(n_causes > 0)
         .groupBy(F.lit(ORDER_DETAILS.name).alias("table_name"), *ORDER_DETAILS.row_key, cause.alias("cause"))
         .agg(F.count("*").alias("n_rows"))

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from tillflow.registry import job
 from tillflow.schema import PRODUCT_CATEGORIES, PRODUCTS, TABLES
 from tillflow.sources.dataset import open_tables
-from tillflow.sources.warehouse import Snapshot, Warehouse, output_warehouse
+from tillflow.sources.warehouse import Snapshot, StoredTable, Warehouse, output_warehouse
 
 log = logging.getLogger(__name__)
 
+# Each declared rule that is reported: its name in a field, its type, and its column in the report.
+_RULES = (
+    ("max_length", "int", "max_length"),
+    ("required", "boolean", "required"),
+    ("default", "string", "default_value"),
+    ("parent", "string", "parent_table"),
+)
+
 
 def create_tables(warehouse: Warehouse) -> dict[str, str]:
     """Create the missing tables, parents first, with their keys, lengths, defaults and delete rules.
@@ -29,26 +37,29 @@ def create_tables(warehouse: Warehouse) -> dict[str, str]:
 
 
 def describe_tables(stored: Snapshot) -> DataFrame:
-    """One row per column of the declared tables, from their stored declarations, with each table's row count."""
+    """One row per column of the declared tables, with each table's row count.
+
+    Names, order and types are read from the tables' files. Parquet records no lengths, defaults or keys, so those come
+    from the stored declaration, and are null for a column that it lacks.
+    """
 
-    def describe(name: str, fields: list[dict]) -> DataFrame:
+    def describe(name: str, table: StoredTable) -> DataFrame:
+        rows = stored.spark.read.parquet(*table.folders)
+        rules = {field["name"]: field for field in table.declaration["fields"]}
         columns = [
             F.struct(
-                F.lit(field["name"]).alias("column_name"),
+                F.lit(column).alias("column_name"),
                 F.lit(ordinal).alias("ordinal"),
-                F.lit(field["data_type"]).alias("data_type"),
-                F.lit(field["max_length"]).cast("int").alias("max_length"),
-                F.lit(field["required"]).alias("required"),
-                F.lit(field["default"]).cast("string").alias("default_value"),
-                F.lit(field["parent"]).cast("string").alias("parent_table"),
+                F.lit(data_type).alias("data_type"),
+                *(F.lit(rules.get(column, {}).get(rule)).cast(kind).alias(alias) for rule, kind, alias in _RULES),
             )
-            for ordinal, field in enumerate(fields, 1)
+            for ordinal, (column, data_type) in enumerate(rows.dtypes, 1)
         ]
-        size = stored[name].agg(F.count("*").alias("table_rows"))
+        size = rows.agg(F.count("*").alias("table_rows"))
         return size.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "table_rows")
 
-    declared = {name: table.declaration for name, table in stored.tables.items() if table.declaration}
-    return reduce(DataFrame.unionByName, (describe(name, table["fields"]) for name, table in declared.items()))
+    described = (describe(name, table) for name, table in stored.tables.items() if table.declaration)
+    return reduce(DataFrame.unionByName, described)
 
 
 @job

@@ -6,6 +6,7 @@ change messages and relational DDL.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 RESTRICT = "restrict"
@@ -42,15 +43,11 @@ class Table:
     fields: tuple[Field, ...]
     row_key: tuple[str, ...] = ("id",)
     has_primary_key: bool = True
+    keyed_by: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 
-    def with_type(self, name: str, data_type: str) -> Table:
-        """The same table with another type for one column."""
-        fields = (replace(field, data_type=data_type) if field.name == name else field for field in self.fields)
-        return replace(self, fields=tuple(fields))
-
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -71,9 +68,13 @@ class Table:
 
     @property
     def message_key(self) -> str:
-        """The column that keys the table's messages. Lines use their order, so they share its partition."""
+        """The column that keys the table's messages by default. Lines use their order, so they share its partition."""
         return self.row_key[0]
 
+    @property
+    def message_key_fields(self) -> list[Field]:
+        return [self[name] for name in self.keyed_by or [self.message_key]]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
@@ -152,5 +153,25 @@ DIMENSIONS = (STORES, PAYMENT_METHODS, PRODUCT_CATEGORIES, PRODUCTS, CUSTOMERS)
 TABLES = (*DIMENSIONS, ORDER_HEADERS, ORDER_DETAILS)
 TABLES_BY_NAME = {table.name: table for table in TABLES}
 
-# The tables whose rows the database's row log carries.
+# The tables whose rows the tills' row log carries, and those in the back office's.
 LOGGED_TABLES = (ORDER_HEADERS, ORDER_DETAILS, CUSTOMERS, PRODUCTS)
+OFFICE_TABLES = (STORES, PAYMENT_METHODS, PRODUCT_CATEGORIES)
+
+
+def tables_named(names: Sequence[str]) -> list[Table]:
+    """The tables with these names, here or in the source database, parents first."""
+    unknown = set(names) - {name for table in TABLES for name in (table.name, table.source_name)}
+    if unknown:
+        raise ValueError(f"There is no table {min(unknown)!r}")
+    return [table for table in TABLES if table.name in names or table.source_name in names]
+
+
+def with_message_keys(key_columns: Mapping[str, Sequence[str]]) -> list[Table]:
+    """All seven tables, with the messages of those in `key_columns` keyed by the given columns in that order."""
+    tables = dict(TABLES_BY_NAME)
+    for name, columns in key_columns.items():
+        [table] = tables_named([name])
+        if not columns or len(set(columns)) < len(columns) or not set(columns) <= set(table.columns):
+            raise ValueError(f"The key of {name} must be distinct columns among {table.columns}, not {list(columns)}")
+        tables[table.name] = replace(table, keyed_by=tuple(columns))
+    return list(tables.values())

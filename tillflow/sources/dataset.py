@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from tillflow.schema import CUSTOMERS, LOGGED_TABLES, TABLES
+from tillflow.schema import CUSTOMERS, LOGGED_TABLES, OFFICE_TABLES, TABLES, Table
 from tillflow.sources.warehouse import Snapshot, StoredTable, Warehouse
 
-_LOGGED_ROW = "struct<" + ", ".join(f"{table.source_name} struct<{table.ddl}>" for table in LOGGED_TABLES) + ">"
+# The row logs, in the order that decides between equal positions.
+LOGS = ("binlog_office_rows", "binlog_rows")
+
+
+def _log_layout(tables: Sequence[Table]) -> str:
+    row = "struct<" + ", ".join(f"{table.source_name} struct<{table.ddl}>" for table in tables) + ">"
+    return (
+        "log_file bigint, log_pos bigint, log_row int, committed_at timestamp_ntz, db_name string, "
+        f"table_name string, op string, old_row {row}, new_row {row}"
+    )
+
 
 FEEDS = {
     # A later export of the customer table.
@@ -19,11 +31,9 @@ FEEDS = {
     ),
     # Delivered CSV files, one row per line.
     "csv_lines": "file_name string, line_no bigint, target_table string, line_text string",
-    # The source database's row log.
-    "binlog_rows": (
-        "log_file bigint, log_pos bigint, log_row int, committed_at timestamp_ntz, db_name string, "
-        f"table_name string, op string, old_row {_LOGGED_ROW}, new_row {_LOGGED_ROW}"
-    ),
+    # The source database's row log: what the tills write, and what the back office does.
+    "binlog_rows": _log_layout(LOGGED_TABLES),
+    "binlog_office_rows": _log_layout(OFFICE_TABLES),
     # Archived change topics.
     "topic_messages": (
         "topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, msg_key string, msg_value string"

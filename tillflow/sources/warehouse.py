@@ -1,11 +1,14 @@
-"""Parquet tables that change together.
+"""Plain Parquet tables that change together.
 
-Plain Parquet has no transactions, so a write goes to new folders and then publishes one small JSON file that lists
-the folders of every table. Readers see all of a commit or none of it, a job that stops half way leaves nothing
-visible, and no file is ever changed or deleted.
-
-    <root>/_commits/<version>.json
     <root>/<table>/part=<id>/*.parquet
+    <root>/_commits/<version>.json
+
+A table's folder holds exactly its current rows, so any Parquet reader can use it. Since Parquet has no transactions,
+a write adds its parts, publishes one small JSON file that lists the parts of every table, and then sets aside the
+parts that it replaced. Readers that go by that list see all of a commit or none of it.
+
+A table that is changed by key is partitioned by a hash of that key. An upsert overwrites the partitions that its keys
+fall in, and a lookup opens no others.
 """
 
 from __future__ import annotations
@@ -15,39 +18,61 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.keyed import matching, without
 from tillflow.schema import Table
 from tillflow.scratch import Stage, in_parallel, scratch_path, staging
-from tillflow.sources.files import Folder
+from tillflow.sources.files import REPLACED, Folder, draft_name
 
-# A table with more folders than this has its small ones merged.
-MAX_FOLDERS = 16
+# A keyed table gets more buckets whenever they have grown to twice this size.
+BUCKET_BYTES = 8 << 20
 
-_VERSION = "_version"
 _DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are. `upserts` hold rows that replace or delete those with the same `key`."""
+    """Where a table's rows are. With `bucket_by`, the name of each folder ends in the number of its bucket."""
 
     ddl: str
     folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     declaration: Mapping[str, Any] | None = None
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = 1
 
     @classmethod
     def declared(cls, table: Table, folders: Sequence[str] = ()) -> StoredTable:
         return cls(table.ddl, folders, declaration=asdict(table))
 
+    def bucket(self) -> Column:
+        """A row's bucket. Equal numbers of different widths hash differently, so keys take the table's types."""
+        schema = StructType.fromDDL(self.ddl)
+        key = (F.col(name).try_cast(schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*key), F.lit(self.n_buckets))
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The folders that may hold the keys of `rows`."""
+        if self.n_buckets == 1:
+            return list(self.folders)
+        touched = {str(bucket) for (bucket,) in rows.select(self.bucket()).distinct().collect()}
+        return [folder for folder in self.folders if folder.rpartition("-")[2] in touched]
+
+    def scan(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        folders, schema = self.folders if folders is None else folders, StructType.fromDDL(self.ddl)
+        reader = spark.read.schema(schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        if self.partition_by:
+            return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders)
+
 
 @dataclass(frozen=True)
 class Snapshot(Mapping[str, DataFrame]):
@@ -68,7 +93,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self.tables[name], narrow=lambda rows: rows)
+        return self.tables[name].scan(self.spark)
 
     def or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it hasn't been written yet."""
@@ -77,40 +102,13 @@ class Snapshot(Mapping[str, DataFrame]):
     def lookup(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share a `key` with `rows`, or none like `rows` if the table hasn't been written yet.
 
-        Files are narrowed to those keys before upserts are resolved, so only the rows found are shuffled. For that,
-        `key` must be part of the key that the table is upserted by.
+        If `key` includes the columns that the table is bucketed by, only the buckets of `rows` are opened.
         """
         if name not in self:
             return rows.limit(0)
-        return self._read(self.tables[name], narrow=lambda stored: matching(stored, rows, key))
-
-    def _read(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self.scan(table, table.folders))
-        if not table.upserts:
-            return rows
-        upserts = narrow(self.scan_upserts(table))
-        live = _newest(upserts, table).where(~F.col(_DELETED)).select(*rows.columns)
-        return without(rows, upserts, table.key).unionByName(live) if table.folders else live
-
-    def scan_upserts(self, table: StoredTable) -> DataFrame:
-        return self.scan(replace(table, ddl=f"{table.ddl}, {_VERSION} bigint, {_DELETED} boolean"), table.upserts)
-
-    def scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.ddl)
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        if table.partition_by:
-            return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders).select(*schema.names)
-        return reader.parquet(*folders)
-
-
-def _newest(upserts: DataFrame, table: StoredTable) -> DataFrame:
-    """The rows that the last commit to touch each key gave it. Compaction keeps the commits of a key few."""
-    if len(table.upserts) == 1:
-        return upserts
-    age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_VERSION)))
-    return upserts.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        table = self.tables[name]
+        folders = table.folders_for(rows) if set(table.bucket_by) <= set(key) else None
+        return matching(table.scan(self.spark, folders), rows, key)
 
 
 class Transaction:
@@ -120,14 +118,14 @@ class Transaction:
     which can then be read until the transaction ends.
     """
 
-    def __init__(self, root: Folder, before: Snapshot, stage: Stage):
+    def __init__(self, draft: Folder, before: Snapshot, stage: Stage):
         self.before = before
         self.stage = stage
         self.spark = before.spark
         self.tables = dict(before.tables)
         self.marks = dict(before.marks)
-        self._root = root
-        self._writes: list[tuple[DataFrame, str, Sequence[str]]] = []
+        self._draft = draft
+        self._writes: dict[str, list[Callable[[StoredTable], StoredTable]]] = {}
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
         """`stage` several frames side by side."""
@@ -138,76 +136,92 @@ class Transaction:
         if table.name in self.tables:
             return False
         self.tables[table.name] = StoredTable.declared(table)
+        self._writes[table.name] = []
         return True
 
-    def clone(self, source: Snapshot, *names: str) -> None:
-        """Start missing tables as copies of those in `source`. A copy shares its files, so it costs nothing."""
+    def copy(self, source: Snapshot, *names: str) -> None:
+        """Start missing tables as copies of those in `source`, with whatever columns their files have."""
         for name in names:
-            self.tables.setdefault(name, source.tables[name])
+            if name not in self.tables:
+                original = source.tables[name]
+                rows = source[name] if original.partition_by else self.spark.read.parquet(*original.folders)
+                self.append(name, rows, original.partition_by)
+                self.tables[name] = replace(self.tables[name], declaration=original.declaration)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows. A new table takes their columns; an existing one keeps only those it has.
+    def start_over(self, *names: str) -> None:
+        """Go on as if the tables had never been written. Readers keep their rows until the commit."""
+        self.tables = {name: table for name, table in self.tables.items() if name not in names}
+        self.before = replace(self.before, tables={k: v for k, v in self.before.tables.items() if k not in names})
 
-        Once a table has upserts, added rows take the place of any earlier ones with their key.
-        """
-        table = self._table(name, rows, partition_by)
-        if table.upserts:
-            self.upsert(name, rows, table.key)
-        else:
-            self.tables[name] = replace(table, folders=[*table.folders, self._queue(name, self._fit(name, rows))])
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows. A new table takes their columns; an existing one keeps only those it has."""
+        self._queue(name, rows, partition_by, lambda table: self._with_rows(name, table, table.folders, rows))
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the table's new version."""
-        self.tables[name] = replace(self._table(name, rows, partition_by), folders=(), upserts=())
-        self.append(name, rows)
+        self._queue(name, rows, partition_by, lambda table: self._with_rows(name, table, (), rows))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | str | None = None) -> None:
-        """Replace the stored rows of each key in `rows`, or remove them where `delete_if` holds.
+        """Replace the stored rows of each key in `rows` by those of them for which `delete_if` doesn't hold.
 
-        Only the given rows are written, so the cost doesn't depend on the size of the table. If `delete_if` names
-        a column, that column is not stored.
+        The table is bucketed by the first column of `key`. If `delete_if` names a column, that column is not stored.
         """
         is_flag = isinstance(delete_if, str)
-        table = self._table(name, rows.drop(delete_if) if is_flag else rows)
         deleted = F.col(delete_if) if is_flag else F.lit(False if delete_if is None else delete_if)
-        version = F.lit(self.before.version + 1).cast("bigint")
-        folder = self._queue(name, self._fit(name, rows, version.alias(_VERSION), deleted.alias(_DELETED)))
-        self.tables[name] = replace(table, key=list(key), upserts=[*table.upserts, folder])
+        write = partial(self._upserted, name, rows.withColumn(_DELETED, deleted), list(key))
+        self._queue(name, rows.drop(delete_if) if is_flag else rows, (), write)
 
-    def compact(self, name: str) -> None:
-        """Merge a table's small folders. Large ones are rewritten only once the upserts have grown to match them."""
-        table = self.tables[name]
-        sizes = {folder: Folder(self.spark, folder).size() for folder in (*table.folders, *table.upserts)}
-        whole = sum(sizes.values())
-        if sum(sizes[folder] for folder in table.upserts) * 4 >= whole:
-            self.overwrite(name, self.before[name].hint("rebalance"))
-            return
-        if len(table.upserts) > 1:
-            newest = _newest(self.before.scan_upserts(table), table)
-            table = replace(table, upserts=[self._queue(name, newest)])
-        small = [folder for folder in table.folders if sizes[folder] * MAX_FOLDERS < 2 * whole]
-        if len(small) > 1:
-            merged = self._queue(name, self.before.scan(table, small).hint("rebalance"))
-            table = replace(table, folders=[*(folder for folder in table.folders if folder not in small), merged])
-        self.tables[name] = table
-
-    def _table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-        return self.tables.setdefault(name, StoredTable(ddl, partition_by=list(partition_by)))
+    def write_files(self) -> None:
+        """Write everything queued, the tables side by side. None of it is visible until the commit is published."""
 
-    def _fit(self, name: str, rows: DataFrame, *extra: Column) -> DataFrame:
-        fields = StructType.fromDDL(self.tables[name].ddl).fields
-        casts = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in fields)
-        return rows.select(*map(F.expr, casts), *extra)
+        def write(name: str) -> StoredTable:
+            table = self.tables[name]
+            for step in self._writes[name]:
+                table = step(table)
+            # An empty table keeps a file, which tells other readers its columns.
+            if not table.folders:
+                table = self._with_rows(name, replace(table, n_buckets=1), (), table.scan(self.spark))
+            return table
 
-    def _queue(self, name: str, rows: DataFrame) -> str:
-        folder = self._root / f"{name}/part=p{uuid.uuid4().hex}"
-        self._writes.append((rows, folder, self.tables[name].partition_by))
-        return folder
+        self.tables.update(zip(self._writes, in_parallel(self.spark, write, self._writes)))
+
+    def _queue(self, name: str, rows: DataFrame, partition_by: Sequence[str], write: Callable) -> None:
+        ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+        self.tables.setdefault(name, StoredTable(ddl, partition_by=list(partition_by)))
+        self._writes.setdefault(name, []).append(write)
+
+    def _upserted(self, name: str, rows: DataFrame, key: list[str], table: StoredTable) -> StoredTable:
+        if list(table.bucket_by) != key[:1]:
+            table = replace(table, bucket_by=key[:1], n_buckets=1)
+        if not table.folders:
+            return self._with_rows(name, table, (), rows.where(~F.col(_DELETED)))
+        rows = self.stage(_fitted(rows, table, _DELETED))
+        touched = table.folders_for(rows)
+        unchanged = without(table.scan(self.spark, touched), rows, key)
+        merged = unchanged.unionByName(rows.where(~F.col(_DELETED)).drop(_DELETED))
+        return self._with_rows(name, table, sorted({*table.folders} - {*touched}), merged)
+
+    def _with_rows(self, name: str, table: StoredTable, kept: Sequence[str], rows: DataFrame) -> StoredTable:
+        """The table made of its `kept` folders and new ones for `rows`, with more buckets if those have outgrown it."""
+        rows, part = _fitted(rows, table), f"p{uuid.uuid4().hex}"
+        written = Folder(self.spark, self._draft / f"{name}/{part}")
+        if table.n_buckets == 1:
+            rows.write.parquet(written / f"part={part}-0", partitionBy=table.partition_by)
+        else:
+            bucketed = rows.withColumn("part", F.concat(F.lit(f"{part}-"), table.bucket())).hint("rebalance", "part")
+            bucketed.write.parquet(written.path, partitionBy=["part", *table.partition_by])
+        new = [written / entry for entry in written.names() if entry.startswith("part=")]
+        table = replace(table, folders=[*kept, *new])
+        if table.bucket_by and written.size() > 2 * BUCKET_BYTES * max(len(new), 1):
+            n_buckets = sum(Folder(self.spark, folder).size() for folder in table.folders) // BUCKET_BYTES
+            if n_buckets >= 2 * table.n_buckets:
+                return self._with_rows(name, replace(table, n_buckets=n_buckets), (), table.scan(self.spark))
+        return table
 
-    def write_files(self) -> None:
-        """Write everything queued, side by side. None of it is visible until the commit is published."""
-        in_parallel(self.spark, lambda write: write[0].write.parquet(write[1], partitionBy=write[2]), self._writes)
+
+def _fitted(rows: DataFrame, table: StoredTable, *extra: str) -> DataFrame:
+    fields = StructType.fromDDL(table.ddl).fields
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields), *extra)
 
 
 class Warehouse:
@@ -221,31 +235,36 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The latest state, or an earlier version."""
-        version = self._latest_version() if version is None else version
+    def snapshot(self) -> Snapshot:
+        """The latest state. A read of it fails, rather than mix versions, if a later commit replaces one of its parts."""
+        version = self._latest_version()
         if version == 0:
             return Snapshot(self.spark)
         commit = json.loads(self._commits.read_text(_commit_name(version)))
-        tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
+        tables = {
+            name: StoredTable(**{**table, "folders": [self.root / f"{name}/{part}" for part in table["folders"]]})
+            for name, table in commit["tables"].items()
+        }
         return Snapshot(self.spark, tables, commit["marks"], version)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and commit them when the block ends without an error."""
-        with staging(self.spark) as stage:
-            changes = Transaction(self.root, self.snapshot(), stage)
-            yield changes
-            changes.write_files()
-            if changes.tables != changes.before.tables or changes.marks != changes.before.marks:
-                tables = {name: asdict(table) for name, table in changes.tables.items()}
-                commit = json.dumps({"tables": tables, "marks": changes.marks})
-                self._commits.publish_text(_commit_name(changes.before.version + 1), commit)
+        before, draft = self.snapshot(), Folder(self.spark, self.root / draft_name())
+        try:
+            with staging(self.spark) as stage:
+                changes = Transaction(draft, before, stage)
+                yield changes
+                changes.write_files()
+            if changes.tables != before.tables or changes.marks != before.marks:
+                self._commit(before, changes)
+        finally:
+            draft.discard()
 
     def start_from(self, source: Snapshot, *names: str) -> Warehouse:
         """Copy in those of the named tables that the warehouse lacks."""
         with self.transaction() as changes:
-            changes.clone(source, *names)
+            changes.copy(source, *names)
         return self
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -254,12 +273,27 @@ class Warehouse:
             changes.overwrite(name, rows, partition_by)
         return self[name]
 
-    def compact(self) -> None:
-        """Merge the folders of tables that many small commits have fragmented."""
-        with self.transaction() as changes:
-            for name, table in changes.before.tables.items():
-                if len(table.folders) + len(table.upserts) > MAX_FOLDERS:
-                    changes.compact(name)
+    def _commit(self, before: Snapshot, changes: Transaction) -> None:
+        commit_name = _commit_name(before.version + 1)
+        if self._commits.exists(commit_name):
+            raise FileExistsError(f"Another writer committed to {self.root.path} first")
+        parts = {name: {_last_name(path): path for path in table.folders} for name, table in changes.tables.items()}
+        for name, paths in parts.items():
+            self.root.make(name)
+            for part, path in paths.items():
+                if path != self.root / f"{name}/{part}":
+                    self.root.publish(path, f"{name}/{part}")
+        tables = {name: {**asdict(table), "folders": list(parts[name])} for name, table in changes.tables.items()}
+        self._commits.publish_text(commit_name, json.dumps({"tables": tables, "marks": changes.marks}))
+        self._set_aside_all_but({name: parts.get(name, {}) for name in (*before, *parts)})
+
+    def _set_aside_all_but(self, parts: Mapping[str, Mapping[str, str]]) -> None:
+        """Move replaced parts, and any that an interrupted commit left behind, out of the tables' folders."""
+        for name, listed in parts.items():
+            for entry in Folder(self.spark, self.root / name).names():
+                if entry.startswith("part=") and entry not in listed:
+                    self.root.make(f"{REPLACED}/{name}")
+                    self.root.publish(f"{name}/{entry}", f"{REPLACED}/{name}/{entry}")
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling and then halving a step finds the last without listing them all.
@@ -273,6 +307,10 @@ class Warehouse:
         return version
 
 
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 

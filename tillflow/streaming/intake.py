@@ -17,7 +17,7 @@ from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.csv_files import number_lines, watch_folder
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
-from tillflow.streaming.runner import DEFAULT_INSTALMENTS, commit_batches, replay
+from tillflow.streaming.runner import archive_stream, commit_batches
 
 LOAD_JOURNAL = "customer_load_journal"
 FILES_PER_BATCH = 1000
@@ -55,17 +55,15 @@ def load_arriving_customers(
 
 
 @job
-def order_intake_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
-) -> DataFrame:
-    """Replay the requests in order of arrival into the order tables, and return the lines that were stored.
+def order_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the requests into the order tables, and return the lines that were stored.
 
-    The rules are those of `order_intake`. An order id is stored once, however long after it a resend comes.
+    The rules are those of `order_intake`. An order id is stored once, however long after it a resend comes. Files
+    that are waiting together make one batch, since it is the request number and not the file that says which is first.
     """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir).start_from(source, *REFERENCED_TABLES, ORDER_HEADERS.name)
-    for requests in replay(source["order_requests"], F.col("request_no"), warehouse.root.path, instalments):
-        take_in_orders(requests, warehouse)
+    take_in_orders(archive_stream(source, "order_requests", warehouse.root), warehouse)
     stored = warehouse.snapshot()
     lines = stored[ORDER_DETAILS.name].select("order_id", "line_no", "product_id", "quantity", "subtotal")
     return lines_with_header(lines, stored[ORDER_HEADERS.name], "ordered_at", "num_product")

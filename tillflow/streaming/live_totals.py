@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import HOUR, MINUTE, epoch_micros, from_epoch_micros, seconds, slot, slot_start, truncate
 from tillflow.operators.assembly import assemble, first_parts, order_parts
-from tillflow.operators.keyed import first_per_key, last_per_key
+from tillflow.operators.keyed import last_per_key
 from tillflow.operators.messages import change_messages, image_columns, log_order
-from tillflow.operators.row_log import INSERT, POSITION, in_scope, is_delete, not_yet_in, once, table_changes
+from tillflow.operators.row_log import INSERT, POSITION, is_delete, not_yet_in, once, table_changes
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import measured
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
-from tillflow.streaming.runner import DEFAULT_INSTALMENTS, add_to_totals, commit_batches, replay, withdrawn
+from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, add_to_totals, archive_stream, commit_batches, withdrawn
 
 HOURLY_REVENUE = "hourly_store_revenue"
 STATUS_COUNTS = "status_counts"
@@ -41,11 +41,11 @@ def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str
     A line may come long before or after its header. So for each order in a batch, what it had contributed is taken
     back and what it contributes now is added.
     """
-    window = ["store_id", "window_start"]
+    window = ["window_start", "store_id"]
 
     def contribution(parts: DataFrame) -> DataFrame:
         return (
-            assemble(first_parts(parts), ["store_id", "ordered_at"])
+            assemble(parts, ["store_id", "ordered_at"])
             .dropna(subset=["store_id", "ordered_at"])
             .select(
                 "store_id",
@@ -59,9 +59,10 @@ def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str
     def revise(changes: Transaction, batch: DataFrame) -> None:
         arrived = changes.stage(first_parts(batch))
         earlier = changes.before.lookup(_RUNG_UP_PARTS, arrived, ["order_id"])
-        deltas = contribution(earlier.unionByName(arrived)).unionByName(withdrawn(contribution(earlier), window))
+        current = changes.stage(first_parts(earlier.unionByName(arrived))) if _RUNG_UP_PARTS in changes.before else arrived
+        deltas = contribution(current).unionByName(withdrawn(contribution(earlier), window))
         add_to_totals(changes, HOURLY_REVENUE, window, deltas)
-        changes.append(_RUNG_UP_PARTS, arrived)
+        changes.upsert(_RUNG_UP_PARTS, current, ["order_id"])
 
     parts = order_parts(messages, ["store_id", "ordered_at"], ["subtotal"], ops=[INSERT]).drop("committed_at")
     commit_batches(parts, warehouse, "store-revenue", revise, interval)
@@ -170,9 +171,8 @@ def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None
         earliest = from_epoch_micros(F.lit(span["start"]).cast("bigint")) - seconds(VISIT_GAP_SECONDS)
         nearby = changes.stage(changes.before.lookup(VISITS, arrived, _VISITOR).where(F.col("visit_end") >= earliest))
         visits = _visits(arrived.unionByName(nearby)).withColumn("is_gone", F.lit(False))
-        # A stored visit whose start no longer begins one has been absorbed.
-        outcome = first_per_key(visits.unionByName(nearby.withColumn("is_gone", F.lit(True))), key, F.col("is_gone"))
-        changes.upsert(VISITS, outcome, key, delete_if="is_gone")
+        # The nearby visits are part of the new ones, though some no longer under their own start.
+        changes.upsert(VISITS, visits.unionByName(nearby.withColumn("is_gone", F.lit(True))), key, delete_if="is_gone")
 
     orders = headers.select(
         *_VISITOR,
@@ -181,65 +181,61 @@ def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None
         F.lit(1).alias("n_orders"),
         F.col("num_product").alias("n_products"),
     )
-    commit_batches(orders, warehouse, "visits", revise, interval)
+    commit_batches(orders, warehouse, "visits", revise, interval, rebuilt=[VISITS])
 
 
 @job
 def store_revenue_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the archived topics, and return each store's hourly revenue as first rung up.
+    """Stream the archived topics, and return each store's hourly revenue as first rung up.
 
     This shows takings within minutes, long before the daily report. See `track_store_revenue`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["topic_messages"]
-    for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
-        track_store_revenue(messages, warehouse)
+    messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
+    track_store_revenue(messages, warehouse)
     return warehouse[HOURLY_REVENUE]
 
 
 @job
 def status_counts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the archived topics, and return the orders per store and status that they end with.
+    """Stream the archived topics, and return the orders per store and status that they end with.
 
     A store can see from this how many orders are waiting. See `track_status_counts`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["topic_messages"]
-    for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
-        track_status_counts(messages, warehouse)
+    messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
+    track_status_counts(messages, warehouse)
     return warehouse[STATUS_COUNTS]
 
 
 @job
 def trending_products_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the row log, and return the five best sellers of the hour from every quarter of an hour.
+    """Stream the row log, and return the five best sellers of the hour from every quarter of an hour.
 
     Counters and screens are stocked from this. Products rank by the units of newly inserted lines. See
     `track_trending_products`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = in_scope(open_tables(spark, data_dir)["binlog_rows"], ORDER_DETAILS)
-    for log in replay(archive, epoch_micros("committed_at"), warehouse.root.path, instalments):
-        track_trending_products(log, warehouse)
+    log = archive_stream(open_tables(spark, data_dir), "binlog_rows", warehouse.root, files_per_batch)
+    track_trending_products(log, warehouse)
     return warehouse[TRENDING]
 
 
 @job
 def customer_visit_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the orders, and return the visits: a customer's orders at one store, at most half an hour apart.
+    """Stream the orders, and return the visits: a customer's orders at one store, at most half an hour apart.
 
     Visits count footfall better than orders do, since guests order again while they stay. See `track_visits`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["order_headers"].select(*_VISITOR, "ordered_at", "num_product")
-    for headers in replay(archive, epoch_micros("ordered_at"), warehouse.root.path, instalments):
-        track_visits(headers, warehouse)
+    headers = archive_stream(open_tables(spark, data_dir), ORDER_HEADERS.name, warehouse.root, files_per_batch)
+    track_visits(headers, warehouse)
     return warehouse[VISITS]

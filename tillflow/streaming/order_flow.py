@@ -28,7 +28,8 @@ def insert_events(stored: Snapshot) -> DataFrame:
     accepted = stored[JOURNAL].where(is_accepted())
     headers = stored[ORDER_HEADERS.name].join(accepted.select(F.col("order_id").alias("id"), "request_no"), "id")
     lines = stored[ORDER_DETAILS.name].join(accepted.select("order_id", "request_no", "ordered_at"), "order_id")
-    request = [F.floor(F.col("request_no") / _REQUESTS_PER_LOG_FILE), F.col("request_no")]
+    # Log files have no sign, so all negative requests share the first.
+    request = [F.greatest(F.floor(F.col("request_no") / _REQUESTS_PER_LOG_FILE), F.lit(0)), F.col("request_no")]
     return row_events(headers, ORDER_HEADERS, INSERT, [*request, 0], F.col("ordered_at")).unionByName(
         row_events(lines, ORDER_DETAILS, INSERT, [*request, F.col("line_no")], F.col("ordered_at"))
     )

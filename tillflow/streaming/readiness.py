@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import compact_json
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import HOUR, epoch_micros, epoch_millis, from_epoch_millis, seconds
 from tillflow.operators.assembly import PART_KEY, assemble, is_ready, order_parts
-from tillflow.operators.keyed import first_per_key, new_rows, without
+from tillflow.operators.joins import join_to_one
+from tillflow.operators.keyed import first_per_key, without
 from tillflow.registry import job
 from tillflow.scratch import measured
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.topics import TopicFolder
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
-from tillflow.streaming.runner import DEFAULT_INSTALMENTS, commit_batches, replay
+from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream, commit_batches
 
 READY_TOPIC = "order_ready_for_checking"
 ALERTS = "timeout_alerts"
 COMPLETION_SECONDS = HOUR
 
-_UNFINISHED = "unfinished_order_parts"
+# Per order, its parts while it is unfinished, and after that one row which says that it was announced.
+_PROGRESS = "order_progress"
+_NOTICES_END = "end offset of the committed notices"
 _TIMED_PARTS = "timed_order_parts"
-_INCOMPLETE = "incomplete_orders"
+_NOT_YET_DUE = "incomplete_orders_within_deadline"
 _CLOCK = "latest commit in epoch microseconds"
 _HEADER = ["store_id", "customer_id", "ordered_at", "num_product"]
 _NOTICE = (
@@ -42,33 +45,43 @@ def announce_ready_orders(
 ) -> None:
     """Publish one notice per order to the ready topic, in the batch that completes it.
 
-    Only the parts of unfinished orders are kept. The topic itself is the record of what was announced: notices go
-    out before the state is committed, and a batch that runs again finds them there.
+    A batch looks up only its own orders. Notices go out before the state is committed, so a batch that runs again
+    first checks those that were published since the last commit.
     """
 
     def announce(changes: Transaction, batch: DataFrame) -> None:
-        # Of several headers, the one that asks for the fewest lines is satisfied first.
-        preference = F.struct(F.col("num_product").isNull(), "num_product", "log_order")
-        known = batch.unionByName(changes.before.or_empty(_UNFINISHED, like=batch))
-        parts = changes.stage(first_per_key(known, PART_KEY, preference))
-        if notices.next_offset():
-            announced = notices.read().where(F.col("topic") == READY_TOPIC)
-            keyed = parts.withColumn("msg_key", compact_json("order_id"))
-            parts = changes.stage(new_rows(keyed, announced, ["msg_key"]).drop("msg_key"))
+        parts = _open_parts(changes, batch)
         ready = assemble(parts, _HEADER).where(is_ready())
         ordered_at = epoch_millis("ordered_at").alias("timestamp")
         value = compact_json("order_id", *_HEADER[:2], ordered_at, "num_product", "lines_seen", "order_total")
-        notices.publish(
-            ready.select(
-                F.lit(READY_TOPIC).alias("topic"), compact_json("order_id").alias("msg_key"), value.alias("msg_value")
-            )
+        unsent = ready.select(
+            F.lit(READY_TOPIC).alias("topic"), compact_json("order_id").alias("msg_key"), value.alias("msg_value")
         )
-        changes.overwrite(_UNFINISHED, without(parts, ready, ["order_id"]))
+        committed_end = changes.marks.get(_NOTICES_END, 0)
+        if notices.next_offset() > committed_end:
+            unsent = without(unsent, notices.read(since=committed_end), ["topic", "msg_key"])
+        notices.publish(unsent)
+        changes.marks[_NOTICES_END] = notices.next_offset()
+        announced = ready.select("order_id", F.lit(True).alias("is_announced"))
+        progress = without(parts, ready, ["order_id"]).unionByName(announced, allowMissingColumns=True)
+        changes.upsert(_PROGRESS, progress, ["order_id"])
 
     parts = order_parts(messages, _HEADER, ["subtotal"]).drop("committed_at")
     commit_batches(parts, warehouse, "ready-orders", announce, interval)
 
 
+def _open_parts(changes: Transaction, batch: DataFrame) -> DataFrame:
+    """All parts so far of those of the batch's orders that haven't been announced."""
+    # Of several headers, the one that asks for the fewest lines is satisfied first.
+    preference = F.struct(F.col("num_product").isNull(), "num_product", "log_order")
+    arrived = changes.stage(first_per_key(batch, PART_KEY, preference).withColumn("is_announced", F.lit(False)))
+    if _PROGRESS not in changes.before:
+        return arrived
+    earlier = changes.stage(changes.before.lookup(_PROGRESS, arrived, ["order_id"]))
+    known = without(arrived.unionByName(earlier), earlier.where("is_announced"), ["order_id"])
+    return changes.stage(first_per_key(known, PART_KEY, preference))
+
+
 def ready_notices(notices: TopicFolder) -> DataFrame:
     """The notices on the ready topic, as typed rows."""
     published = notices.read().where(F.col("topic") == READY_TOPIC)
@@ -96,56 +109,60 @@ def _revise_alerts(changes: Transaction, batch: DataFrame) -> None:
     )
     arrived, seen = measured(earliest, changes.stage, clock=F.max(epoch_micros("last_commit")))
     arrived = arrived.drop("last_commit")
-    changes.append(_TIMED_PARTS, arrived)
     clocks = [clock for clock in (seen["clock"], stored.marks.get(_CLOCK)) if clock is not None]
     changes.marks[_CLOCK] = max(clocks, default=None)
+    parts = arrived
+    if _TIMED_PARTS in stored:
+        known = arrived.unionByName(stored.lookup(_TIMED_PARTS, arrived, ["order_id"]))
+        parts = changes.stage(known.groupBy(*PART_KEY, "num_product").agg(F.min(committed_at).alias("committed_at")))
+    changes.upsert(_TIMED_PARTS, parts, ["order_id"])
 
-    parts = arrived.unionByName(stored.lookup(_TIMED_PARTS, arrived, ["order_id"]))
     deadline = F.col("first_seen") + seconds(COMPLETION_SECONDS)
-    # Parts are one row per product and batch by now, however often their messages came.
+    first_seen = parts.groupBy("order_id").agg(F.min(committed_at).alias("first_seen"))
     revised = (
-        parts.withColumn("first_seen", F.min(committed_at).over(Window.partitionBy("order_id")))
+        join_to_one(parts, first_seen, "order_id")
         .where(committed_at <= deadline)
         .groupBy("order_id", "first_seen")
         .agg(F.min("num_product").alias("num_product"), F.count_distinct("product_id").alias("lines_seen"))
         .where(~is_ready())
     )
-    untouched = without(stored.or_empty(_INCOMPLETE, like=revised), arrived, ["order_id"])
-    incomplete = changes.stage(revised.unionByName(untouched))
-    changes.overwrite(_INCOMPLETE, incomplete)
+    # Only the last hour's orders can be waiting for their deadline, so that table stays small.
+    waiting = without(stored.or_empty(_NOT_YET_DUE, like=revised), arrived, ["order_id"])
+    incomplete = changes.stage(revised.unionByName(waiting))
+    is_overdue = epoch_micros(deadline) < F.lit(changes.marks[_CLOCK])
+    changes.overwrite(_NOT_YET_DUE, incomplete.where(~is_overdue))
 
     reason = first_label({"no_header": F.col("num_product").isNull()}, otherwise="lines_missing")
-    overdue = incomplete.where(epoch_micros(deadline) < F.lit(changes.marks[_CLOCK]))
-    changes.overwrite(ALERTS, overdue.withColumn("reason", reason))
+    alerts = incomplete.where(is_overdue).withColumns({"reason": reason, "is_withdrawn": F.lit(False)})
+    withdrawals = arrived.select("order_id", F.lit(True).alias("is_withdrawn"))
+    changes.upsert(ALERTS, alerts.unionByName(withdrawals, allowMissingColumns=True), ["order_id"], "is_withdrawn")
 
 
 @job
 def order_ready_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the archived topics, announce each order that becomes complete, and return the notices as published.
+    """Stream the archived topics, announce each order that becomes complete, and return the notices as published.
 
     Headers and lines travel on different topics, so checking needs a signal that an order is whole. See
     `announce_ready_orders`.
     """
     warehouse = output_warehouse(spark, out_dir)
     notices = ready_topic(warehouse)
-    archive = open_tables(spark, data_dir)["topic_messages"]
-    for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
-        announce_ready_orders(messages, warehouse, notices)
+    messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
+    announce_ready_orders(messages, warehouse, notices)
     return ready_notices(notices).select("order_id", "num_product", "lines_seen", "order_total")
 
 
 @job
 def order_timeout_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the archived topics, and return the alerts for orders that weren't complete within an hour.
+    """Stream the archived topics, and return the alerts for orders that weren't complete within an hour.
 
     An order that never becomes ready would otherwise never be noticed. See `watch_for_timeouts`.
     """
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["topic_messages"]
-    for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
-        watch_for_timeouts(messages, warehouse)
+    messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
+    watch_for_timeouts(messages, warehouse)
     return warehouse[ALERTS]

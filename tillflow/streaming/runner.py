@@ -1,33 +1,34 @@
-"""Run a stream into a warehouse, and replay archived tables as streams.
+"""Run a stream into a warehouse, and read archived tables as streams.
 
 Consumers that go by log order never drop a row for being late, so their state has no expiry. It is kept in
 warehouse tables rather than in the state store: there it commits together with the results, can be queried, and is
 reduced with ordinary aggregates. Those combine a hot key's rows before the shuffle, whereas `dropDuplicates` or a
-state function on a stream would send them all to one task.
+state function on a stream would send them all to one task. The tables are partitioned by key, so a batch opens only
+the partitions that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.sources.files import Folder, draft_name, folder_stream
-from tillflow.sources.warehouse import Transaction, Warehouse
+from tillflow.sources.warehouse import Snapshot, StoredTable, Transaction, Warehouse
 
-DEFAULT_INSTALMENTS = 2
+DEFAULT_FILES_PER_BATCH = 10_000
+CHECKPOINTS = "_checkpoints"
 
 
 def run_batches(
     stream: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> None:
-    """Process what has arrived since the last run and stop, or keep running with a batch every `interval`.
-
-    If `stream` aggregates, a batch holds the groups that changed.
-    """
+    """Process what has arrived since the last run and stop, or keep running with a batch every `interval`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
     writer.option("checkpointLocation", checkpoint_dir).start().awaitTermination()
 
 
@@ -37,51 +38,71 @@ def commit_batches(
     name: str,
     apply: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
+    rebuilt: Sequence[str] = (),
 ) -> None:
     """Apply each micro-batch in one transaction, exactly once.
 
     Spark runs a batch again if it stopped before noting it as done. The batch number is committed with the tables,
-    so such a repeat is recognized and skipped.
+    so such a repeat is recognized and skipped. Without a checkpoint the whole source is read again; the `rebuilt`
+    tables, which would count its rows twice, then start from nothing.
     """
+    mark = f"last batch of {name}"
 
     def process(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = f"last batch of {name} {query_id}"
         with warehouse.transaction() as changes:
-            if batch_no > changes.marks.get(mark, -1):
+            last_query_id, last_batch_no = changes.marks.get(mark, (None, -1))
+            if query_id != last_query_id:
+                changes.start_over(*rebuilt)
+            if query_id != last_query_id or batch_no > last_batch_no:
                 apply(changes, batch)
-                changes.marks[mark] = batch_no
-        warehouse.compact()
+                changes.marks[mark] = [query_id, batch_no]
 
-    run_batches(stream, warehouse.root / f"_checkpoints/{name}", process, interval)
+    run_batches(stream, warehouse.root / f"{CHECKPOINTS}/{name}", process, interval)
+    if mark not in warehouse.snapshot().marks:
+        # A source without files gives no batch, but readers still expect the tables.
+        with warehouse.transaction() as changes:
+            apply(changes, warehouse.spark.read.schema(stream.schema).parquet().limit(0))
+            changes.marks[mark] = [None, -1]
 
 
-def replay(rows: DataFrame, arrival: Column, root: str, instalments: int = DEFAULT_INSTALMENTS) -> Iterator[DataFrame]:
-    """Backfill from an archive: release `rows` to a file stream in instalments, by the number `arrival`.
+def archive_stream(source: Snapshot, name: str, root: Folder, files_per_batch: int | None = None) -> DataFrame:
+    """The table `name` as a stream of its own files, for a consumer that keeps its checkpoint under `root`.
 
-    Yields the stream after each release, for the caller to run until it has caught up. Instalments wait under
-    `root`, so a backfill that was interrupted goes on with the next one.
+    Nothing is copied: the checkpoint tells which files are new, so a later run takes up what the archive has gained.
+    Spark knows a file by its path alone. If one that was there before has changed or gone, the checkpoints are
+    therefore set aside, and the whole archive is read again.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, f"{root}/_replay")
-    if not folder.exists("instalments"):
-        fractions = F.lit([n / instalments for n in range(1, instalments + 1)])
-        cuts = (rows.agg(F.percentile_approx(arrival, fractions, 1000)).first()[0] or [])[:-1]
-        number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        draft = draft_name()
-        rows.withColumn("instalment", number).write.parquet(folder / draft, partitionBy=["instalment"])
-        folder.publish(draft, "instalments")
-    waiting = [name for name in Folder(spark, folder / "instalments").names() if name.startswith("instalment=")]
-    if not waiting and not folder.exists("released"):
-        # An empty archive still gives one batch, so that the job creates its tables.
-        rows.write.parquet(folder / "released/empty")
-    folder.make("released")
-    stream = folder_stream(spark).schema(rows.schema).parquet(folder / "released")
-    if Folder(spark, folder / "released").names():
-        yield stream
-    for name in sorted(waiting, key=lambda name: int(name.partition("=")[2])):
-        folder.publish(f"instalments/{name}", f"released/{name}")
-        yield stream
+    table, spark = source.tables[name], source.spark
+    pattern, record = _files_pattern(table), f"{name}.json"
+    seen = Folder(spark, root / "_archives")
+    earlier = json.loads(seen.read_text(record)) if seen.exists(record) else {"until": None, "digest": 0}
+    digest_of_earlier, current = _listing_digests(spark, pattern, earlier["until"])
+    if digest_of_earlier != earlier["digest"]:
+        root.set_aside(CHECKPOINTS)
+    if current != earlier:
+        seen.publish_text(draft := draft_name(), json.dumps(current))
+        seen.replace(draft, record)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return folder_stream(spark).options(**limit).schema(table.ddl).parquet(pattern)
+
+
+def _files_pattern(table: StoredTable) -> str:
+    """A glob for the table's file or folder. Spark streams a single file only if a pattern names it."""
+    parent, _, last = table.folders[0].rpartition("/")
+    path = parent if last.startswith("part=") else table.folders[0]
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
+
+
+def _listing_digests(spark: SparkSession, pattern: str, until: int | None) -> tuple[int, dict]:
+    """A digest of the names, sizes and times of the files written `until` a time, and the same for all files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    written = F.unix_micros("modificationTime")
+    digest = F.xxhash64("path", "length", written)
+    earlier, latest, whole = files.agg(
+        F.bit_xor(F.when(written <= F.lit(until), digest)), F.max(written), F.bit_xor(digest)
+    ).first()
+    return earlier or 0, {"until": latest, "digest": whole or 0}
 
 
 def add_to_totals(changes: Transaction, name: str, key: Sequence[str], deltas: DataFrame) -> DataFrame:
@@ -92,7 +113,7 @@ def add_to_totals(changes: Transaction, name: str, key: Sequence[str], deltas: D
     values = [column for column in deltas.columns if column not in key]
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.sum(column).alias(column) for column in values))
+        return rows.groupBy(*key).agg(*(F.sum(column).alias(column) for column in values)).select(*deltas.columns)
 
     totals = changes.stage(summed(deltas))
     if name in changes.before:

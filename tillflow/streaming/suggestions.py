@@ -11,7 +11,7 @@ from tillflow.registry import job
 from tillflow.scratch import Stage
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
-from tillflow.streaming.runner import DEFAULT_INSTALMENTS, commit_batches, replay
+from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream, commit_batches
 
 COMPANIONS = "product_companions"
 SUGGESTIONS = "order_suggestions"
@@ -58,14 +58,14 @@ def answer_requests(requests: DataFrame, warehouse: Warehouse, interval: str | N
     def answer(changes: Transaction, batch: DataFrame) -> None:
         changes.append(SUGGESTIONS, suggest(batch, changes.before[COMPANIONS], changes.stage))
 
-    commit_batches(requests.select(*_REQUEST), warehouse, "suggestions", answer, interval)
+    commit_batches(requests.select(*_REQUEST), warehouse, "suggestions", answer, interval, rebuilt=[SUGGESTIONS])
 
 
 @job
 def order_suggestion_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Learn from the stored lines what is bought together, replay the requests, and return the suggestions.
+    """Learn from the stored lines what is bought together, stream the requests, and return the suggestions.
 
     The till can offer the product while the customer is still ordering. Every request gets a row, with nulls if
     nothing was ever bought with its basket. See `suggest`.
@@ -73,7 +73,5 @@ def order_suggestion_stream(
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
     learn_companions(source["order_details"], source["products"], warehouse)
-    archive = source["order_requests"].select(*_REQUEST)
-    for requests in replay(archive, F.col("request_no"), warehouse.root.path, instalments):
-        answer_requests(requests, warehouse)
+    answer_requests(archive_stream(source, "order_requests", warehouse.root, files_per_batch), warehouse)
     return warehouse[SUGGESTIONS]

@@ -6,58 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import total
-from tillflow.functions.times import epoch_micros, from_epoch_micros
+from tillflow.functions.times import MINUTE, truncate
 from tillflow.registry import job
 from tillflow.sources.dataset import open_tables
-from tillflow.sources.warehouse import Warehouse, output_warehouse
-from tillflow.streaming.runner import DEFAULT_INSTALMENTS, replay, run_batches
+from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
+from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream, commit_batches
 
 TRAFFIC = "topic_traffic"
-WINDOW = "15 minutes"
-# How far the arrival times of a batch may lie behind those of earlier batches, as brokers' clocks differ.
-MAX_CLOCK_SKEW = "1 day"
+WINDOW_SECONDS = 15 * MINUTE
 
-_KEY = ("topic", "msg_partition", "window_start")
+_GROUP = ("topic", "msg_partition", "window_start")
+_COUNTS = ("n_messages", "n_tombstones", "value_bytes")
 
 
 def track_traffic(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
     """Keep `topic_traffic` current: the messages and bytes of each partition in every quarter of an hour.
 
-    A partition that stalls shows as missing windows followed by a burst. Windows go by arrival time, which unlike
-    commit time only moves forward, so a watermark can bound the state. A message would go uncounted only if it were
-    stamped more than `MAX_CLOCK_SKEW` before one of an earlier batch.
+    A partition that stalls shows as missing windows followed by a burst. Each batch is added to the stored totals, so
+    a message is counted however far its topic lags behind the others.
     """
-    windows = (
-        # Watermarks need an instant, so the wall clock is taken as UTC on the way in and out.
-        messages.withColumn("arrived_at", F.timestamp_micros(epoch_micros("msg_time")))
-        .withWatermark("arrived_at", MAX_CLOCK_SKEW)
-        .groupBy("topic", "msg_partition", F.window("arrived_at", WINDOW))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(F.col("msg_value").isNull()).alias("n_tombstones"),
-            total(F.octet_length("msg_value")).alias("value_bytes"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-        .select(*_KEY, "n_messages", "n_tombstones", "value_bytes", "last_offset")
-    )
-
-    def store(touched: DataFrame, _: int) -> None:
-        # A batch holds the full totals of the windows it touched, so storing it twice does no harm.
-        with warehouse.transaction() as changes:
-            changes.upsert(TRAFFIC, touched, _KEY)
-        warehouse.compact()
 
-    run_batches(windows, warehouse.root / "_checkpoints/traffic", store, interval)
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in _COUNTS)
+        return rows.groupBy(*_GROUP).agg(*sums, F.max("last_offset").alias("last_offset"))
+
+    def add(changes: Transaction, batch: DataFrame) -> None:
+        key = _GROUP[::-1]
+        arrived = changes.stage(summed(batch))
+        changes.upsert(TRAFFIC, summed(arrived.unionByName(changes.before.lookup(TRAFFIC, arrived, key))), key)
+
+    counts = messages.select(
+        "topic",
+        "msg_partition",
+        truncate("msg_time", WINDOW_SECONDS).alias("window_start"),
+        F.lit(1).alias("n_messages"),
+        F.col("msg_value").isNull().cast("int").alias("n_tombstones"),
+        F.octet_length("msg_value").alias("value_bytes"),
+        F.col("msg_offset").alias("last_offset"),
+    )
+    commit_batches(counts, warehouse, "traffic", add, interval, rebuilt=[TRAFFIC])
 
 
 @job
 def topic_traffic_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Replay the archived topics, and return each partition's messages and bytes per quarter of an hour."""
+    """Stream the archived topics, and return each partition's messages and bytes per quarter of an hour."""
     warehouse = output_warehouse(spark, out_dir)
-    archive = open_tables(spark, data_dir)["topic_messages"]
-    for messages in replay(archive, epoch_micros("msg_time"), warehouse.root.path, instalments):
-        track_traffic(messages, warehouse)
+    messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
+    track_traffic(messages, warehouse)
     return warehouse[TRAFFIC]
