@@ -13,7 +13,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillflow.schema import CUSTOMERS, LOGGED_TABLES, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, TABLES, Table
+from tillflow.schema import (
+    CUSTOMERS,
+    LOGGED_TABLES,
+    OFFICE_TABLES,
+    ORDER_DETAILS,
+    ORDER_HEADERS,
+    PRODUCTS,
+    TABLES,
+    Table,
+)
 
 EPOCH = datetime(1970, 1, 1)
 # New York's clocks skip this hour.
@@ -43,7 +52,21 @@ def _table_fields(table: Table) -> list[tuple[str, pa.DataType]]:
     return _fields(**{field.name: field.data_type for field in table.fields})
 
 
-_LOGGED_ROW = pa.struct([(table.source_name, pa.struct(_table_fields(table))) for table in LOGGED_TABLES])
+def _log_fields(tables: tuple[Table, ...]) -> list[tuple[str, pa.DataType]]:
+    row = pa.struct([(table.source_name, pa.struct(_table_fields(table))) for table in tables])
+    return _fields(
+        log_file="bigint",
+        log_pos="bigint",
+        log_row="int",
+        committed_at="timestamp_ntz",
+        db_name="string",
+        table_name="string",
+        op="string",
+        old_row=row,
+        new_row=row,
+    )
+
+
 SCHEMAS = {
     **{table.name: _table_fields(table) for table in TABLES},
     "customers_resync": _table_fields(CUSTOMERS),
@@ -57,17 +80,8 @@ SCHEMAS = {
         basket=pa.list_(pa.struct(_fields(product_id="string", quantity="bigint"))),
     ),
     "csv_lines": _fields(file_name="string", line_no="bigint", target_table="string", line_text="string"),
-    "binlog_rows": _fields(
-        log_file="bigint",
-        log_pos="bigint",
-        log_row="int",
-        committed_at="timestamp_ntz",
-        db_name="string",
-        table_name="string",
-        op="string",
-        old_row=_LOGGED_ROW,
-        new_row=_LOGGED_ROW,
-    ),
+    "binlog_rows": _log_fields(LOGGED_TABLES),
+    "binlog_office_rows": _log_fields(OFFICE_TABLES),
     "topic_messages": _fields(
         topic="string",
         msg_partition="int",
@@ -213,6 +227,23 @@ class _Maker:
         self.random.shuffle(rows)
         return rows
 
+    def office_log(self) -> list[tuple]:
+        """Changes at positions that the other log uses too."""
+
+        def row(table: Table) -> dict:
+            texts = {name: self.pick([*NAMES, None]) for name in table.data_columns}
+            return {table.source_name: {**texts, "id": self.pick([1, 1, 1, 2, 2, 3, 8, 77, None])}}
+
+        rows = []
+        for n in range(0, 700, 7):
+            table, op = self.pick(OFFICE_TABLES), self.pick(["c", "u", "u", "u", "d", "ddl"])
+            position = (999_998 + n // 200, n % 200 // 2 * 3_000_000, n % 2)
+            origin = self.pick(["cafe"] * 9 + ["cafe_test"]), self.pick([table.source_name] * 9 + ["orders"])
+            old, new = None if op == "c" else self.pick([row(table)] * 9 + [None]), None if op == "d" else row(table)
+            rows += [(*position, SKIPPED_HOUR, *origin, op, old, new)] * self.pick([1] * 9 + [2])
+        self.random.shuffle(rows)
+        return rows
+
     def message_value(self, table: Table, body: dict) -> str | None:
         image = body["before"] or body["after"]
         holder = self.pick([image, image, image, body["source"], body])
@@ -276,4 +307,5 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "csv_lines": make.csv_lines(),
         "binlog_rows": make.log(),
         "topic_messages": make.messages(),
+        "binlog_office_rows": make.office_log(),
     }

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import duck, rows_of
+from tests.support import assert_matches_sql, duck, rows_of
 from tillflow.functions.times import epoch_millis
 from tillflow.operators.events import encode, log_events, snapshot_events
 from tillflow.operators.merge import apply_changes, last_changes
@@ -19,8 +19,9 @@ from tillflow.operators.messages import decode, image_columns
 from tillflow.operators.row_log import log_files
 from tillflow.plans.capture.consuming import compact_topics, latest_state
 from tillflow.plans.capture.monitoring import schema_drift_report
-from tillflow.plans.capture.publishing import change_capture_publish, publish_changes
+from tillflow.plans.capture.publishing import change_capture_publish, change_capture_rekey, publish_changes
 from tillflow.plans.capture.resync import drift_repair_publish
+from tillflow.plans.changes.erasure import COPIES, customer_erasure
 from tillflow.schema import CUSTOMERS, LOGGED_TABLES, ORDER_HEADERS, PRODUCTS
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.topics import TopicFolder, from_kafka, to_kafka
@@ -75,7 +76,7 @@ def test_a_consumer_rebuilds_the_tables_from_snapshot_and_log(spark, small_dir,
     source, topics = open_tables(spark, small_dir), TopicFolder(spark, str(tmp_path))
     topics.publish(encode(snapshot_events(source, datetime(2026, 6, 1)), with_schema=with_schema))
     after_snapshot = topics.next_offset()
-    assert publish_changes(topics, log_events(source["binlog_rows"]), with_schema=with_schema)
+    assert publish_changes(topics, log_events([source["binlog_rows"]]), with_schema=with_schema)
     assert topics.read().where(F.col("op") != "r").agg(F.min("msg_offset")).first()[0] >= after_snapshot
 
     messages = topics.read().select(*source["topic_messages"].columns)
@@ -87,7 +88,7 @@ def test_a_consumer_rebuilds_the_tables_from_snapshot_and_log(spark, small_dir,
 def test_a_repair_takes_consumers_to_the_later_export_and_is_sent_once(spark, awkward_dir, tmp_path):
     source, topics = open_tables(spark, awkward_dir), TopicFolder(spark, str(tmp_path))
     topics.publish(encode(snapshot_events(source, datetime(2026, 6, 1))))
-    publish_changes(topics, log_events(source["binlog_rows"]))
+    publish_changes(topics, log_events([source["binlog_rows"]]))
     repairs = rows_of(drift_repair_publish(spark, awkward_dir, str(tmp_path)))
     assert rows_of(drift_repair_publish(spark, awkward_dir, str(tmp_path))) == repairs
 
@@ -100,7 +101,7 @@ def test_a_repair_takes_consumers_to_the_later_export_and_is_sent_once(spark, aw
 
 
 def test_a_batch_opens_only_the_segments_of_its_log_files_and_still_drops_late_copies(spark, awkward_dir, tmp_path):
-    topics, events = TopicFolder(spark, str(tmp_path)), log_events(open_tables(spark, awkward_dir)["binlog_rows"])
+    topics, events = TopicFolder(spark, str(tmp_path)), log_events([open_tables(spark, awkward_dir)["binlog_rows"]])
     first, last = log_files(events)
     counts = [publish_changes(topics, events.where(F.col("log_file") == number)) for number in range(first, last + 1)]
     newest = topics.read_log_files(last, last)
@@ -112,7 +113,7 @@ def test_a_batch_opens_only_the_segments_of_its_log_files_and_still_drops_late_c
 
 def test_the_relay_sends_each_partition_in_order_and_resumes(spark, awkward_dir, tmp_path):
     topics, sink = TopicFolder(spark, str(tmp_path / "topics")), tmp_path / "sink"
-    events = log_events(open_tables(spark, awkward_dir)["binlog_rows"])
+    events = log_events([open_tables(spark, awkward_dir)["binlog_rows"]])
     expected, sent, seen_files = defaultdict(list), defaultdict(list), set()
     for part in (events.where(F.col("log_row") == 0), events):
         publish_changes(topics, part)
@@ -187,3 +188,50 @@ def test_messages_survive_the_kafka_column_layout(spark, awkward_dir):
     )
     expected = messages.withColumns({"msg_offset": F.lit(0), "msg_time": F.lit("1970-01-02").cast("timestamp_ntz")})
     assert rows_of(from_kafka(records)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_a_changed_key_is_retired_and_each_key_stays_in_order_on_one_partition(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    messages = change_capture_rekey(spark, data_dir)
+    assert_matches_sql(messages.drop("msg_partition", "msg_offset"), expected_sql("rekeyed_messages"), data_dir)
+    partitions, places = {}, defaultdict(list)
+    for row in sorted(messages.collect(), key=lambda row: row.msg_offset):
+        assert partitions.setdefault((row.topic, row.msg_key), row.msg_partition) == row.msg_partition
+        places[row.topic, row.msg_partition].append((row.log_file, row.log_pos, row.log_row, row.seq))
+    assert all(own == sorted(own) for own in places.values())
+
+
+@pytest.mark.parametrize("keys", ["receipts:id", "orders:id,tip", "orders:", "orders:id,id"])
+def test_a_bad_key_setting_is_refused_before_anything_is_written(spark, awkward_dir, tmp_path, keys):
+    with pytest.raises(ValueError):
+        change_capture_rekey(spark, awkward_dir, str(tmp_path / "topics"), keys)
+    assert not (tmp_path / "topics").exists()
+
+
+def test_erasure_leaves_no_trace_keeps_the_changes_and_can_run_again(spark, tmp_path):
+    def message(op: str, number: int, name: str, phone, pos: int) -> str:
+        body = awkward.payload(CUSTOMERS, op, (number, name, phone, None), pos)
+        return json.dumps({"schema": {"name": "Envelope"}, "payload": body})
+
+    delete = message("d", 7, "Secret", 5550123, 2)
+    repeating = message("u", 7, "Secret", "5550123", 1).replace('"op": "u"', '"op": "u", "op": "u"')
+    values = [(7, repeating), (7, delete), (7, delete[:-20]), (7, None), (8, message("c", 8, "Open", "0123", 3)), (8, "{")]
+    at = awkward.SKIPPED_HOUR
+    messages = [("mysql.cafe.customers", 0, n, at, f'{{"id":{key}}}', value) for n, (key, value) in enumerate(values)]
+    data_dir = awkward.write_tables(tmp_path, {"topic_messages": messages, "customers": [(7, "Secret", "5550123", None)]})
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    assert rows_of(customer_erasure(spark, data_dir, once)) == rows_of(customer_erasure(spark, once, twice))
+    erased, again = open_tables(spark, once), open_tables(spark, twice)
+    assert all(rows_of(erased[name]) == rows_of(again[name]) for name in COPIES)
+
+    written = str([pq.read_table(path).to_pylist() for path in (tmp_path / "once").rglob("*.parquet")])
+    assert "Secret" not in written and "5550123" not in written and written.count("Envelope") == 2
+    assert [value for _, value in rows_of(erased["topic_messages"].select("msg_offset", "msg_value"))][2:] == [
+        "",
+        *(value for _, value in values[3:]),
+    ]
+    before, after = (decode(open_tables(spark, folder)["topic_messages"]) for folder in (data_dir, once))
+    assert rows_of(before.drop("msg_value", "image")) == rows_of(after.drop("msg_value", "image"))
+    with pytest.raises(FileExistsError):
+        customer_erasure(spark, data_dir, once)

@@ -7,6 +7,8 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import rows_of, settings
 from tillflow.operators.conform import bind_by_position
-from tillflow.plans.loading.bootstrap import create_tables
+from tillflow.plans.loading.bootstrap import create_tables, schema_bootstrap
 from tillflow.plans.loading.dimensions import REFUSED_LINES, dimension_batch_load, load_files
-from tillflow.plans.loading.exports import csv_export, extend_customer_file
-from tillflow.schema import STORES, TABLES
+from tillflow.plans.loading.exports import csv_export, export_deliveries, extend_customer_file
+from tillflow.schema import CUSTOMERS, STORES, TABLES
 from tillflow.scratch import materialize
-from tillflow.sources.csv_files import number_lines, read_csv, scan_files, write_csv
+from tillflow.sources.csv_files import number_lines, read_csv, read_records, scan_files, write_csv
 from tillflow.sources.files import REPLACED
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.intake import LOAD_JOURNAL, load_arriving_customers
@@ -175,3 +177,40 @@ def test_each_dropped_file_is_loaded_once_across_restarts(warehouse, tmp_path):
     journal = [(Path(name).name, *counts) for name, *counts in rows_of(warehouse[LOAD_JOURNAL])]
     assert journal == [("a.csv", 2, 0, 1, 2), ("b.csv", 1, 1, 0, 3), ("c.csv", 0, 0, 0, 3), ("d.csv", 1, 1, 0, 4)]
     assert rows_of(warehouse["customers"].select("name")) == [("Earlier",), ("First",), ("Fourth",), ("Third",)]
+
+
+@pytest.mark.parametrize("byte_order_mark", [True, False])
+def test_the_loader_takes_back_an_export_with_line_breaks(spark, warehouse, tmp_path, byte_order_mark):
+    names = ["two\nlines", "x\n9,Ghost,123\ny", "old\r\nstyle", "bare\rreturn", '\n"\n', "Hà", '",\n,"']
+    rows = [(n, name, f"0\n{n}") for n, name in enumerate(names)]
+    customers = spark.createDataFrame(rows, CUSTOMERS.data_columns).coalesce(1)
+    export_deliveries({CUSTOMERS.name: customers}, [CUSTOMERS], str(tmp_path), byte_order_mark=byte_order_mark)
+    [written] = (tmp_path / CUSTOMERS.name).glob("*.csv")
+    assert written.read_bytes().startswith(b"\xef\xbb\xbf" * byte_order_mark + b"id,name,phone_number\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        load_files(warehouse, [(CUSTOMERS.name, str(written))])
+    assert rows_of(warehouse[CUSTOMERS.name].drop("updated_at")) == rows_of(customers)
+
+
+def test_a_stray_quote_swallows_no_other_line(spark, tmp_path):
+    lines = ["id,name", '1,O"Hara', "2,Bo", '3,"open', "4,Lan", '5,5" wide', '6,"a', 'b"']
+    records = read_records(spark, [("customers", write_file(tmp_path / "f.csv", *lines, end="\r\n"))], materialize)
+    assert rows_of(records.select("line_no", "line_text")) == [*enumerate(lines[:6], 1), (7, '6,"a\r\nb"')]
+
+
+def test_tables_are_really_created_and_one_that_differs_is_reported_as_it_is(spark, tmp_path):
+    data_dir = awkward.write_tables(tmp_path / "in", {})
+    pq.write_table(pa.table({"id": ["P"], "weight": [1.5]}), f"{data_dir}/products.parquet")
+    report = schema_bootstrap(spark, data_dir, str(tmp_path / "out")).where("table_name = 'products'")
+    assert rows_of(report.select("column_name", "data_type", "max_length", "table_rows")) == [
+        ("id", "string", 250, 1),
+        ("weight", "double", None, 1),
+    ]
+    created = spark.read.parquet(str(tmp_path / "out" / STORES.name)).drop("part")
+    assert (created.columns, created.count()) == (STORES.columns, 0)
+
+
+def test_a_long_file_has_one_row_in_the_journal(warehouse, tmp_path):
+    write_file(tmp_path / "drop" / "long.csv", "id,name,phone_number", *(f"{n},Lan,0123" for n in range(120_000)))
+    load_arriving_customers(str(tmp_path / "drop"), warehouse)
+    assert rows_of(warehouse[LOAD_JOURNAL].select("n_loaded", "rows_after")) == [(120_000, 120_000)]

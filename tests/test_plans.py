@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import SKIPPED_HOUR
+from tests.support import rows_of, settings
 from tillflow.operators.events import encode, log_events, snapshot_events
 from tillflow.operators.row_log import table_changes
 from tillflow.plans.capture.consuming import cdc_json_decode
 from tillflow.plans.loading.inspection import csv_line_violations
+from tillflow.plans.reports import sales
 from tillflow.plans.reports.revenue import store_daily_revenue
 from tillflow.schema import CUSTOMERS
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.files import replace_partitions
 
 
 @pytest.fixture
@@ -46,8 +49,27 @@ def test_encoding_decoding_and_checking_lines_shuffle_nothing(spark, small_dir,
     tables = open_tables(spark, small_dir)
     for frame in (
         encode(snapshot_events(tables, SKIPPED_HOUR)),
-        encode(log_events(tables["binlog_rows"])),
+        encode(log_events([tables["binlog_rows"]])),
         cdc_json_decode(spark, small_dir),
         csv_line_violations(spark, small_dir),
     ):
         assert "Exchange" not in plan_of(frame)
+
+
+def test_the_sales_table_scans_each_fact_table_once_even_without_broadcasts(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+
+    def write(rows: DataFrame, *place: str) -> None:
+        plans.append(plan_of(rows))
+        replace_partitions(rows, *place)
+
+    monkeypatch.setattr(sales, "replace_partitions", write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        sales.order_fact_build(spark, awkward_dir)
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plans[0])
+    assert scanned.count("order_headers") == scanned.count("order_details") == 1
+
+
+def test_receipts_can_be_written_again(spark, awkward_dir, tmp_path):
+    first = rows_of(sales.order_documents(spark, awkward_dir, str(tmp_path / "receipts")))
+    assert rows_of(sales.order_documents(spark, awkward_dir, str(tmp_path / "receipts"))) == first

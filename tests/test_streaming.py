@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import random
+from collections.abc import Iterator
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,11 +16,14 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_matches_sql, duck, rows_of
 from tillflow.registry import all_jobs
-from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS, PRODUCTS
+from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, STORES
+from tillflow.sources import warehouse as warehouse_module
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse
 from tillflow.statements import expected_sql
+from tillflow.streaming.capture import OfferedLog
 from tillflow.streaming.live_totals import VISITS, track_visits
+from tillflow.streaming.mirror import mirror_tables, mirror_topics
 from tillflow.streaming.order_flow import order_flow_end_to_end
 from tillflow.streaming.readiness import (
     ALERTS,
@@ -28,22 +35,44 @@ from tillflow.streaming.readiness import (
     watch_for_timeouts,
 )
 from tillflow.streaming.replica import CHANGE_FEED, DEAD_LETTERS, deduplicate_changes, sync_replica
-from tillflow.streaming.runner import replay
+from tillflow.streaming.runner import archive_stream
+from tillflow.streaming.traffic import TRAFFIC, track_traffic
 
 START = awkward.SKIPPED_HOUR
-REPLAYED = [
-    "change_capture_restart",
-    "change_dedup_stream",
-    "customer_visit_stream",
-    "order_intake_stream",
-    "order_suggestion_stream",
-    "order_timeout_stream",
-    "status_counts_stream",
-    "store_revenue_stream",
-    "topic_replica_sync",
-    "topic_traffic_stream",
-    "trending_products_stream",
-]
+# Each job, and the archives that it streams.
+STREAMED = {
+    "change_capture_restart": ["binlog_rows"],
+    "change_dedup_stream": ["topic_messages"],
+    "customer_visit_stream": ["order_headers"],
+    "database_mirror": ["binlog_rows", "binlog_office_rows"],
+    "order_enrich_stream": ["binlog_rows", "binlog_office_rows"],
+    "order_intake_stream": ["order_requests"],
+    "order_suggestion_stream": ["order_requests"],
+    "order_timeout_stream": ["topic_messages"],
+    "status_counts_stream": ["topic_messages"],
+    "store_revenue_stream": ["topic_messages"],
+    "topic_replica_sync": ["topic_messages"],
+    "topic_traffic_stream": ["topic_messages"],
+    "trending_products_stream": ["binlog_rows"],
+}
+
+
+def growing_archives(folder: Path, names: list[str], n_steps: int) -> Iterator[str]:
+    """The awkward tables, in which the named ones gain a file at each step. Only requests arrive in their order."""
+    rows = awkward.tables()
+    awkward.write_tables(folder / "whole", rows)
+    for name in awkward.SCHEMAS.keys() - names:
+        (folder / f"{name}.parquet").symlink_to(folder / "whole" / f"{name}.parquet")
+    for step in range(n_steps):
+        for name in names:
+            table = pq.read_table(folder / "whole" / f"{name}.parquet")
+            order = list(range(len(table)))
+            if name != "order_requests":
+                random.Random(0).shuffle(order)
+            part = order[step * len(order) // n_steps : (step + 1) * len(order) // n_steps]
+            (folder / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(table.take(part), folder / f"{name}.parquet" / f"{step}.parquet")
+        yield str(folder)
 
 
 def header(order_id: str, pos: int, op: str = "c", size: int = 1, status: str | None = None, minutes: int = 0) -> dict:
@@ -63,9 +92,9 @@ class Inbox:
         self.spark, self.folder, self.offset = spark, folder, 0
         self.warehouse = Warehouse(spark, str(folder / "tables"))
 
-    def deliver(self, *values: dict | str | None):
+    def deliver(self, *values: dict | str | None, at=START):
         texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
-        rows = [("t", 0, self.offset + n, START, None, text) for n, text in enumerate(texts)]
+        rows = [("t", 0, self.offset + n, at, None, text) for n, text in enumerate(texts)]
         awkward.write_tables(self.folder / "inbox" / str(self.offset), {"topic_messages": rows})
         self.offset += len(rows)
         return self.stream()
@@ -81,16 +110,35 @@ def inbox(spark, tmp_path):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("name", REPLAYED)
-def test_more_stops_and_a_rerun_change_nothing(spark, awkward_dir, tmp_path, name):
-    for _ in range(2):
-        result = all_jobs()[name](spark, awkward_dir, str(tmp_path), instalments=4)
-        assert_matches_sql(result, expected_sql(name), awkward_dir)
-
-
-@pytest.mark.parametrize("instalments", [1, 4])
-def test_the_orders_that_become_ready_are_announced_once(spark, awkward_dir, instalments):
-    notices = rows_of(order_ready_stream(spark, awkward_dir, instalments=instalments))
+@pytest.mark.parametrize("name", STREAMED)
+def test_runs_on_a_growing_archive_end_like_one_run_on_all_of_it(spark, awkward_dir, tmp_path, monkeypatch, name):
+    # Buckets this small spread even these tables over several.
+    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 3000)
+    for data_dir in growing_archives(tmp_path / "in", STREAMED[name], n_steps=3):
+        result = all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(result, expected_sql(name), awkward_dir)
+    assert_matches_sql(all_jobs()[name](spark, data_dir, str(tmp_path / "out")), expected_sql(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["customer_visit_stream", "status_counts_stream", "topic_traffic_stream"])
+def test_an_archive_that_grew_by_being_rewritten_is_read_again(spark, awkward_dir, tmp_path, name):
+    rows, [archive] = awkward.tables(), STREAMED[name]
+    for tables in ({archive: rows[archive][:100]}, rows):
+        result = all_jobs()[name](spark, awkward.write_tables(tmp_path / "in", tables), str(tmp_path / "out"))
+    assert_matches_sql(result, expected_sql(name), awkward_dir)
+
+
+def test_a_topic_that_is_days_behind_is_counted_in_full(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    for days in (9, 8, 0):
+        track_traffic(inbox.deliver("a", None, at=START + timedelta(days=days)), inbox.warehouse)
+    assert rows_of(inbox.warehouse[TRAFFIC].select("n_messages", "n_tombstones", "value_bytes")) == [(2, 1, 1)] * 3
+
+
+@pytest.mark.parametrize("n_steps", [1, 4])
+def test_the_orders_that_become_ready_are_announced_once(spark, awkward_dir, tmp_path, n_steps):
+    *_, data_dir = growing_archives(tmp_path, ["topic_messages"], n_steps)
+    notices = rows_of(order_ready_stream(spark, data_dir, files_per_batch=1))
     expected = {row[0]: row for row in duck(awkward_dir).sql(expected_sql("orders_ever_ready")).fetchall()}
     assert sorted(notice[0] for notice in notices) == sorted(expected)
     for notice in notices:
@@ -125,12 +173,11 @@ def test_a_stop_between_notice_and_commit_announces_nothing_twice(inbox, monkeyp
 
 
 def test_a_batch_that_runs_again_after_its_commit_is_skipped(spark, awkward_dir, tmp_path, monkeypatch):
-    warehouse = Warehouse(spark, str(tmp_path))
-    headers = open_tables(spark, awkward_dir)[ORDER_HEADERS.name]
-    # Arriving by hash, most orders are late.
-    for stream in replay(headers, F.hash("id"), str(tmp_path), instalments=3):
+    warehouse, commit = Warehouse(spark, str(tmp_path / "out")), Warehouse._commit
+    for data_dir in growing_archives(tmp_path / "in", [ORDER_HEADERS.name], n_steps=3):
+        stream = archive_stream(open_tables(spark, data_dir), ORDER_HEADERS.name, warehouse.root)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Warehouse, "compact", lambda _: 1 / 0)
+            patch.setattr(Warehouse, "_commit", lambda *arguments: (commit(*arguments), 1 / 0))
             track_visits(stream, warehouse)
         track_visits(stream, warehouse)
     assert_matches_sql(warehouse[VISITS], expected_sql("customer_visit_stream"), awkward_dir)
@@ -193,3 +240,56 @@ def test_the_order_flow_can_run_again(spark, awkward_dir, tmp_path):
     stored = Warehouse(spark, str(tmp_path)).snapshot()
     assert spark.read.parquet(str(tmp_path / "change_topics")).count() == published
     assert published == stored[ORDER_HEADERS.name].count() + stored[ORDER_DETAILS.name].count()
+
+
+def test_an_order_with_a_negative_request_number_is_announced(spark, tmp_path):
+    request = (-5, "early", START, 1, 1, 1, [{"product_id": "A", "quantity": 1}])
+    data_dir = awkward.write_tables(tmp_path, {**awkward.tables(), "order_requests": [request]})
+    assert rows_of(order_flow_end_to_end(spark, data_dir).select("order_id")) == [("early",)]
+
+
+def test_a_value_that_closes_the_parsers_wrapper_is_malformed(inbox):
+    valid = json.dumps(header("A", 1))
+    forged = [f'{valid}],"x":[', f'1],"items":[{valid}', f'{valid}],"x":[1', f'1],"items":[{{}},{valid}', f"{valid},{{}}"]
+    sync_replica(inbox.deliver(*forged), inbox.warehouse)
+    assert rows_of(inbox.warehouse[DEAD_LETTERS].select("reason")) == [("malformed",)] * len(forged)
+
+
+def test_a_replica_keeps_the_tables_it_is_told_to(inbox):
+    store = awkward.payload(STORES, "c", (5, "Cafe", "1 Way", "Town", "North", None), 2)
+    sync_replica(inbox.deliver(header("A", 1), store), inbox.warehouse, tables=[STORES])
+    assert rows_of(inbox.warehouse[STORES.name].select("id", "city")) == [(5, "North")]
+    assert ORDER_HEADERS.name not in inbox.warehouse.snapshot()
+
+
+def test_repeated_snapshot_lines_stay_in_whatever_batches_they_come(inbox):
+    repeat = awkward.payload(ORDER_DETAILS, "r", ("A", "P", 1, 0, 100, 0), 0)
+    for messages, n_rows in [([repeat, repeat], 2), ([repeat], 3), ([line("A", "P", 5)], 1), ([repeat], 1)]:
+        sync_replica(inbox.deliver(*messages), inbox.warehouse, tables=[ORDER_DETAILS], keep_repeated_lines=True)
+        assert inbox.warehouse[ORDER_DETAILS.name].count() == n_rows
+
+
+def test_a_purged_log_leads_to_one_new_snapshot_with_deletes(spark, tmp_path):
+    def customer(number: int, name: str = "Lan") -> tuple:
+        return number, name, "0123", None
+
+    def insert(log_file: int, number: int) -> tuple:
+        image = {"customers": dict(zip(CUSTOMERS.columns, customer(number)))}
+        return log_file, 4, 0, START, "cafe", "customers", "c", None, image
+
+    warehouse = Warehouse(spark, str(tmp_path / "mirror"))
+    # File 2 is lost. It deleted customer 1 and renamed customer 2.
+    after_the_gap = [customer(2, "Bo"), customer(3), customer(4)]
+    runs = [
+        ([customer(1), customer(2)], [insert(1, 3)], {"r": 2, "c": 1}),
+        (after_the_gap, [insert(3, 4)], {"r": 3, "d": 2}),
+        (after_the_gap, [insert(3, 4)], {}),
+        (after_the_gap, [insert(3, 4), insert(4, 5)], {"c": 1}),
+    ]
+    for number, (customers, log, published) in enumerate(runs):
+        folder = awkward.write_tables(tmp_path / "runs" / str(number), {"customers": customers, "binlog_rows": log})
+        source, start = open_tables(spark, folder), mirror_topics(warehouse).next_offset()
+        stream = spark.readStream.schema(FEEDS["binlog_rows"]).parquet(str(tmp_path / "runs/*/binlog_rows.parquet"))
+        mirror_tables([stream], source, warehouse, [CUSTOMERS], OfferedLog.of([source["binlog_rows"]]))
+        assert dict(rows_of(mirror_topics(warehouse).read(since=start).groupBy("op").count())) == published
+    assert rows_of(warehouse[CUSTOMERS.name].select("id", "name")) == [(2, "Bo"), (3, "Lan"), (4, "Lan"), (5, "Lan")]

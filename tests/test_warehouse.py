@@ -1,13 +1,15 @@
-"""Commits are atomic, upserts and compaction keep the rows, and scratch space is the cluster's."""
+"""Commits are atomic, upserts open only their buckets, and scratch space is the cluster's."""
 
 from __future__ import annotations
 
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import rows_of
 from tillflow.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, staging
 from tillflow.sources import warehouse as warehouse_module
@@ -37,42 +39,67 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     assert rows_of(warehouse["a"]) == [(7,)]
 
 
-def test_readers_keep_their_version(spark, warehouse):
+def test_a_reader_never_mixes_versions(spark, warehouse):
     for size in range(1, 7):
-        warehouse.overwrite("a", spark.range(size, numPartitions=1))
+        earlier = warehouse.overwrite("a", spark.range(size, numPartitions=1))
         assert warehouse.snapshot().version == size
-    assert warehouse.snapshot(2)["a"].count() == 2
+    with warehouse.transaction() as changes:
+        changes.append("a", spark.range(2))
+    assert earlier.count() == 6
+    warehouse.overwrite("a", spark.range(9))
+    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
+        earlier.collect()
 
 
-def test_a_copy_never_changes_its_source(spark, warehouse, awkward_dir):
-    source = open_tables(spark, awkward_dir)
+def test_a_copy_is_a_plain_table_that_needs_neither_its_source_nor_its_place(spark, tmp_path):
+    source = open_tables(spark, awkward.write_tables(tmp_path / "source", awkward.tables()))
     before = rows_of(source["stores"])
-    with warehouse.start_from(source, "stores").transaction() as changes:
+    with Warehouse(spark, str(tmp_path / "copy")).start_from(source, "stores").transaction() as changes:
         changes.append("stores", source["stores"].withColumn("id", F.col("id") + 100))
-    assert warehouse["stores"].count() == 2 * len(before)
     assert rows_of(source["stores"]) == before
-    assert open_tables(spark, warehouse.root.path)["stores"].count() == 2 * len(before)
+    (tmp_path / "source").rename(tmp_path / "elsewhere")
+    moved = (tmp_path / "copy").rename(tmp_path / "moved")
+    assert open_tables(spark, str(moved))["stores"].count() == 2 * len(before)
+    assert spark.read.parquet(str(moved / "stores")).count() == 2 * len(before)
 
 
-@pytest.mark.parametrize("base_rows", [3, 50_000], ids=["folded into the base", "merged among themselves"])
-def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch, base_rows):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+@pytest.mark.parametrize("base_rows", [3, 5000], ids=["one bucket", "several buckets"])
+def test_upserts_and_deletes_leave_only_the_current_rows_in_the_folder(spark, warehouse, monkeypatch, base_rows):
+    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 4000)
     expected = {key: -1 for key in range(base_rows)}
     warehouse.overwrite("t", spark.range(base_rows, numPartitions=1).toDF("key").withColumn("v", F.lit(-1)))
-    wanted = spark.createDataFrame([(None,), (0,), (2,)], "key bigint")
+    wanted = spark.createDataFrame([(None,), (0,), (2,)], "key int")
     for step, (written, deleted) in enumerate([(None, 0), (1, 2), (2, None), (None, 1), (0, 2), (1, 0)]):
         rows = spark.createDataFrame([(written, step, False), (deleted, 0, True)], "key bigint, v int, gone boolean")
         with warehouse.transaction() as changes:
             changes.upsert("t", rows.coalesce(1), ["key"], delete_if="gone")
-        warehouse.compact()
         expected[written] = step
         expected.pop(deleted, None)
-        stored = warehouse.snapshot()
-        assert sorted(rows_of(stored["t"]), key=repr) == sorted(expected.items(), key=repr)
+        stored, plain = warehouse.snapshot(), spark.read.parquet(warehouse.root / "t").drop("part")
+        assert rows_of(stored["t"]) == rows_of(plain) == sorted(expected.items(), key=repr)
         assert dict(rows_of(stored.lookup("t", wanted, ["key"]))) == {
             key: expected[key] for key in (None, 0, 2) if key in expected
         }
-        assert len(stored.tables["t"].folders) + len(stored.tables["t"].upserts) <= 3
+    assert (stored.tables["t"].n_buckets > 1) == (base_rows > 3)
+
+
+def test_a_small_change_touches_as_many_bytes_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 40_000)
+
+    def bytes_touched(n_rows: int) -> int:
+        warehouse = Warehouse(spark, str(tmp_path / str(n_rows)))
+        history = spark.range(n_rows).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+        with warehouse.transaction() as changes:
+            changes.upsert("t", history, ["key"])
+        before, batch = warehouse.snapshot(), history.where("id < 2")
+        opened = {path.rpartition("/")[0] for path in before.lookup("t", batch, ["key"]).inputFiles()}
+        size = sum(Folder(spark, folder).size() for folder in opened)
+        with warehouse.transaction() as changes:
+            changes.upsert("t", batch, ["key"])
+        assert len({*before.tables["t"].folders} - {*warehouse.snapshot().tables["t"].folders}) == len(opened)
+        return size
+
+    assert bytes_touched(60_000) < 2.2 * bytes_touched(6_000)
 
 
 def test_rows_appended_after_upserts_keep_their_repeats(spark, warehouse):
@@ -87,15 +114,12 @@ def test_rows_appended_after_upserts_keep_their_repeats(spark, warehouse):
     assert rows_of(warehouse["t"]) == [(1, "a"), (1, "a"), (2, "c"), (2, "c"), (3, "d"), (3, "e")]
 
 
-def test_compaction_keeps_appended_partitions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
-    for n in range(6):
+def test_appended_partitions_are_kept(spark, warehouse):
+    for n in range(3):
         row = spark.range(n, n + 1, numPartitions=1).select((F.col("id") % 2).alias("half"), "id")
         with warehouse.transaction() as changes:
             changes.append("t", row, partition_by=["half"])
-        warehouse.compact()
-    assert rows_of(warehouse["t"]) == sorted((n % 2, n) for n in range(6))
-    assert len(warehouse.snapshot().tables["t"].folders) <= 4
+    assert rows_of(warehouse["t"]) == sorted((n % 2, n) for n in range(3))
 
 
 def test_staging_removes_its_own_files_and_no_others(spark):
@@ -107,9 +131,10 @@ def test_staging_removes_its_own_files_and_no_others(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(master):
     def cluster(conf: dict[str, str]):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: conf.get(SHARED_FOLDER_SETTING))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: conf.get(SHARED_FOLDER_SETTING))
         return SimpleNamespace(conf=conf, sparkContext=context)
 
     assert scratch_path(cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
