@@ -67,6 +67,12 @@ def broadcast_if_few(frame: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> Dat
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
+def by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The `left_semi` or `left_anti` join of `docs` with a stored column of ids. The columns keep their order."""
+    name = unused_name()
+    return docs.join(broadcast_if_few(ids.toDF(name)), F.col("doc_id") == F.col(name), how)
+
+
 def one_row_per_id(docs: DataFrame, tie_break: Sequence[str] = ("text",)) -> DataFrame:
     """`docs` without rows whose `doc_id` is null; of rows that share one, the least by `tie_break` stays.
 
@@ -76,10 +82,10 @@ def one_row_per_id(docs: DataFrame, tie_break: Sequence[str] = ("text",)) -> Dat
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():
         return named
-    repeated, row = broadcast_if_few(materialize(repeated)), unused_name()
+    repeated, row = materialize(repeated), unused_name()
     least = F.min_by(F.struct("*"), F.struct(*tie_break)).alias(row)
-    chosen = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(least).select(f"{row}.*")
-    return chosen.unionByName(named.join(repeated, "doc_id", "left_anti")).to(docs.schema)
+    chosen = by_ids(named, repeated, "left_semi").groupBy("doc_id").agg(least).select(f"{row}.*")
+    return by_ids(named, repeated, "left_anti").union(chosen)
 
 
 @contextmanager

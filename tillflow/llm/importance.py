@@ -82,7 +82,7 @@ def kth_greatest(values: DataFrame, k: int, sortable_rows: int = _SORTABLE_ROWS)
         return float("inf")
     while n_rows > sortable_rows:
         place = 1 - k / n_rows
-        low, high = rows.approxQuantile("value", [max(place - 0.01, 0), min(place + 0.01, 1)], 0.002)
+        low, high = rows.approxQuantile("value", [max(place - 0.01, 0.0), min(place + 0.01, 1.0)], 0.002)
         tests = (value > high, value >= high, value > low, value >= low)
         above_high, from_high, above_low, from_low = rows.agg(*map(F.count_if, tests)).first()
         if above_high < k <= from_high:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import GOLDEN_GAMMA, bounds_of, list_sums, owners, ranges, scrambled, structs
-from tillflow.llm.frames import broadcast_if_few, in_blocks, let, one_row_per_id, with_fields, workspace
+from tillflow.llm.frames import by_ids, in_blocks, let, one_row_per_id, with_fields, workspace
 from tillflow.llm.words import SPACED_WORD, split_words
 from tillflow.operators.graphs import connected_components
 from tillflow.scratch import Stage, materialize
@@ -69,7 +69,7 @@ def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80) -> Clus
         screens = stage(_shingled(texts, width, partial(_screen_length, percent=percent)).drop("parities"))
         copies = stage(_with_copy_of(screens.drop("shingles"), stage))
         hopeful = stage(_screened(screens, copies, percent))
-        sets = stage(_shingled(texts.join(broadcast_if_few(hopeful), "doc_id", "left_semi"), width).drop("fingerprint"))
+        sets = stage(_shingled(by_ids(texts, hopeful, "left_semi"), width).drop("fingerprint"))
         prefixes = stage(_adaptive_prefixes(sets, percent, stage))
 
         to_leaders = stage(_verified(_leader_pairs(prefixes, stage), sets, percent))
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     docs = one_row_per_id(docs)
     members = jaccard_clusters(docs, width, percent).members
     losers = members.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(broadcast_if_few(losers), "doc_id", "left_anti").to(docs.schema)
+    return by_ids(docs, losers, "left_anti")
 
 
 def _least_overlap(size, percent: int):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.context_mixing import context_mixing_scores
 from tillflow.llm.decontamination import decontaminate
-from tillflow.llm.frames import broadcast_if_few
+from tillflow.llm.frames import by_ids
 from tillflow.llm.importance import resample
 from tillflow.llm.jaccard_join import jaccard_clusters
 from tillflow.llm.language_id import fit_tagger, tag_languages
@@ -141,7 +141,7 @@ def resample_towards_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     grades = materialize(docs.select("doc_id").join(graded, "doc_id", "left"))
     is_good = F.col("quality") == 1
     n_docs, n_labelled, n_good = grades.agg(F.count("*"), F.count("quality"), F.count_if(is_good)).first()
-    target = docs.join(broadcast_if_few(grades.where(is_good).select("doc_id")), "doc_id", "left_semi")
+    target = by_ids(docs, grades.where(is_good).select("doc_id"), "left_semi")
     return resample(docs, target, k=round(n_docs * n_good / n_labelled) if n_labelled else n_docs)
 
 
