@@ -26,7 +26,10 @@ SCHEMAS = {
 }
 
 # Texts that trip up word splitting: none, blank, other white space, NUL, letters whose case is not A-Z, and emoji.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\u00a0b\u2003c\x85d", "x\0y \0", "ÉCOLE École İ ß \U0001f600", "...", "\n\n"]
+ODD_TEXTS = [
+    *(None, "", " \t\r\n\x0b\x0c", "one", "a\u00a0b\u2003c\x85d"),
+    *("x\0y \0", "ÉCOLE École İ ß \U0001f600", "...", "\n\n"),
+]
 
 SYLLABLES = {
     "en": ["th", "er", "ing", "wh", "ly", "ea", "st"],

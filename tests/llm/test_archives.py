@@ -39,7 +39,11 @@ def convert(spark, folder, files: dict[str, bytes], **options):
 
 
 def test_both_versions_convert_and_later_copies_become_revisits(spark, tmp_path):
-    first = [description(1), record("http://a.example/x y", HTTP + DECOY), record("dns:a.example", b"A 1", kind="text/dns")]
+    first = [
+        description(1),
+        record("http://a.example/x y", HTTP + DECOY),
+        record("dns:a.example", b"A 1", kind="text/dns"),
+    ]
     second = [
         description(2),
         record("http://b.example/", HTTP + DECOY, "199501020304", version=2),
@@ -61,7 +65,8 @@ def test_both_versions_convert_and_later_copies_become_revisits(spark, tmp_path)
     by_uri = {row["target_uri"]: row for row in records}
     revisit, original = by_uri["http://a.example/x%20y"], by_uri["http://b.example/"]
     assert (revisit["refers_to"], revisit["refers_to_date"]) == (original["record_id"], "1995-01-02T03:04:00Z")
-    assert revisit["payload_digest"] == original["payload_digest"] == base64.b32encode(hashlib.sha1(DECOY).digest()).decode()
+    digest = base64.b32encode(hashlib.sha1(DECOY).digest()).decode()
+    assert revisit["payload_digest"] == original["payload_digest"] == digest
     assert revisit["http_headers"] == HTTP
 
 

@@ -50,7 +50,7 @@ def test_spans_merge_within_a_document_and_are_cut(spark):
     assert [found[n]["item_ids"] for n in range(5)] == [["11", "2"], ["2"], [], ["2"], []]
 
 
-@pytest.mark.parametrize("limits", [{"shard_bytes": 300}, {"max_benchmark_bytes": 500}], ids=lambda limits: [*limits][0])
+@pytest.mark.parametrize("limits", [{"shard_bytes": 300}, {"shard_bytes": 2000, "max_benchmark_bytes": 500}])
 def test_shards_and_benchmark_parts_change_nothing(spark, limits):
     items = [prose(seed, 40) for seed in range(5)]
     docs = documents(spark, [*ODD_TEXTS, *(f"{prose(9, 30)} {a} {b[50:]} end" for a in items for b in items)])

@@ -58,6 +58,18 @@ def test_components_equal_those_of_all_pairs(spark, width, percent):
         assert jaccard == pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    texts = edited_families(seed=3)
+    first_holders = {shingles(text, 3): number for number, text in reversed([*enumerate(texts)]) if text}
+    expected = [
+        sorted((first_holders[one], first_holders[other]))
+        for one, other in combinations(first_holders, 2)
+        if 100 * len(one & other) >= 70 * len(one | other)
+    ]
+    links = jaccard_clusters(documents(spark, texts), width=3, percent=70, every_link=True).links
+    assert sorted(map(sorted, rows_of(links.select("a", "b")))) == sorted(expected)
+
+
 def test_a_crowd_of_near_copies_needs_one_link_each(spark):
     words = prose(1, 300).split()
     crowd = [" ".join([*words[:place], f"edit{place}", *words[place + 1 :]]) for place in range(300)]

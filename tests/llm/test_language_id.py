@@ -53,7 +53,7 @@ def test_switches_are_found_at_the_word(spark, tagger):
     parts = [(prose(50, 20, "de"), "de"), (prose(51, 60, "en"), "en"), (prose(52, 20, "ru").upper(), "ru")]
     text = " ".join(part for part, _ in parts)
     [row] = by_id(tag_languages(documents(spark, [text]), tagger)).values()
-    spans = [(text.encode()[span["start_byte"] : span["end_byte"]].decode(), span["lang"]) for span in row["lang_spans"]]
+    spans = [(text.encode()[start:end].decode(), lang) for start, end, _, lang in map(dict.values, row["lang_spans"])]
     assert spans == [(part.removesuffix("."), lang) for part, lang in parts]
     assert (row["lang_pred"], row["score"]) == ("en", pytest.approx(0.6, abs=0.01))
 

@@ -49,7 +49,7 @@ def odd_dir(tmp_path_factory):
     ]
     return write_tables(
         tmp_path_factory.mktemp("odd"),
-        documents=[(7 * n - 20, text, ["en", None][n % 2], [None, "a", "b"][n % 3], None) for n, text in enumerate(texts)],
+        documents=[(7 * n - 20, text, ["en", None][n % 2], [None, "a", "b"][n % 3]) for n, text in enumerate(texts)],
         benchmark=[(9, item), (10, item), (10, item), (2, "one"), (3, None), (4, "..."), (None, "a b a")],
         labels=[(-20, None), (106, 1), (127, 0)],
         pages=[(n, url, None) for n, url in enumerate(urls + urls)],

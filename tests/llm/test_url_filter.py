@@ -39,7 +39,7 @@ def test_verdicts_equal_trying_every_rule_even_when_prefixes_collide(spark, thre
         ]
 
 
-@pytest.mark.parametrize("rules", [[], [(None, "/", BLOCK), ("", "", BLOCK), ("a", "/", None)]], ids=["none", "unusable"])
+@pytest.mark.parametrize("rules", [[], [(None, "/", BLOCK), ("", "", BLOCK), ("a", "/", None)]])
 def test_without_usable_rules_every_row_stays_unlisted(spark, rules):
     pages = frame(spark, [(1, "http://A/x"), (1, "http://A/x"), (None, None)], SCHEMAS["pages"])
     clashing = pages.withColumns({"verdict": F.lit(1), "host": F.lit(2), "digest": F.lit(3)})

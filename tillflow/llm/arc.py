@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from typing import BinaryIO
 
@@ -19,7 +19,7 @@ from tillflow.llm.archive_files import read_exactly, scan_archives, sha1_base32,
 from tillflow.llm.frames import broadcast_if_few, workspace
 from tillflow.llm.warc import HTTP_RESPONSE, write_warc
 from tillflow.operators.joins import join_to_one
-from tillflow.scratch import materialize
+from tillflow.scratch import Stage, materialize
 
 # The header line of each version. Version 2 adds a result code, checksum, location, offset and file name.
 _START = rb"(?P<url>.+) (?P<ip>\S+) (?P<date>\d{8}(?:\d\d){0,3}) (?P<type>\S+(?:; \S+)*)"
@@ -72,7 +72,7 @@ def convert_to_warc(
         return materialize(index.where(F.col("problem").isNotNull()).select("file", "offset", "problem"))
 
 
-def _revisits(index: DataFrame, min_bytes: int, stage) -> DataFrame:
+def _revisits(index: DataFrame, min_bytes: int, stage: Stage) -> DataFrame:
     """The `record_id` of each response that repeats another's payload, with that other's id, URI and date."""
     responses = index.where((F.col("content_type") == HTTP_RESPONSE) & (F.col("payload_bytes") >= min_bytes))
     original = F.struct(
@@ -114,7 +114,7 @@ def _parse_arc(name: str, stream: BinaryIO) -> Iterator[dict]:
         yield {"offset": offset, "arc_version": version, "record_id": record_id, **_equivalent(header, content)}
 
 
-def _header(line: bytes, versions) -> dict | None:
+def _header(line: bytes, versions: Iterable[int]) -> dict | None:
     """The fields of a header line of one of the `versions`, with the date as WARC writes it; None if it isn't one."""
     match = next(filter(None, (_HEADER_LINES[version].fullmatch(line) for version in versions)), None)
     if not match:

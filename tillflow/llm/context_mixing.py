@@ -146,7 +146,7 @@ class _ShardModel:
         self._refiner = Refiner(256)
 
     def _inputs(self, grams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Each predictor's slots, their logits, and the gates: the place in the word and the longest contexts' trust."""
+        """The predictors' slots and logits, and the gates: the place in the word and the longest contexts' trust."""
         slots = [predictor.slots(grams) for predictor in self._predictors]
         logits, confidences = zip(*(predictor.predict(own) for predictor, own in zip(self._predictors, slots)))
         gates = (bytes_into_word(grams, self._order) * N_CONFIDENCES + confidences[-1]) * N_CONFIDENCES

@@ -15,6 +15,7 @@ Put all shingles in one order. If two sets overlap in `o` shingles, then the fir
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,21 +47,24 @@ class Clusters:
     """`members` has `doc_id`, `n_shingles`, `copy_of` and `component_id`. `links` has `a`, `b` and `jaccard`.
 
     `copy_of` is the smallest id with the same set, and links join such representatives. They connect exactly what all
-    similar pairs would, but leave out the pairs that are already joined through their leader.
+    similar pairs would, but by default leave out the pairs that are already joined through their leader.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80) -> Clusters:
+def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80, *, every_link: bool = False) -> Clusters:
     """Link documents whose shingle sets have a Jaccard similarity of at least `percent`, and label the components.
 
     A set holds the distinct runs of `width` words between ASCII white space, with A-Z lower-cased, as 64-bit hashes.
     A shorter text is one shingle. A null or wordless text has none and links with nothing. `component_id` is the
     smallest `doc_id` that links reach, a document's own included.
 
-    Only `doc_id` and `text` are read. A row without an id is left out, and of rows that share one the least text counts.
+    With `every_link`, step 4 is left out and `links` has all similar pairs of different sets. Their number can grow
+    with the square of a crowd of near copies.
+
+    Only `doc_id` and `text` are read. A row without an id is left out; of rows that share one, the least text counts.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
@@ -72,7 +76,7 @@ def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80) -> Clus
         sets = stage(_shingled(by_ids(texts, hopeful, "left_semi"), width).drop("fingerprint"))
         prefixes = stage(_adaptive_prefixes(sets, percent, stage))
 
-        to_leaders = stage(_verified(_leader_pairs(prefixes, stage), sets, percent))
+        to_leaders = stage(_verified(_leader_pairs(prefixes.where(F.lit(not every_link)), stage), sets, percent))
         others = _verified(_candidates(prefixes, sets, to_leaders, percent, stage), sets, percent)
         links = materialize(to_leaders.unionByName(others))
         return Clusters(materialize(_with_components(copies, links, stage)), links)
@@ -86,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return by_ids(docs, losers, "left_anti")
 
 
-def _least_overlap(size, percent: int):
+def _least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     """The overlap that a set of `size` has at least with any partner, and so that partner's least size."""
     return (size * percent + 99) // 100
 
@@ -99,13 +103,13 @@ def _least_overlap_of(size: Column, percent: int) -> Column:
     return F.call_function("div", size * percent + 99, F.lit(100))
 
 
-def _shingled(texts: DataFrame, width: int, prefix_length=None) -> DataFrame:
-    """Each `doc_id` with its set's size, `fingerprint` and `parities`, and its sorted `shingles` or a prefix of them."""
+def _shingled(texts: DataFrame, width: int, prefix_length: Callable | None = None) -> DataFrame:
+    """Each `doc_id` with its set's size, `fingerprint` and `parities`, and its sorted `shingles` or their prefix."""
     shingle = in_blocks(partial(_shingle_block, width=width, prefix_length=prefix_length), _SHINGLES)
     return with_fields(texts, shingle("text")).drop("text")
 
 
-def _shingle_block(texts: pa.Array, width: int, prefix_length) -> pa.Array:
+def _shingle_block(texts: pa.Array, width: int, prefix_length: Callable | None) -> pa.Array:
     words = split_words(texts, SPACED_WORD)
     # Zeros after each text fill up the one shingle of a short text.
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
@@ -210,7 +214,7 @@ def _cheapest_matches(frequencies: Column, shortest: Column, size: Column, overl
 
 
 def _leader_pairs(prefixes: DataFrame, stage: Stage) -> DataFrame:
-    """Each set `a` with its leader `b`: of those it shares a prefix shingle with, the one with the fewest of its own."""
+    """Each set `a` with its leader `b`: of those it shares a prefix shingle with, the one with fewest of its own."""
     leaders = stage(prefixes.groupBy("shingle").agg(F.min(F.struct("n_own", "doc_id")).alias("leader")))
     return (
         prefixes.join(leaders, "shingle")
@@ -275,7 +279,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(_side(sets.drop("parities"), end).withColumnRenamed(f"doc_id_{end}", end), end)
     overlap, union = F.col("overlap"), F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("overlap")
     measured = with_fields(pairs, F.struct(F.size(F.array_intersect("shingles_a", "shingles_b")).alias("overlap")))
-    return measured.where(overlap.cast("long") * 100 >= union * percent).select("a", "b", (overlap / union).alias("jaccard"))
+    similar = measured.where(overlap.cast("long") * 100 >= union * percent)
+    return similar.select("a", "b", (overlap / union).alias("jaccard"))
 
 
 def _with_components(copies: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:

@@ -26,7 +26,7 @@ COMMON_SHARE = 2**-23
 
 
 def count_keys(docs: DataFrame, keys_of: KeyFunction, training: Column) -> DataFrame:
-    """For each `key` in `text`, its occurrences in all rows, `n_all`, and in those where `training` is true, `n_train`."""
+    """Each `key` of `text` with its occurrences in all rows, `n_all`, and where `training` is true, `n_train`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

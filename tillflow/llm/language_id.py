@@ -6,7 +6,7 @@ whose word labels are known. The fitted model is broadcast, and labelling is a s
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -108,8 +108,8 @@ def _letter_words(texts: pa.Array) -> Words:
     vocabulary = pc.utf8_lower(words.vocabulary.view(pa.string()))
     has_letter = pc.match_substring_regex(vocabulary, r"\pL").to_numpy(zero_copy_only=False)
     kept = np.flatnonzero(has_letter[words.ids])
-    bounds = np.searchsorted(kept, words.bounds)
-    return Words(vocabulary, words.ids[kept], bounds, words.data, words.text_starts, words.starts[kept], words.ends[kept])
+    per_word = {name: getattr(words, name)[kept] for name in ("ids", "starts", "ends")}
+    return replace(words, vocabulary=vocabulary, bounds=np.searchsorted(kept, words.bounds), **per_word)
 
 
 def _spliced(n_words: int) -> np.ndarray:

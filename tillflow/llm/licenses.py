@@ -53,7 +53,7 @@ _BLOCK_ENDS = np.frombuffer(b".!?\n", np.uint8)
 
 @dataclass(frozen=True)
 class _Patterns:
-    """The phrases and templates as numbers. A token is the place in `pairs` of two words that a template has in a row."""
+    """Phrases and templates as numbers. A token is the place in `pairs` of two words that a template has in a row."""
 
     vocabulary: pa.Array
     phrases: list[tuple[str, np.ndarray]]

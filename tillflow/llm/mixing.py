@@ -94,7 +94,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     used = one_row_per_id(docs, ["text", "source"]).join(plan, "doc_id").withColumn(uses, F.explode(uses))
     used = used.withColumns({name: F.col(uses)[name] for name in ("epoch", "slot", "n_words")})
     cut = F.array_join(F.slice(F.split("text", _WORD_END), 1, F.col("n_words").cast("int")), "")
-    return used.withColumn("text", F.when(F.col("n_words") < F.col(size), cut).otherwise(F.col("text"))).drop(uses, size)
+    text = F.when(F.col("n_words") < F.col(size), cut).otherwise(F.col("text"))
+    return used.withColumn("text", text).drop(uses, size)
 
 
 def _source_key() -> Column:

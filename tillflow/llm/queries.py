@@ -26,7 +26,12 @@ from tillflow.llm.unigram import unigram_scores
 from tillflow.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tillflow.scratch import materialize
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 SOURCE_WEIGHTS = (3, 1, 2)
 
 

@@ -26,8 +26,8 @@ def unigram_scores(docs: DataFrame, training: Column, common_share: float = COMM
         counts = stage(count_keys(docs, _tokens, training))
         is_known = F.col("n_train") > 0
         n_train, n_distinct = counts.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(is_known)).first()
-        log10_probability = F.log10((F.col("n_train") + 1) / (n_train + n_distinct + 1))
-        table = counts.select("key", "n_all", is_known.cast("double").alias("known"), log10_probability.alias("log10_p"))
+        log10_p = F.log10((F.col("n_train") + 1) / (n_train + n_distinct + 1)).alias("log10_p")
+        table = counts.select("key", "n_all", is_known.cast("double").alias("known"), log10_p)
         sums = sum_over_keys(docs, _tokens, table, stage, common_share)
     return sums.select(
         "doc_id",

@@ -43,11 +43,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, prefix
             {"digest": _digest("expression"), "prefix": _prefix(prefix_bytes, _digest("expression"))}
         )
         hits = stage(join_to_one(expressions, prefixes, "prefix", "left_semi").select("host", "path", "digest"))
-        precedence = F.struct(F.length("rule"), "n_labels")
+        precedence, winner = F.struct(F.length("rule"), "n_labels"), unused_name()
         winners = materialize(
             join_to_one(hits, listed, "digest")
             .groupBy("host", "path")
-            .agg(F.max_by(F.struct("rule", "verdict"), precedence).alias(winner := unused_name()))
+            .agg(F.max_by(F.struct("rule", "verdict"), precedence).alias(winner))
         )
     judged = join_to_one(located, winners, ["host", "path"], "left")
     verdict = F.coalesce(F.col(winner)["verdict"], F.lit(unlisted))
@@ -86,7 +86,8 @@ def _expressions(places: DataFrame, listed: DataFrame) -> DataFrame:
     The longest rule bounds those numbers, so a URL with thousands of dots or slashes costs no more than another.
     """
     n_labels, path_lengths = listed.agg(F.collect_set("n_labels"), F.collect_set("path_length")).first()
-    hosts = F.transform(_integers(n_labels), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    host, dot = F.col("host"), F.lit(".")
+    hosts = F.transform(_integers(n_labels), lambda n: F.call_function("substring_index", host, dot, -n))
     paths = F.transform(_integers(path_lengths), lambda n: F.substring("path", F.lit(1), n))
     return (
         places.withColumn("suffix", F.explode(F.array_distinct(hosts)))
