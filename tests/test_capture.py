@@ -216,10 +216,11 @@ def test_erasure_leaves_no_trace_keeps_the_changes_and_can_run_again(spark, tmp_
 
     delete = message("d", 7, "Secret", 5550123, 2)
     repeating = message("u", 7, "Secret", "5550123", 1).replace('"op": "u"', '"op": "u", "op": "u"')
-    values = [(7, repeating), (7, delete), (7, delete[:-20]), (7, None), (8, message("c", 8, "Open", "0123", 3)), (8, "{")]
+    insert = message("c", 8, "Open", "0123", 3)
+    values = [(7, repeating), (7, delete), (7, delete[:-20]), (7, None), (8, insert), (8, "{")]
     at = awkward.SKIPPED_HOUR
     messages = [("mysql.cafe.customers", 0, n, at, f'{{"id":{key}}}', value) for n, (key, value) in enumerate(values)]
-    data_dir = awkward.write_tables(tmp_path, {"topic_messages": messages, "customers": [(7, "Secret", "5550123", None)]})
+    data_dir = awkward.write_tables(tmp_path, {"topic_messages": messages, "customers": [(7, "Secret", "5550123")]})
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     assert rows_of(customer_erasure(spark, data_dir, once)) == rows_of(customer_erasure(spark, once, twice))
     erased, again = open_tables(spark, once), open_tables(spark, twice)

@@ -250,7 +250,8 @@ def test_an_order_with_a_negative_request_number_is_announced(spark, tmp_path):
 
 def test_a_value_that_closes_the_parsers_wrapper_is_malformed(inbox):
     valid = json.dumps(header("A", 1))
-    forged = [f'{valid}],"x":[', f'1],"items":[{valid}', f'{valid}],"x":[1', f'1],"items":[{{}},{valid}', f"{valid},{{}}"]
+    forged = [valid + tail for tail in ('],"x":[', '],"x":[1', ",{}")]
+    forged += [head + valid for head in ('1],"items":[', '1],"items":[{},')]
     sync_replica(inbox.deliver(*forged), inbox.warehouse)
     assert rows_of(inbox.warehouse[DEAD_LETTERS].select("reason")) == [("malformed",)] * len(forged)
 

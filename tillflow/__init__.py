@@ -1,3 +1,3 @@
 """Loading, order intake, change data capture and reporting for a cafe chain, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -22,7 +22,15 @@ from tillflow.plans.loading.inspection import receive_files
 from tillflow.plans.orders.intake import JOURNAL, take_in
 from tillflow.plans.relational.transfer import append_new_rows, append_orders, extract_table
 from tillflow.registry import Job, all_jobs
-from tillflow.schema import DIMENSIONS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, TABLES, TABLES_BY_NAME, with_message_keys
+from tillflow.schema import (
+    DIMENSIONS,
+    ORDER_DETAILS,
+    ORDER_HEADERS,
+    PRODUCTS,
+    TABLES,
+    TABLES_BY_NAME,
+    with_message_keys,
+)
 from tillflow.session import build_session
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.files import folder_stream

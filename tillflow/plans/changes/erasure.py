@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,8 @@ _SIDES = ("before", "after")
 
 def closed_accounts(source: Tables) -> DataFrame:
     """The `id` of each customer whose last logged record is a delete. The topics come after the row log."""
-    logged = table_changes(source["binlog_rows"], CUSTOMERS).groupBy("id").agg(F.max_by(is_delete(), position()).alias("was"))
+    changes = table_changes(source["binlog_rows"], CUSTOMERS)
+    logged = changes.groupBy("id").agg(F.max_by(is_delete(), position()).alias("was"))
     published = (
         change_messages(source["topic_messages"], [CUSTOMERS])
         .groupBy(F.col("row_id").cast("bigint").alias("id"))
@@ -51,14 +53,14 @@ def erase_closed_accounts(source: Tables, warehouse: Warehouse) -> None:
     with warehouse.transaction() as changes:
         if taken := [name for name in COPIES if name in changes.before]:
             raise FileExistsError(f"{warehouse.root.path} has {taken[0]} already: erase into a new folder")
-        closed = changes.stage(closed_accounts(source)).select(F.col("id").alias("account"), F.lit(True).alias("is_closed"))
+        closed = changes.stage(closed_accounts(source)).toDF("account").withColumn("is_closed", F.lit(True))
 
         def marked(rows: DataFrame, account: Column) -> DataFrame:
             return join_to_one(rows.withColumn("account", account), closed, "account", "left")
 
         for name in EXPORTS:
-            rows = marked(source[name], F.col("id")).withColumns({column: _erased(F.col(column)) for column in PERSONAL})
-            changes.append(name, rows.select(*CUSTOMERS.columns))
+            erased = {column: _erased(F.col(column)) for column in PERSONAL}
+            changes.append(name, marked(source[name], F.col("id")).withColumns(erased).select(*CUSTOMERS.columns))
 
         log = marked(source["binlog_rows"], F.when(is_change(CUSTOMERS), image(CUSTOMERS)["id"]))
         log = log.withColumns({side: _erased_log_row(F.col(side)) for side in ("old_row", "new_row")})
@@ -88,7 +90,7 @@ def _account_of_message() -> Column:
     return F.when(F.col("reason").isNotNull(), by_key).when(is_table(CUSTOMERS), F.col("row_id").try_cast("bigint"))
 
 
-def _edited(value: Column, edit) -> Column:
+def _edited(value: Column, edit: Callable[[Column, Column], Column]) -> Column:
     """A JSON object with `edit(name, member)` in place of each member. Any other value stays."""
     members = value.try_cast(_MEMBERS)
     return F.when(members.isNotNull(), F.to_variant_object(F.transform_values(members, edit))).otherwise(value)
@@ -108,7 +110,8 @@ def _erased_message(text: Column) -> Column:
 
     # A value that repeats a member has no variant form, so there every text under one of the names goes.
     texts = rf'("(?:{"|".join(PERSONAL)})"\s*:\s*)"(?:[^"\\]++|\\.)*+"'
-    return F.coalesce(F.to_json(_edited(F.try_parse_json(text), in_value)), F.regexp_replace(text, texts, f'$1"{ERASED}"'))
+    by_pattern = F.regexp_replace(text, texts, f'$1"{ERASED}"')
+    return F.coalesce(F.to_json(_edited(F.try_parse_json(text), in_value)), by_pattern)
 
 
 def personal_records(source: Tables) -> DataFrame:
@@ -120,7 +123,8 @@ def personal_records(source: Tables) -> DataFrame:
 
     found = [records(source[name], name, F.col("id"), [F.struct(*PERSONAL)]) for name in EXPORTS]
     sides = [F.col(f"{side}.{CUSTOMERS.source_name}") for side in ("old_row", "new_row")]
-    found.append(records(source["binlog_rows"].where(is_change(CUSTOMERS)), "binlog_rows", image(CUSTOMERS)["id"], sides))
+    changes = source["binlog_rows"].where(is_change(CUSTOMERS))
+    found.append(records(changes, "binlog_rows", image(CUSTOMERS)["id"], sides))
 
     row = "struct<" + ", ".join(f"{column}: variant" for column in PERSONAL) + ">"
     both = ", ".join(f"{side}: {row}" for side in _SIDES)

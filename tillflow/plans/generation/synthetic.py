@@ -98,8 +98,8 @@ def order_generate(
 ) -> DataFrame:
     """Write a day of priced orders from `start` on as header and line tables, and return each line with its header.
 
-    The tables are as declared. An order with a subtotal too large for them goes to `refused_order_lines` instead, whole,
-    and is returned like the others.
+    The tables are as declared. An order with a subtotal too large for them goes to `refused_order_lines` instead,
+    whole, and is returned like the others.
     """
     source = open_tables(spark, data_dir)
     size = source[ORDER_HEADERS.name].count() if size is None else size

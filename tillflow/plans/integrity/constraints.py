@@ -99,11 +99,10 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     one commit. Each removed row key is returned with its number of rows and the parent that caused it.
     """
     source = open_tables(spark, data_dir)
-    warehouse = output_warehouse(spark, out_dir)
-    warehouse.start_from(source, ORDER_HEADERS.name, PRODUCTS.name, ORDER_DETAILS.name)
     deletes = parent_deletes(source["binlog_rows"])
     order_ids, product_ids = (deletes.where(F.col("foreign_key") == key).select("id") for key in ORDER_DETAILS.row_key)
-    with warehouse.transaction() as changes:
+    with output_warehouse(spark, out_dir).transaction() as changes:
+        changes.copy(source, ORDER_HEADERS.name, PRODUCTS.name, ORDER_DETAILS.name)
         return delete_with_lines(changes, order_ids, product_ids)
 
 

@@ -83,14 +83,16 @@ def load_lines(
 ) -> dict[str, DataFrame]:
     """Load delivered lines into `tables` within a transaction, and return each table's classified lines.
 
-    Lines whose values don't end up in a table go to `refused_lines`, once however often they are delivered.
+    Lines whose values don't end up in a table go to `refused_lines`, once however often they are delivered. Only
+    those keep their text.
     """
     before = changes.before
     current = {table.name: before[table.name] for table in DIMENSIONS if table.name in before}
     classified: dict[str, DataFrame] = {}
 
     def classify(table: Table) -> DataFrame:
-        return stage(classify_lines(lines, table, current, changes.stage))
+        text = F.when(~has_outcome("loaded"), F.col("line_text"))
+        return stage(classify_lines(lines, table, current, changes.stage).withColumn("line_text", text))
 
     # Only products have a parent, so two waves keep categories ahead of them.
     for wave in ([t for t in tables if not t.foreign_keys], [t for t in tables if t.foreign_keys]):
@@ -144,8 +146,9 @@ def _load_delivery(
     spark: SparkSession, data_dir: str, out_dir: str | None, tables: Sequence[Table], loaded_at: datetime
 ) -> tuple[Warehouse, dict[str, DataFrame]]:
     source = open_tables(spark, data_dir)
-    warehouse = output_warehouse(spark, out_dir).start_from(source, *(table.name for table in tables))
+    warehouse = output_warehouse(spark, out_dir)
     with warehouse.transaction() as changes:
+        changes.copy(source, *(table.name for table in tables))
         classified = load_lines(changes, source["csv_lines"], tables, loaded_at)
     return warehouse, classified
 

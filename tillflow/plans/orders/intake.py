@@ -77,7 +77,7 @@ def order_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
-    warehouse.start_from(source, *REFERENCED_TABLES, ORDER_HEADERS.name, ORDER_DETAILS.name)
     with warehouse.transaction() as changes:
+        changes.copy(source, *REFERENCED_TABLES, ORDER_HEADERS.name, ORDER_DETAILS.name)
         take_in(changes, source["order_requests"])
     return warehouse[JOURNAL]

@@ -32,14 +32,14 @@ def order_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     tables = open_tables(spark, data_dir)
     stored_headers, stored_lines = tables["order_headers"], tables["order_details"]
     parents = {
-        "customer_id": tables["customers"].select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")),
+        "customer_id": tables["customers"].select("id", "name").toDF("customer_id", "customer_name"),
         "store_id": tables["stores"].select(F.col("id").alias("store_id"), "district", "city"),
         "payment_method_id": payment_labels(tables["payment_methods"]).drop("updated_at"),
     }
     headers = stored_headers.withColumnRenamed("id", "order_id")
     for key, parent in parents.items():
         headers = join_to_one(headers, parent, key, "left", keys_like=stored_headers)
-    categories = tables["product_categories"].select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    categories = tables["product_categories"].select("id", "name").toDF("category_id", "category_name")
     products = join_to_one(tables["products"], categories, "category_id", "left").select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name"
     )

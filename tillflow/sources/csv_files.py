@@ -102,7 +102,8 @@ def _wrapped_records(lines: DataFrame) -> DataFrame:
         }
     ).withColumn("chain_start", F.max(F.when(~F.col("follows"), F.col("place"))).over(in_file))
     is_first = F.col("last_line").isNotNull() & ((F.col("place") - F.col("chain_start")) % 2 == 0)
-    return chained.where(is_first).select("file_name", "target_table", F.col("line_no").alias("first_line"), "last_line")
+    first_line = F.col("line_no").alias("first_line")
+    return chained.where(is_first).select("file_name", "target_table", first_line, "last_line")
 
 
 def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> None:

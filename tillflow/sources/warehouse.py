@@ -125,6 +125,7 @@ class Transaction:
         self.tables = dict(before.tables)
         self.marks = dict(before.marks)
         self._draft = draft
+        self._borrowed: set[str] = set()
         self._writes: dict[str, list[Callable[[StoredTable], StoredTable]]] = {}
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
@@ -140,13 +141,18 @@ class Transaction:
         return True
 
     def copy(self, source: Snapshot, *names: str) -> None:
-        """Start missing tables as copies of those in `source`, with whatever columns their files have."""
+        """Start missing tables as copies of those in `source`, with whatever columns their files have.
+
+        `before` shows them from here on. Only the rows that this transaction's writes leave in place are copied.
+        """
         for name in names:
             if name not in self.tables:
                 original = source.tables[name]
-                rows = source[name] if original.partition_by else self.spark.read.parquet(*original.folders)
-                self.append(name, rows, original.partition_by)
-                self.tables[name] = replace(self.tables[name], declaration=original.declaration)
+                ddl = original.ddl if original.partition_by else _ddl(self.spark.read.parquet(*original.folders))
+                self.tables[name] = replace(original, ddl=ddl, bucket_by=(), n_buckets=1)
+                self.before = replace(self.before, tables={**self.before.tables, name: original})
+                self._borrowed.update(original.folders)
+                self._writes[name] = []
 
     def start_over(self, *names: str) -> None:
         """Go on as if the tables had never been written. Readers keep their rows until the commit."""
@@ -178,6 +184,9 @@ class Transaction:
             table = self.tables[name]
             for step in self._writes[name]:
                 table = step(table)
+            if borrowed := [folder for folder in table.folders if folder in self._borrowed]:
+                own = [folder for folder in table.folders if folder not in self._borrowed]
+                table = self._with_rows(name, table, own, table.scan(self.spark, borrowed))
             # An empty table keeps a file, which tells other readers its columns.
             if not table.folders:
                 table = self._with_rows(name, replace(table, n_buckets=1), (), table.scan(self.spark))
@@ -186,8 +195,7 @@ class Transaction:
         self.tables.update(zip(self._writes, in_parallel(self.spark, write, self._writes)))
 
     def _queue(self, name: str, rows: DataFrame, partition_by: Sequence[str], write: Callable) -> None:
-        ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-        self.tables.setdefault(name, StoredTable(ddl, partition_by=list(partition_by)))
+        self.tables.setdefault(name, StoredTable(_ddl(rows), partition_by=list(partition_by)))
         self._writes.setdefault(name, []).append(write)
 
     def _upserted(self, name: str, rows: DataFrame, key: list[str], table: StoredTable) -> StoredTable:
@@ -219,6 +227,10 @@ class Transaction:
         return table
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+
+
 def _fitted(rows: DataFrame, table: StoredTable, *extra: str) -> DataFrame:
     fields = StructType.fromDDL(table.ddl).fields
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields), *extra)
@@ -236,7 +248,7 @@ class Warehouse:
         return self.snapshot()[name]
 
     def snapshot(self) -> Snapshot:
-        """The latest state. A read of it fails, rather than mix versions, if a later commit replaces one of its parts."""
+        """The latest state. A read of it fails, rather than mix versions, if a later commit replaces a part of it."""
         version = self._latest_version()
         if version == 0:
             return Snapshot(self.spark)

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import Tables
 from tillflow.operators.keyed import matching
-from tillflow.operators.row_log import INSERT, POSITION, carries, in_log_order, is_delete, log_files, once, table_changes
+from tillflow.operators.row_log import (
+    INSERT,
+    POSITION,
+    carries,
+    in_log_order,
+    is_delete,
+    log_files,
+    once,
+    table_changes,
+)
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_HEADERS, PAYMENT_METHODS, STORES, Table
 from tillflow.sources.dataset import LOGS, open_tables

@@ -59,7 +59,7 @@ def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str
     def revise(changes: Transaction, batch: DataFrame) -> None:
         arrived = changes.stage(first_parts(batch))
         earlier = changes.before.lookup(_RUNG_UP_PARTS, arrived, ["order_id"])
-        current = changes.stage(first_parts(earlier.unionByName(arrived))) if _RUNG_UP_PARTS in changes.before else arrived
+        current = changes.stage(first_parts(earlier.unionByName(arrived)))
         deltas = contribution(current).unionByName(withdrawn(contribution(earlier), window))
         add_to_totals(changes, HOURLY_REVENUE, window, deltas)
         changes.upsert(_RUNG_UP_PARTS, current, ["order_id"])
