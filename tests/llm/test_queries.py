@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from tests.llm.samples import ODD_TEXTS, assert_matches_statement, prose, write_tables
+from tests.llm.samples import ODD_TEXTS, assert_matches_statement, prose, words_of, write_tables
+from tests.support import settings
 from tillflow.llm import queries
 from tillflow.statements import expected_sql
 
@@ -69,6 +72,19 @@ def test_other_queries_give_one_row_per_odd_document(spark, odd_dir, query):
     assert sorted((row.doc_id,) for row in query(spark, odd_dir).collect()) == expected
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_language_models_score_each_row_once_whatever_its_id(spark, tmp_path, threshold):
+    # Id 1 is held out, so the 55 tokens of id 2 are all that is learned from.
+    rows = [*[(2, prose(1, 10))] * 3, (2, prose(2, 20)), (2, None), *[(None, prose(3, 30))] * 2, (1, prose(1, 10))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        scored = queries.language_model_scores(spark, write_tables(tmp_path, documents=rows)).collect()
+    assert Counter((row.doc_id, row.n_tokens) for row in scored) == Counter(
+        (doc_id, len(words_of(text)) + 1) for doc_id, text in rows
+    )
+    assert len({(row.n_tokens, row.base_score, row.score) for row in scored}) == len({text for _, text in rows})
+    assert {(row.held_out, row.train_tokens) for row in scored if row.doc_id is None} == {(None, 55)}
+
+
 @pytest.mark.parametrize("query", [*STATED, *UNSTATED], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []

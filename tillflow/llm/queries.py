@@ -24,6 +24,7 @@ from tillflow.llm.line_rules import clean_lines
 from tillflow.llm.mixing import Mix, mix_sources, rotating_weights
 from tillflow.llm.unigram import unigram_scores
 from tillflow.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tillflow.operators.joins import join_to_one
 from tillflow.scratch import materialize
 
 URL_RULES = (
@@ -54,11 +55,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a unigram baseline and the context mixer, with a seventh held out."""
-    docs, training = read_table(spark, data_dir, "documents"), ~_is_held_out(7)
+    """Each document's log10 probability under a unigram baseline and the context mixer, with a seventh held out.
+
+    Every row is scored once, also where ids repeat. One without an id isn't learned from, and its `held_out` is null.
+    """
+    # The two scores meet under the id and the text's hash. Rows that share both have the same scores.
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+    docs = read_table(spark, data_dir, "documents").select(identity, "text", (~_is_held_out(7)).alias("training"))
+    baseline, mixed = (scores(docs, F.col("training")) for scores in (unigram_scores, context_mixing_scores))
     return (
-        unigram_scores(docs, training)
-        .join(context_mixing_scores(docs, training), "doc_id")
+        join_to_one(baseline, mixed.dropDuplicates(["doc_id"]), "doc_id")
+        .withColumn("doc_id", F.col("doc_id")["doc_id"])
         .select(
             "doc_id",
             _is_held_out(7).alias("held_out"),
