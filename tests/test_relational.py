@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
+from tillflow.operators.keyed import missing_copies
 from tillflow.plans.relational.transfer import HELD_BACK_LINES, append_orders, extract_table, stored_order_totals
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, TABLES
 from tillflow.sources.dataset import open_tables
@@ -72,6 +73,32 @@ def test_a_rerun_completes_half_stored_orders_and_repeats_nothing(spark, databas
     assert rows_of(database.read(ORDER_DETAILS).union(quarantine[HELD_BACK_LINES])) == rows_of(lines)
 
 
+def test_an_append_reads_back_only_the_orders_it_brings(spark, database, source, tmp_path, monkeypatch):
+    headers, lines = source[ORDER_HEADERS.name], source[ORDER_DETAILS.name]
+    database.create_tables([ORDER_HEADERS, ORDER_DETAILS])
+    append_orders(database, headers, lines, Warehouse(spark, str(tmp_path)))
+    read, stored, n_read = Database.read, rows_of(database.read(ORDER_DETAILS)), {}
+
+    def counted_read(self, table, **options):
+        n_read[table.name] = read(self, table, **options).count()
+        return read(self, table, **options)
+
+    order_id = max(row[0] for row in stored)
+    resent = lines.where(F.col("order_id") == order_id)
+    monkeypatch.setattr(Database, "read", counted_read)
+    append_orders(database, headers.limit(0), resent, Warehouse(spark, str(tmp_path)))
+    assert n_read == {ORDER_HEADERS.name: 1, ORDER_DETAILS.name: resent.count()}
+    assert rows_of(read(database, ORDER_DETAILS)) == stored
+
+
+def test_missing_copies_of_a_hot_row_are_spread_over_tasks(spark):
+    incoming = spark.range(3000).select(F.when(F.col("id") < 1995, F.col("id") % 700).alias("value"))
+    stored = spark.range(-5, 900).select(F.when(F.col("id") % 9 > 0, F.col("id")).alias("value"))
+    missing = missing_copies(incoming, stored, copies_per_run=10)
+    assert rows_of(missing) == rows_of(incoming.exceptAll(stored))
+    assert missing.where("value IS NULL").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(database, source, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, [True]
 

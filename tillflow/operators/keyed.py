@@ -57,6 +57,21 @@ def new_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return without(incoming, matching(stored.select(*key), incoming, key), key)
 
 
+def missing_copies(incoming: DataFrame, stored: DataFrame, copies_per_run: int = 100_000) -> DataFrame:
+    """Each incoming row as often as it comes more often than it is stored. Null equals null.
+
+    This is `exceptAll`, which would write out all copies of a row in one task. Here they are dealt out in runs.
+    """
+    surplus, start = F.col("_surplus"), F.col("_start")
+    signed = incoming.withColumn("_sign", F.lit(1)).unionByName(stored.withColumn("_sign", F.lit(-1)))
+    counted = signed.groupBy(*incoming.columns).agg(F.sum("_sign").alias("_surplus")).where(surplus > 0)
+    runs = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), surplus - 1, F.lit(copies_per_run))))
+    # A fixed number of tasks, since adaptive execution would merge the runs by their bytes, which are few.
+    n_tasks = incoming.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    copies = F.explode(F.sequence(start, F.least(start + copies_per_run, surplus) - 1))
+    return runs.repartition(n_tasks, *runs.columns).withColumn("_copy", copies).select(*incoming.columns)
+
+
 def with_key_claims(rows: DataFrame, stored: DataFrame, key: str, arrival: Column, eligible: Column) -> DataFrame:
     """Settle which of the `eligible` rows may take a primary key.
 
