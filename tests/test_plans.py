@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from tests.awkward import SKIPPED_HOUR
 from tests.support import rows_of, settings
+from tillflow import scratch
 from tillflow.operators.events import encode, log_events, snapshot_events
 from tillflow.operators.row_log import table_changes
 from tillflow.plans.capture.consuming import cdc_json_decode
 from tillflow.plans.loading.inspection import csv_line_violations
 from tillflow.plans.reports import sales
 from tillflow.plans.reports.revenue import store_daily_revenue
+from tillflow.registry import all_jobs
 from tillflow.schema import CUSTOMERS
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.files import replace_partitions
@@ -73,3 +75,15 @@ def test_the_sales_table_scans_each_fact_table_once_even_without_broadcasts(spar
 def test_receipts_can_be_written_again(spark, awkward_dir, tmp_path):
     first = rows_of(sales.order_documents(spark, awkward_dir, str(tmp_path / "receipts")))
     assert rows_of(sales.order_documents(spark, awkward_dir, str(tmp_path / "receipts"))) == first
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["change_chain_audit", "message_violations", "orders_as_of", "order_status_transitions", "topic_delivery_audit"],
+)
+def test_an_audit_leaves_no_row_per_change_in_the_shared_folder(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    result = all_jobs()[name](spark, small_dir)
+    left = [spark.read.parquet(str(folder)).columns for folder in tmp_path.iterdir()]
+    assert left
+    assert all(columns == result.columns or not {"id", "row_id", "position"} & set(columns) for columns in left)

@@ -21,7 +21,7 @@ from tillflow.operators.row_log import INSERT, SNAPSHOT, UPDATE, by_table, is_de
 from tillflow.operators.sequences import Ordering
 from tillflow.registry import job
 from tillflow.schema import LOGGED_TABLES, TABLES
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, staging
 from tillflow.sources.dataset import open_tables
 
 _PARTITION = ["topic", "msg_partition"]
@@ -55,14 +55,16 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         or_zero(F.max(F.when(has_key, F.col("n_messages")))).alias("top_key_messages"),
         F.sum(F.col("n_values") - F.col("n_distinct_values")).alias("n_redelivered"),
     )
-    positions = materialize(change_messages(messages).select(*COORDINATES, position().alias("position")))
-    disorder = (
-        Ordering(_PARTITION, offset, F.shiftright(offset, _BLOCK_BITS))
-        .max_before(positions, "reached", F.col("position"))
-        .groupBy(*_PARTITION)
-        .agg(F.count_if(F.col("position") < F.col("reached")).alias("n_out_of_order"))
-    )
-    return volumes.join(disorder, _PARTITION, "left").withColumn("n_out_of_order", or_zero("n_out_of_order"))
+    with staging(spark) as stage:
+        positions = stage(change_messages(messages).select(*COORDINATES, position().alias("position")))
+        disorder = (
+            Ordering(_PARTITION, offset, F.shiftright(offset, _BLOCK_BITS))
+            .max_before(positions, "reached", F.col("position"))
+            .groupBy(*_PARTITION)
+            .agg(F.count_if(F.col("position") < F.col("reached")).alias("n_out_of_order"))
+        )
+        audit = volumes.join(disorder, _PARTITION, "left")
+        return materialize(audit.withColumn("n_out_of_order", or_zero("n_out_of_order")))
 
 
 @job
@@ -106,9 +108,10 @@ def message_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = open_tables(spark, data_dir)["topic_messages"]
     place = [*COORDINATES, "table_name"]
     written = change_messages(messages, LOGGED_TABLES, list(value_columns()), ops=[SNAPSHOT, INSERT, UPDATE])
-    changes = materialize(written.select(*place, "row_id", "product_id", *logged_values()))
-    found = (
-        conform(rows_of_table(changes, table, *place), table).select(*place, F.inline("violations"))
-        for table in LOGGED_TABLES
-    )
-    return reduce(DataFrame.unionByName, found)
+    with staging(spark) as stage:
+        changes = stage(written.select(*place, "row_id", "product_id", *logged_values()))
+        found = (
+            conform(rows_of_table(changes, table, *place), table).select(*place, F.inline("violations"))
+            for table in LOGGED_TABLES
+        )
+        return materialize(reduce(DataFrame.unionByName, found))

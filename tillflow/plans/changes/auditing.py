@@ -12,14 +12,13 @@ from tillflow.operators.row_log import INSERT, POSITION, SNAPSHOT, in_log_order,
 from tillflow.plans.changes.history import with_state_before
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, Table
-from tillflow.scratch import in_parallel, materialize
+from tillflow.scratch import in_parallel, materialize, staging
 from tillflow.sources.dataset import open_tables
 
 
 def broken_links(exported: DataFrame, log: DataFrame, table: Table) -> DataFrame:
     """The changes of a keyed table that don't fit the state which the export and earlier changes lead to."""
     columns = [name for name in table.data_columns if name != "id"]
-    changes = materialize(once(table_changes(log, table, with_before=True)))
     op, state = F.col("op"), F.col("state")
     claimed = F.struct("before.id", *(f"before.{name}" for name in columns))
     reached = F.struct("id", *(f"state.{name}" for name in columns))
@@ -30,17 +29,19 @@ def broken_links(exported: DataFrame, log: DataFrame, table: Table) -> DataFrame
             "image_mismatch": (op != INSERT) & ~claimed.eqNullSafe(reached),
         }
     )
-    return (
-        with_state_before(exported, changes, columns)
-        .where((op != SNAPSHOT) & problem.isNotNull())
-        .select(
-            *POSITION,
-            F.lit(table.source_name).alias("table_name"),
-            F.col("id").cast("string").alias("row_id"),
-            "op",
-            problem.alias("problem"),
+    with staging(log.sparkSession) as stage:
+        changes = stage(once(table_changes(log, table, with_before=True)))
+        return materialize(
+            with_state_before(exported, changes, columns)
+            .where((op != SNAPSHOT) & problem.isNotNull())
+            .select(
+                *POSITION,
+                F.lit(table.source_name).alias("table_name"),
+                F.col("id").cast("string").alias("row_id"),
+                "op",
+                problem.alias("problem"),
+            )
         )
-    )
 
 
 @job

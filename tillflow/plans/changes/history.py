@@ -27,7 +27,7 @@ from tillflow.operators.row_log import (
 from tillflow.operators.sequences import with_counts_below
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, LOGGED_TABLES, ORDER_HEADERS, Field, Table
-from tillflow.scratch import Stage, materialize
+from tillflow.scratch import Stage, materialize, staging
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.warehouse import output_warehouse
 
@@ -132,17 +132,18 @@ def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         position().alias("position"),
         F.when(~is_delete(), state).alias("new"),
     )
-    daily = materialize(last_per_key(changes, ["id", "day"], F.col("position")))
-    days = sorted(row.day for row in daily.select("day").distinct().collect())
     exported = tables["order_headers"].select("id", state.alias("exported"))
     over_time = Window.partitionBy(*group).orderBy("day")
-    levels = (
-        _ledger(exported, daily, min(days, default=None))
-        .groupBy("state.store_id", "state.status", "day")
-        .agg(F.sum("sign").alias("n_orders"), F.sum(F.col("sign") * F.col("state.n_products")).alias("n_products"))
-        .withColumns({name: F.sum(name).over(over_time) for name in ("n_orders", "n_products")})
-        .withColumn("next_day", F.lead("day").over(over_time))
-    )
+    with staging(spark) as stage:
+        daily = stage(last_per_key(changes, ["id", "day"], F.col("position")))
+        days = sorted(row.day for row in daily.select("day").distinct().collect())
+        levels = materialize(
+            _ledger(exported, daily, min(days, default=None))
+            .groupBy("state.store_id", "state.status", "day")
+            .agg(F.sum("sign").alias("n_orders"), F.sum(F.col("sign") * F.col("state.n_products")).alias("n_products"))
+            .withColumns({name: F.sum(name).over(over_time) for name in ("n_orders", "n_products")})
+            .withColumn("next_day", F.lead("day").over(over_time))
+        )
 
     def holds_on(day: Column) -> Column:
         return (day >= F.col("day")) & F.coalesce(day < F.col("next_day"), F.lit(True))
@@ -196,22 +197,24 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     by_order = in_log_order("id")
     is_live = F.coalesce(~F.col("last.is_deleted"), F.lit(False))
     is_move = (F.col("op") == UPDATE) & is_live
-    entries = materialize(
-        by_order.previous(changes, "last", F.struct(is_delete().alias("is_deleted"), "status"))
-        .where((F.col("op") == INSERT) | (~is_delete() & ~(is_live & F.col("status").eqNullSafe(F.col("last.status")))))
-        .select(*POSITION, "committed_at", "id", "status", is_move.alias("is_move"))
-    )
+    keeps_status = is_live & F.col("status").eqNullSafe(F.col("last.status"))
     pair = ["from_status", "to_status"]
-    waits = materialize(
-        by_order.previous(entries, "entered", F.struct("status", "committed_at"))
-        .where("is_move")
-        .groupBy(
-            F.col("entered.status").alias("from_status"),
-            F.col("status").alias("to_status"),
-            seconds_between(F.col("entered.committed_at"), F.col("committed_at")).alias("wait"),
+    with staging(spark) as stage:
+        entries = stage(
+            by_order.previous(changes, "last", F.struct(is_delete().alias("is_deleted"), "status"))
+            .where((F.col("op") == INSERT) | (~is_delete() & ~keeps_status))
+            .select(*POSITION, "committed_at", "id", "status", is_move.alias("is_move"))
+        )
+        waits = materialize(
+            by_order.previous(entries, "entered", F.struct("status", "committed_at"))
+            .where("is_move")
+            .groupBy(
+                F.col("entered.status").alias("from_status"),
+                F.col("status").alias("to_status"),
+                seconds_between(F.col("entered.committed_at"), F.col("committed_at")).alias("wait"),
+            )
+            .agg(F.count("*").alias("n"))
         )
-        .agg(F.count("*").alias("n"))
-    )
     statuses = F.struct(*pair).alias("statuses")
     sizes = waits.groupBy(statuses).agg(F.sum("n").alias("n_transitions"))
     ranked = join_to_one(with_counts_below(waits, pair, "wait", "n").select("*", statuses), sizes, "statuses")
