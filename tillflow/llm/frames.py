@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillflow.llm.words import BLOCK_BYTES, SPACED_WORD, block_slices
 from tillflow.scratch import Stage, materialize, staging
 
+Batches = Iterator[pa.RecordBatch]
+
 # A table of this many ids makes a broadcast of some 40 MB.
 MAX_BROADCAST_IDS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,6 +61,20 @@ def in_blocks(
     return F.arrow_udf(of_batch, data_type)
 
 
+def in_groups(
+    rows: DataFrame, key: str, function: Callable[[Batches], Batches], schema: str, n_tasks: int
+) -> DataFrame:
+    """Stream the rows of each `key` through `function`, a batch at a time.
+
+    The number of tasks is fixed, since adaptive execution would merge groups by their bytes and not by their work.
+    """
+
+    def of_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batches)
+
+    return rows.repartition(n_tasks, key).groupBy(key).applyInArrow(of_group, schema)
+
+
 def broadcast_if_few(frame: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most `max_rows`; a larger one is shuffled.
 
