@@ -17,8 +17,16 @@ STATED = {
     queries.url_verdicts: "url_verdicts",
     queries.similar_document_groups: "similar_document_groups",
     queries.line_quality: "quality_measures",
+    queries.phrase_collocations: "phrase_collocations",
+    queries.hard_negatives: "hard_negatives",
 }
-UNSTATED = [queries.language_model_scores, queries.document_languages, queries.source_mix, queries.quality_selection]
+UNSTATED = [
+    queries.language_model_scores,
+    queries.document_languages,
+    queries.source_mix,
+    queries.quality_selection,
+    queries.personal_data_spans,
+]
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,8 @@
 """The operators with their production settings, as functions of a session and a folder of tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text), `labels` (doc_id,
-quality) and `pages` (page_id, url), each as `<name>.parquet`. A `.sql` file named after a query states the exact part
-of its result for DuckDB.
+quality), `pages` (page_id, url) and `embeddings` (vec_id, embedding, label), each as `<name>.parquet`. A `.sql` file
+named after a query states the exact part of its result for DuckDB.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.collocations import mine_collocations
 from tillflow.llm.context_mixing import context_mixing_scores
 from tillflow.llm.decontamination import decontaminate
 from tillflow.llm.frames import by_ids
+from tillflow.llm.hard_negatives import mine_hard_negatives
 from tillflow.llm.importance import resample
 from tillflow.llm.jaccard_join import jaccard_clusters
 from tillflow.llm.language_id import fit_tagger, tag_languages
 from tillflow.llm.licenses import scan_licenses
 from tillflow.llm.line_rules import clean_lines
 from tillflow.llm.mixing import Mix, mix_sources, rotating_weights
+from tillflow.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from tillflow.llm.unigram import unigram_scores
 from tillflow.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tillflow.operators.joins import join_to_one
@@ -138,6 +141,41 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "log_weight", "gumbel_key", F.col("selected").alias("kept"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations, with counts of the phrase (a), its parts (l, r) and all words (n)."""
+    mined = mine_collocations(read_table(spark, data_dir, "documents"))
+    return mined.withColumnsRenamed({"n_occurrences": "a", "n_left": "l", "n_right": "r", "n_lang_words": "n"})
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the number of each of the four base kinds and a digest of those."""
+    kinds, spans = [recognizer.kind for recognizer in BASE_RECOGNIZERS], F.col("spans")
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*wanted))
+
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+        F.coalesce(F.array_max(spans["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `training_triples` of the embeddings."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector, searched among all."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the words of `docs`, by `SOURCE_WEIGHTS` in rotation, with no source used over twice."""
     return mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS), total_share=1.5, max_epochs=2)
