@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import SCHEMAS, by_id, documents, frame, prose
 from tests.support import rows_of
-from tillflow.llm.importance import gumbel_noise, kth_greatest, resample
+from tillflow.llm.importance import N_BUCKETS, fit_log_ratios, gumbel_noise, kth_greatest, resample
 from tillflow.llm.queries import read_table, resample_towards_good
 
 
@@ -47,10 +47,15 @@ def test_with_no_target_the_draw_is_uniform_and_repeated_rows_go_together(spark)
     assert [n for _, n in rows_of(drawn.where("selected").groupBy("doc_id").count())] == [2, 2, 2]
 
 
-def test_a_corpus_without_bad_labels_is_kept_whole(spark):
+def test_the_stated_share_is_drawn_also_without_bad_labels(spark):
     docs = documents(spark, [prose(seed, 20) for seed in range(10)])
     labels = frame(spark, [(1, 1), (2, None), (77, 0)], SCHEMAS["labels"])
-    assert resample_towards_good(docs, labels).where("selected").count() == 10
+    assert resample_towards_good(docs, labels, kept_share=0.55).where("selected").count() == 6
+
+
+def test_the_size_of_the_target_does_not_change_the_model(spark):
+    docs = documents(spark, [prose(seed, 2000) for seed in range(100)])
+    assert len(fit_log_ratios(docs, docs.limit(1))) == len(fit_log_ratios(docs, docs)) == N_BUCKETS
 
 
 def test_held_out_labels_are_predicted(spark, large_dir):

@@ -7,6 +7,8 @@ Gumbel noise draws k documents without replacement, in proportion to that ratio.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,44 +19,38 @@ from tillflow.llm.frames import in_blocks, workspace
 from tillflow.llm.key_tables import count_keys
 from tillflow.llm.words import SPACED_WORD, split_words
 
-MAX_BUCKETS = 1 << 18
-_MIN_BUCKETS = 1 << 10
-# Buckets are merged until the target has this many features for each, so that chance doesn't decide their ratios.
-_FEATURES_PER_BUCKET = 64
+N_BUCKETS = 10_000
 # The buckets of the pair that a text's first word makes with its start, and of every pair that says one word twice.
 _START_BUCKET, _STUTTER_BUCKET = 0, 1
 _SORTABLE_ROWS = 100_000
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame) -> np.ndarray:
+def fit_log_ratios(raw: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
     """For each bucket, the log of its probability in the `text` of `target` over that in `raw`.
 
     The target's counts are smoothed towards the raw model, so an empty target gives every bucket the ratio 1.
     """
-    raw_counts, target_counts = _bucket_counts(raw), _bucket_counts(target)
-    while len(target_counts) > max(target_counts.sum() / _FEATURES_PER_BUCKET, _MIN_BUCKETS):
-        raw_counts, target_counts = (counts.reshape(2, -1).sum(axis=0) for counts in (raw_counts, target_counts))
-    n_buckets = len(raw_counts)
+    raw_counts, target_counts = _bucket_counts(raw, n_buckets), _bucket_counts(target, n_buckets)
     in_raw = (raw_counts + 1) / (raw_counts.sum() + n_buckets)
     in_target = (target_counts + n_buckets * in_raw) / (target_counts.sum() + n_buckets)
     return np.log(in_target / in_raw)
 
 
-def resample(raw: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def resample(raw: DataFrame, target: DataFrame, k: int, seed: int = 0, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Draw `k` rows of `raw`, which has `doc_id` and `text`, towards the texts of `target`.
 
     Adds `log_weight`, `gumbel_key` (that plus the noise) and `selected`, in place of any columns with those names; all
     rows and other columns stay. A text that is null or has no word has a null weight and is never selected, and with
     fewer than `k` others, all of those are. The noise is a hash of the seed, id and text, so reruns agree, and
-    repeated rows tie and are selected together.
+    repeated rows tie and are selected together. A text of any length is weighed whole; an empty `raw` gives no rows.
 
     Only the keys are stored to find the k-th. The result weighs the texts again rather than shuffle them for a join.
     """
-    log_ratios = raw.sparkSession.sparkContext.broadcast(fit_log_ratios(raw, target))
+    log_ratios = raw.sparkSession.sparkContext.broadcast(fit_log_ratios(raw, target, n_buckets))
 
     def weigh(texts: pa.Array) -> pa.Array:
-        buckets, bounds = _buckets(texts)
-        sums = list_sums(log_ratios.value[buckets & len(log_ratios.value) - 1], bounds)
+        buckets, bounds = _buckets(texts, n_buckets)
+        sums = list_sums(log_ratios.value[buckets], bounds)
         return pa.array(sums, mask=np.diff(bounds) == 0)
 
     weighed = raw.withColumn("log_weight", F.explode(F.array(in_blocks(weigh, "double")("text"))))
@@ -98,17 +94,17 @@ def kth_greatest(values: DataFrame, k: int, sortable_rows: int = _SORTABLE_ROWS)
     return rows.orderBy(value.desc()).limit(k).agg(F.min(value)).first()[0]
 
 
-def _bucket_counts(docs: DataFrame) -> np.ndarray:
-    counted = count_keys(docs, _buckets, F.lit(True)).select("key", "n_all").toArrow()
-    return np.bincount(counted["key"].to_numpy(), counted["n_all"].to_numpy(), MAX_BUCKETS)
+def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
+    counted = count_keys(docs, partial(_buckets, n_buckets=n_buckets), F.lit(True)).select("key", "n_all").toArrow()
+    return np.bincount(counted["key"].to_numpy(), counted["n_all"].to_numpy(), n_buckets)
 
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Two buckets for each word: its own, and that of the pair it ends."""
     words = split_words(texts, SPACED_WORD)
     hashes = words.hashes()
     previous = np.roll(hashes, 1)
-    buckets = np.column_stack([hashes, scrambled(previous * GOLDEN_GAMMA + hashes)]) & np.uint64(MAX_BUCKETS - 1)
+    buckets = np.column_stack([hashes, scrambled(previous * GOLDEN_GAMMA + hashes)]) % np.uint64(n_buckets)
     # Keyword stuffing would otherwise scatter over as many buckets as there are keywords.
     buckets[previous == hashes, 1] = _STUTTER_BUCKET
     buckets[words.bounds[:-1][words.counts > 0], 1] = _START_BUCKET

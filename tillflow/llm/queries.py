@@ -37,6 +37,8 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 SOURCE_WEIGHTS = (3, 1, 2)
+# The share of a raw corpus that importance resampling draws.
+KEPT_SHARE = 0.85
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,6 +143,12 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "log_weight", "gumbel_key", F.col("selected").alias("kept"))
 
 
+def selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resampling draws towards those labelled good, each with its `log_weight`."""
+    drawn = resample_towards_good(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return drawn.where("selected").drop("gumbel_key", "selected")
+
+
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 best collocations, with counts of the phrase (a), its parts (l, r) and all words (n)."""
     mined = mine_collocations(read_table(spark, data_dir, "documents"))
@@ -181,18 +189,14 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS), total_share=1.5, max_epochs=2)
 
 
-def resample_towards_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`resample` with the documents of `quality` 1 as the target.
+def resample_towards_good(docs: DataFrame, labels: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
+    """`resample` the `kept_share` of `docs`, rounded up, with the documents of `quality` 1 as the target.
 
-    It draws as many documents as the labels suggest are good: the good share of the labelled ones, times all. So a
-    corpus that is clean already, or has no labels, is kept whole. An id with several labels has its lowest.
+    An id with several labels has its lowest. Without any good document the draw is uniform.
     """
     graded = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    grades = materialize(docs.select("doc_id").join(graded, "doc_id", "left"))
-    is_good = F.col("quality") == 1
-    n_docs, n_labelled, n_good = grades.agg(F.count("*"), F.count("quality"), F.count_if(is_good)).first()
-    target = by_ids(docs, grades.where(is_good).select("doc_id"), "left_semi")
-    return resample(docs, target, k=round(n_docs * n_good / n_labelled) if n_labelled else n_docs)
+    target = by_ids(docs, materialize(graded.where(F.col("quality") == 1).select("doc_id")), "left_semi")
+    return resample(docs, target, k=math.ceil(kept_share * docs.count()))
 
 
 def _is_held_out(n_folds: int) -> Column:
