@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of
 from tillflow.llm import context_mixing
-from tillflow.llm.context_mixing import context_mixing_scores
+from tillflow.llm.context_mixing import MixerShape, context_mixing_scores
 from tillflow.llm.unigram import unigram_scores
 
 CORPUS = [prose(seed, 400) for seed in range(40)]
@@ -42,8 +42,8 @@ def test_grams_are_each_coded_byte_with_those_before_it():
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     grams, counts = np.unique(context_mixing._grams(pa.array(CORPUS), order=5)[0], return_counts=True)
-    model = context_mixing._ShardModel(5, {0: np.ones((8, 2), np.float32)}, len(grams))
-    for step in context_mixing._training_steps(grams, counts):
+    model = context_mixing._ShardModel(MixerShape(), {0: np.ones((8, 2), np.float32)})
+    for step in zip(np.array_split(grams, 20), np.array_split(counts, 20)):
         model.learn(*step)
     for context in (b" ther", b"ing. ", b"\xff\0q7z"):
         next_bytes = int.from_bytes(context) << 8 | np.arange(256)
@@ -60,11 +60,12 @@ def test_held_out_prose_costs_less_than_shuffled_or_foreign_text(spark):
     assert (scores[0]["n_bytes"], scores[3]["n_bytes"]) == (len(fresh) + 2, 1)
 
 
-def test_scores_ignore_held_out_rows_partitions_and_the_broadcast(spark):
-    training, shards = F.col("doc_id") < len(CORPUS), {"grams_per_shard": 1000}
-    alone = context_mixing_scores(documents(spark, CORPUS), training, **shards)
+def test_scores_ignore_held_out_rows_partitions_tasks_and_the_broadcast(spark, monkeypatch):
+    training = F.col("doc_id") < len(CORPUS)
+    alone = context_mixing_scores(documents(spark, CORPUS), training)
+    monkeypatch.setattr(context_mixing, "_GRAMS_PER_TASK", 1000)
     crowded = documents(spark, CORPUS + [prose(7, 3000, "de"), *ODD_TEXTS]).repartition(5)
-    among_others = context_mixing_scores(crowded, training, common_share=1e-4, **shards)
+    among_others = context_mixing_scores(crowded, training, common_share=1e-4)
     assert_same_rows(rows_of(among_others.where(training)), rows_of(alone))
 
 

@@ -4,21 +4,24 @@ A byte's prediction depends only on its gram: the byte and the few before it. So
 the mixer works on distinct grams and their counts, and a text's cost is the sum of its grams' costs.
 
 Grams are sharded by the three bytes before the predicted one. All contexts of three or more bytes then lie within one
-shard, which has its own hash tables, weights and refiner; the model grows by gaining shards. Shorter contexts are few
-enough to be counted in advance and shared.
+shard, which has its own hash tables, weights and refiner. Shorter contexts are few enough to be counted in advance and
+shared. Spark sorts each shard's grams into the order of training, so a task holds one shard's tables and no grams.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import bounds_of, ranges, scrambled
+from tillflow.functions.numbers import quotient
+from tillflow.llm.arrays import bounds_of, ranges
 from tillflow.llm.bit_mixer import (
     N_CONFIDENCES,
     BitPredictor,
@@ -29,7 +32,7 @@ from tillflow.llm.bit_mixer import (
     partial_bytes,
     squash,
 )
-from tillflow.llm.frames import workspace
+from tillflow.llm.frames import Batches, workspace
 from tillflow.llm.key_tables import COMMON_SHARE, count_keys, sum_over_keys
 from tillflow.llm.words import SPACE, SPACED_WORD, folded, joined_bytes
 
@@ -40,34 +43,38 @@ _SHARED_CONTEXTS = {0: 2**12, 1: 2**17, 2: 2**20 - 1}
 # A shard replays its training grams in this many passes, a share of each gram's occurrences in each.
 _PASSES = 4
 _GRAMS_PER_STEP = 512
-_GRAMS_PER_LOOKUP = 1 << 15
+_GRAMS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class MixerShape:
+    """A predictor for each context of up to `order` bytes, from 3 to 6, with `2 ** table_bits` slots in each shard."""
+
+    order: int = 5
+    n_shards: int = 256
+    table_bits: int = 20
 
 
 def context_mixing_scores(
-    docs: DataFrame,
-    training: Column,
-    order: int = 5,
-    grams_per_shard: int = 100_000,
-    common_share: float = COMMON_SHARE,
+    docs: DataFrame, training: Column, shape: MixerShape = MixerShape(), common_share: float = COMMON_SHARE
 ) -> DataFrame:
     """Learn from the rows of `docs` where `training` is true, and score every row. No other row affects the model.
 
     What is coded is a text's words, with A-Z lower-cased and a space after each, and then an end byte; a null or empty
-    text is only that. There is one predictor for each context length up to `order` bytes, which is from 3 to 6.
-    Without training text every byte costs 8 bits.
+    text is only that, and one of any length is coded whole. Without training text every byte costs 8 bits.
 
-    Returns for each row, repeated ones too, `doc_id`, `n_bytes` coded, `bits` and `bits_per_byte`. The result doesn't
-    depend on how the rows are partitioned.
+    Returns for each row, repeated ones too, `doc_id`, `n_bytes` coded, `bits` and `bits_per_byte`; so an empty table
+    gives none. Other columns aren't read. Neither the data's size nor its partitioning changes the model's `shape`.
     """
-    if not _SHARD_ORDER <= order <= 6:
+    if not _SHARD_ORDER <= shape.order <= 6:
         raise ValueError("order must be from 3 to 6")
 
     def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _grams(texts, order)
+        return _grams(texts, shape.order)
 
     with workspace(docs.sparkSession) as stage:
         counts = stage(count_keys(docs, grams_of, training))
-        costs = stage(_gram_costs(counts, order, grams_per_shard))
+        costs = stage(_gram_costs(counts, shape))
         sums = sum_over_keys(docs, grams_of, costs, stage, common_share)
     n_bytes = F.col("n_keys")
     return sums.select("doc_id", n_bytes.alias("n_bytes"), "bits", (F.col("bits") / n_bytes).alias("bits_per_byte"))
@@ -90,57 +97,83 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return eight_bytes[ranges(starts - 7, lengths + 1)].astype(np.int64) & (1 << 8 * order + 8) - 1, bounds
 
 
-def _gram_costs(counts: DataFrame, order: int, grams_per_shard: int) -> DataFrame:
+def _gram_costs(counts: DataFrame, shape: MixerShape) -> DataFrame:
     """Each gram's `key` and `n_all`, with the `bits` that the trained model takes to code its byte."""
-    trained = counts.where(F.col("n_train") > 0)
-    n_shards = max(math.ceil(trained.count() / grams_per_shard), 1)
-    shared = counts.sparkSession.sparkContext.broadcast(_shared_counts(trained))
-
-    def code_shard(shard: pa.Table) -> pa.Table:
-        grams, n_train = shard["key"].to_numpy(), shard["n_train"].to_numpy()
-        model = _ShardModel(order, shared.value, np.count_nonzero(n_train))
-        for step in _training_steps(grams, n_train):
-            model.learn(*step)
-        bits = [model.cost(grams[at : at + _GRAMS_PER_LOOKUP]) for at in range(0, len(grams), _GRAMS_PER_LOOKUP)]
-        return pa.table({"key": grams, "n_all": shard["n_all"], "bits": np.concatenate(bits)})
+    shared = counts.sparkSession.sparkContext.broadcast(_shared_counts(counts.where(F.col("n_train") > 0)))
+
+    def code(batches: Batches) -> Batches:
+        for _, runs in groupby(_runs(batches), lambda run: run[0, 0]):
+            model = _ShardModel(shape, shared.value)
+            for _, passes, grams, repeats in runs:
+                if passes[0] == _PASSES:
+                    yield pa.record_batch({"key": grams, "n_all": repeats, "bits": model.cost(grams)})
+                    continue
+                for start in range(0, len(grams), _GRAMS_PER_STEP):
+                    model.learn(grams[start : start + _GRAMS_PER_STEP], repeats[start : start + _GRAMS_PER_STEP])
 
     context = F.shiftright("key", 8).bitwiseAND((1 << 8 * _SHARD_ORDER) - 1)
-    sharded = counts.withColumn("shard", F.pmod(F.xxhash64(context), F.lit(n_shards)))
+    sharded = counts.withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shape.n_shards)))
     # A fixed number of tasks, since adaptive execution would merge shards by their bytes, which are few.
-    sharded = sharded.repartition(n_shards, "shard")
-    return sharded.groupBy("shard").applyInArrow(code_shard, "key bigint, n_all bigint, bits double")
+    n_tasks = min(counts.count() // _GRAMS_PER_TASK + 1, shape.n_shards)
+    return _schedule(sharded.repartition(n_tasks, "shard")).mapInArrow(code, "key bigint, n_all bigint, bits double")
+
+
+def _schedule(sharded: DataFrame) -> DataFrame:
+    """Each shard's passes in order: shuffled shares of the training occurrences, and last all grams, to be scored."""
+    number, phase = F.col("pass"), F.pmod(F.xxhash64("key"), F.lit(_PASSES))
+    before, after = (quotient(F.col("n_train") * done + phase, _PASSES) for done in (number, number + 1))
+    return (
+        sharded.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(_PASSES))))
+        .select("shard", "pass", "key", F.when(number < _PASSES, after - before).otherwise(F.col("n_all")).alias("n"))
+        .where(F.col("n") > 0)
+        .sortWithinPartitions("shard", "pass", F.xxhash64(F.col("key") * _PASSES + number))
+    )
+
+
+def _runs(batches: Batches) -> Iterator[np.ndarray]:
+    """The columns of the schedule, in runs of one shard and pass that are cut only between steps."""
+    rest = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([rest, [column.to_numpy() for column in batch.columns]], axis=1)
+        edges = np.flatnonzero(np.diff(rows[:2]).any(axis=0)) + 1
+        n_waiting = (rows.shape[1] - edges.max(initial=0)) % _GRAMS_PER_STEP
+        *runs, rest = np.split(rows, [*edges, rows.shape[1] - n_waiting], axis=1)
+        yield from (run for run in runs if run.size)
+    if rest.size:
+        yield rest
 
 
 def _shared_counts(trained: DataFrame) -> dict[int, np.ndarray]:
-    """The tables of the short contexts, from the counts of three-byte grams, of which there are at most 2^24."""
+    """The tables of the short contexts. Spark fills them, so what is collected is no larger than they are."""
+
+    def predictors() -> list[BitPredictor]:
+        return [BitPredictor.empty(order, n_contexts) for order, n_contexts in _SHARED_CONTEXTS.items()]
+
+    def fill(batches: Batches) -> Batches:
+        tables = [(predictor, np.zeros(predictor.counts.size, np.int64)) for predictor in predictors()]
+        for batch in batches:
+            grams, repeats = batch["key"].to_numpy(), np.repeat(batch["n"].to_numpy(), 8)
+            for predictor, table in tables:
+                np.add.at(table, predictor.slots(grams) * 2 + bits_of(grams), repeats)
+        for predictor, table in tables:
+            cells = np.flatnonzero(table)
+            yield pa.record_batch({"length": np.full(len(cells), predictor.order), "cell": cells, "n": table[cells]})
+
     short = trained.groupBy(F.col("key").bitwiseAND((1 << 8 * _SHARD_ORDER) - 1).alias("key"))
-    counted = short.agg(F.sum("n_train").alias("n")).toArrow().sort_by("key")
-    predictors = [BitPredictor.empty(order, n_contexts) for order, n_contexts in _SHARED_CONTEXTS.items()]
-    for batch in counted.to_batches(_GRAMS_PER_LOOKUP):
-        grams, repeats = batch["key"].to_numpy(), np.repeat(batch["n"].to_numpy(), 8)
-        for predictor in predictors:
-            predictor.update(predictor.slots(grams), bits_of(grams), repeats)
-    return {predictor.order: predictor.counts for predictor in predictors}
-
-
-def _training_steps(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The training occurrences as a shuffled stream of small batches: grams, and how often each comes in its batch."""
-    phase = (scrambled(grams) % np.uint64(_PASSES)).astype(np.int64)
-    for number in range(_PASSES):
-        repeats = (counts * (number + 1) + phase) // _PASSES - (counts * number + phase) // _PASSES
-        due = np.flatnonzero(repeats)
-        due = due[np.argsort(scrambled(grams[due] * _PASSES + number))]
-        for start in range(0, len(due), _GRAMS_PER_STEP):
-            step = due[start : start + _GRAMS_PER_STEP]
-            yield grams[step], repeats[step]
+    filled = short.agg(F.sum("n_train").alias("n")).mapInArrow(fill, "length bigint, cell bigint, n bigint")
+    length, cell, n = (column.to_numpy() for column in filled.groupBy("length", "cell").sum("n").toArrow().columns)
+    shared = {predictor.order: predictor.counts for predictor in predictors()}
+    for order, counts in shared.items():
+        counts.reshape(-1)[cell[length == order]] = n[length == order]
+    return shared
 
 
 class _ShardModel:
     """Predicts each batch of grams from what came before it, and only then learns from it."""
 
-    def __init__(self, order: int, shared_counts: dict[int, np.ndarray], n_grams: int):
-        self._order = order
-        self._own = [BitPredictor.empty(length, 8 * n_grams + 1024) for length in range(_SHARD_ORDER, order + 1)]
+    def __init__(self, shape: MixerShape, shared_counts: dict[int, np.ndarray]):
+        self._order = order = shape.order
+        self._own = [BitPredictor.empty(length, 2**shape.table_bits - 1) for length in range(_SHARD_ORDER, order + 1)]
         self._predictors = [BitPredictor(length, counts) for length, counts in shared_counts.items()] + self._own
         self._mixer = GatedMixer((order + 1) * N_CONFIDENCES**2, len(self._predictors))
         self._refiner = Refiner(256)
