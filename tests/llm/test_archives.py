@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillflow.llm.arc import convert_to_warc, read_arc
+from tillflow.llm.page_archives import convert_crawl
 from tillflow.llm.warc import read_warc
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -96,6 +97,41 @@ def test_damage_is_reported_and_the_sound_records_survive(spark, tmp_path):
     assert sorted(row["payload"] for row in records) == [bytes([n]) for n in range(4)]
 
 
+@pytest.mark.parametrize("place", [0, 20, -6], ids=["magic", "data", "checksum"])
+def test_a_broken_member_costs_one_record(spark, tmp_path, place):
+    records = [description(2), *(record(f"http://{n}.example/", HTTP + bytes([n]), version=2) for n in range(100))]
+    members = [bytearray(gzip.compress(own)) for own in records]
+    for broken in (0, 4):
+        members[broken][place] ^= 0xFF
+    damage, converted = convert(spark, tmp_path, {"one.arc.gz": b"".join(members)})
+    assert damage == [("broken compression",)] * 2
+    assert [row["target_uri"] for row in converted] == [f"http://{n}.example/" for n in range(100) if n != 3]
+
+
+def test_a_very_long_header_line_is_read_whole(spark, tmp_path):
+    url = f"http://a.example/{'x' * 3_000_000}/tail"
+    damage, [converted] = convert(spark, tmp_path, {"long.arc": record(url, HTTP)})
+    assert damage == [] and converted["target_uri"] == url
+
+
+@pytest.mark.parametrize("n_pages", [0, 300])
+def test_each_page_of_a_crawl_revisits_the_largest_id_with_its_payload(spark, tmp_path, n_pages):
+    rng = random.Random(0)
+    payloads = [b"", DECOY, BINARY, b"X-Page-Id: 77" * 20_000, *(bytes([n]) for n in range(80))]
+    pages = [(rng.choice([None, 2**62, *range(-20, 20)]), rng.choice(payloads)) for _ in range(n_pages)]
+    (tmp_path / "arc").mkdir()
+    with (tmp_path / "arc" / "crawl.arc").open("wb") as file:
+        for page_id, payload in pages:
+            headers = f"HTTP/1.1 200 OK\r\nX-Page-Id: {page_id}\r\n\r\n"
+            file.write(record("http://a.example/", headers.encode() + payload))
+    expected = []
+    for payload in {payload for _, payload in pages}:
+        largest, *others = sorted((n for n, own in pages if own == payload), key=lambda n: (n is None, -(n or 0)))
+        facts = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected += [(largest, *facts, "response", None), *((n, *facts, "revisit", largest) for n in others)]
+    assert rows_of(convert_crawl(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))) == sorted(expected, key=repr)
+
+
 def test_a_record_larger_than_one_member_survives(spark, tmp_path):
     payload = random.Random(0).randbytes(1000) * 18_000
     _, [converted] = convert(spark, tmp_path, {"big.arc": record("http://a.example/", HTTP + payload)})

@@ -15,7 +15,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.archive_files import read_exactly, scan_archives, sha1_base32, split_http
+from tillflow.llm.archive_files import lines_of, read_exactly, scan_archives, sha1_base32, split_http
 from tillflow.llm.frames import broadcast_if_few, workspace
 from tillflow.llm.warc import HTTP_RESPONSE, write_warc
 from tillflow.operators.joins import join_to_one
@@ -27,7 +27,6 @@ _HEADER_LINES = {
     1: re.compile(_START + rb" (?P<length>\d{1,18})\r?\n"),
     2: re.compile(_START + rb" (?:\d+|-) \S+ \S+ (?:\d+|-) \S+ (?P<length>\d{1,18})\r?\n"),
 }
-_MAX_LINE_BYTES = 1 << 20
 _COLUMNS = (
     "offset bigint, arc_version int, record_type string, record_id string, date string, target_uri string, "
     "ip_address string, content_type string, payload_digest string, payload_bytes bigint, http_headers binary"
@@ -44,7 +43,8 @@ def read_arc(spark: SparkSession, path: str, with_payload: bool = True) -> DataF
     SHA-1 of what follows any HTTP headers.
 
     Damage gives a row with a `problem`: `bad header` for a stretch of lines that are none, after which reading goes
-    on, and `cut off` for a record that declares more bytes than are left. Empty files and folders give no rows.
+    on, `cut off` for a record that declares more bytes than are left, and `broken compression`. Header lines and
+    records of any length are read whole. Empty files and folders give no rows.
     """
     return scan_archives(spark, path, _parse_arc, _COLUMNS + ", payload binary" * with_payload)
 
@@ -90,14 +90,14 @@ def _revisits(index: DataFrame, min_bytes: int, stage: Stage) -> DataFrame:
     return repeats.where(F.col("record_id") != F.col("refers_to")).drop("payload_digest")
 
 
-def _parse_arc(name: str, stream: BinaryIO) -> Iterator[dict]:
-    version, end, is_lost = 1, 0, False
-    while line := stream.readline(_MAX_LINE_BYTES):
+def _parse_arc(name: str, stretches: Iterable[BinaryIO]) -> Iterator[dict]:
+    version, end, is_lost = None, 0, False
+    for stream, line in lines_of(stretches):
         offset, end = end, end + len(line)
         if not line.strip():
             continue
         describes_file = line.startswith(b"filedesc:")
-        header = _header(line, _HEADER_LINES if describes_file else [version])
+        header = _header(line, [2, 1] if describes_file or version is None else [version])
         if not header:
             if not is_lost:
                 yield {"offset": offset, "problem": "bad header"}
@@ -107,17 +107,19 @@ def _parse_arc(name: str, stream: BinaryIO) -> Iterator[dict]:
         end += len(content)
         if len(content) < header["length"]:
             yield {"offset": offset, "problem": "cut off"}
-            return
-        if describes_file:
-            version = 2 if content.startswith(b"2 ") else 1
+            continue
+        # If the file's description is lost, its first header line tells the version.
+        version = (2 if content.startswith(b"2 ") else 1) if describes_file else header["version"]
         record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}').urn}>"
         yield {"offset": offset, "arc_version": version, "record_id": record_id, **_equivalent(header, content)}
 
 
 def _header(line: bytes, versions: Iterable[int]) -> dict | None:
     """The fields of a header line of one of the `versions`, with the date as WARC writes it; None if it isn't one."""
-    match = next(filter(None, (_HEADER_LINES[version].fullmatch(line) for version in versions)), None)
-    if not match:
+    for version in versions:
+        if match := _HEADER_LINES[version].fullmatch(line):
+            break
+    else:
         return None
     fields = {field: value.decode(errors="replace") for field, value in match.groupdict().items()}
     digits = fields["date"].ljust(14, "0")
@@ -125,7 +127,7 @@ def _header(line: bytes, versions: Iterable[int]) -> dict | None:
         date = datetime.fromisoformat(f"{digits[:8]}T{digits[8:]}")
     except ValueError:
         return None
-    return {**fields, "date": f"{date.isoformat()}Z", "length": int(fields["length"])}
+    return {**fields, "date": f"{date.isoformat()}Z", "length": int(fields["length"]), "version": version}
 
 
 def _equivalent(header: dict, content: bytes) -> dict:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from tillflow.sources.files import Folder, draft_name
 
-# From a file's path and its uncompressed bytes to its records.
-Parser = Callable[[str, BinaryIO], Iterator[dict]]
+# From a file's path, and the stretches of its uncompressed bytes between any damage, to its records.
+Parser = Callable[[str, Iterable[BinaryIO]], Iterator[dict]]
 
 _BATCH_BYTES = 4 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_PACKED_STEP_BYTES = 1 << 13
 _MAX_MEMBER_BYTES = (1 << 24) - 1
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
@@ -40,6 +42,11 @@ def split_http(message: bytes) -> tuple[bytes, bytes]:
     return message[:end], message[end:]
 
 
+def lines_of(stretches: Iterable[BinaryIO]) -> Iterator[tuple[BinaryIO, bytes]]:
+    """Each next line, with the stream from which what follows it can be read."""
+    return ((stream, line) for stream in stretches for line in iter(stream.readline, b""))
+
+
 def read_exactly(stream: BinaryIO, length: int) -> bytes:
     """`length` bytes, or as many as are left. A false length reserves no memory."""
     parts = []
@@ -52,8 +59,8 @@ def read_exactly(stream: BinaryIO, length: int) -> bytes:
 def scan_archives(spark: SparkSession, path: str, parser: Parser, columns: str) -> DataFrame:
     """The records of the files at `path`, with those of their fields that `columns` declares, and `file` and `problem`.
 
-    A task holds one file as stored, and unpacks it record by record. Broken compression ends a file with a row that
-    has only a `problem`.
+    A task holds one file as stored, and unpacks it record by record. A run of broken gzip members gives a row that has
+    only a `problem`, and reading goes on at the next sound one.
     """
     schema = StructType.fromDDL(f"file string, {columns}, problem string")
     arrow_schema = to_arrow_schema(schema)
@@ -68,12 +75,50 @@ def scan_archives(spark: SparkSession, path: str, parser: Parser, columns: str)
 
 
 def _records(name: str, content: bytes, parser: Parser) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    try:
-        for record in parser(name, gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream):
-            yield {**record, "file": name}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"file": name, "problem": "broken compression"}
+    damage = []
+
+    def sound_stretches() -> Iterator[BinaryIO]:
+        for is_broken, pieces in groupby(_unpacked(content), lambda piece: piece is None):
+            if is_broken:
+                damage.append({"problem": "broken compression"})
+            else:
+                yield io.BufferedReader(_Joined(pieces))
+
+    is_packed = content.startswith(_GZIP_MAGIC) or name.endswith(".gz") and _GZIP_MAGIC in content
+    for records in (parser(name, sound_stretches() if is_packed else [io.BytesIO(content)]), damage):
+        yield from ({**record, "file": name} for record in records)
+
+
+def _unpacked(content: bytes) -> Iterator[bytes | None]:
+    """The bytes of each gzip member, or None for a broken one. Only a huge member gives any before it is checked."""
+    packed, start = memoryview(content), 0
+    while 0 <= start < len(content):
+        unpacker, held, end = zlib.decompressobj(wbits=31), bytearray(), start
+        with suppress(zlib.error):
+            while not unpacker.eof and end < len(content):
+                if len(held) > _MAX_MEMBER_BYTES:
+                    yield bytes(held[:-_BATCH_BYTES])
+                    del held[:-_BATCH_BYTES]
+                held += unpacker.decompress(packed[end : end + _PACKED_STEP_BYTES])
+                end = min(end + _PACKED_STEP_BYTES, len(content))
+        yield bytes(held) if unpacker.eof else None
+        start = end - len(unpacker.unused_data) if unpacker.eof else content.find(_GZIP_MAGIC, start + 1)
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
 
 
 def _in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.llm.archive_files import read_exactly, scan_archives, sha1_base32, split_http, write_archives
+from tillflow.llm.archive_files import lines_of, read_exactly, scan_archives, sha1_base32, split_http, write_archives
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,7 +43,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
 
     `payload_bytes` counts what is stored, which is nothing for a revisit. `payload_digest` is computed from the
     payload, except that a revisit's is the declared one. `problem` is null, or says that a record is cut off or
-    differs from its declared digest, or that the rest of its file isn't WARC. Empty files and folders give no rows.
+    differs from its declared digest, or that a stretch of lines isn't WARC. Empty files and folders give no rows.
     """
     columns = f"{_COLUMNS}, payload_digest string, payload_bytes bigint, http_headers binary"
     return scan_archives(spark, path, _parse_warc, columns + ", payload binary" * with_payload)
@@ -66,16 +66,19 @@ def _on_one_line(value: str) -> str:
     return value.replace("\r", "%0D").replace("\n", "%0A")
 
 
-def _parse_warc(name: str, stream: BinaryIO) -> Iterator[dict]:
-    while line := stream.readline():
+def _parse_warc(name: str, stretches: Iterable[BinaryIO]) -> Iterator[dict]:
+    is_lost = False
+    for stream, line in lines_of(stretches):
         if not line.strip():
             continue
         headers = _read_headers(stream) if line.startswith(b"WARC/") else {}
         length = headers.get("content-length", "")
         if not (length.isascii() and length.isdigit()):
-            yield {"problem": "not a WARC record"}
-            return
-        block = read_exactly(stream, int(length))
+            if not is_lost:
+                yield {"problem": "not a WARC record"}
+            is_lost = True
+            continue
+        block, is_lost = read_exactly(stream, int(length)), False
         record = {column: headers.get(header.lower()) for column, header in _HEADERS.items()}
         is_http = (record["content_type"] or "").startswith("application/http")
         http_headers, payload = split_http(block) if is_http else (b"", block)
