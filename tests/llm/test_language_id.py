@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import DOCUMENTS, SYLLABLES, by_id, documents, frame, prose
 from tests.support import rows_of
+from tillflow.llm import crf as crf_module
 from tillflow.llm.arrays import bounds_of
-from tillflow.llm.crf import ChainCRF
-from tillflow.llm.language_id import UNDETERMINED, fit_tagger, tag_languages
+from tillflow.llm.crf import ChainCRF, Features, fit_crf
+from tillflow.llm.language_id import N_FEATURES, UNDETERMINED, LanguageTagger, fit_tagger, tag_languages
 from tillflow.llm.queries import document_languages, read_table
 
 
@@ -27,7 +28,9 @@ def tagger(labelled):
     return fit_tagger(labelled, sample_bytes=30_000)
 
 
-def test_expectations_equal_summing_over_all_labellings():
+@pytest.mark.parametrize("chunk_words", [1, 2, 1024])
+def test_expectations_equal_summing_over_all_labellings(monkeypatch, chunk_words):
+    monkeypatch.setattr(crf_module, "_CHUNK_WORDS", chunk_words)
     rng = np.random.default_rng(0)
     bounds = bounds_of(np.array([2, 0, 5, 1, 5, 3]))
     scores, crf = rng.normal(size=(bounds[-1], 3)), ChainCRF(np.zeros((3, 1)), rng.normal(size=(3, 3)))
@@ -44,6 +47,17 @@ def test_expectations_equal_summing_over_all_labellings():
     assert np.allclose(crf.marginals(scores, bounds), marginals)
 
 
+def test_training_takes_in_every_word_of_a_large_sample():
+    words = np.arange(500_000)
+    crf = fit_crf(Features(words, np.arange(len(words) + 1)), words, words // 7 % 2, (2, len(words)))
+    assert crf.weights.any(axis=0).all()
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    blank = LanguageTagger(["de", "en"], [], ChainCRF(np.zeros((2, N_FEATURES)), np.zeros((2, 2))))
+    assert rows_of(tag_languages(documents(spark, ["a b"]), blank).select("lang_pred", "score")) == [("de", 0.5)]
+
+
 def test_held_out_documents_get_their_language(spark, small_dir):
     judged = document_languages(spark, small_dir).join(read_table(spark, small_dir, "documents"), "doc_id")
     assert judged.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98

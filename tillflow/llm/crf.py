@@ -10,6 +10,10 @@ from tillflow.llm.arrays import bounds_of, list_sums, owners, ranges
 
 # No label falls further behind the best than this at one word, so that no product of scores underflows.
 _LOWEST_SCORE = -30.0
+# A longer sequence is cut into chunks that are worked on side by side.
+_CHUNK_WORDS = 1024
+# With more labels than this, multiplying a chunk's matrices costs more than the steps that it saves.
+_MAX_CHUNKED_LABELS = 32
 
 
 @dataclass(frozen=True)
@@ -49,25 +53,72 @@ class ChainCRF:
         return _normalised(forward * backward), (before / totals).T @ ahead * moves
 
     def _forward_backward(self, potentials: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The scaled forward and backward messages of each word.
-
-        Words are laid out by their place in the sequence, longest sequence first, so one step serves all sequences.
-        """
-        lengths = np.diff(bounds)
-        rank = np.argsort(np.argsort(-lengths, kind="stable"))
-        places = ranges(np.zeros_like(lengths), lengths)
-        steps = bounds_of(np.bincount(places))
-        layout = steps[places] + np.repeat(rank, lengths)
-        packed, moves = np.empty_like(potentials), np.exp(self.transitions)
-        packed[layout] = potentials
-
-        forward, backward = _normalised(packed), np.ones_like(packed)
-        links = list(zip(steps[:-2].tolist(), steps[1:-1].tolist(), steps[2:].tolist()))
-        for previous, start, end in links:
-            forward[start:end] = _normalised(forward[previous : previous + end - start] @ moves * packed[start:end])
-        for previous, start, end in reversed(links):
-            backward[previous : previous + end - start] = _normalised(packed[start:end] * backward[start:end] @ moves.T)
-        return forward[layout], backward[layout]
+        """The scaled forward and backward messages of each word. One step serves all chunks of all sequences."""
+        lengths, moves = np.diff(bounds), np.exp(self.transitions)
+        chunk_words = _CHUNK_WORDS if len(moves) <= _MAX_CHUNKED_LABELS else len(potentials) + 1
+        n_chunks = -(-lengths // chunk_words)
+        starts = np.repeat(bounds[:-1], n_chunks) + ranges(np.zeros_like(n_chunks), n_chunks) * chunk_words
+        sizes = np.diff(starts, append=bounds[-1])
+
+        layout = _Layout(sizes)
+        packed = layout.packed(potentials)
+        forward, backward = packed.copy(), np.ones_like(packed)
+        if (is_cut := np.repeat(n_chunks > 1, n_chunks)).any():
+            starts, sizes, n_chunks = starts[is_cut], sizes[is_cut], n_chunks[n_chunks > 1]
+            transfers = _transfer_matrices(potentials[ranges(starts, sizes)], sizes, moves)
+            entering, leaving = _chunk_messages(transfers, n_chunks, moves)
+            forward[layout.places[starts]] *= entering
+            backward[layout.places[starts + sizes - 1]] = leaving
+        forward = _normalised(forward)
+        for earlier, later in layout.links:
+            forward[later] = _normalised(forward[earlier] @ moves * packed[later])
+        for earlier, later in reversed(layout.links):
+            backward[earlier] = _normalised(packed[later] * backward[later] @ moves.T)
+        return forward[layout.places], backward[layout.places]
+
+
+class _Layout:
+    """Lays the items of sequences out by their place, longest sequence first.
+
+    Each of `links` is a pair of slices: the items at one place that have a successor, and those successors.
+    """
+
+    def __init__(self, lengths: np.ndarray):
+        self.rank = np.argsort(np.argsort(-lengths, kind="stable"))
+        within = ranges(np.zeros_like(lengths), lengths)
+        steps = bounds_of(np.bincount(within))
+        self.places = steps[within] + np.repeat(self.rank, lengths)
+        edges = zip(steps[:-2].tolist(), steps[1:-1].tolist(), steps[2:].tolist())
+        self.links = [(slice(previous, previous + end - start), slice(start, end)) for previous, start, end in edges]
+
+    def packed(self, items: np.ndarray) -> np.ndarray:
+        packed = np.empty_like(items)
+        packed[self.places] = items
+        return packed
+
+
+def _transfer_matrices(potentials: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each chunk, the scaled weight of all its paths from each first label to each last one."""
+    layout, n_labels = _Layout(sizes), len(moves)
+    packed = layout.packed(potentials)[:, None, :]
+    products = packed[: len(sizes)] * np.eye(n_labels)
+    for _, later in layout.links:
+        n_going = later.stop - later.start
+        longer = (products[:n_going].reshape(-1, n_labels) @ moves).reshape(n_going, n_labels, -1) * packed[later]
+        products[:n_going] = longer / longer.sum(axis=(1, 2), keepdims=True)
+    return products[layout.rank]
+
+
+def _chunk_messages(transfers: np.ndarray, n_chunks: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chunk, what the words before it say about its first label, and those after it about its last."""
+    layout = _Layout(n_chunks)
+    packed = layout.packed(transfers)
+    entering, leaving = np.ones(packed.shape[:2]), np.ones(packed.shape[:2])
+    for earlier, later in layout.links:
+        entering[later] = _normalised(np.einsum("ci,cij->cj", entering[earlier], packed[earlier]) @ moves)
+    for earlier, later in reversed(layout.links):
+        leaving[earlier] = _normalised(np.einsum("cij,cj->ci", packed[later], leaving[later]) @ moves.T)
+    return entering[layout.places], leaving[layout.places]
 
 
 def fit_crf(
@@ -75,22 +126,26 @@ def fit_crf(
     words: np.ndarray,
     labels: np.ndarray,
     shape: tuple[int, int],
-    steps: int = 120,
+    passes: int = 1,
+    min_steps: int = 120,
     sequence_length: int = 64,
     sequences_per_step: int = 48,
     rate: float = 0.1,
 ) -> ChainCRF:
-    """Raise the likelihood of `labels` by AdaGrad, on random stretches of `words`, which are places in `features`.
+    """Raise the likelihood of `labels` by AdaGrad, on shuffled stretches of `words`, which are places in `features`.
 
-    `shape` is the number of labels and of features.
+    `shape` is the number of labels and of features. Each pass takes in every word once. There are `passes` of them,
+    and more while the optimizer has taken fewer than `min_steps`.
     """
     model = ChainCRF(np.zeros(shape, np.float32), np.zeros((shape[0], shape[0]), np.float32))
     weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
-    lengths = np.full(sequences_per_step, min(sequence_length, len(words)))
-    bounds, random = bounds_of(lengths), np.random.default_rng(0)
-    later = np.flatnonzero(np.diff(owners(bounds)) == 0) + 1
-    for _ in range(steps):
-        places = ranges(random.integers(len(words), size=sequences_per_step), lengths) % len(words)
+    stretches, random = np.arange(0, len(words), sequence_length), np.random.default_rng(0)
+    steps_per_pass = -(-len(stretches) // sequences_per_step)
+    shuffles = (random.permutation(stretches) for _ in range(max(passes, -(-min_steps // steps_per_pass))))
+    for starts in (step for shuffled in shuffles for step in np.array_split(shuffled, steps_per_pass)):
+        lengths = np.minimum(sequence_length, len(words) - starts)
+        places, bounds = ranges(starts, lengths), bounds_of(lengths)
+        later = np.flatnonzero(np.diff(owners(bounds)) == 0) + 1
         active, truth = features.take(words[places]), np.eye(shape[0], dtype=np.float32)[labels[places]]
         marginals, expected_moves = model.expectations(model.scores(active), bounds)
         errors = (truth - marginals)[owners(active.bounds)]

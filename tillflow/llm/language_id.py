@@ -41,11 +41,15 @@ class LanguageTagger:
     crf: ChainCRF
 
 
-def fit_tagger(labelled: DataFrame, sample_bytes: int = 2 << 20, max_languages: int = 200) -> LanguageTagger:
+def fit_tagger(
+    labelled: DataFrame, sample_bytes: int = 2 << 20, passes: int = 2, max_languages: int = 200
+) -> LanguageTagger:
     """Learn from the `text` and `lang` of `labelled`. Rows with a null `lang` or no letter are passed over.
 
     Each language gives whole, distinct texts, chosen by their hash, until it has filled its even share of
     `sample_bytes`. So the sample doesn't depend on row order, and exceeds the bound by at most a text per language.
+    The CRF makes at least `passes` over all of it. More than `max_languages` are refused with an error, since the
+    model takes a megabyte for each.
     """
     sample = _sample(labelled, sample_bytes, max_languages).sort_by([("lang", "ascending"), ("text", "ascending")])
     encoded = sample["lang"].combine_chunks().dictionary_encode()
@@ -59,7 +63,7 @@ def fit_tagger(labelled: DataFrame, sample_bytes: int = 2 << 20, max_languages:
     lexicons = [distinct[counts >= _LEXICON_MIN_COUNT] for distinct, counts in counted]
     spliced = _spliced(len(labels))
     features = _features(words.vocabulary, lexicons)
-    crf = fit_crf(features, words.ids[spliced], labels[spliced], (len(languages), N_FEATURES))
+    crf = fit_crf(features, words.ids[spliced], labels[spliced], (len(languages), N_FEATURES), passes)
     return LanguageTagger(languages, lexicons, crf)
 
 
@@ -73,6 +77,7 @@ def tag_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     - `lang_spans`: the runs of words with one language, by UTF-8 byte from 0.
 
     A text that is null or has no letter, and any text if no language was learned, is `und` with score 0 and no spans.
+    An empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast((tagger.languages, tagger.lexicons, vars(tagger.crf)))
 
