@@ -55,7 +55,15 @@ def test_shards_and_benchmark_parts_change_nothing(spark, limits):
     items = [prose(seed, 40) for seed in range(5)]
     docs = documents(spark, [*ODD_TEXTS, *(f"{prose(9, 30)} {a} {b[50:]} end" for a in items for b in items)])
     benchmark = frame(spark, list(enumerate(items)), SCHEMAS["benchmark"])
-    assert rows_of(decontaminate(docs, benchmark, **limits)) == rows_of(decontaminate(docs, benchmark))
+    in_parts = decontaminate(docs, benchmark, **limits)
+    assert rows_of(in_parts) == rows_of(decontaminate(docs, benchmark))
+    assert in_parts.inputFiles() == []
+
+
+def test_windows_that_a_cut_forms_are_cut_too(spark):
+    benchmark = frame(spark, [(1, "a b c"), (2, "x y z")], SCHEMAS["benchmark"])
+    marked = decontaminate(documents(spark, ["Keep a x a b c y z b c this"]), benchmark, window=3)
+    assert rows_of(marked.select("n_hit", "item_ids", "clean_text")) == [(3, ("1",), "Keep  this")]
 
 
 def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark):

@@ -7,20 +7,19 @@ the documents, so they are never shuffled, however many of them share a passage.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import grouped, ranges, structs
 from tillflow.llm.fm_index import PADDING, FMIndex
-from tillflow.llm.frames import in_blocks, unused_name, with_fields
+from tillflow.llm.frames import in_blocks, with_fields
 from tillflow.llm.words import ALPHANUMERIC_WORD, BLOCK_BYTES, Words, places_in, split_words
-from tillflow.scratch import materialize
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start_byte: bigint, end_byte: bigint>>"
 _FINDINGS = f"struct<n_words: bigint, n_hit: bigint, spans: {_SPANS}, item_ids: array<string>, clean_text: string>"
@@ -49,23 +48,32 @@ def decontaminate(
 
     `benchmark` has `item_id` and `text`. An item with fewer words, but some, is one window. Words are runs of ASCII
     letters, digits and characters beyond ASCII, with A-Z lower-cased; null has none. The benchmark is broadcast in
-    parts of about `max_benchmark_bytes`, with one pass over the documents for each.
+    parts of about `max_benchmark_bytes`. A shard is indexed once, and a task holds one part at a time. A text of any
+    length lies whole in one shard. An empty table gives no rows, and an empty benchmark marks nothing.
 
     Adds these columns, in place of any with the same names; all rows and other columns stay, repeated rows too.
 
     - `n_words`, and `n_hit` of them marked.
     - `spans`: the merged runs of marked words, by word and by UTF-8 byte, both from 0.
     - `item_ids`: the distinct items found, as sorted text. An item with a null id marks words but isn't listed.
-    - `clean_text`: the text without the spans, and null for null.
+    - `clean_text`: the text without the spans, and null for null. Where the two sides of a cut make up another window,
+      that is cut too, until none is left.
     """
-    found = unused_name()
-    marked = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
-    for number, items in enumerate(_parts(benchmark, max_benchmark_bytes)):
-        marked = materialize(marked) if number else marked
-        windows = docs.sparkSession.sparkContext.broadcast(vars(_windows_of(items, window)))
-        marked = marked.withColumn(found, F.explode(F.array(_searched(F.col(found), windows, shard_bytes))))
-    complete = F.col(found).withField("clean_text", F.coalesce(F.col(found)["clean_text"], "text"))
-    return with_fields(marked, complete).drop(found)
+    context = docs.sparkSession.sparkContext
+    parts = [context.broadcast(vars(_windows_of(items, window))) for items in _parts(benchmark, max_benchmark_bytes)]
+
+    def all_windows() -> Iterator[_Windows]:
+        return (_Windows(**(part.value if len(parts) == 1 else _uncached(part))) for part in parts)
+
+    marked = with_fields(docs, in_blocks(lambda texts: _cleaned(texts, all_windows), _FINDINGS, shard_bytes)("text"))
+    item_ids = F.sort_array(F.array_compact(F.array_distinct("item_ids")))
+    return marked.withColumns({"item_ids": item_ids, "clean_text": F.coalesce("clean_text", "text")})
+
+
+def _uncached(part: Broadcast) -> dict:
+    """A broadcast's value, read from the executor's disk. `value` would keep it in the worker's memory for good."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
@@ -88,27 +96,30 @@ def _windows_of(items: pa.Table, window: int) -> _Windows:
     return _Windows(words.vocabulary, distinct, items["item_id"].combine_chunks().take(item[by_kind]), item_bounds)
 
 
-def _searched(earlier: Column, windows: Broadcast, shard_bytes: int) -> Column:
-    """The findings of one more part of the benchmark, merged with the `earlier` ones."""
-
-    def search(texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
-        return _search_shard(texts, earlier_spans, _Windows(**windows.value))
+def _cleaned(texts: pa.Array, all_windows: Callable[[], Iterable[_Windows]]) -> pa.Array:
+    """The findings in a shard. The texts that were cut are searched again, as a smaller shard, until they are clean."""
+    findings = _search_shard(texts, all_windows())
+    left = findings.pop("clean_text")
+    changed = [row for row, text in enumerate(left) if text]
+    while changed:
+        again = _search_shard(pa.array([left[row] for row in changed]), all_windows())["clean_text"]
+        for row, text in zip(changed, again):
+            left[row] = left[row] if text is None else text
+        changed = [row for row, text in zip(changed, again) if text]
+    return structs(**findings, clean_text=pa.array(left, pa.binary()).view(pa.string()))
 
-    new = in_blocks(search, _FINDINGS, shard_bytes)("text", earlier["spans"])
-    item_ids = F.array_union(new["item_ids"], F.coalesce(earlier["item_ids"], F.array()))
-    return new.withField("item_ids", F.sort_array(F.array_compact(item_ids)))
 
-
-def _search_shard(texts: pa.Array, earlier_spans: pa.ListArray, windows: _Windows) -> pa.Array:
+def _search_shard(texts: pa.Array, parts: Iterable[_Windows]) -> dict:
     words = split_words(texts, ALPHANUMERIC_WORD)
-    window, starts = _occurrences(words, windows)
-    ends = starts + (windows.words != PADDING).sum(axis=1)[window]
-
-    earlier = earlier_spans.flatten()
-    earlier_starts = words.bounds[earlier_spans.value_parent_indices().to_numpy()]
-    earlier_starts += earlier.field("first_word").to_numpy()
-    earlier_ends = earlier_starts + earlier.field("n_words").to_numpy()
-    first, end = _merged(words, np.append(starts, earlier_starts), np.append(ends, earlier_ends))
+    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
+    first = end = np.zeros(0, np.int64)
+    found = []
+    for windows in parts:
+        window, starts = _occurrences(index, words, windows)
+        ends = starts + (windows.words[window] != PADDING).sum(axis=1)
+        first, end = _merged(words, np.append(first, starts), np.append(end, ends))
+        found.append(_items_found(words.text_of(starts), window, windows))
+    items = pa.concat_tables(found).sort_by("doc")
 
     doc = words.text_of(first)
     start_byte, end_byte = words.starts[first], words.ends[end - 1]
@@ -118,18 +129,17 @@ def _search_shard(texts: pa.Array, earlier_spans: pa.ListArray, windows: _Window
         start_byte=start_byte - words.text_starts[doc],
         end_byte=end_byte - words.text_starts[doc],
     )
-    return structs(
-        n_words=words.counts,
-        n_hit=np.bincount(doc, end - first, len(texts)).astype(np.int64),
-        spans=grouped(spans, doc, len(texts)),
-        item_ids=_items_found(words.text_of(starts), window, windows, len(texts)),
-        clean_text=_without_spans(words, doc, start_byte, end_byte),
-    )
+    return {
+        "n_words": words.counts,
+        "n_hit": np.bincount(doc, end - first, len(texts)).astype(np.int64),
+        "spans": grouped(spans, doc, len(texts)),
+        "item_ids": grouped(items["item_id"].combine_chunks(), items["doc"].to_numpy(), len(texts)),
+        "clean_text": _without_spans(words, doc, start_byte, end_byte),
+    }
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(index: FMIndex, words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
     """Each occurrence in the shard, as its window and the place of its first word."""
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
     in_shard = places_in(words.vocabulary, windows.vocabulary)
     symbols = np.append(np.where(in_shard < 0, 0, in_shard + _FIRST_WORD), PADDING)
     window, starts = index.locate(symbols[windows.words])
@@ -147,14 +157,14 @@ def _merged(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndar
     return starts[np.append(True, breaks)], reached[np.append(breaks, True)]
 
 
-def _items_found(doc: np.ndarray, window: np.ndarray, windows: _Windows, n_docs: int) -> pa.Array:
+def _items_found(doc: np.ndarray, window: np.ndarray, windows: _Windows) -> pa.Table:
     doc, window = np.divmod(np.unique(doc * len(windows.words) + window), max(len(windows.words), 1))
     n_items = np.diff(windows.item_bounds)[window]
     item_ids = windows.item_ids.take(ranges(windows.item_bounds[window], n_items))
-    return grouped(item_ids, np.repeat(doc, n_items), n_docs)
+    return pa.table({"doc": np.repeat(doc, n_items), "item_id": item_ids})
 
 
-def _without_spans(words: Words, doc: np.ndarray, start_byte: np.ndarray, end_byte: np.ndarray) -> pa.Array:
+def _without_spans(words: Words, doc: np.ndarray, start_byte: np.ndarray, end_byte: np.ndarray) -> list[bytes | None]:
     """What is left of each document that has spans. The others are null, so that their texts needn't be sent back."""
     left = [None] * len(words.counts)
     for number in np.unique(doc):
@@ -162,4 +172,4 @@ def _without_spans(words: Words, doc: np.ndarray, start_byte: np.ndarray, end_by
         starts = [words.text_starts[number], *end_byte[own]]
         ends = [*start_byte[own], words.text_starts[number + 1] - 1]
         left[number] = b"".join(words.data[start:end] for start, end in zip(starts, ends))
-    return pa.array(left, pa.binary()).view(pa.string())
+    return left
