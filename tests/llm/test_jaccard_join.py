@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, frame, prose, words_of
 from tests.support import rows_of, settings
+from tillflow.llm import jaccard_join
 from tillflow.llm.jaccard_join import drop_near_duplicates, jaccard_clusters
 
 
@@ -58,7 +59,8 @@ def test_components_equal_those_of_all_pairs(spark, width, percent):
         assert jaccard == pytest.approx(len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
 
 
-def test_every_link_between_different_sets_can_be_listed(spark):
+def test_every_link_between_different_sets_can_be_listed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 4000)
     texts = edited_families(seed=3)
     first_holders = {shingles(text, 3): number for number, text in reversed([*enumerate(texts)]) if text}
     expected = [
@@ -78,6 +80,25 @@ def test_a_crowd_of_near_copies_needs_one_link_each(spark):
     assert clusters.links.count() < 2 * len(crowd)
 
 
+def test_a_crowd_of_long_near_misses_is_hardly_verified(spark, monkeypatch):
+    rng, template, n_verified = random.Random(0), prose(1, 2000).split(), []
+    crowd = []
+    for number in range(200):
+        edited = set(rng.sample(range(2000), rng.randint(26, 42)))
+        crowd.append(" ".join(f"w{number}" if place in edited else word for place, word in enumerate(template)))
+    crowd += [f"{text} more" for text in crowd[:20]]
+
+    def counting(pairs, *rest, verified=jaccard_join._verified):
+        n_verified.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 100_000)
+    found = by_id(jaccard_clusters(documents(spark, crowd), width=4, percent=85).members)
+    assert [found[n]["component_id"] for n in range(len(crowd))] == all_pairs(crowd, 4, 85)[1]
+    assert sum(n_verified) < 1.5 * len(crowd)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long_text = prose(1, 200_000)
     rows = [(5, long_text), (3, f"{long_text} more"), (3, f"{long_text} more"), (None, "x"), (8, None), (9, None)]

@@ -8,9 +8,8 @@ Put all shingles in one order. If two sets overlap in `o` shingles, then the fir
    have a partner. It shuffles about a fifth of all shingles; only what passes is shuffled whole.
 3. The rest order their shingles rarest first, and each picks the `m` with the lowest estimated cost.
 4. Each set is verified against one leader. That joins up a crowd of near copies in linear time.
-5. The prefixes are joined between sets that follow different leaders, and those with enough matches are verified.
-   Parity bitmaps (Sandes, Teodoro and Melo, 2020) stop most pairs that narrowly miss the threshold inside that join.
-   Such sets are still compared with each other, at a few instructions a pair, but make no rows.
+5. Sets that follow different leaders meet in tiles of two bounded blocks, wherever their prefixes share a shingle. A
+   tile counts the matches of its pairs and compares their bitmaps; see `jaccard_tiles`. What passes is verified.
 """
 
 from __future__ import annotations
@@ -26,8 +25,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import GOLDEN_GAMMA, bounds_of, list_sums, owners, ranges, scrambled, structs
 from tillflow.llm.frames import by_ids, in_blocks, let, one_row_per_id, with_fields, workspace
+from tillflow.llm.jaccard_tiles import parity_bitmaps, tile_candidates
 from tillflow.llm.words import SPACED_WORD, split_words
 from tillflow.operators.graphs import connected_components
+from tillflow.operators.joins import join_to_one
 from tillflow.scratch import Stage, materialize
 
 MAX_MATCHES = 8
@@ -35,7 +36,8 @@ MAX_MATCHES = 8
 _SHINGLES_PER_MATCH = 16
 # The screen asks for one match per this many shingles.
 _SCREEN_STEP = 16
-_PARITY_WORDS = 4
+# A block has about this many shingles, with a set counted as no fewer than the second number.
+_BLOCK_SHINGLES, _LEAST_WEIGHT = 1 << 19, 1 << 10
 _SHINGLES = (
     "struct<n_shingles: bigint, fingerprint: struct<a: bigint, b: bigint>, parities: array<bigint>, "
     "shingles: array<bigint>>"
@@ -65,6 +67,7 @@ def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80, *, ever
     with the square of a crowd of near copies.
 
     Only `doc_id` and `text` are read. A row without an id is left out; of rows that share one, the least text counts.
+    A text of any length is one set, and an empty table gives no rows.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
@@ -76,8 +79,10 @@ def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80, *, ever
         sets = stage(_shingled(by_ids(texts, hopeful, "left_semi"), width).drop("fingerprint"))
         prefixes = stage(_adaptive_prefixes(sets, percent, stage))
 
-        to_leaders = stage(_verified(_leader_pairs(prefixes.where(F.lit(not every_link)), stage), sets, percent))
-        others = _verified(_candidates(prefixes, sets, to_leaders, percent, stage), sets, percent)
+        pivots = stage(_leader_pairs(prefixes, stage))
+        to_leaders = stage(_verified(pivots.where(F.lit(not every_link)), sets, percent))
+        members = stage(_with_groups(sets, pivots, to_leaders, stage))
+        others = _verified(stage(_candidates(prefixes, sets, members, percent, stage)), sets, percent)
         links = materialize(to_leaders.unionByName(others))
         return Clusters(materialize(_with_components(copies, links, stage)), links)
 
@@ -130,19 +135,11 @@ def _shingle_block(texts: pa.Array, width: int, prefix_length: Callable | None)
     return structs(
         n_shingles=sizes,
         fingerprint=structs(a=list_sums(hashes, bounds), b=list_sums(scrambled(hashes).view(np.int64), bounds)),
-        parities=_parities(hashes, owner[is_new], len(texts)),
+        parities=pa.nulls(len(texts), pa.list_(pa.int64())) if prefix_length else parity_bitmaps(hashes, bounds),
         shingles=pa.ListArray.from_arrays(bounds_of(kept).astype(np.int32), hashes[ranges(bounds[:-1], kept)]),
     )
 
 
-def _parities(hashes: np.ndarray, owner: np.ndarray, n_sets: int) -> pa.Array:
-    """A bitmap per set in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
-    n_bits = 64 * _PARITY_WORDS
-    flips = np.bincount(owner * n_bits + hashes % n_bits, minlength=n_sets * n_bits)
-    bounds = np.arange(n_sets + 1, dtype=np.int32) * _PARITY_WORDS
-    return pa.ListArray.from_arrays(bounds, np.packbits(flips & 1).view(np.int64))
-
-
 def _with_copy_of(profiles: DataFrame, stage: Stage) -> DataFrame:
     shared = (
         profiles.where(F.col("n_shingles") > 0)
@@ -224,49 +221,61 @@ def _leader_pairs(prefixes: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
-def _candidates(prefixes: DataFrame, sets: DataFrame, to_leaders: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """The pairs `a`, `b` that follow different leaders and have as many prefix matches as both ask for.
+def _with_groups(sets: DataFrame, pivots: DataFrame, to_leaders: DataFrame, stage: Stage) -> DataFrame:
+    """Each `doc_id` with the `crowd` that it is linked to already, and the `group` with which it meets other sets.
 
-    A shingle's holders are paired crowd by crowd first, so the members of one crowd never meet each other.
+    A group is either a leader with its followers, or the sets that tried that leader and missed. It has `n_blocks`.
     """
-    followed = to_leaders.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"))
-    members = sets.join(followed, "doc_id", "left").select(
-        "doc_id", F.coalesce("leader", "doc_id").alias("crowd"), "parities"
+    tried, followed = pivots.toDF("doc_id", "tried"), to_leaders.select("a", "b").toDF("doc_id", "followed")
+    pivot, crowd = F.coalesce("tried", "doc_id"), F.coalesce("followed", "doc_id")
+    members = stage(
+        sets.join(tried, "doc_id", "left")
+        .join(followed, "doc_id", "left")
+        .select("doc_id", "n_shingles", crowd.alias("crowd"), pivot.alias("pivot"), (crowd == pivot).alias("is_crowd"))
     )
+    n_blocks = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / _BLOCK_SHINGLES).alias("n_blocks")
+    large = stage(members.groupBy("pivot", "is_crowd").agg(n_blocks).where(F.col("n_blocks") > 1))
+    group = F.struct("pivot", "is_crowd", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"))
+    return join_to_one(members, large, ["pivot", "is_crowd"], "left").select("doc_id", "crowd", group.alias("group"))
+
+
+def _candidates(prefixes: DataFrame, sets: DataFrame, members: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """The pairs `a`, `b` of different crowds that pass the filters of `tile_candidates`.
+
+    A shingle's holders are paired group by group, so no task lists them, and the members of one crowd never meet. A
+    set then visits each block of each group that it can meet, with those of its prefix shingles that the group has.
+    """
     holders = stage(prefixes.drop("n_own").join(members, "doc_id"))
-    # A crowd stands in with its best case, and has a bitmap only where one member holds the shingle.
-    only_bitmap = F.when(F.count("*") == 1, F.array(*(F.max(F.col("parities")[n]) for n in range(_PARITY_WORDS))))
-    crowds = stage(
-        holders.groupBy("shingle", "crowd").agg(
-            F.min("size").alias("size"), F.max("reach").alias("reach"), only_bitmap.alias("parities")
-        )
-    )
-    fits = _may_link(percent)
-    meetings = (
-        _side(crowds, "a")
-        .join(_side(crowds, "b"), "shingle")
-        .where((F.col("crowd_a") < F.col("crowd_b")) & fits)
-        .drop("size_a", "reach_a", "parities_a")
-        .join(_side(holders, "a"), ["shingle", "crowd_a"])
-        .where(fits)
-        .drop("size_b", "reach_b", "parities_b")
-        .join(_side(holders, "b"), ["shingle", "crowd_b"])
+    best_case = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n_holders")
+    groups = stage(holders.groupBy("shingle", "group").agg(*best_case))
+    fits = (F.col("size") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach"))
+    has_strangers = (F.col("group") != F.col("group_b")) | ~F.col("group.is_crowd") & (F.col("n_holders") > 1)
+    meetings = groups.join(_side(groups, "b"), "shingle").where(fits & has_strangers)
+    visits = (
+        holders.join(stage(meetings.select("shingle", "group", "group_b", "size_b", "reach_b")), ["shingle", "group"])
         .where(fits)
+        .groupBy("doc_id", "size", "matches", "crowd", "group", "group_b")
+        .agg(F.collect_list("shingle").alias("prefix"))
     )
-    return (
-        meetings.groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .agg((F.count("*") >= F.min(F.least("matches_a", "matches_b"))).alias("has_enough"))
-        .where("has_enough")
-        .select("a", "b")
+
+    def block(group: str, number: Column) -> Column:
+        return F.struct(F.col(group).alias("group"), number.alias("number"))
+
+    own, other = block("group", F.pmod(F.xxhash64("doc_id"), "group.n_blocks")), block("group_b", F.col("visited"))
+    tiled = (
+        stage(visits)
+        .join(sets.select("doc_id", "parities"), "doc_id")
+        .withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("group_b.n_blocks") - 1)))
+        .withColumn("tile", F.sort_array(F.array(own, other)))
+        .withColumns({"is_first": own <= other, "is_second": own >= other})
+        .drop("group", "group_b", "visited")
     )
+    return tiled.groupBy("tile").applyInArrow(lambda tile: tile_candidates(tile, percent), _pair_schema(sets))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sides `a` and `b` of a meeting pass the length, positional and bitmap filters."""
-    size_a, size_b, bits_a, bits_b = map(F.col, ("size_a", "size_b", "parities_a", "parities_b"))
-    differing = sum(F.bit_count(bits_a[n].bitwiseXOR(bits_b[n])) for n in range(_PARITY_WORDS))
-    is_close = F.coalesce(differing * (100 + percent) <= (size_a + size_b) * (100 - percent), F.lit(True))
-    return (size_a <= F.col("reach_b")) & (size_b <= F.col("reach_a")) & is_close
+def _pair_schema(sets: DataFrame) -> str:
+    id_type = dict(sets.dtypes)["doc_id"]
+    return f"a {id_type}, b {id_type}"
 
 
 def _side(frame: DataFrame, end: str) -> DataFrame:
