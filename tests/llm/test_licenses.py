@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_TEXTS, by_id, documents, frame, prose
 from tests.support import assert_same_rows, rows_of
 from tillflow.llm.containment_join import containment_join
-from tillflow.llm.licenses import scan_licenses
+from tillflow.llm.licenses import TEMPLATES, scan_licenses
 
 
 @pytest.mark.parametrize("percent", [35, 80, 100])
@@ -44,6 +44,21 @@ def test_wrapped_and_reworded_notices_match_but_scattered_words_do_not(spark):
     assert found[3]["mentions"] == found[4]["mentions"] == []
 
 
+def test_each_notice_gets_its_own_label_and_no_more_permissive_one(spark):
+    notices = {
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["cc-by-nc-sa"],
+        "CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "CC BY-NC-ND 4.0": ["cc-by-nc-nd"],
+        "CC BY-SA 3.0": ["cc-by-sa"],
+        "Creative Commons Attribution 4.0 International, https://creativecommons.org/licenses/by/4.0/": ["cc-by"],
+        "Text under CC BY-ND 2.0, code under the GNU Affero General Public License": ["agpl", "cc-by-nd"],
+        "Send a cc by mail": [],
+        **{text: [label] for label, text in TEMPLATES},
+    }
+    found = by_id(scan_licenses(documents(spark, list(notices))))
+    assert {text: [match["label"] for match in found[n]["matches"]] for n, text in enumerate(notices)} == notices
+
+
 def test_odd_and_repeated_rows_each_get_a_result(spark):
     docs = documents(spark, [*ODD_TEXTS, "All rights reserved"]).withColumns({"row": F.lit(1), "matches": F.lit(2)})
     unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))

@@ -21,11 +21,14 @@ _TEMPLATE_PREFIXES = pa.schema(
 )
 
 
-def containment_join(sets: DataFrame, templates: Sequence[Collection[int]], percent: int) -> DataFrame:
+def containment_join(
+    sets: DataFrame, templates: Sequence[Collection[int]], percent: int, *, with_common: bool = False
+) -> DataFrame:
     """Pair each row of `sets` with every template of which its distinct `tokens` include at least `percent`.
 
     Tokens are numbers from 0, and none is above the templates' greatest. The result has the other columns of `sets`,
-    `template` (its place in `templates`) and `containment`. An empty template matches nothing.
+    `template` (its place in `templates`) and `containment`. An empty template matches nothing. `with_common` adds
+    `common`, the ranks of the tokens that the two share.
 
     Tokens are ordered rarest first, by their frequency in all of `sets`, which is read twice. The templates' prefixes
     are broadcast, so the sets are never shuffled.
@@ -56,6 +59,7 @@ def containment_join(sets: DataFrame, templates: Sequence[Collection[int]], perc
         *(name for name in sets.columns if name != "tokens"),
         "template",
         (F.size("common") / F.size("template_tokens")).alias("containment"),
+        *["common"] * with_common,
     )
 
 

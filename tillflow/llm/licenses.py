@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import grouped, structs
@@ -21,26 +22,61 @@ Labelled = Sequence[tuple[str, str]]
 # Names that count wherever their words stand together.
 PHRASES = (("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License"))
 
+# The terms of the Creative Commons licenses with their names, the licenses that combine them, and their versions.
+_CC_TERMS = {
+    "by": ("Attribution",),
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# The GNU software licenses, and the sentences in which their notices name them.
+_GNU_LICENSES = {"gpl": "General", "lgpl": "Lesser General", "agpl": "Affero General"}
+_GNU_NOTICES = (
+    "GNU {} Public License",
+    "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free "
+    "Software Foundation",
+    "You should have received a copy of the GNU {} Public License along with this program",
+)
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """Each license by its code, its address and its full names. "CC BY" is no license without a version."""
+    for code in _CC_LICENSES:
+        names = (" ".join(terms) for terms in product(*(_CC_TERMS[term] for term in code.split("-"))))
+        codes = [f"CC BY {version}" for version in _CC_VERSIONS] if code == "by" else [f"CC {code}"]
+        for text in (*codes, f"creativecommons.org/licenses/{code}", *(f"Creative Commons {name}" for name in names)):
+            yield f"cc-{code}", text
+
+
 # The sentences by which common licenses and notices are recognised.
 TEMPLATES = (
     ("all-rights-reserved", "All rights reserved"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution 4.0"),
-    ("cc-by-nc", "CC BY-NC 4.0"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0"),
-    ("cc-by-sa", "CC BY-SA 4.0"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0"),
     ("cc0", "CC0 1.0 Universal"),
-    ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("cc0", "creativecommons.org/publicdomain/zero"),
+    ("cddl", "subject to the terms of the Common Development and Distribution License"),
+    ("epl", "Eclipse Public License"),
+    ("eupl", "Licensed under the EUPL"),
+    ("gfdl", "GNU Free Documentation License"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    (
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software",
+    ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("odbl", "Open Database License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "The origin of this software must not be misrepresented; you must not claim that you wrote the original"),
+    *_creative_commons(),
+    *((label, notice.format(name)) for label, name in _GNU_LICENSES.items() for notice in _GNU_NOTICES),
 )
 
 _SCAN = (
@@ -68,11 +104,13 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased, numbered from 0. A block
     ends at a blank line or at a line that ends a sentence, so a wrapped notice stays in one piece. It matches a
-    template if it has at least `percent` of the template's distinct word pairs, in any order.
+    template if it has at least `percent` of the template's distinct word pairs, in any order. The most specific match
+    wins: one is dropped if another explains the same pairs and more, as "CC BY-NC-SA" does those of "CC BY-NC".
 
     Returns for each row, repeated ones too, `doc_id`, `n_words`, `mentions` (`first_word` and `label` of each phrase
-    found) and `matches` (`first_word`, `n_words`, `label` and `containment` of each block and template). A null or
-    empty text has 0 words and empty lists. Other columns aren't read.
+    found) and `matches` (`first_word`, `n_words`, `label` and `containment` of each block's best template per
+    label). A null or empty text has 0 words and empty lists, an empty table gives no rows, and other columns
+    aren't read.
     """
     patterns = _compiled(templates, phrases)
     scan = in_blocks(lambda texts: _scan_texts(texts, patterns), _SCAN)
@@ -80,13 +118,32 @@ def scan_licenses(
     with workspace(docs.sparkSession) as stage:
         scanned = with_fields(docs.select("doc_id", "text"), scan("text")).drop("text")
         scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
-        found = containment_join(scanned.select("row", F.inline("blocks")), patterns.templates, percent)
-        match = F.struct("first_word", "n_words", labels[F.col("template")].alias("label"), "containment")
-        matches = found.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        blocks = scanned.select("row", F.inline("blocks"))
+        found = containment_join(blocks, patterns.templates, percent, with_common=True)
+        best = _most_specific(found.withColumn("label", labels[F.col("template")]))
+        match = F.struct("first_word", "n_words", "label", "containment")
+        matches = best.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
         listed = F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches")
         return materialize(scanned.join(matches, "row", "left").select("doc_id", "n_words", "mentions", listed))
 
 
+def _most_specific(found: DataFrame) -> DataFrame:
+    """Each block's labels, with their best containment among the matches that no other match of the block covers."""
+    block, rivals = ("row", "first_word", "n_words"), F.col("rivals")
+    strength = F.struct(F.size("common"), "containment").alias("strength")
+
+    def covers(other: Column, match: Column) -> Column:
+        return (other["strength"] > match["strength"]) & (F.size(F.array_except(match["common"], other["common"])) == 0)
+
+    return (
+        found.groupBy(*block)
+        .agg(F.collect_list(F.struct("label", "containment", "common", strength)).alias("rivals"))
+        .select(*block, F.inline(F.filter(rivals, lambda match: ~F.exists(rivals, lambda other: covers(other, match)))))
+        .groupBy(*block, "label")
+        .agg(F.max("containment").alias("containment"))
+    )
+
+
 def _compiled(templates: Labelled, phrases: Labelled) -> _Patterns:
     words = split_words(pa.array([text for _, text in (*templates, *phrases)], pa.string()), ALPHANUMERIC_WORD)
     sequences = np.split(words.ids.astype(np.int64), words.bounds[1:-1])
