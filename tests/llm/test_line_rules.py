@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from pyspark.sql import functions as F
 
 from tests.llm.samples import by_id, documents, prose
@@ -25,6 +27,13 @@ def test_each_rule_removes_its_line_and_no_other(spark):
     assert (row["clean_text"], row["kept"]) == ("\n".join([*PASSING, body]), True)
 
 
+def test_wrapped_prose_stays_whole_unless_its_sentence_never_ends(spark):
+    endless = " ".join(prose(1, 80).replace(".", "").split())
+    texts = [textwrap.fill(f"{endless}. {endless}.", width) for width in (40, 70, 120)]
+    found = by_id(clean_lines(documents(spark, [*texts, f"{textwrap.fill(endless)}\n\nThe end."])))
+    assert [found[n]["clean_text"] for n in range(4)] == [*texts, "\nThe end."]
+
+
 def test_a_document_goes_for_its_losses_its_length_or_its_repeats(spark):
     menu = " | ".join(prose(3, 60).split())
     texts = [f"{prose(1, 60)}\n{menu}", prose(1, 49), prose(1, 50), prose(1, 40) + " " + prose(1, 40), None, ""]

@@ -52,6 +52,9 @@ class QualityRules:
     # A boilerplate phrase condemns only a short line; in a longer one it is probably the subject.
     boilerplate: tuple[str, ...] = BOILERPLATE
     max_boilerplate_chars: int = 200
+    # A line of this length may be the middle of a sentence that was wrapped.
+    min_wrapped_chars: int = 25
+    max_wrapped_chars: int = 200
     # The limits for a whole document.
     max_lost_share: float = 0.3
     min_words: int = 50
@@ -62,7 +65,9 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     """Judge each line of `text`, and then each document.
 
     A line with a word fails as `navigation` (a row of short entries between separators), `noise` (many symbols or
-    doubled marks), `unpunctuated` (no sentence mark anywhere) or `boilerplate` (short, with a stock phrase).
+    doubled marks), `unpunctuated` (no sentence mark anywhere) or `boilerplate` (short, with a stock phrase). Wrapped
+    lines that run on into a sound line with a sentence mark aren't unpunctuated. A text of any length is judged whole,
+    and an empty table gives no rows.
 
     Adds these columns, in place of any with the same names; all rows and other columns stay, repeated rows too.
 
@@ -81,6 +86,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
         ),
     )
     measured = with_fields(docs, let(spaced_words(text), lambda words: _measures(text, words)))
+    lines = let(lines, lambda judged: _with_wraps_spared(judged, rules))
     cleaned = with_fields(measured, let(lines, _without_failures))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     judged = cleaned.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
@@ -109,6 +115,24 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     )
 
 
+def _with_wraps_spared(lines: Column, rules: QualityRules) -> Column:
+    """Clear the rule of each line in a run of wrapped ones that a sound line ends.
+
+    Each line becomes a letter: `w` may be wrapped, `s` is sound and `x` is neither. Read backwards, every run of `w`
+    then takes the letter before it, in one pass over all lines.
+    """
+
+    def letter(line: Column) -> Column:
+        fits = F.length(line["text"]).between(rules.min_wrapped_chars, rules.max_wrapped_chars)
+        is_sound = line["rule"].isNull() & line["text"].rlike(SPACED_WORD)
+        return F.when((line["rule"] == "unpunctuated") & fits, "w").when(is_sound, "s").otherwise("x")
+
+    runs = F.regexp_extract_all(F.reverse(F.array_join(F.transform(lines, letter), "")), F.lit(".w*"), 0)
+    endings = F.reverse(F.flatten(F.transform(runs, lambda run: F.array_repeat(run.startswith("s"), F.length(run)))))
+    spared = F.zip_with(lines, endings, lambda line, is_sound: line.withField("rule", F.when(~is_sound, line["rule"])))
+    return F.when(F.array_contains(lines["rule"], "unpunctuated"), spared).otherwise(lines)
+
+
 def _without_failures(lines: Column) -> Column:
     failed = F.filter(lines, lambda line: line["rule"].isNotNull())
     passed = F.filter(lines, lambda line: line["rule"].isNull())
