@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_rows, frozen, rows_of
@@ -55,6 +56,27 @@ def words_of(text: str | None, pattern: str = SPACED_WORD) -> list[str]:
     return re.findall(pattern, lowered(text))
 
 
+def scramble(number: int) -> int:
+    """SplitMix64 on one Python integer."""
+    mixed = (number + 0x9E3779B97F4A7C15) % 2**64
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> shift) * multiplier % 2**64
+    return mixed ^ mixed >> 31
+
+
+def word_hash(word: str) -> int:
+    return scramble(sum(scramble(place << 8 | byte) for place, byte in enumerate(word.encode())))
+
+
+def spark_hash(*values: int | bytes) -> int:
+    """Spark's `xxhash64`, with integers as `bigint`."""
+    seed = 42
+    for value in values:
+        data = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(data, seed)
+    return seed - (seed >> 63 << 64)
+
+
 def frame(spark: SparkSession, rows: Sequence[Sequence], schema: pa.Schema) -> DataFrame:
     return spark.createDataFrame(table(rows, schema)).coalesce(3)
 

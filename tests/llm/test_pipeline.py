@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,5 +48,16 @@ def test_every_stage_makes_its_own_decisions(spark, tmp_path):
     assert abs(sum(len(words_of(row["text"])) for row in mixed) - 1.5 * n_words) < 2
 
 
+@pytest.mark.parametrize(
+    ("name", "keeps_wordless"), list(zip(dict(corpus_pipeline.STAGES), [False, False, True, True, False]))
+)
+def test_each_stage_takes_null_and_empty_texts_without_a_length_column(spark, tmp_path, name, keeps_wordless):
+    rows = [(0, None), (1, ""), (2, " \n"), (3, CLEAN[0]), (3, CLEAN[0]), (None, None)]
+    data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, PASSAGE), (None, None)], labels=[(0, 1), (3, 1)])
+    docs = read_table(spark, data_dir, "documents").drop("n_chars")
+    left = by_id(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir))
+    assert left.keys() - {None} == ({0, 1, 2, 3} if keeps_wordless else {3})
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []

@@ -62,7 +62,8 @@ def mix_sources(
 
     A size is the number of words between ASCII white space, 0 for null. A null source is a source like any other. One
     without a positive weight gives nothing, and repeated weights add up. Only `doc_id`, `source` and `text` are read.
-    A row without an id is left out, and of rows that share one the least text counts.
+    A row without an id is left out, and of rows that share one the least text counts. A text of any length is
+    measured whole, and an empty table gives an empty mix.
     """
     unique = one_row_per_id(docs.select("doc_id", "source", "text"), ["text", "source"])
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long")

@@ -30,7 +30,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, prefix
     is `unlisted`.
 
     The host runs from the first `://` to `/`, `?`, `#` or the end, with A-Z lower-cased, and the path from there to
-    `?`, `#` or the end. A null URL, or one without `://`, has both empty and no rule. Every row stays, repeats too.
+    `?`, `#` or the end. A null URL, or one without `://`, has both empty and no rule. Every row stays, repeats too,
+    and an empty table gives none.
     """
     url = F.coalesce("url", F.lit(""))
     located = pages.withColumns(
