@@ -20,9 +20,13 @@ from tillflow.llm.jaccard_join import drop_near_duplicates
 from tillflow.llm.line_rules import clean_lines
 from tillflow.llm.mixing import mixed_documents
 from tillflow.llm.queries import read_table, resample_towards_good, training_mix
+from tillflow.llm.words import ALPHANUMERIC_WORD
 from tillflow.scratch import materialize
 from tillflow.session import build_session
 
+# The share of the documents that pass the rules which the classifier draws.
+CLASSIFIER_KEPT_SHARE = 0.95
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that fail a rule, and the documents that the rules reject, null and empty ones among them."""
@@ -31,9 +35,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good. Wordless ones go."""
+    """Draw `CLASSIFIER_KEPT_SHARE` of the documents towards those labelled good. Wordless ones are never drawn."""
     packed, row = _packed(docs)
-    drawn = resample_towards_good(packed, read_table(spark, sf_dir, "labels"))
+    drawn = resample_towards_good(packed, read_table(spark, sf_dir, "labels"), CLASSIFIER_KEPT_SHARE)
     return drawn.where("selected").select(f"{row}.*")
 
 
@@ -49,7 +53,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut out every passage of the benchmark, and drop a document that had no other words. Wordless ones stay."""
     packed, row = _packed(docs)
     marked = decontaminate(packed, read_table(spark, sf_dir, "benchmark"))
-    has_rest = (F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words"))
+    has_rest = (F.col("n_hit") == 0) | F.lower("clean_text").rlike(ALPHANUMERIC_WORD)
     return _unpacked(marked.where(has_rest), row, F.col("clean_text"))
 
 
@@ -86,10 +90,12 @@ def _packed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _unpacked(packed: DataFrame, row: str, text: Column) -> DataFrame:
-    """The rows with a new `text`, and a new `n_chars` where that differs from the old one."""
-    is_same = text.eqNullSafe(F.col("text"))
-    n_chars = F.when(is_same, F.col(row)["n_chars"]).otherwise(F.length(text))
-    return packed.select(F.col(row).withField("text", text).withField("n_chars", n_chars).alias(row)).select(f"{row}.*")
+    """The rows with a new `text`. If they have `n_chars`, it is renewed where the text has changed."""
+    changed = F.col(row).withField("text", text)
+    if "n_chars" in packed.schema[row].dataType.names:
+        n_chars = F.when(text.eqNullSafe(F.col("text")), F.col(row)["n_chars"]).otherwise(F.length(text))
+        changed = changed.withField("n_chars", n_chars)
+    return packed.select(changed.alias(row)).select(f"{row}.*")
 
 
 if __name__ == "__main__":
