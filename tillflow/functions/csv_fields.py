@@ -16,8 +16,10 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = f"({_QUOTED}|[^,]*+),"
 _WELL_FORMED = f'(?:{_QUOTED}|[^,"]*+)'
-_ENDS_IN_QUOTES = rf'\A(?:{_WELL_FORMED},)*+"(?:[^"]++|"")*+\z'
-_STARTS_IN_QUOTES = rf'\A(?:[^"]++|"")*+"(?:,{_WELL_FORMED})*+\r?\z'
+_INSIDE = r'(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A{BYTE_ORDER_MARK}?(?:{_WELL_FORMED},)*+"{_INSIDE}\z'
+_STARTS_IN_QUOTES = rf'\A{_INSIDE}"(?:,{_WELL_FORMED})*+\r?\z'
+_STAYS_IN_QUOTES = rf'\A{_INSIDE}(?:",(?:{_WELL_FORMED},)*+"{_INSIDE})?\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -28,10 +30,6 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
-def has_odd_quotes(line: Column) -> Column:
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-
-
 def opens_quotes(line: Column) -> Column:
     """Whether the line is the well-formed start of a record, up to a line break inside quotes."""
     return line.rlike(_ENDS_IN_QUOTES)
@@ -42,6 +40,11 @@ def closes_quotes(line: Column) -> Column:
     return line.rlike(_STARTS_IN_QUOTES)
 
 
+def stays_in_quotes(line: Column) -> Column:
+    """Whether the line is a well-formed middle of a record, from one line break inside quotes to another."""
+    return line.rlike(_STAYS_IN_QUOTES)
+
+
 def unquoted(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"')
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

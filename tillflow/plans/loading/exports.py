@@ -68,7 +68,7 @@ def export_deliveries(source: Tables, tables: Sequence[Table], target: str, *, b
 
     def export(table: Table) -> None:
         rows = source[table.name].select(*table.data_columns).toDF(*DELIVERY_HEADERS[table.name].split(","))
-        write_csv(rows, f"{target}/{table.name}", byte_order_mark=byte_order_mark)
+        write_csv(rows, f"{target}/{table.name}", byte_order_mark=byte_order_mark, delivery=target)
 
     in_parallel(source[tables[0].name].sparkSession, export, tables)
 

@@ -55,8 +55,14 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function like `materialize` whose results are deleted when the block ends."""
     folder = Folder(spark, scratch_path(spark, "staging"))
+
+    def stage(frame: DataFrame) -> DataFrame:
+        frame.write.parquet(path := folder / uuid.uuid4().hex)
+        # Not read by the frame's own session, since that of a stream with state has no adaptive execution.
+        return spark.read.schema(frame.schema).parquet(path)
+
     try:
-        yield lambda frame: materialize(frame, folder / uuid.uuid4().hex)
+        yield stage
     finally:
         folder.discard()
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.csv_fields import BYTE_ORDER_MARK, NULL_MARKER, closes_quotes, has_odd_quotes, opens_quotes
+from tillflow.functions.csv_fields import BYTE_ORDER_MARK, NULL_MARKER, closes_quotes, opens_quotes, stays_in_quotes
 from tillflow.operators.joins import join_to_one
 from tillflow.operators.sequences import Ordering
+from tillflow.operators.switches import with_state_before
 from tillflow.scratch import Stage
 from tillflow.sources.files import folder_stream, replace_export
 
@@ -46,7 +47,7 @@ def scan_files(spark: SparkSession, deliveries: Iterable[tuple[str, str]]) -> Da
 
 def watch_folder(spark: SparkSession, folder: str, target_table: str, files_per_batch: int) -> DataFrame:
     """Like `scan_files`, as a stream of the files that arrive in `folder`. A batch holds whole files."""
-    reader = folder_stream(spark).option("maxFilesPerTrigger", files_per_batch)
+    reader = folder_stream(spark).options(maxFilesPerTrigger=files_per_batch, lineSep="\n")
     return _located(reader.text(folder), target_table)
 
 
@@ -66,15 +67,20 @@ def number_lines(scan: DataFrame, stage: Stage) -> DataFrame:
 
 
 def read_records(spark: SparkSession, deliveries: Iterable[tuple[str, str]], stage: Stage) -> DataFrame:
-    """The records of files, folders or globs, given as pairs of target table and path, in the shape of `csv_lines`.
+    """The `records_of` files, folders or globs, given as pairs of target table and path."""
+    return records_of(scan_files(spark, deliveries), stage)
+
+
+def records_of(scan: DataFrame, stage: Stage) -> DataFrame:
+    """The records in the lines of `scan_files`, or in a batch of `watch_folder`, in the shape of `csv_lines`.
 
     A record ends in a line feed, with or without a carriage return, unless that is inside a quoted field; it has the
     number of its first line. Files are still read by many tasks, and only the lines of such records are shuffled.
     """
-    lines = number_lines(scan_files(spark, deliveries), stage)
+    lines = number_lines(scan, stage)
     text, place = F.col("line_text"), ["file_name", "line_no", "target_table"]
-    wrapped = stage(_wrapped_records(lines))
-    if not wrapped.isEmpty():
+    if not lines.where(text.contains('"') & opens_quotes(text)).isEmpty():
+        wrapped = stage(_wrapped_records(lines, stage))
         pieces = wrapped.withColumn("line_no", F.explode(F.sequence("first_line", "last_line"))).drop("last_line")
         in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
         joined = lines.join(pieces, place).groupBy("file_name", F.col("first_line").alias("line_no"), "target_table")
@@ -83,40 +89,34 @@ def read_records(spark: SparkSession, deliveries: Iterable[tuple[str, str]], sta
     return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
-def _wrapped_records(lines: DataFrame) -> DataFrame:
+def _wrapped_records(lines: DataFrame, stage: Stage) -> DataFrame:
     """The `first_line` and `last_line` of each record with a quoted line break. A stray quote starts none.
 
-    Only lines with an odd number of quotes enter or leave a field. Where each of several could end the record of the
-    one before it, they pair up from the first.
+    A task can't know whether its split starts inside quotes, so each line is read both ways, and a prefix scan then
+    tells which way holds. A line that can't continue a quoted field shows that its opening quote was a stray one.
     """
-    text = F.col("line_text")
-    in_file = Window.partitionBy("file_name", "target_table").orderBy("line_no")
-    odd = lines.where(has_odd_quotes(text)).select(
+    text, opens, closes = F.col("line_text"), F.col("opens"), F.col("closes")
+    turning = lines.where(text.contains('"') & ~stays_in_quotes(text)).select(
         "file_name", "target_table", "line_no", opens_quotes(text).alias("opens"), closes_quotes(text).alias("closes")
     )
-    chained = odd.withColumns(
-        {
-            "place": F.row_number().over(in_file),
-            "last_line": F.when(F.col("opens") & F.lead("closes").over(in_file), F.lead("line_no").over(in_file)),
-            "follows": F.col("closes") & F.lag("opens", default=False).over(in_file),
-        }
-    ).withColumn("chain_start", F.max(F.when(~F.col("follows"), F.col("place"))).over(in_file))
-    is_first = F.col("last_line").isNotNull() & ((F.col("place") - F.col("chain_start")) % 2 == 0)
-    first_line = F.col("line_no").alias("first_line")
-    return chained.where(is_first).select("file_name", "target_table", first_line, "last_line")
-
-
-def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> None:
+    moves = turning.withColumns({"from_off": opens, "from_on": opens & ~closes})
+    scanned = with_state_before(moves, ["file_name", "target_table"], "line_no", stage)
+    return scanned.where(F.col("was_on") & closes).select(
+        "file_name", "target_table", F.col("previous").alias("first_line"), F.col("line_no").alias("last_line")
+    )
+
+
+def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False, delivery: str | None = None) -> None:
     """Write `rows` to the folder `path` as UTF-8 CSV files, each with a header. Times lose their fractions.
 
     A field is quoted exactly if it holds a comma, a quote or a line break. `byte_order_mark` starts each file with the
-    mark by which spreadsheets recognise UTF-8. See `replace_export` for what becomes of an earlier export.
+    mark by which spreadsheets recognise UTF-8. See `replace_export` for an earlier export and `delivery`.
     """
     first, *others = rows.columns
     marked = rows.toDF(BYTE_ORDER_MARK * byte_order_mark + first, *others)
     # The writer quotes a record that starts with its comment character, so that is one which no text has.
     writer = marked.write.options(**_DIALECT, emptyValue="", comment="\uffff", maxRecordsPerFile=_ROWS_PER_FILE)
-    replace_export(rows.sparkSession, path, "csv", writer.csv)
+    replace_export(rows.sparkSession, path, "csv", writer.csv, delivery)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 # Where the earlier contents of a replaced folder are kept. Spark reads nothing whose name starts with an underscore.
 REPLACED = "_replaced"
+# By default a stream passes over a file that is a week older than the newest, as one that was moved in may be.
+ANY_FILE_AGE = "36500d"
 
 
 def draft_name() -> str:
@@ -19,18 +21,16 @@ def draft_name() -> str:
 
 
 def folder_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for the files that arrive anywhere below a folder.
-
-    By default Spark passes over a file that is a week older than the newest, as one that was moved in may be.
-    """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    """A reader for the files that arrive anywhere below a folder, however old they look."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
 
 
 class Folder:
     """A folder, through Hadoop's file system API. Names are relative to it unless they are absolute paths."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
@@ -49,15 +49,12 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it doesn't exist."""
+    def names(self, pattern: str | None = None) -> list[str]:
+        """The names of the folder's entries, or of those that match a glob; none if it doesn't exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
-
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
-        return self._fs.getContentSummary(self._root).getLength()
+        chosen = [self._hadoop.GlobFilter(pattern)] if pattern else []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._root, *chosen)]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -85,7 +82,7 @@ class Folder:
         """Free a name by moving whatever has it under `REPLACED`, so that nothing is lost."""
         if self.exists(name):
             self.make(REPLACED)
-            self.publish(name, f"{REPLACED}/{name}-{uuid.uuid4().hex}")
+            self.publish(name, f"{REPLACED}/{name.rpartition('/')[2]}-{uuid.uuid4().hex}")
 
     def replace(self, draft: str, name: str) -> None:
         """Like `publish`, but whatever has the name is first set aside."""
@@ -97,19 +94,23 @@ class Folder:
         self._fs.delete(self._root, True)
 
 
-def replace_export(spark: SparkSession, path: str, extension: str, write: Callable[[str], None]) -> None:
+def replace_export(
+    spark: SparkSession, path: str, extension: str, write: Callable[[str], None], delivery: str | None = None
+) -> None:
     """Let `write` fill a draft folder, and put that in place of the export at `path`, which it may read meanwhile.
 
-    A folder that holds anything but files with the `extension` is left alone, in case `path` is a slip.
+    A folder that holds anything but files with the `extension` is left alone, in case `path` is a slip. Neither
+    the draft nor the earlier export lies inside what is handed over: `path`, or the folder `delivery` that holds it.
+    The earlier export moves to `REPLACED` beside that.
     """
     target = Folder(spark, path)
     foreign = [name for name in target.names() if not re.fullmatch(rf".*\.{extension}|_SUCCESS|\..*\.crc", name)]
     if foreign:
         raise FileExistsError(f"{path} is not a {extension.upper()} export: it holds {foreign[0]}")
-    parent_path, _, name = target.path.rpartition("/")
-    parent, draft = Folder(spark, f"{parent_path}/"), draft_name()
-    write(parent / draft)
-    parent.replace(draft, name)
+    outside = Folder(spark, Folder(spark, delivery or path).path.rpartition("/")[0] + "/")
+    write(outside / (draft := draft_name()))
+    outside.make(target.path.rpartition("/")[0] + "/")
+    outside.replace(draft, target.path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
