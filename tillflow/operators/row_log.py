@@ -26,6 +26,12 @@ def position() -> Column:
     return F.struct(*POSITION)
 
 
+def is_after(place: Sequence[int]) -> Column:
+    """Whether a row's position is behind `place`. The test of the file reaches the scan."""
+    parts = (F.lit(part).cast(kind).alias(name) for part, kind, name in zip(place, ("long", "long", "int"), POSITION))
+    return (F.col("log_file") >= place[0]) & (position() > F.struct(*parts))
+
+
 def in_log_order(*key: str) -> Ordering:
     """Each key's changes by position. A block is 16 MiB of one log file, which bounds its rows."""
     return Ordering(key, position(), F.struct("log_file", F.shiftright("log_pos", 24)))

@@ -166,6 +166,12 @@ def tables_named(names: Sequence[str]) -> list[Table]:
     return [table for table in TABLES if table.name in names or table.source_name in names]
 
 
+def with_cascading_parents(tables: Sequence[Table]) -> list[Table]:
+    """`tables`, and those whose deletes take their rows without a word in the log."""
+    parents = [key.parent for table in tables for key in table.foreign_keys if key.on_delete == CASCADE]
+    return tables_named([*parents, *(table.name for table in tables)])
+
+
 def with_message_keys(key_columns: Mapping[str, Sequence[str]]) -> list[Table]:
     """All seven tables, with the messages of those in `key_columns` keyed by the given columns in that order."""
     tables = dict(TABLES_BY_NAME)
