@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import os
+import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -14,13 +16,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import rows_of, settings
+from tests.support import rows_of
+from tillflow.operators import switches
 from tillflow.operators.conform import bind_by_position
 from tillflow.plans.loading.bootstrap import create_tables, schema_bootstrap
 from tillflow.plans.loading.dimensions import REFUSED_LINES, dimension_batch_load, load_files
 from tillflow.plans.loading.exports import csv_export, export_deliveries, extend_customer_file
 from tillflow.schema import CUSTOMERS, STORES, TABLES
 from tillflow.scratch import materialize
+from tillflow.session import settings
 from tillflow.sources.csv_files import number_lines, read_csv, read_records, scan_files, write_csv
 from tillflow.sources.files import REPLACED
 from tillflow.sources.warehouse import Warehouse
@@ -198,6 +202,46 @@ def test_a_stray_quote_swallows_no_other_line(spark, tmp_path):
     assert rows_of(records.select("line_no", "line_text")) == [*enumerate(lines[:6], 1), (7, '6,"a\r\nb"')]
 
 
+def plain_records(lines: list[str]) -> list[tuple[int, str]]:
+    """Read one record after the other: each takes further lines while that may still make it well-formed."""
+    field = r'(?:"(?:[^"]|"")*"|[^,"\n]*)'
+    records, start = [], 0
+    while start < len(lines):
+        end = start + 1
+        while end < len(lines) and re.fullmatch(rf'(?:{field},)*"(?:[^"]|"")*', "\n".join(lines[start:end])):
+            end += 1
+        end = end if re.fullmatch(f"(?:{field},)*{field}", "\n".join(lines[start:end])) else start + 1
+        records.append((start + 1, "\n".join(lines[start:end])))
+        start = end
+    return records
+
+
+@pytest.mark.parametrize("block_bits", [4, 16], ids=["three levels", "one block"])
+def test_the_quote_scan_equals_reading_from_the_start(spark, tmp_path, monkeypatch, block_bits):
+    monkeypatch.setattr(switches, "BLOCK_BITS", block_bits)
+    rng, kinds = random.Random(0), ['"', '"', '",', ',"', '1,"a', 'b",2', 'a","b', '"x",y', 'O"Hara', '""', "plain", ""]
+    files = {"mixed.csv": rng.choices(kinds, k=1500), "flips.csv": ['"'] * 601, "long.csv": ['"', *"x" * 700, '"']}
+    deliveries = [("customers", write_file(tmp_path / name, *lines)) for name, lines in files.items()]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        records = rows_of(read_records(spark, deliveries, materialize))
+    for name, lines in files.items():
+        assert sorted((n, text) for path, n, _, text in records if path.endswith(name)) == plain_records(lines)
+
+
+def test_the_drop_folder_loads_quoted_line_breaks_and_invents_no_customer(warehouse, tmp_path):
+    write_file(tmp_path / "drop" / "a.csv", "id,name,phone", '1,"x', "9,Ghost,123", 'y",01', "2,Bo,02", end="\r\n")
+    load_arriving_customers(str(tmp_path / "drop"), warehouse)
+    assert rows_of(warehouse["customers"].drop("updated_at")) == [(1, "x\r\n9,Ghost,123\r\ny", "01"), (2, "Bo", "02")]
+
+
+def test_a_second_delivery_leaves_nothing_of_the_first_in_its_folder(spark, tmp_path):
+    for name in ("Earlier", "Later"):
+        customers = spark.createDataFrame([(1, name, "0")], CUSTOMERS.data_columns).coalesce(1)
+        export_deliveries({CUSTOMERS.name: customers}, [CUSTOMERS], str(tmp_path / "out"))
+    assert [path.name for path in (tmp_path / "out").iterdir()] == [CUSTOMERS.name]
+    assert [path.read_text().splitlines()[1] for path in (tmp_path / "out").rglob("*.csv")] == ["1,Later,0"]
+
+
 def test_tables_are_really_created_and_one_that_differs_is_reported_as_it_is(spark, tmp_path):
     data_dir = awkward.write_tables(tmp_path / "in", {})
     pq.write_table(pa.table({"id": ["P"], "weight": [1.5]}), f"{data_dir}/products.parquet")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 import random
+import shutil
 from collections.abc import Iterator
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,10 +20,11 @@ from tests import awkward
 from tests.support import assert_matches_sql, duck, rows_of
 from tillflow.registry import all_jobs
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, STORES
-from tillflow.sources import warehouse as warehouse_module
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.warehouse import Transaction, Warehouse
 from tillflow.statements import expected_sql
+from tillflow.streaming import runner
+from tillflow.streaming.archive import ARCHIVED_DEAD_LETTERS, archive_messages, archive_report
 from tillflow.streaming.capture import OfferedLog
 from tillflow.streaming.live_totals import VISITS, track_visits
 from tillflow.streaming.mirror import mirror_tables, mirror_topics
@@ -36,7 +40,7 @@ from tillflow.streaming.readiness import (
 )
 from tillflow.streaming.replica import CHANGE_FEED, DEAD_LETTERS, deduplicate_changes, sync_replica
 from tillflow.streaming.runner import archive_stream
-from tillflow.streaming.traffic import TRAFFIC, track_traffic
+from tillflow.streaming.traffic import TRAFFIC, topic_traffic_stream, track_traffic
 
 START = awkward.SKIPPED_HOUR
 # Each job, and the archives that it streams.
@@ -111,23 +115,58 @@ def inbox(spark, tmp_path):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", STREAMED)
-def test_runs_on_a_growing_archive_end_like_one_run_on_all_of_it(spark, awkward_dir, tmp_path, monkeypatch, name):
-    # Buckets this small spread even these tables over several.
-    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 3000)
+def test_runs_on_a_growing_archive_end_like_one_run_on_all_of_it(spark, awkward_dir, tmp_path, name):
     for data_dir in growing_archives(tmp_path / "in", STREAMED[name], n_steps=3):
         result = all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
     assert_matches_sql(result, expected_sql(name), awkward_dir)
     assert_matches_sql(all_jobs()[name](spark, data_dir, str(tmp_path / "out")), expected_sql(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["customer_visit_stream", "status_counts_stream", "topic_traffic_stream"])
-def test_an_archive_that_grew_by_being_rewritten_is_read_again(spark, awkward_dir, tmp_path, name):
-    rows, [archive] = awkward.tables(), STREAMED[name]
-    for tables in ({archive: rows[archive][:100]}, rows):
-        result = all_jobs()[name](spark, awkward.write_tables(tmp_path / "in", tables), str(tmp_path / "out"))
+@pytest.mark.parametrize("name", ["customer_visit_stream", "topic_replica_sync", "topic_traffic_stream"])
+def test_backdated_files_are_read_once_and_expired_ones_change_nothing(spark, awkward_dir, tmp_path, name):
+    for step, data_dir in enumerate(growing_archives(tmp_path / "in", STREAMED[name], n_steps=2)):
+        archive = tmp_path / "in" / f"{STREAMED[name][0]}.parquet"
+        if step:
+            (archive / "0.parquet").unlink()
+            os.utime(archive / "1.parquet", (0, 0))
+        result = all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
     assert_matches_sql(result, expected_sql(name), awkward_dir)
 
 
+def test_a_rewritten_file_is_refused_and_changes_nothing(spark, tmp_path):
+    rows, out_dir = awkward.tables(), str(tmp_path / "out")
+    data_dir = awkward.write_tables(tmp_path / "in", {"topic_messages": rows["topic_messages"][:100]})
+    topic_traffic_stream(spark, data_dir, out_dir)
+    with pytest.raises(ValueError, match="topic_messages.parquet has changed"):
+        topic_traffic_stream(spark, awkward.write_tables(tmp_path / "in", rows), out_dir)
+    assert Warehouse(spark, out_dir).snapshot().version == 1
+
+
+def test_a_clock_that_has_gone_back_stops_the_stream_before_it_reads(inbox, monkeypatch):
+    track_traffic(inbox.deliver("a"), inbox.warehouse)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="clock"):
+        patch.setattr(runner, "time", SimpleNamespace(time_ns=lambda: 10**18))
+        track_traffic(inbox.deliver("b"), inbox.warehouse)
+    track_traffic(inbox.stream(), inbox.warehouse)
+    assert rows_of(inbox.warehouse[TRAFFIC].select("n_messages")) == [(2,)]
+
+
+def test_the_archive_keeps_each_message_once_and_reports_what_expired_unread(spark, inbox, tmp_path):
+    archive_messages(inbox.deliver(header("A", 1), None), inbox.warehouse, progress_dir=str(tmp_path / "progress"))
+    before = inbox.warehouse.snapshot()
+    shutil.copytree(inbox.folder / "inbox" / "0", inbox.folder / "inbox" / "again")
+    for values in (["lost"], ["{", header("B", 2)]):
+        inbox.deliver(*values)
+    for expiring in ("0", "2"):
+        shutil.rmtree(inbox.folder / "inbox" / expiring)
+    for _ in range(2):
+        archive_messages(inbox.stream(), inbox.warehouse, progress_dir=str(tmp_path / "progress"))
+    expired = spark.range(3).select(F.lit("t"), F.lit(0), "id").toDF("topic", "msg_partition", "msg_offset")
+    assert rows_of(archive_report(before, inbox.warehouse.snapshot(), expired)) == [("t", 0, 2, 4, 2, 4, 1)]
+    assert rows_of(inbox.warehouse[ARCHIVED_DEAD_LETTERS].select("reason")) == [("malformed",), ("tombstone",)]
+    assert rows_of(topic_traffic_stream(spark, inbox.warehouse.root.path).select("n_messages")) == [(4,)]
+
+
 def test_a_topic_that_is_days_behind_is_counted_in_full(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for days in (9, 8, 0):
@@ -172,6 +211,25 @@ def test_a_stop_between_notice_and_commit_announces_nothing_twice(inbox, monkeyp
     assert rows_of(ready_notices(notices).select("order_id")) == [("A",), ("B",)]
 
 
+def test_a_lost_checkpoint_announces_nothing_twice(inbox):
+    notices = ready_topic(inbox.warehouse)
+    announce_ready_orders(inbox.deliver(header("A", 1), line("A", "P", 2), header("B", 3)), inbox.warehouse, notices)
+    shutil.rmtree(inbox.folder / "tables" / runner.CHECKPOINTS)
+    announce_ready_orders(inbox.deliver(line("B", "P", 4)), inbox.warehouse, notices)
+    assert rows_of(ready_notices(notices).select("order_id")) == [("A",), ("B",)]
+
+
+def test_state_survives_a_batch_that_runs_again_and_no_dead_letter_repeats(inbox, monkeypatch):
+    commit, stream = Warehouse._commit, inbox.deliver(header("A", 5, status="paid"), "{")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "_commit", lambda *arguments: (commit(*arguments), 1 / 0))
+        sync_replica(stream, inbox.warehouse, tables=[ORDER_HEADERS])
+    shutil.copytree(inbox.folder / "inbox" / "0", inbox.folder / "inbox" / "again")
+    sync_replica(inbox.deliver(header("A", 1), header("B", 2)), inbox.warehouse, tables=[ORDER_HEADERS])
+    assert rows_of(inbox.warehouse[ORDER_HEADERS.name].select("id", "status")) == [("A", "paid"), ("B", None)]
+    assert inbox.warehouse[DEAD_LETTERS].count() == 1
+
+
 def test_a_batch_that_runs_again_after_its_commit_is_skipped(spark, awkward_dir, tmp_path, monkeypatch):
     warehouse, commit = Warehouse(spark, str(tmp_path / "out")), Warehouse._commit
     for data_dir in growing_archives(tmp_path / "in", [ORDER_HEADERS.name], n_steps=3):
@@ -180,7 +238,7 @@ def test_a_batch_that_runs_again_after_its_commit_is_skipped(spark, awkward_dir,
             patch.setattr(Warehouse, "_commit", lambda *arguments: (commit(*arguments), 1 / 0))
             track_visits(stream, warehouse)
         track_visits(stream, warehouse)
-    assert_matches_sql(warehouse[VISITS], expected_sql("customer_visit_stream"), awkward_dir)
+    assert_matches_sql(warehouse[VISITS].drop("day"), expected_sql("customer_visit_stream"), awkward_dir)
 
 
 def test_replicas_follow_the_log_and_not_the_arrival(inbox):

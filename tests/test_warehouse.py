@@ -1,4 +1,4 @@
-"""Commits are atomic, upserts open only their buckets, and scratch space is the cluster's."""
+"""Commits are atomic, readers keep their version, and scratch space is the cluster's."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import rows_of
 from tillflow.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, staging
-from tillflow.sources import warehouse as warehouse_module
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.dated_tables import DAY, append_rows, replace_rows, stored_rows
 from tillflow.sources.files import Folder
 from tillflow.sources.warehouse import Warehouse
 
@@ -39,16 +39,26 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     assert rows_of(warehouse["a"]) == [(7,)]
 
 
-def test_a_reader_never_mixes_versions(spark, warehouse):
-    for size in range(1, 7):
-        earlier = warehouse.overwrite("a", spark.range(size, numPartitions=1))
-        assert warehouse.snapshot().version == size
-    with warehouse.transaction() as changes:
-        changes.append("a", spark.range(2))
-    assert earlier.count() == 6
-    warehouse.overwrite("a", spark.range(9))
-    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
-        earlier.collect()
+def test_a_read_that_spans_commits_keeps_its_version(spark, warehouse):
+    versions = [warehouse.overwrite("a", spark.range(size, numPartitions=1)) for size in range(1, 7)]
+    assert [version.count() for version in versions] == [1, 2, 3, 4, 5, 6]
+    assert (warehouse.snapshot().version, warehouse.snapshot(3)["a"].count()) == (6, 3)
+    assert spark.read.parquet(*warehouse.obsolete_files(n_versions_kept=3)).count() == 1 + 2 + 3
+
+
+def test_a_plain_reader_fails_rather_than_mix_versions(spark, warehouse):
+    warehouse.overwrite("a", spark.range(2))
+    assert spark.read.parquet(warehouse.root / "a").count() == 2
+    warehouse.overwrite("a", spark.range(3))
+    with pytest.raises(Py4JJavaError, match="HOLDS_EARLIER_VERSIONS"):
+        spark.read.parquet(warehouse.root / "a")
+
+
+def test_the_files_of_an_interrupted_commit_leave_the_table(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "publish_text", lambda *_: 1 / 0)
+        warehouse.overwrite("a", spark.range(5))
+    assert warehouse.overwrite("a", spark.range(2)).count() == spark.read.parquet(warehouse.root / "a").count() == 2
 
 
 def test_a_copy_is_a_plain_table_that_needs_neither_its_source_nor_its_place(spark, tmp_path):
@@ -63,55 +73,34 @@ def test_a_copy_is_a_plain_table_that_needs_neither_its_source_nor_its_place(spa
     assert spark.read.parquet(str(moved / "stores")).count() == 2 * len(before)
 
 
-@pytest.mark.parametrize("base_rows", [3, 5000], ids=["one bucket", "several buckets"])
-def test_upserts_and_deletes_leave_only_the_current_rows_in_the_folder(spark, warehouse, monkeypatch, base_rows):
-    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 4000)
-    expected = {key: -1 for key in range(base_rows)}
-    warehouse.overwrite("t", spark.range(base_rows, numPartitions=1).toDF("key").withColumn("v", F.lit(-1)))
-    wanted = spark.createDataFrame([(None,), (0,), (2,)], "key int")
-    for step, (written, deleted) in enumerate([(None, 0), (1, 2), (2, None), (None, 1), (0, 2), (1, 0)]):
-        rows = spark.createDataFrame([(written, step, False), (deleted, 0, True)], "key bigint, v int, gone boolean")
-        with warehouse.transaction() as changes:
-            changes.upsert("t", rows.coalesce(1), ["key"], delete_if="gone")
-        expected[written] = step
-        expected.pop(deleted, None)
-        stored, plain = warehouse.snapshot(), spark.read.parquet(warehouse.root / "t").drop("part")
-        assert rows_of(stored["t"]) == rows_of(plain) == sorted(expected.items(), key=repr)
-        assert dict(rows_of(stored.lookup("t", wanted, ["key"]))) == {
-            key: expected[key] for key in (None, 0, 2) if key in expected
-        }
-    assert (stored.tables["t"].n_buckets > 1) == (base_rows > 3)
-
+@pytest.mark.parametrize("period", [DAY, None])
+def test_replacing_rows_rewrites_only_their_files(spark, tmp_path, period):
+    def dated(rows):
+        return rows.withColumn(DAY, F.date_from_unix_date(F.coalesce(F.col("key") % 3, F.lit(0)).cast("int")))
 
-def test_a_small_change_touches_as_many_bytes_after_ten_times_the_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 40_000)
-
-    def bytes_touched(n_rows: int) -> int:
-        warehouse = Warehouse(spark, str(tmp_path / str(n_rows)))
-        history = spark.range(n_rows).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
-        with warehouse.transaction() as changes:
-            changes.upsert("t", history, ["key"])
-        before, batch = warehouse.snapshot(), history.where("id < 2")
-        opened = {path.rpartition("/")[0] for path in before.lookup("t", batch, ["key"]).inputFiles()}
-        size = sum(Folder(spark, folder).size() for folder in opened)
+    warehouse, expected = Warehouse(spark, str(tmp_path / "a b%20é")), dict.fromkeys(range(40), -1)
+    with warehouse.transaction() as changes:
+        history = dated(spark.range(40, numPartitions=4).toDF("key").withColumn("v", F.lit(-1)))
+        changes.append("t", history, [period] if period else [])
+    first_files = set(warehouse["t"].inputFiles())
+    for step, (written, deleted) in enumerate([(None, 0), (1, 2), (2, None), (0, 1)]):
+        keys = dated(spark.createDataFrame([(written, step), (deleted, None)], "key bigint, v int").coalesce(1))
+        found = stored_rows(warehouse.snapshot(), "t", keys, ["key"]).drop(DAY)
+        assert dict(rows_of(found)) == {key: expected[key] for key in (written, deleted) if key in expected}
         with warehouse.transaction() as changes:
-            changes.upsert("t", batch, ["key"])
-        assert len({*before.tables["t"].folders} - {*warehouse.snapshot().tables["t"].folders}) == len(opened)
-        return size
-
-    assert bytes_touched(60_000) < 2.2 * bytes_touched(6_000)
-
+            replace_rows(changes, "t", keys, ["key"], keys.dropna(subset="v"), period)
+        expected[written] = step
+        expected.pop(deleted)
+        assert rows_of(warehouse["t"].drop(DAY)) == sorted(expected.items(), key=repr)
+    assert len(first_files & set(warehouse["t"].inputFiles())) == len(first_files) * 3 // 4
 
-def test_rows_appended_after_upserts_keep_their_repeats(spark, warehouse):
-    def rows(*values: tuple[int, str]):
-        return spark.createDataFrame(list(values), "key int, v string")
 
-    warehouse.overwrite("t", rows((1, "a"), (1, "a"), (2, "b")))
-    with warehouse.transaction() as changes:
-        changes.upsert("t", rows((2, "b")), ["key"], delete_if=F.lit(True))
+def test_spark_prunes_the_days_that_a_reader_filters_out(spark, warehouse):
     with warehouse.transaction() as changes:
-        changes.append("t", rows((2, "c"), (2, "c"), (3, "d"), (3, "e")))
-    assert rows_of(warehouse["t"]) == [(1, "a"), (1, "a"), (2, "c"), (2, "c"), (3, "d"), (3, "e")]
+        append_rows(changes, "t", spark.range(3).withColumn(DAY, F.date_from_unix_date(F.col("id").cast("int"))))
+    recent = warehouse["t"].where(f"{DAY} = '1970-01-03'")
+    assert "PartitionFilters: [isnotnull(day" in recent._jdf.queryExecution().executedPlan().toString()
+    assert recent.first().id == 2
 
 
 def test_appended_partitions_are_kept(spark, warehouse):

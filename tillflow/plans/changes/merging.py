@@ -17,6 +17,7 @@ from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import materialize
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.dated_tables import replace_rows
 from tillflow.sources.warehouse import Transaction, output_warehouse
 
 DAILY_REVENUE = "daily_revenue"
@@ -130,8 +131,8 @@ def _moved_days(summary: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame
 def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
     """Apply the log to the stored orders, lines and daily summary, and return the days that moved.
 
-    Only the orders that the log touches are added up again, before and after. The orders change in the same commit
-    as the summary, so a second refresh finds no difference.
+    Only the orders that the log touches are added up again, before and after, and only the files that hold them
+    are rewritten. The orders change in the same commit as the summary, so a second refresh finds no difference.
     """
     stored = changes.before
     headers, lines = stored[ORDER_HEADERS.name], stored[ORDER_DETAILS.name]
@@ -149,10 +150,10 @@ def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
     moved = materialize(_moved_days(stored[DAILY_REVENUE], old, new))
 
     days = moved.withColumnsRenamed({"new_orders": "n_orders", "new_revenue": "revenue"})
-    changes.upsert(DAILY_REVENUE, days, _STORE_DAY, delete_if=F.col("n_orders") == 0)
-    changes.upsert(ORDER_HEADERS.name, header_changes, ORDER_HEADERS.row_key, delete_if="is_deleted")
-    line_upserts = cascade.line_upserts(old_lines, line_changes, "position")
-    changes.upsert(ORDER_DETAILS.name, line_upserts, ORDER_DETAILS.row_key, delete_if="is_deleted")
+    replace_rows(changes, DAILY_REVENUE, days, _STORE_DAY, days.where(F.col("n_orders") > 0), period=None)
+    line_upserts = changes.stage(cascade.line_upserts(old_lines, line_changes, "position"))
+    for table, upserts in ((ORDER_HEADERS, header_changes), (ORDER_DETAILS, line_upserts)):
+        replace_rows(changes, table.name, upserts, table.row_key, upserts.where(~F.col("is_deleted")), period=None)
     return moved
 
 

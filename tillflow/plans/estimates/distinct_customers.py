@@ -11,6 +11,7 @@ from tillflow.operators.joins import join_to_one
 from tillflow.registry import job
 from tillflow.scratch import materialize
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.dated_tables import day_of, replace_rows
 from tillflow.sources.warehouse import Transaction, output_warehouse
 
 DAILY_SKETCHES = "daily_region_customers"
@@ -62,7 +63,8 @@ def store_daily_sketches(changes: Transaction, headers: DataFrame, stores: DataF
         .groupBy("region", date_of("ordered_at").alias("day"))
         .agg(F.count("*").alias("n_orders"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"))
     )
-    changes.upsert(DAILY_SKETCHES, days, ["day", "region"])
+    days = changes.stage(days.withColumn("month", month_of(day_of("day"))))
+    replace_rows(changes, DAILY_SKETCHES, days, ["day", "region"], days, "month")
 
 
 def rolling_customers(sketches: DataFrame) -> DataFrame:

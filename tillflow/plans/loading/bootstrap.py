@@ -44,7 +44,7 @@ def describe_tables(stored: Snapshot) -> DataFrame:
     """
 
     def describe(name: str, table: StoredTable) -> DataFrame:
-        rows = stored.spark.read.parquet(*table.folders)
+        rows = stored.spark.read.parquet(*table.paths)
         rules = {field["name"]: field for field in table.declaration["fields"]}
         columns = [
             F.struct(

@@ -19,7 +19,8 @@ from tillflow.schema import CUSTOMERS, DIMENSIONS, LOAD_STAMP, STORES, Table
 from tillflow.scratch import Stage, in_parallel, materialize
 from tillflow.sources.csv_files import read_records
 from tillflow.sources.dataset import open_tables
-from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
+from tillflow.sources.key_filters import cover_new_keys, rows_that_may_match
+from tillflow.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse
 
 REFUSED_LINES = "refused_lines"
 OUTCOMES = ("loaded", "invalid", "orphan", "existing", "duplicate")
@@ -37,8 +38,8 @@ def lines_for(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where(F.col("target_table") == table.name)
 
 
-def classify_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage) -> DataFrame:
-    """Bind each record for `table` by position and decide its `outcome`, given the `stored` table and its parents.
+def classify_lines(lines: DataFrame, table: Table, stored: Snapshot, parents: Tables, stage: Stage) -> DataFrame:
+    """Bind each record for `table` by position and decide its `outcome`, given the `stored` table and its `parents`.
 
     A line is `invalid` with a null or unreadable field, an `orphan` without its parent, `existing` if its id is
     stored, a `duplicate` if an earlier line takes the id, and otherwise `loaded`. Overlong text is cut, and listed
@@ -46,7 +47,7 @@ def classify_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage)
     """
     records = conform(bind_by_position(lines_for(lines, table), table), table)
     records = stage(
-        with_dangling_keys(records, table, stored).select(
+        with_dangling_keys(records, table, parents).select(
             *_LINE,
             *table.data_columns,
             reason_texts().alias("problems"),
@@ -58,7 +59,7 @@ def classify_lines(lines: DataFrame, table: Table, stored: Tables, stage: Stage)
     invalid, orphan = F.col("is_invalid"), F.col("is_orphan")
     claimed = with_key_claims(
         records,
-        stored[table.name].select(*table.data_columns),
+        rows_that_may_match(stored, table, records.select("id")).select(*table.data_columns),
         "id",
         arrival=F.struct("file_name", "line_no"),
         eligible=~invalid & ~orphan,
@@ -92,7 +93,7 @@ def load_lines(
 
     def classify(table: Table) -> DataFrame:
         text = F.when(~has_outcome("loaded"), F.col("line_text"))
-        return stage(classify_lines(lines, table, current, changes.stage).withColumn("line_text", text))
+        return stage(classify_lines(lines, table, before, current, changes.stage).withColumn("line_text", text))
 
     # Only products have a parent, so two waves keep categories ahead of them.
     for wave in ([t for t in tables if not t.foreign_keys], [t for t in tables if t.foreign_keys]):
@@ -139,6 +140,8 @@ def load_files(
     with warehouse.transaction() as changes:
         lines = read_records(warehouse.spark, deliveries, changes.stage)
         classified = load_lines(changes, lines, tables, load_time(loaded_at))
+        if CUSTOMERS in tables:
+            cover_new_keys(changes, CUSTOMERS)
     return load_report(classified, warehouse)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillflow.functions.labels import first_label
 from tillflow.functions.times import round_to_second
 from tillflow.operators.conform import is_refused, reason_texts, with_defaults
+from tillflow.operators.integrity import Tables
 from tillflow.operators.keyed import new_rows, with_key_claims
 from tillflow.plans.orders.requests import check_requests
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.key_filters import cover_new_keys, rows_that_may_match
 from tillflow.sources.warehouse import Transaction, output_warehouse
 
 JOURNAL = "intake_journal"
@@ -24,14 +26,16 @@ def is_accepted() -> Column:
     return F.col("outcome") == "accepted"
 
 
-def take_in(changes: Transaction, requests: DataFrame) -> None:
+def take_in(changes: Transaction, requests: DataFrame, referenced: Tables | None = None) -> None:
     """Check and price requests, and append the accepted ones to the order tables, all within one transaction.
 
     A request is `invalid` if it breaks any rule, `existing` if its order id is stored, a `duplicate` if an earlier
     valid request has the id, and otherwise `accepted`. Every outcome goes to the journal, and requests that are in
     it already are passed over, so a rerun changes nothing. Refused requests are kept whole, with their reasons.
 
-    Lines are written with their `line_no` unless the line table exists without that column.
+    Lines are written with their `line_no` unless the line table exists without that column. The
+    `REFERENCED_TABLES` are read from `referenced`, or else from the warehouse. The stored order ids have Bloom filters,
+    so a batch of new orders reads none of them.
     """
     stored = changes.before
     if JOURNAL in stored:
@@ -39,9 +43,10 @@ def take_in(changes: Transaction, requests: DataFrame) -> None:
         first = requests.agg(F.min("request_no")).first()[0]
         recent = stored[JOURNAL].where(F.col("request_no") >= F.lit(first))
         requests = changes.stage(new_rows(requests, recent, ["request_no"]))
-    checked = changes.stage(check_requests(requests, stored))
+    checked = changes.stage(check_requests(requests, referenced or stored))
     is_valid = ~is_refused(cut_text=False)
-    stored_ids = stored[ORDER_HEADERS.name].select(F.col("id").alias("order_id"))
+    suspects = rows_that_may_match(stored, ORDER_HEADERS, checked.where(is_valid).select("order_id"))
+    stored_ids = suspects.select(F.col("id").alias("order_id"))
     claimed = with_key_claims(checked, stored_ids, "order_id", F.col("request_no"), eligible=is_valid)
     outcome = first_label(
         {"invalid": ~is_valid, "existing": F.col("stored_row").isNotNull(), "duplicate": ~F.col("is_first")},
@@ -66,6 +71,7 @@ def take_in(changes: Transaction, requests: DataFrame) -> None:
     )
     if_accepted = (F.when(is_accepted(), value).alias(name) for name, value in stored_values.items())
     changes.append(JOURNAL, decided.select("request_no", "order_id", "outcome", *if_accepted))
+    cover_new_keys(changes, ORDER_HEADERS)
 
 
 @job
@@ -78,6 +84,6 @@ def order_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     source = open_tables(spark, data_dir)
     warehouse = output_warehouse(spark, out_dir)
     with warehouse.transaction() as changes:
-        changes.copy(source, *REFERENCED_TABLES, ORDER_HEADERS.name, ORDER_DETAILS.name)
-        take_in(changes, source["order_requests"])
+        changes.copy(source, ORDER_HEADERS.name, ORDER_DETAILS.name)
+        take_in(changes, source["order_requests"], source)
     return warehouse[JOURNAL]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -49,4 +50,6 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     warehouse = Warehouse(spark, data_dir)
     exported = {table.name: StoredTable.declared(table, [warehouse.root / f"{table.name}.parquet"]) for table in TABLES}
     feeds = {name: StoredTable(ddl, [warehouse.root / f"{name}.parquet"]) for name, ddl in FEEDS.items()}
-    return Snapshot(spark, {**exported, **feeds, **warehouse.snapshot().tables})
+    # A feed keeps to its own columns, without any that only lays out its archive.
+    committed = {name: replace(own, ddl=FEEDS.get(name, own.ddl)) for name, own in warehouse.snapshot().tables.items()}
+    return Snapshot(spark, {**exported, **feeds, **committed})

@@ -1,77 +1,79 @@
-"""Plain Parquet tables that change together.
+"""Parquet tables that change together.
 
-    <root>/<table>/part=<id>/*.parquet
+    <root>/<table>/part=v<version>-<id>/[<column>=<value>/]*.parquet
     <root>/_commits/<version>.json
 
-A table's folder holds exactly its current rows, so any Parquet reader can use it. Since Parquet has no transactions,
-a write adds its parts, publishes one small JSON file that lists the parts of every table, and then sets aside the
-parts that it replaced. Readers that go by that list see all of a commit or none of it.
+Since Parquet has no transactions, a write adds its files and then publishes one small JSON file that lists the paths of
+every table. Files never move once they are listed, so a reader keeps the version that it began with for as long as it
+runs, and sees all of a commit or none of it.
 
-A table that is changed by key is partitioned by a hash of that key. An upsert overwrites the partitions that its keys
-fall in, and a lookup opens no others.
+The folder of a table that has only been appended to holds exactly its rows, for any Parquet reader. Once rows have been
+replaced it also holds their earlier versions, and a notice that makes such readers fail rather than mix them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillflow.operators.keyed import matching, without
 from tillflow.schema import Table
 from tillflow.scratch import Stage, in_parallel, scratch_path, staging
 from tillflow.sources.files import REPLACED, Folder, draft_name
 
-# A keyed table gets more buckets whenever they have grown to twice this size.
-BUCKET_BYTES = 8 << 20
-
-_DELETED = "_deleted"
+# A file is the least that a change of one row rewrites.
+ROWS_PER_FILE = 1 << 20
+MIXED_VERSIONS_NOTICE = "HOLDS_EARLIER_VERSIONS.txt"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are. With `bucket_by`, the name of each folder ends in the number of its bucket."""
+    """Where a table's rows are: `paths` of folders or single files, each within one partition."""
 
     ddl: str
-    folders: Sequence[str] = ()
+    paths: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     declaration: Mapping[str, Any] | None = None
-    bucket_by: Sequence[str] = ()
-    n_buckets: int = 1
 
     @classmethod
-    def declared(cls, table: Table, folders: Sequence[str] = ()) -> StoredTable:
-        return cls(table.ddl, folders, declaration=asdict(table))
-
-    def bucket(self) -> Column:
-        """A row's bucket. Equal numbers of different widths hash differently, so keys take the table's types."""
-        schema = StructType.fromDDL(self.ddl)
-        key = (F.col(name).try_cast(schema[name].dataType) for name in self.bucket_by)
-        return F.pmod(F.xxhash64(*key), F.lit(self.n_buckets))
-
-    def folders_for(self, rows: DataFrame) -> list[str]:
-        """The folders that may hold the keys of `rows`."""
-        if self.n_buckets == 1:
-            return list(self.folders)
-        touched = {str(bucket) for (bucket,) in rows.select(self.bucket()).distinct().collect()}
-        return [folder for folder in self.folders if folder.rpartition("-")[2] in touched]
-
-    def scan(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
-        folders, schema = self.folders if folders is None else folders, StructType.fromDDL(self.ddl)
+    def declared(cls, table: Table, paths: Sequence[str] = ()) -> StoredTable:
+        return cls(table.ddl, paths, declaration=asdict(table))
+
+    def scan(self, spark: SparkSession, paths: Sequence[str] | None = None) -> DataFrame:
+        paths, schema = self.paths if paths is None else paths, StructType.fromDDL(self.ddl)
         reader = spark.read.schema(schema)
-        if not folders:
+        if not paths:
             return reader.parquet().limit(0)
         if self.partition_by:
-            return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders).select(*schema.names)
-        return reader.parquet(*folders)
+            return reader.option("basePath", table_folder(paths[0])).parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths)
+
+    def files(self, spark: SparkSession, paths: Sequence[str]) -> list[str]:
+        """The files at some of its paths, which lie in one table folder."""
+        found = self.scan(spark, paths).inputFiles()
+        return sorted(f"{table_folder(paths[0])}/{within_table(unquote(uri))}" for uri in found)
+
+
+def table_folder(path: str) -> str:
+    """The folder of the table that `path` belongs to. A path from outside a warehouse is a whole table."""
+    return path.rpartition("/part=v")[0] or path
+
+
+def within_table(path: str) -> str:
+    """A path below its table's folder. These sort by the version that wrote them."""
+    return "part=v" + path.rpartition("/part=v")[2]
+
+
+def first_path_of(version: int) -> str:
+    """What all paths that a version wrote start with, below their table's folder."""
+    return f"part=v{version:012d}-"
 
 
 @dataclass(frozen=True)
@@ -99,16 +101,11 @@ class Snapshot(Mapping[str, DataFrame]):
         """The table, or no rows with the columns of `like` if it hasn't been written yet."""
         return self[name] if name in self else like.limit(0)
 
-    def lookup(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a `key` with `rows`, or none like `rows` if the table hasn't been written yet.
-
-        If `key` includes the columns that the table is bucketed by, only the buckets of `rows` are opened.
-        """
-        if name not in self:
-            return rows.limit(0)
+    def partitions(self, name: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The partitions of a table whose value, as text, `is_wanted`. Unlike a filter, this lists no others."""
         table = self.tables[name]
-        folders = table.folders_for(rows) if set(table.bucket_by) <= set(key) else None
-        return matching(table.scan(self.spark, folders), rows, key)
+        values = (within_table(path).split("/")[1].partition("=")[2] for path in table.paths)
+        return table.scan(self.spark, [path for path, value in zip(table.paths, values) if is_wanted(value)])
 
 
 class Transaction:
@@ -122,11 +119,11 @@ class Transaction:
         self.before = before
         self.stage = stage
         self.spark = before.spark
+        self.version = before.version + 1
         self.tables = dict(before.tables)
         self.marks = dict(before.marks)
-        self._draft = draft
-        self._borrowed: set[str] = set()
-        self._writes: dict[str, list[Callable[[StoredTable], StoredTable]]] = {}
+        self.draft = draft
+        self._added: dict[str, list[DataFrame]] = {}
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
         """`stage` several frames side by side."""
@@ -137,103 +134,72 @@ class Transaction:
         if table.name in self.tables:
             return False
         self.tables[table.name] = StoredTable.declared(table)
-        self._writes[table.name] = []
+        self.append(table.name, self.tables[table.name].scan(self.spark))
         return True
 
     def copy(self, source: Snapshot, *names: str) -> None:
         """Start missing tables as copies of those in `source`, with whatever columns their files have.
 
-        `before` shows them from here on. Only the rows that this transaction's writes leave in place are copied.
+        `before` shows them from here on. A table that this transaction overwrites is never copied.
         """
         for name in names:
             if name not in self.tables:
                 original = source.tables[name]
-                ddl = original.ddl if original.partition_by else _ddl(self.spark.read.parquet(*original.folders))
-                self.tables[name] = replace(original, ddl=ddl, bucket_by=(), n_buckets=1)
+                ddl = original.ddl if original.partition_by else _ddl(self.spark.read.parquet(*original.paths))
+                self.tables[name] = replace(original, ddl=ddl, paths=())
                 self.before = replace(self.before, tables={**self.before.tables, name: original})
-                self._borrowed.update(original.folders)
-                self._writes[name] = []
+                self.append(name, replace(original, ddl=ddl).scan(self.spark))
 
     def start_over(self, *names: str) -> None:
-        """Go on as if the tables had never been written. Readers keep their rows until the commit."""
-        self.tables = {name: table for name, table in self.tables.items() if name not in names}
-        self.before = replace(self.before, tables={k: v for k, v in self.before.tables.items() if k not in names})
+        """Go on as if the tables and marks with these names had never been written. Readers notice at the commit."""
+
+        def others(named: Mapping) -> dict:
+            return {name: value for name, value in named.items() if name not in names}
+
+        self.tables, self.marks = others(self.tables), others(self.marks)
+        self.before = replace(self.before, tables=others(self.before.tables), marks=others(self.before.marks))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows. A new table takes their columns; an existing one keeps only those it has."""
-        self._queue(name, rows, partition_by, lambda table: self._with_rows(name, table, table.folders, rows))
+        """Add rows. A new table takes their columns and at most one to `partition_by`; an old one keeps its own."""
+        self.tables.setdefault(name, StoredTable(_ddl(rows), partition_by=list(partition_by)))
+        self._added.setdefault(name, []).append(rows)
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the table's new version."""
-        self._queue(name, rows, partition_by, lambda table: self._with_rows(name, table, (), rows))
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | str | None = None) -> None:
-        """Replace the stored rows of each key in `rows` by those of them for which `delete_if` doesn't hold.
+        self._added.pop(name, None)
+        self.append(name, rows, partition_by)
+        self.tables[name] = replace(self.tables[name], paths=())
 
-        The table is bucketed by the first column of `key`. If `delete_if` names a column, that column is not stored.
-        """
-        is_flag = isinstance(delete_if, str)
-        deleted = F.col(delete_if) if is_flag else F.lit(False if delete_if is None else delete_if)
-        write = partial(self._upserted, name, rows.withColumn(_DELETED, deleted), list(key))
-        self._queue(name, rows.drop(delete_if) if is_flag else rows, (), write)
+    def take_out(self, name: str, files: Collection[str]) -> DataFrame:
+        """Drop some files, as Spark names them, from the table's next version, and return their rows."""
+        table = self.tables[name]
+        taken = {f"{table_folder(table.paths[0])}/{within_table(unquote(uri))}" for uri in files}
+        opened = {path.rpartition("/")[0] for path in taken}.intersection(table.paths)
+        kept = {*table.paths, *table.files(self.spark, sorted(opened))} - opened - taken
+        self.tables[name] = replace(table, paths=sorted(kept))
+        return table.scan(self.spark, sorted(taken))
 
     def write_files(self) -> None:
-        """Write everything queued, the tables side by side. None of it is visible until the commit is published."""
-
-        def write(name: str) -> StoredTable:
-            table = self.tables[name]
-            for step in self._writes[name]:
-                table = step(table)
-            if borrowed := [folder for folder in table.folders if folder in self._borrowed]:
-                own = [folder for folder in table.folders if folder not in self._borrowed]
-                table = self._with_rows(name, table, own, table.scan(self.spark, borrowed))
-            # An empty table keeps a file, which tells other readers its columns.
-            if not table.folders:
-                table = self._with_rows(name, replace(table, n_buckets=1), (), table.scan(self.spark))
-            return table
-
-        self.tables.update(zip(self._writes, in_parallel(self.spark, write, self._writes)))
-
-    def _queue(self, name: str, rows: DataFrame, partition_by: Sequence[str], write: Callable) -> None:
-        self.tables.setdefault(name, StoredTable(_ddl(rows), partition_by=list(partition_by)))
-        self._writes.setdefault(name, []).append(write)
-
-    def _upserted(self, name: str, rows: DataFrame, key: list[str], table: StoredTable) -> StoredTable:
-        if list(table.bucket_by) != key[:1]:
-            table = replace(table, bucket_by=key[:1], n_buckets=1)
-        if not table.folders:
-            return self._with_rows(name, table, (), rows.where(~F.col(_DELETED)))
-        rows = self.stage(_fitted(rows, table, _DELETED))
-        touched = table.folders_for(rows)
-        unchanged = without(table.scan(self.spark, touched), rows, key)
-        merged = unchanged.unionByName(rows.where(~F.col(_DELETED)).drop(_DELETED))
-        return self._with_rows(name, table, sorted({*table.folders} - {*touched}), merged)
-
-    def _with_rows(self, name: str, table: StoredTable, kept: Sequence[str], rows: DataFrame) -> StoredTable:
-        """The table made of its `kept` folders and new ones for `rows`, with more buckets if those have outgrown it."""
-        rows, part = _fitted(rows, table), f"p{uuid.uuid4().hex}"
-        written = Folder(self.spark, self._draft / f"{name}/{part}")
-        if table.n_buckets == 1:
-            rows.write.parquet(written / f"part={part}-0", partitionBy=table.partition_by)
-        else:
-            bucketed = rows.withColumn("part", F.concat(F.lit(f"{part}-"), table.bucket())).hint("rebalance", "part")
-            bucketed.write.parquet(written.path, partitionBy=["part", *table.partition_by])
-        new = [written / entry for entry in written.names() if entry.startswith("part=")]
-        table = replace(table, folders=[*kept, *new])
-        if table.bucket_by and written.size() > 2 * BUCKET_BYTES * max(len(new), 1):
-            n_buckets = sum(Folder(self.spark, folder).size() for folder in table.folders) // BUCKET_BYTES
-            if n_buckets >= 2 * table.n_buckets:
-                return self._with_rows(name, replace(table, n_buckets=n_buckets), (), table.scan(self.spark))
-        return table
+        """Write everything added so far, side by side. `tables` then lists it, though no reader sees it yet."""
+        writes, self._added = [(name, rows) for name, added in self._added.items() for rows in added], {}
+        for (name, _), paths in zip(writes, in_parallel(self.spark, lambda write: self._write(*write), writes)):
+            self.tables[name] = replace(self.tables[name], paths=[*self.tables[name].paths, *paths])
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        table = self.tables[name]
+        part = Folder(self.spark, self.draft / f"{name}/{first_path_of(self.version)}{uuid.uuid4().hex[:12]}")
+        writer = _fitted(rows, table).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(part.path, partitionBy=table.partition_by)
+        return [part / entry for entry in part.names() if "=" in entry] if table.partition_by else [part.path]
 
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
 
 
-def _fitted(rows: DataFrame, table: StoredTable, *extra: str) -> DataFrame:
+def _fitted(rows: DataFrame, table: StoredTable) -> DataFrame:
     fields = StructType.fromDDL(table.ddl).fields
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields), *extra)
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
 
 class Warehouse:
@@ -247,14 +213,14 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
-    def snapshot(self) -> Snapshot:
-        """The latest state. A read of it fails, rather than mix versions, if a later commit replaces a part of it."""
-        version = self._latest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest state, or an earlier `version`. Later commits never disturb a read of it."""
+        version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self.spark)
         commit = json.loads(self._commits.read_text(_commit_name(version)))
         tables = {
-            name: StoredTable(**{**table, "folders": [self.root / f"{name}/{part}" for part in table["folders"]]})
+            name: StoredTable(**{**table, "paths": [self.root / f"{name}/{path}" for path in table["paths"]]})
             for name, table in commit["tables"].items()
         }
         return Snapshot(self.spark, tables, commit["marks"], version)
@@ -285,27 +251,40 @@ class Warehouse:
             changes.overwrite(name, rows, partition_by)
         return self[name]
 
+    def obsolete_files(self, n_versions_kept: int = 1) -> list[str]:
+        """The files that none of the last versions needs, for the storage's own clean-up. Nothing is deleted here."""
+        oldest = self.snapshot(max(self._latest_version() - max(n_versions_kept, 1) + 1, 0))
+        obsolete = []
+        for name, table in oldest.tables.items():
+            parts = [self.root / f"{name}/{part}" for part in Folder(self.spark, self.root / name).names("part=v*")]
+            earlier = [part for part in parts if within_table(part) < first_path_of(oldest.version)]
+            obsolete += sorted({*table.files(self.spark, earlier)} - {*table.files(self.spark, table.paths)})
+        return obsolete
+
     def _commit(self, before: Snapshot, changes: Transaction) -> None:
-        commit_name = _commit_name(before.version + 1)
+        commit_name = _commit_name(changes.version)
         if self._commits.exists(commit_name):
             raise FileExistsError(f"Another writer committed to {self.root.path} first")
-        parts = {name: {_last_name(path): path for path in table.folders} for name, table in changes.tables.items()}
-        for name, paths in parts.items():
+        changed = {name: table for name, table in changes.tables.items() if table != before.tables.get(name)}
+        new_parts = {name: Folder(self.spark, changes.draft / name).names() for name in changed}
+        for name, table in changed.items():
             self.root.make(name)
-            for part, path in paths.items():
-                if path != self.root / f"{name}/{part}":
-                    self.root.publish(path, f"{name}/{part}")
-        tables = {name: {**asdict(table), "folders": list(parts[name])} for name, table in changes.tables.items()}
+            notice = f"{name}/{MIXED_VERSIONS_NOTICE}"
+            if name in before and {*before.tables[name].paths} - {*table.paths} and not self.root.exists(notice):
+                self.root.publish_text(notice, "Read only the paths that the newest file in ../_commits lists.\n")
+            for part in new_parts[name]:
+                self.root.publish(changes.draft / f"{name}/{part}", f"{name}/{part}")
+        tables = {
+            name: {**asdict(table), "paths": list(map(within_table, table.paths))}
+            for name, table in changes.tables.items()
+        }
         self._commits.publish_text(commit_name, json.dumps({"tables": tables, "marks": changes.marks}))
-        self._set_aside_all_but({name: parts.get(name, {}) for name in (*before, *parts)})
 
-    def _set_aside_all_but(self, parts: Mapping[str, Mapping[str, str]]) -> None:
-        """Move replaced parts, and any that an interrupted commit left behind, out of the tables' folders."""
-        for name, listed in parts.items():
-            for entry in Folder(self.spark, self.root / name).names():
-                if entry.startswith("part=") and entry not in listed:
-                    self.root.make(f"{REPLACED}/{name}")
-                    self.root.publish(f"{name}/{entry}", f"{REPLACED}/{name}/{entry}")
+        # Any other part of this version is from an attempt that never committed.
+        for name, parts in new_parts.items():
+            for part in {*Folder(self.spark, self.root / name).names(f"{first_path_of(changes.version)}*")} - {*parts}:
+                self.root.make(f"{REPLACED}/{name}")
+                self.root.publish(f"{name}/{part}", f"{REPLACED}/{name}/{part}")
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling and then halving a step finds the last without listing them all.
@@ -319,10 +298,6 @@ class Warehouse:
         return version
 
 
-def _last_name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 

@@ -9,22 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import Tables
+from tillflow.operators.joins import join_to_one
 from tillflow.operators.keyed import matching
-from tillflow.operators.row_log import (
-    INSERT,
-    POSITION,
-    carries,
-    in_log_order,
-    is_delete,
-    log_files,
-    once,
-    table_changes,
-)
+from tillflow.operators.row_log import INSERT, POSITION, carries, in_log_order, is_delete, position, table_changes
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_HEADERS, PAYMENT_METHODS, STORES, Table
 from tillflow.sources.dataset import LOGS, open_tables
-from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
+from tillflow.sources.dated_tables import replace_rows
+from tillflow.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse
 from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream, commit_batches
+from tillflow.streaming.state import first_arrivals
 
 ENRICHED_ORDERS = "enriched_orders"
 
@@ -36,8 +30,8 @@ _PARENTS: dict[str, tuple[Table, dict[str, str]]] = {
 }
 _ORDER = (*POSITION, "order_id", *_PARENTS)
 _PARENT = ("id", "reference")
-# Every version that each parent has had, starting with its exported row.
-_VERSIONS = "parent_versions"
+# Each parent's exported row, and the versions that the log has given it since.
+_EXPORTED, _LOGGED = "exported_parents", "logged_parent_versions"
 _BEFORE_THE_LOG = -(2**63)
 
 
@@ -47,11 +41,11 @@ def enrich_orders(logs: Sequence[DataFrame], source: Tables, warehouse: Warehous
     Log order decides, whatever the arrival order: a parent's change that comes late corrects the orders logged after
     it, and no others. A null or absent parent leaves its columns null.
     """
-    if _VERSIONS not in warehouse.snapshot():
+    if _EXPORTED not in warehouse.snapshot():
         start = dict(zip((*POSITION, "op"), (F.lit(_BEFORE_THE_LOG), F.lit(0).cast("long"), F.lit(0), F.lit(INSERT))))
         exported = (_versions(source[table.name].withColumns(start), key) for key, (table, _) in _PARENTS.items())
         with warehouse.transaction() as changes:
-            changes.upsert(_VERSIONS, reduce(DataFrame.unionByName, exported), _PARENT)
+            changes.append(_EXPORTED, reduce(DataFrame.unionByName, exported))
 
     def changes_of(table: Table) -> DataFrame:
         return reduce(DataFrame.unionByName, (table_changes(log, table) for log in logs if carries(log, table)))
@@ -59,7 +53,7 @@ def enrich_orders(logs: Sequence[DataFrame], source: Tables, warehouse: Warehous
     rows = changes_of(ORDER_HEADERS).where(F.col("op") == INSERT).withColumnRenamed("id", "order_id").select(*_ORDER)
     for key, (table, _) in _PARENTS.items():
         rows = rows.unionByName(_versions(changes_of(table), key), allowMissingColumns=True)
-    commit_batches(rows, warehouse, "enrichment", _revise, interval)
+    commit_batches(first_arrivals(rows), warehouse, "enrichment", _revise, interval, owned=[ENRICHED_ORDERS, _LOGGED])
 
 
 def _versions(changes: DataFrame, reference: str) -> DataFrame:
@@ -70,25 +64,26 @@ def _versions(changes: DataFrame, reference: str) -> DataFrame:
 
 
 def _revise(changes: Transaction, batch: DataFrame) -> None:
-    stored, batch = changes.before, changes.stage(batch.distinct())
-    is_order = F.col("reference").isNull()
-    arrived = batch.where(~is_order).select(*stored[_VERSIONS].columns)
+    stored, is_order = changes.before, F.col("reference").isNull()
+    arrived = batch.where(~is_order).select(*stored[_EXPORTED].columns)
     orders = batch.where(is_order).select(*_ORDER)
-    if ENRICHED_ORDERS in stored:
-        orders = changes.stage(once(orders.unionByName(_orders_behind(stored[ENRICHED_ORDERS], arrived))))
+    overtaken = changes.stage(_orders_behind(stored, arrived)) if ENRICHED_ORDERS in stored else orders.limit(0)
+    orders = orders.unionByName(overtaken)
 
     references = orders.unpivot(list(POSITION), list(_PARENTS), "reference", "id").dropna(subset="id")
-    known = changes.stage(arrived.unionByName(stored.lookup(_VERSIONS, references, _PARENT)))
-    changes.upsert(_VERSIONS, arrived, [*_PARENT, *POSITION])
-    changes.upsert(ENRICHED_ORDERS, orders.join(_details_in_force(references, known), list(POSITION), "left"), POSITION)
-
-
-def _orders_behind(enriched: DataFrame, versions: DataFrame) -> DataFrame:
-    """The stored orders that refer to a parent in `versions` and may have been logged after that version."""
-    first, last = log_files(versions)
-    recent = enriched.where((F.col("log_file") >= first) & F.lit(first <= last)).select(*_ORDER)
-    references = recent.select("*", F.inline(F.array(*map(_reference, _PARENTS))))
-    return matching(references, versions, _PARENT).select(*_ORDER)
+    versions = arrived.unionByName(stored[_EXPORTED]).unionByName(stored.or_empty(_LOGGED, like=arrived))
+    details = _details_in_force(references, changes.stage(matching(versions, references, _PARENT)))
+    changes.append(_LOGGED, arrived)
+    replace_rows(changes, ENRICHED_ORDERS, overtaken, POSITION, orders.join(details, [*POSITION], "left"), "log_file")
+
+
+def _orders_behind(stored: Snapshot, versions: DataFrame) -> DataFrame:
+    """The stored orders that were logged after one of `versions` of a parent of theirs. They lie by log file."""
+    first = versions.agg(F.min("log_file")).first()[0]
+    recent = stored.partitions(ENRICHED_ORDERS, lambda log_file: first is not None and int(log_file) >= first)
+    references = recent.select(*_ORDER, F.inline(F.array(*map(_reference, _PARENTS))))
+    changed = versions.groupBy(*_PARENT).agg(F.min(position()).alias("since"))
+    return join_to_one(references, changed, _PARENT).where(position() >= F.col("since")).select(*_ORDER).distinct()
 
 
 def _reference(key: str) -> Column:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import load_time
+from tillflow.operators.integrity import Tables
 from tillflow.operators.joins import join_to_one
 from tillflow.operators.pricing import lines_with_header
 from tillflow.plans.loading.dimensions import has_outcome, load_lines
-from tillflow.plans.orders.intake import REFERENCED_TABLES, take_in
+from tillflow.plans.orders.intake import take_in
 from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS
-from tillflow.sources.csv_files import number_lines, watch_folder
+from tillflow.sources.csv_files import records_of, watch_folder
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.key_filters import cover_new_keys
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillflow.streaming.runner import archive_stream, commit_batches
 
@@ -23,9 +26,11 @@ LOAD_JOURNAL = "customer_load_journal"
 FILES_PER_BATCH = 1000
 
 
-def take_in_orders(requests: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
-    """Check, price and store a stream of requests. Each batch sees the catalog as it is then."""
-    commit_batches(requests, warehouse, "order-intake", take_in, interval)
+def take_in_orders(
+    requests: DataFrame, warehouse: Warehouse, interval: str | None = None, referenced: Tables | None = None
+) -> None:
+    """Check, price and store a stream of requests with `take_in`. Each batch sees the catalog as it is then."""
+    commit_batches(requests, warehouse, "order-intake", partial(take_in, referenced=referenced), interval, staged=False)
 
 
 def load_arriving_customers(
@@ -33,11 +38,11 @@ def load_arriving_customers(
 ) -> None:
     """Load each CSV file that arrives in `drop_folder` into the customers once, and note it in the load journal.
 
-    Files of one batch are loaded in the order of their names.
+    Files of one batch are loaded in the order of their names. A quoted field may hold line breaks.
     """
 
     def load(changes: Transaction, batch: DataFrame) -> None:
-        lines = number_lines(batch, changes.stage)
+        lines = records_of(batch, changes.stage)
         classified = load_lines(changes, lines, [CUSTOMERS], load_time(loaded_at), changes.stage)[CUSTOMERS.name]
         counts = classified.groupBy("file_name").agg(
             F.count_if(has_outcome("loaded")).alias("n_loaded"),
@@ -49,9 +54,10 @@ def load_arriving_customers(
         loaded_so_far = F.sum("n_loaded").over(Window.orderBy("file_name"))
         rows_before = changes.before[CUSTOMERS.name].count()
         changes.append(LOAD_JOURNAL, files.withColumn("rows_after", loaded_so_far + rows_before))
+        cover_new_keys(changes, CUSTOMERS)
 
     arrivals = watch_folder(warehouse.spark, drop_folder, CUSTOMERS.name, FILES_PER_BATCH)
-    commit_batches(arrivals, warehouse, "customer-files", load, interval)
+    commit_batches(arrivals, warehouse, "customer-files", load, interval, staged=False)
 
 
 @job
@@ -62,8 +68,8 @@ def order_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     that are waiting together make one batch, since it is the request number and not the file that says which is first.
     """
     source = open_tables(spark, data_dir)
-    warehouse = output_warehouse(spark, out_dir).start_from(source, *REFERENCED_TABLES, ORDER_HEADERS.name)
-    take_in_orders(archive_stream(source, "order_requests", warehouse.root), warehouse)
+    warehouse = output_warehouse(spark, out_dir).start_from(source, ORDER_HEADERS.name)
+    take_in_orders(archive_stream(source, "order_requests", warehouse.root), warehouse, referenced=source)
     stored = warehouse.snapshot()
     lines = stored[ORDER_DETAILS.name].select("order_id", "line_no", "product_id", "quantity", "subtotal")
     return lines_with_header(lines, stored[ORDER_HEADERS.name], "ordered_at", "num_product")

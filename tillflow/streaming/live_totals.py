@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
-from tillflow.functions.times import HOUR, MINUTE, epoch_micros, from_epoch_micros, seconds, slot, slot_start, truncate
-from tillflow.operators.assembly import assemble, first_parts, order_parts
-from tillflow.operators.keyed import last_per_key
+from tillflow.functions.times import HOUR, MINUTE, epoch_micros, seconds, slot, slot_start, truncate
+from tillflow.operators.assembly import PART_KEY, assemble, first_parts, order_parts
+from tillflow.operators.keyed import last_per_key, matching
 from tillflow.operators.messages import change_messages, image_columns, log_order
-from tillflow.operators.row_log import INSERT, POSITION, is_delete, not_yet_in, once, table_changes
+from tillflow.operators.row_log import INSERT, POSITION, is_delete, table_changes
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
-from tillflow.scratch import measured
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.dated_tables import DAY, day_of, replace_rows, stored_rows
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, add_to_totals, archive_stream, commit_batches, withdrawn
+from tillflow.streaming.state import extend_history, first_arrivals, order_versions
 
 HOURLY_REVENUE = "hourly_store_revenue"
 STATUS_COUNTS = "status_counts"
@@ -29,9 +30,7 @@ TREND_PLACES = 5
 VISIT_GAP_SECONDS = 30 * MINUTE
 
 _RUNG_UP_PARTS = "rung_up_order_parts"
-_CURRENT_ORDERS = "current_orders"
-_COUNTED_LINES = "counted_line_positions"
-_WINDOW_SALES = "window_sales"
+_ORDER_STATES = "order_states"
 _VISITOR = ("customer_id", "store_id")
 
 
@@ -41,7 +40,7 @@ def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str
     A line may come long before or after its header. So for each order in a batch, what it had contributed is taken
     back and what it contributes now is added.
     """
-    window = ["window_start", "store_id"]
+    window = [DAY, "window_start", "store_id"]
 
     def contribution(parts: DataFrame) -> DataFrame:
         return (
@@ -50,6 +49,7 @@ def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str
             .select(
                 "store_id",
                 truncate("ordered_at", HOUR).alias("window_start"),
+                day_of("ordered_at"),
                 F.lit(1).alias("n_orders"),
                 F.col("lines_seen").alias("n_lines"),
                 F.col("order_total").alias("revenue"),
@@ -57,15 +57,13 @@ def track_store_revenue(messages: DataFrame, warehouse: Warehouse, interval: str
         )
 
     def revise(changes: Transaction, batch: DataFrame) -> None:
-        arrived = changes.stage(first_parts(batch))
-        earlier = changes.before.lookup(_RUNG_UP_PARTS, arrived, ["order_id"])
-        current = changes.stage(first_parts(earlier.unionByName(arrived)))
-        deltas = contribution(current).unionByName(withdrawn(contribution(earlier), window))
-        add_to_totals(changes, HOURLY_REVENUE, window, deltas)
-        changes.upsert(_RUNG_UP_PARTS, current, ["order_id"])
+        earlier, arrived = extend_history(changes, _RUNG_UP_PARTS, batch)
+        then, now = (contribution(first_parts(parts)) for parts in (earlier, earlier.unionByName(arrived)))
+        add_to_totals(changes, HOURLY_REVENUE, window, now.unionByName(withdrawn(then, window)))
 
-    parts = order_parts(messages, ["store_id", "ordered_at"], ["subtotal"], ops=[INSERT]).drop("committed_at")
-    commit_batches(parts, warehouse, "store-revenue", revise, interval)
+    parts = order_parts(messages, ["store_id", "ordered_at"], ["subtotal"], ops=[INSERT])
+    first_rung_up = order_versions(parts, PART_KEY, F.col("log_order"))
+    commit_batches(first_rung_up, warehouse, "store-revenue", revise, interval, owned=[HOURLY_REVENUE, _RUNG_UP_PARTS])
 
 
 def track_status_counts(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
@@ -80,58 +78,49 @@ def track_status_counts(messages: DataFrame, warehouse: Warehouse, interval: str
         return orders.where(~F.col("is_deleted")).select(*group, F.lit(1).alias("n_orders"), n_products)
 
     def revise(changes: Transaction, batch: DataFrame) -> None:
-        arrived = changes.stage(last_per_key(batch, ["id"], F.col("log_order")))
-        earlier = changes.before.lookup(_CURRENT_ORDERS, arrived, ["id"])
-        current = last_per_key(earlier.unionByName(arrived), ["id"], F.col("log_order"))
-        add_to_totals(
-            changes, STATUS_COUNTS, group, contribution(current).unionByName(withdrawn(contribution(earlier), group))
-        )
-        changes.upsert(_CURRENT_ORDERS, current, ["id"])
+        earlier, arrived = extend_history(changes, _ORDER_STATES, batch)
+        replaced = contribution(last_per_key(earlier, ["order_id"], F.col("log_order")))
+        add_to_totals(changes, STATUS_COUNTS, group, contribution(arrived).unionByName(withdrawn(replaced, group)))
 
     states = change_messages(messages, [ORDER_HEADERS], [*group, "num_product"]).select(
-        F.col("row_id").alias("id"),
+        F.col("row_id").alias("order_id"),
         log_order().alias("log_order"),
         is_delete().alias("is_deleted"),
+        "committed_at",
         *image_columns(ORDER_HEADERS, [*group, "num_product"]),
     )
-    commit_batches(states, warehouse, "status-counts", revise, interval)
+    current = order_versions(states, ["order_id"], F.col("log_order"), last=True)
+    commit_batches(current, warehouse, "status-counts", revise, interval, owned=[STATUS_COUNTS, _ORDER_STATES])
 
 
 def track_trending_products(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
-    """Keep `trending_products` current: the best sellers of each sliding hour in a stream of log rows."""
-    key = ["window_start", "product_id"]
+    """Keep `trending_products` current: the best sellers of each sliding hour in a stream of log rows.
 
-    def revise(changes: Transaction, batch: DataFrame) -> None:
-        stored = changes.before
-        fresh = changes.stage(once(batch))
-        if _COUNTED_LINES in stored:
-            fresh = changes.stage(not_yet_in(stored[_COUNTED_LINES], fresh))
-        changes.append(_COUNTED_LINES, fresh.select(*POSITION))
-
-        # Lines are summed per slide first; only those sums are copied to the windows that cover them.
-        slide = F.col("slide")
-        covering = F.explode(F.sequence(slide - (TREND_WINDOW_SECONDS // TREND_SLIDE_SECONDS - 1), slide))
-        deltas = (
-            fresh.groupBy(slot("committed_at", TREND_SLIDE_SECONDS).alias("slide"), "product_id")
-            .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"))
-            .withColumn("first_slide", covering)
-            .select(slot_start(F.col("first_slide"), TREND_SLIDE_SECONDS).alias(key[0]), key[1], "n_lines", "units")
-        )
-        totals = add_to_totals(changes, _WINDOW_SALES, key, deltas)
+    The state store drops repeated log rows, and sums each product's sales in each window.
+    """
+    key = ["window_start", "product_id"]
 
+    def revise(changes: Transaction, totals: DataFrame) -> None:
         # Units only grow, so a window's new leaders are among its old leaders and the products that just sold.
-        leaders = stored.lookup(TRENDING, totals, ["window_start"]).select(*totals.columns)
+        leaders = stored_rows(changes.before, TRENDING, totals, key[:1]).select(*totals.columns)
         contenders = last_per_key(totals.unionByName(leaders), key, F.col("n_lines"))
         rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("units"), "product_id"))
-        ranking = contenders.select("window_start", rank.alias("sales_rank"), "product_id", "units", "n_lines")
-        changes.upsert(TRENDING, ranking.where(F.col("sales_rank") <= TREND_PLACES), ["window_start", "sales_rank"])
+        ranking = contenders.select("window_start", rank.alias("sales_rank"), "product_id", "units", "n_lines", DAY)
+        replace_rows(changes, TRENDING, totals, key[:1], ranking.where(F.col("sales_rank") <= TREND_PLACES))
 
     sales = (
         table_changes(log, ORDER_DETAILS)
         .where((F.col("op") == INSERT) & (F.col("quantity") > 0))
-        .select(*POSITION, "committed_at", "product_id", "quantity")
+        .select(*POSITION, slot("committed_at", TREND_SLIDE_SECONDS).alias("slide"), "product_id", "quantity")
+    )
+    covering = F.sequence(F.col("slide") - (TREND_WINDOW_SECONDS // TREND_SLIDE_SECONDS - 1), "slide")
+    sold = (
+        first_arrivals(sales)
+        .withColumn("first_slide", F.explode(covering))
+        .groupBy(slot_start(F.col("first_slide"), TREND_SLIDE_SECONDS).alias(key[0]), key[1])
+        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"))
     )
-    commit_batches(sales, warehouse, "trending", revise, interval)
+    commit_batches(sold.select("*", day_of("window_start")), warehouse, "trending", revise, interval, owned=[TRENDING])
 
 
 def _combined(stretches: DataFrame, by: Column) -> DataFrame:
@@ -158,21 +147,26 @@ def _visits(stretches: DataFrame) -> DataFrame:
 
 
 def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
-    """Keep `customer_visits` current from a stream of orders. A late order may extend a visit or join two into one."""
+    """Keep `customer_visits` current from a stream of orders. A late order may extend a visit or join two into one.
+
+    Visits are stored under the day on which they end, so a batch reads none that ended before its orders' reach.
+    """
     key = [*_VISITOR, "visit_start"]
 
     def revise(changes: Transaction, batch: DataFrame) -> None:
         # Orders in one period as long as the gap share a visit. That leaves even the walk-in account one row a period.
         periods = _combined(batch, slot("visit_start", VISIT_GAP_SECONDS))
-        if VISITS not in changes.before:
-            changes.upsert(VISITS, _visits(periods), key)
-            return
-        arrived, span = measured(periods, changes.stage, start=F.min(epoch_micros("visit_start")))
-        earliest = from_epoch_micros(F.lit(span["start"]).cast("bigint")) - seconds(VISIT_GAP_SECONDS)
-        nearby = changes.stage(changes.before.lookup(VISITS, arrived, _VISITOR).where(F.col("visit_end") >= earliest))
-        visits = _visits(arrived.unionByName(nearby)).withColumn("is_gone", F.lit(False))
+        nearby = periods.limit(0).select("*", day_of("visit_end"))
+        if VISITS in changes.before:
+            periods = changes.stage(periods)
+            reach = F.min("visit_start") - seconds(VISIT_GAP_SECONDS)
+            earliest, first_day = periods.agg(epoch_micros(reach), day_of(reach).cast("string")).first()
+            recent = changes.before.partitions(VISITS, lambda day: day >= first_day)
+            in_reach = recent.where(epoch_micros("visit_end") >= F.lit(earliest))
+            nearby = changes.stage(matching(in_reach, periods, _VISITOR))
         # The nearby visits are part of the new ones, though some no longer under their own start.
-        changes.upsert(VISITS, visits.unionByName(nearby.withColumn("is_gone", F.lit(True))), key, delete_if="is_gone")
+        visits = _visits(periods.unionByName(nearby.drop(DAY)))
+        replace_rows(changes, VISITS, nearby, key, visits.select("*", day_of("visit_end")))
 
     orders = headers.select(
         *_VISITOR,
@@ -181,7 +175,7 @@ def track_visits(headers: DataFrame, warehouse: Warehouse, interval: str | None
         F.lit(1).alias("n_orders"),
         F.col("num_product").alias("n_products"),
     )
-    commit_batches(orders, warehouse, "visits", revise, interval, rebuilt=[VISITS])
+    commit_batches(orders, warehouse, "visits", revise, interval, owned=[VISITS], staged=False)
 
 
 @job
@@ -195,7 +189,7 @@ def store_revenue_stream(
     warehouse = output_warehouse(spark, out_dir)
     messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
     track_store_revenue(messages, warehouse)
-    return warehouse[HOURLY_REVENUE]
+    return warehouse[HOURLY_REVENUE].drop(DAY)
 
 
 @job
@@ -224,7 +218,7 @@ def trending_products_stream(
     warehouse = output_warehouse(spark, out_dir)
     log = archive_stream(open_tables(spark, data_dir), "binlog_rows", warehouse.root, files_per_batch)
     track_trending_products(log, warehouse)
-    return warehouse[TRENDING]
+    return warehouse[TRENDING].drop(DAY)
 
 
 @job
@@ -238,4 +232,4 @@ def customer_visit_stream(
     warehouse = output_warehouse(spark, out_dir)
     headers = archive_stream(open_tables(spark, data_dir), ORDER_HEADERS.name, warehouse.root, files_per_batch)
     track_visits(headers, warehouse)
-    return warehouse[VISITS]
+    return warehouse[VISITS].drop(DAY)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.integrity import Tables
+from tillflow.operators.listing import listed_rows
 from tillflow.registry import job
-from tillflow.schema import CASCADE, TABLES, Table, tables_named
+from tillflow.schema import TABLES, Table, tables_named, with_cascading_parents
 from tillflow.sources.dataset import LOGS, open_tables
 from tillflow.sources.topics import TopicFolder
 from tillflow.sources.warehouse import Warehouse, output_warehouse
 from tillflow.streaming.capture import OfferedLog, capture_changes
-from tillflow.streaming.replica import row_text, sync_replica
+from tillflow.streaming.replica import sync_replica
 from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream
 
 
@@ -35,9 +36,8 @@ def mirror_tables(
     Both sides go on from their stored progress. Orders and products are captured whenever lines are mirrored, since
     deleting one takes its lines without a word in the log. See `capture_changes` for `source` and `offered`.
     """
-    parents = [key.parent for table in tables for key in table.foreign_keys if key.on_delete == CASCADE]
     topics = mirror_topics(warehouse)
-    capture_changes(logs, source, topics, offered, tables=tables_named([*parents, *(table.name for table in tables)]))
+    capture_changes(logs, source, topics, offered, tables=with_cascading_parents(tables))
     sync_replica(topics.read_stream(), warehouse, tables=tables, keep_repeated_lines=True)
 
 
@@ -58,14 +58,5 @@ def database_mirror(
     chosen = tables_named(tables.split(",")) if tables else TABLES
     logs = [archive_stream(source, name, mirror_topics(warehouse).root, files_per_batch) for name in LOGS]
     mirror_tables(logs, source, warehouse, chosen)
-    mirrored = warehouse.snapshot()
-
-    def listed(table: Table) -> DataFrame:
-        return mirrored[table.name].select(
-            F.lit(table.source_name).alias("table_name"),
-            F.col(table.message_key).cast("string").alias("row_id"),
-            row_text(table, null="\\N"),
-            F.col("log_order.is_change").alias("from_log"),
-        )
-
-    return reduce(DataFrame.unionByName, map(listed, chosen))
+    mirrored, from_log = warehouse.snapshot(), F.col("log_order.is_change").alias("from_log")
+    return reduce(DataFrame.unionByName, (listed_rows(mirrored[table.name], table, from_log) for table in chosen))

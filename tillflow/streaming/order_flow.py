@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.events import row_events
+from tillflow.operators.integrity import Tables
 from tillflow.operators.row_log import INSERT
 from tillflow.plans.capture.publishing import publish_changes
-from tillflow.plans.orders.intake import JOURNAL, REFERENCED_TABLES, is_accepted, take_in
+from tillflow.plans.orders.intake import JOURNAL, is_accepted, take_in
 from tillflow.registry import job
 from tillflow.schema import ORDER_DETAILS, ORDER_HEADERS
 from tillflow.sources.dataset import open_tables
@@ -35,7 +36,7 @@ def insert_events(stored: Snapshot) -> DataFrame:
     )
 
 
-def run_order_flow(requests: DataFrame, warehouse: Warehouse) -> TopicFolder:
+def run_order_flow(requests: DataFrame, warehouse: Warehouse, referenced: Tables | None = None) -> TopicFolder:
     """Store the requests, publish the new orders, consume those messages, and return the topic of ready notices.
 
     Each stage picks up from what the one before has written, so the flow can be run again after a stop anywhere.
@@ -43,7 +44,7 @@ def run_order_flow(requests: DataFrame, warehouse: Warehouse) -> TopicFolder:
     with warehouse.transaction() as changes:
         changes.create(ORDER_HEADERS)
     with warehouse.transaction() as changes:
-        take_in(changes, requests)
+        take_in(changes, requests, referenced)
 
     topics = TopicFolder(warehouse.spark, warehouse.root / "change_topics")
     publish_changes(topics, insert_events(warehouse.snapshot()))
@@ -60,6 +61,5 @@ def order_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | Non
     The consumer reads nothing but the topics, so this shows that no order is lost or altered on the way. A basket
     that names a product twice never becomes ready, as its distinct lines fall short.
     """
-    source = open_tables(spark, data_dir)
-    warehouse = output_warehouse(spark, out_dir).start_from(source, *REFERENCED_TABLES)
-    return ready_notices(run_order_flow(source["order_requests"], warehouse)).drop("lines_seen")
+    source, warehouse = open_tables(spark, data_dir), output_warehouse(spark, out_dir)
+    return ready_notices(run_order_flow(source["order_requests"], warehouse, source)).drop("lines_seen")

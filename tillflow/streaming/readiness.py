@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import compact_json
 from tillflow.functions.labels import first_label
+from tillflow.functions.numbers import total
 from tillflow.functions.times import HOUR, epoch_micros, epoch_millis, from_epoch_millis, seconds
-from tillflow.operators.assembly import PART_KEY, assemble, is_ready, order_parts
+from tillflow.operators.assembly import PART_KEY, is_header, is_ready, order_parts
 from tillflow.operators.joins import join_to_one
-from tillflow.operators.keyed import first_per_key, without
+from tillflow.operators.keyed import new_rows, without
 from tillflow.registry import job
-from tillflow.scratch import measured
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.dated_tables import DAY, replace_rows
 from tillflow.sources.topics import TopicFolder
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream, commit_batches
+from tillflow.streaming.state import best_so_far, extend_history, order_versions
 
 READY_TOPIC = "order_ready_for_checking"
 ALERTS = "timeout_alerts"
 COMPLETION_SECONDS = HOUR
 
-# Per order, its parts while it is unfinished, and after that one row which says that it was announced.
-_PROGRESS = "order_progress"
-_NOTICES_END = "end offset of the committed notices"
+_OWN_NOTICES = "offsets between which the committed notices lie"
 _TIMED_PARTS = "timed_order_parts"
 _NOT_YET_DUE = "incomplete_orders_within_deadline"
 _CLOCK = "latest commit in epoch microseconds"
@@ -40,46 +40,52 @@ def ready_topic(warehouse: Warehouse) -> TopicFolder:
     return TopicFolder(warehouse.spark, warehouse.root / "ready_topic")
 
 
+def ready_orders(messages: DataFrame) -> DataFrame:
+    """A stream with one notice per order, as `topic`, `msg_key` and `msg_value`, in the batch that completes it.
+
+    Three steps each keep a row of fixed size per key in the state store, and none has a watermark, so a part counts
+    however late it comes. The first is keyed by part, which spreads a large order over all tasks and stops repeats. The
+    second adds what is new to the counters of its order. The third lets each ready order through once.
+    """
+    parts = order_parts(messages, _HEADER, ["subtotal"]).drop("committed_at")
+    # Of several headers, the one that asks for the fewest lines is satisfied first.
+    modesty = F.col("num_product").isNull(), F.col("num_product")
+    best = best_so_far(parts, PART_KEY, F.struct(*modesty, "log_order"))
+    news = best.where(F.col("is_new") | is_header() & F.col("is_changed"))
+
+    header = F.min(F.when(is_header(), F.struct(*modesty, F.struct(*_HEADER).alias("row"))))["row"]
+    orders = news.groupBy("order_id").agg(
+        header.alias("header"), F.count("product_id").alias("lines_seen"), total("subtotal").alias("order_total")
+    )
+    ready = orders.select("order_id", "header.*", "lines_seen", "order_total").where(is_ready())
+
+    ordered_at = epoch_millis("ordered_at").alias("timestamp")
+    value = compact_json("order_id", *_HEADER[:2], ordered_at, "num_product", "lines_seen", "order_total")
+    notices = ready.select(
+        F.lit(READY_TOPIC).alias("topic"), compact_json("order_id").alias("msg_key"), value.alias("msg_value")
+    )
+    return notices.dropDuplicates(["msg_key"])
+
+
 def announce_ready_orders(
     messages: DataFrame, warehouse: Warehouse, notices: TopicFolder, interval: str | None = None
 ) -> None:
-    """Publish one notice per order to the ready topic, in the batch that completes it.
+    """Publish the notices of `ready_orders` to the ready topic, each exactly once.
 
-    A batch looks up only its own orders. Notices go out before the state is committed, so a batch that runs again
-    first checks those that were published since the last commit.
+    The state knows every notice of a committed batch. Only others are looked up in the topic: those of a batch that
+    stopped between publishing and committing, and any from before the checkpoint was started.
     """
 
-    def announce(changes: Transaction, batch: DataFrame) -> None:
-        parts = _open_parts(changes, batch)
-        ready = assemble(parts, _HEADER).where(is_ready())
-        ordered_at = epoch_millis("ordered_at").alias("timestamp")
-        value = compact_json("order_id", *_HEADER[:2], ordered_at, "num_product", "lines_seen", "order_total")
-        unsent = ready.select(
-            F.lit(READY_TOPIC).alias("topic"), compact_json("order_id").alias("msg_key"), value.alias("msg_value")
-        )
-        committed_end = changes.marks.get(_NOTICES_END, 0)
-        if notices.next_offset() > committed_end:
-            unsent = without(unsent, notices.read(since=committed_end), ["topic", "msg_key"])
+    def announce(changes: Transaction, unsent: DataFrame) -> None:
+        end = notices.next_offset()
+        first, committed_end = changes.marks.get(_OWN_NOTICES, (end, end))
+        if first or committed_end < end:
+            unknown = notices.read(until=first).unionByName(notices.read(since=committed_end))
+            unsent = new_rows(unsent, unknown, ["topic", "msg_key"])
         notices.publish(unsent)
-        changes.marks[_NOTICES_END] = notices.next_offset()
-        announced = ready.select("order_id", F.lit(True).alias("is_announced"))
-        progress = without(parts, ready, ["order_id"]).unionByName(announced, allowMissingColumns=True)
-        changes.upsert(_PROGRESS, progress, ["order_id"])
-
-    parts = order_parts(messages, _HEADER, ["subtotal"]).drop("committed_at")
-    commit_batches(parts, warehouse, "ready-orders", announce, interval)
+        changes.marks[_OWN_NOTICES] = [first, notices.next_offset()]
 
-
-def _open_parts(changes: Transaction, batch: DataFrame) -> DataFrame:
-    """All parts so far of those of the batch's orders that haven't been announced."""
-    # Of several headers, the one that asks for the fewest lines is satisfied first.
-    preference = F.struct(F.col("num_product").isNull(), "num_product", "log_order")
-    arrived = changes.stage(first_per_key(batch, PART_KEY, preference).withColumn("is_announced", F.lit(False)))
-    if _PROGRESS not in changes.before:
-        return arrived
-    earlier = changes.stage(changes.before.lookup(_PROGRESS, arrived, ["order_id"]))
-    known = without(arrived.unionByName(earlier), earlier.where("is_announced"), ["order_id"])
-    return changes.stage(first_per_key(known, PART_KEY, preference))
+    commit_batches(ready_orders(messages), warehouse, "ready-orders", announce, interval, owned=[_OWN_NOTICES])
 
 
 def ready_notices(notices: TopicFolder) -> DataFrame:
@@ -98,44 +104,33 @@ def watch_for_timeouts(messages: DataFrame, warehouse: Warehouse, interval: str
     or withdraw an alert.
     """
     parts = order_parts(messages, ["num_product"], []).drop("log_order").where(F.col("committed_at").isNotNull())
-    commit_batches(parts, warehouse, "timeouts", _revise_alerts, interval)
+    earliest = order_versions(parts, [*PART_KEY, "num_product"], F.col("committed_at"))
+    owned = ALERTS, _TIMED_PARTS, _NOT_YET_DUE, _CLOCK
+    commit_batches(earliest, warehouse, "timeouts", _revise_alerts, interval, owned=owned)
 
 
 def _revise_alerts(changes: Transaction, batch: DataFrame) -> None:
-    stored = changes.before
-    committed_at = F.col("committed_at")
-    earliest = batch.groupBy(*PART_KEY, "num_product").agg(
-        F.min(committed_at).alias("committed_at"), F.max(committed_at).alias("last_commit")
-    )
-    arrived, seen = measured(earliest, changes.stage, clock=F.max(epoch_micros("last_commit")))
-    arrived = arrived.drop("last_commit")
-    clocks = [clock for clock in (seen["clock"], stored.marks.get(_CLOCK)) if clock is not None]
-    changes.marks[_CLOCK] = max(clocks, default=None)
-    parts = arrived
-    if _TIMED_PARTS in stored:
-        known = arrived.unionByName(stored.lookup(_TIMED_PARTS, arrived, ["order_id"]))
-        parts = changes.stage(known.groupBy(*PART_KEY, "num_product").agg(F.min(committed_at).alias("committed_at")))
-    changes.upsert(_TIMED_PARTS, parts, ["order_id"])
-
-    deadline = F.col("first_seen") + seconds(COMPLETION_SECONDS)
-    first_seen = parts.groupBy("order_id").agg(F.min(committed_at).alias("first_seen"))
+    clock = F.greatest(F.max(epoch_micros("last_commit")), F.lit(changes.marks.get(_CLOCK)))
+    changes.marks[_CLOCK] = batch.agg(clock).first()[0]
+    earlier, arrived = extend_history(changes, _TIMED_PARTS, batch)
+
+    parts, deadline = earlier.unionByName(arrived), F.col("first_seen") + seconds(COMPLETION_SECONDS)
+    first_seen = parts.groupBy("order_id").agg(F.min("committed_at").alias("first_seen"))
     revised = (
         join_to_one(parts, first_seen, "order_id")
-        .where(committed_at <= deadline)
-        .groupBy("order_id", "first_seen")
+        .where(F.col("committed_at") <= deadline)
+        .groupBy("order_id", "first_seen", DAY)
         .agg(F.min("num_product").alias("num_product"), F.count_distinct("product_id").alias("lines_seen"))
         .where(~is_ready())
     )
     # Only the last hour's orders can be waiting for their deadline, so that table stays small.
-    waiting = without(stored.or_empty(_NOT_YET_DUE, like=revised), arrived, ["order_id"])
+    waiting = without(changes.before.or_empty(_NOT_YET_DUE, like=revised), arrived, ["order_id"])
     incomplete = changes.stage(revised.unionByName(waiting))
     is_overdue = epoch_micros(deadline) < F.lit(changes.marks[_CLOCK])
     changes.overwrite(_NOT_YET_DUE, incomplete.where(~is_overdue))
 
     reason = first_label({"no_header": F.col("num_product").isNull()}, otherwise="lines_missing")
-    alerts = incomplete.where(is_overdue).withColumns({"reason": reason, "is_withdrawn": F.lit(False)})
-    withdrawals = arrived.select("order_id", F.lit(True).alias("is_withdrawn"))
-    changes.upsert(ALERTS, alerts.unionByName(withdrawals, allowMissingColumns=True), ["order_id"], "is_withdrawn")
+    replace_rows(changes, ALERTS, earlier, ["order_id"], incomplete.where(is_overdue).withColumn("reason", reason))
 
 
 @job
@@ -165,4 +160,4 @@ def order_timeout_stream(
     warehouse = output_warehouse(spark, out_dir)
     messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
     watch_for_timeouts(messages, warehouse)
-    return warehouse[ALERTS]
+    return warehouse[ALERTS].drop(DAY)

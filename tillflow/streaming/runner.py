@@ -1,35 +1,38 @@
-"""Run a stream into a warehouse, and read archived tables as streams.
-
-Consumers that go by log order never drop a row for being late, so their state has no expiry. It is kept in
-warehouse tables rather than in the state store: there it commits together with the results, can be queried, and is
-reduced with ordinary aggregates. Those combine a hot key's rows before the shuffle, whereas `dropDuplicates` or a
-state function on a stream would send them all to one task. The tables are partitioned by key, so a batch opens only
-the partitions that it touches.
-"""
+"""Run a stream into a warehouse, and read archived tables as streams."""
 
 from __future__ import annotations
 
-import json
 import re
+import threading
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.files import Folder, draft_name, folder_stream
-from tillflow.sources.warehouse import Snapshot, StoredTable, Transaction, Warehouse
+from tillflow.scratch import measured
+from tillflow.session import settings
+from tillflow.sources.dated_tables import DAY, replace_rows, stored_rows
+from tillflow.sources.files import Folder, folder_stream
+from tillflow.sources.warehouse import MIXED_VERSIONS_NOTICE, Snapshot, Transaction, Warehouse, table_folder
+from tillflow.streaming.state import STAMP, STATE_SETTINGS, stamped
 
 DEFAULT_FILES_PER_BATCH = 10_000
 CHECKPOINTS = "_checkpoints"
 
+# A query copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 
 def run_batches(
     stream: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> None:
     """Process what has arrived since the last run and stop, or keep running with a batch every `interval`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    writer.option("checkpointLocation", checkpoint_dir).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    with _STARTING, settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", checkpoint_dir).start()
+    query.awaitTermination()
 
 
 def commit_batches(
@@ -38,75 +41,86 @@ def commit_batches(
     name: str,
     apply: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
-    rebuilt: Sequence[str] = (),
+    *,
+    owned: Sequence[str] = (),
+    checkpoint_dir: str | None = None,
+    staged: bool = True,
 ) -> None:
     """Apply each micro-batch in one transaction, exactly once.
 
     Spark runs a batch again if it stopped before noting it as done. The batch number is committed with the tables,
-    so such a repeat is recognized and skipped. Without a checkpoint the whole source is read again; the `rebuilt`
-    tables, which would count its rows twice, then start from nothing.
+    so such a repeat is recognized and skipped. A batch is `staged` first, so that any state is updated once, whether
+    `apply` reads it many times or is skipped.
+
+    The `owned` tables and marks go together with the checkpoint: nothing else may have written them, and if it is taken
+    away they start from nothing as the whole source is read again.
     """
     mark = f"last batch of {name}"
+    at_start = warehouse.snapshot()
+    if mark not in at_start.marks and (taken := [table for table in owned if table in at_start]):
+        raise FileExistsError(f"{warehouse.root.path} has a table {taken[0]} that the stream {name} didn't write")
+    _check_clock(time.time_ns() // 1000, at_start.marks.get(mark, {}))
 
     def process(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.transaction() as changes:
-            last_query_id, last_batch_no = changes.marks.get(mark, (None, -1))
-            if query_id != last_query_id:
-                changes.start_over(*rebuilt)
-            if query_id != last_query_id or batch_no > last_batch_no:
-                apply(changes, batch)
-                changes.marks[mark] = [query_id, batch_no]
-
-    run_batches(stream, warehouse.root / f"{CHECKPOINTS}/{name}", process, interval)
+            last, seen = changes.marks.get(mark, {}), {"time": None}
+            if staged:
+                batch, seen = measured(batch, changes.stage, time=F.max(STAMP))
+            if query_id != last.get("query_id"):
+                changes.start_over(*owned)
+            elif batch_no <= last["batch_no"]:
+                return
+            _check_clock(seen["time"], last)
+            apply(changes, batch.drop(STAMP))
+            changes.marks[mark] = {"query_id": query_id, "batch_no": batch_no, "time": seen["time"] or last.get("time")}
+
+    checkpoint_dir = checkpoint_dir or warehouse.root / f"{CHECKPOINTS}/{name}"
+    run_batches(stamped(stream), checkpoint_dir, process, interval)
     if mark not in warehouse.snapshot().marks:
         # A source without files gives no batch, but readers still expect the tables.
         with warehouse.transaction() as changes:
             apply(changes, warehouse.spark.read.schema(stream.schema).parquet().limit(0))
-            changes.marks[mark] = [None, -1]
+            changes.marks[mark] = {}
+
+
+def _check_clock(now: int | None, last_batch: dict) -> None:
+    """State tells new keys by the time of their batch, so a clock that has gone back would make old ones look new."""
+    if now and now <= (last_batch.get("time") or 0):
+        raise RuntimeError(f"The clock is {(last_batch['time'] - now) / 1e6:.3f} s behind the last committed batch")
 
 
 def archive_stream(source: Snapshot, name: str, root: Folder, files_per_batch: int | None = None) -> DataFrame:
     """The table `name` as a stream of its own files, for a consumer that keeps its checkpoint under `root`.
 
-    Nothing is copied: the checkpoint tells which files are new, so a later run takes up what the archive has gained.
-    Spark knows a file by its path alone. If one that was there before has changed or gone, the checkpoints are
-    therefore set aside, and the whole archive is read again.
+    Nothing is copied. A file is known by its path: a new one is read once, however old it looks, and one that has
+    expired changes nothing. A file that was rewritten since an earlier run is refused, as its rows could not be told
+    from those that were read; such an archive must be read into a new folder.
     """
     table, spark = source.tables[name], source.spark
-    pattern, record = _files_pattern(table), f"{name}.json"
-    seen = Folder(spark, root / "_archives")
-    earlier = json.loads(seen.read_text(record)) if seen.exists(record) else {"until": None, "digest": 0}
-    digest_of_earlier, current = _listing_digests(spark, pattern, earlier["until"])
-    if digest_of_earlier != earlier["digest"]:
-        root.set_aside(CHECKPOINTS)
-    if current != earlier:
-        seen.publish_text(draft := draft_name(), json.dumps(current))
-        seen.replace(draft, record)
+    if not table.paths:
+        root.make("_nothing")
+    location = table_folder(table.paths[0]) if table.paths else root / "_nothing"
+    if Folder(spark, location).exists(MIXED_VERSIONS_NOTICE):
+        raise ValueError(f"Rows of {name} have been replaced, so its files are no archive")
+    # Spark streams a single file only if a pattern names it.
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", location[:-1]) + f"[{location[-1]}]"
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    files, record = listing.select("path", F.struct("length", "modificationTime").alias("now")), f"_archives/{name}"
+    if root.exists(record):
+        known = files.join(spark.read.schema(files.schema).parquet(root / record).toDF("path", "then"), "path", "left")
+        if rewritten := known.where(F.col("now") != F.col("then")).first():
+            raise ValueError(f"{rewritten.path} has changed since {root.path} took it in; read it into a new folder")
+        files = known.where(F.col("then").isNull()).drop("then")
+    files.coalesce(1).write.mode("append").parquet(root / record)
+
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return folder_stream(spark).options(**limit).schema(table.ddl).parquet(pattern)
 
 
-def _files_pattern(table: StoredTable) -> str:
-    """A glob for the table's file or folder. Spark streams a single file only if a pattern names it."""
-    parent, _, last = table.folders[0].rpartition("/")
-    path = parent if last.startswith("part=") else table.folders[0]
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
-
-
-def _listing_digests(spark: SparkSession, pattern: str, until: int | None) -> tuple[int, dict]:
-    """A digest of the names, sizes and times of the files written `until` a time, and the same for all files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    written = F.unix_micros("modificationTime")
-    digest = F.xxhash64("path", "length", written)
-    earlier, latest, whole = files.agg(
-        F.bit_xor(F.when(written <= F.lit(until), digest)), F.max(written), F.bit_xor(digest)
-    ).first()
-    return earlier or 0, {"until": latest, "digest": whole or 0}
-
-
-def add_to_totals(changes: Transaction, name: str, key: Sequence[str], deltas: DataFrame) -> DataFrame:
-    """Add the value columns of `deltas` to a stored summary, and return the new rows of the groups they touch.
+def add_to_totals(changes: Transaction, name: str, key: Sequence[str], deltas: DataFrame) -> None:
+    """Add the value columns of `deltas` to a stored summary, which is partitioned by `day` if `key` has that.
 
     The first value column is a count; a group whose count falls to 0 is removed.
     """
@@ -115,11 +129,9 @@ def add_to_totals(changes: Transaction, name: str, key: Sequence[str], deltas: D
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*(F.sum(column).alias(column) for column in values)).select(*deltas.columns)
 
-    totals = changes.stage(summed(deltas))
-    if name in changes.before:
-        totals = summed(changes.before.lookup(name, totals, key).unionByName(totals))
-    changes.upsert(name, totals, key, delete_if=F.col(values[0]) == 0)
-    return totals
+    moved = changes.stage(summed(deltas))
+    totals = summed(stored_rows(changes.before, name, moved, key).unionByName(moved))
+    replace_rows(changes, name, moved, key, totals.where(F.col(values[0]) != 0), DAY if DAY in key else None)
 
 
 def withdrawn(rows: DataFrame, key: Sequence[str]) -> DataFrame:

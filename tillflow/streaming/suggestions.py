@@ -58,7 +58,8 @@ def answer_requests(requests: DataFrame, warehouse: Warehouse, interval: str | N
     def answer(changes: Transaction, batch: DataFrame) -> None:
         changes.append(SUGGESTIONS, suggest(batch, changes.before[COMPANIONS], changes.stage))
 
-    commit_batches(requests.select(*_REQUEST), warehouse, "suggestions", answer, interval, rebuilt=[SUGGESTIONS])
+    requests = requests.select(*_REQUEST)
+    commit_batches(requests, warehouse, "suggestions", answer, interval, owned=[SUGGESTIONS], staged=False)
 
 
 @job

@@ -9,42 +9,35 @@ from tillflow.functions.numbers import total
 from tillflow.functions.times import MINUTE, truncate
 from tillflow.registry import job
 from tillflow.sources.dataset import open_tables
+from tillflow.sources.dated_tables import DAY, day_of, replace_rows
 from tillflow.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillflow.streaming.runner import DEFAULT_FILES_PER_BATCH, archive_stream, commit_batches
+from tillflow.streaming.state import is_new, stamped
 
 TRAFFIC = "topic_traffic"
 WINDOW_SECONDS = 15 * MINUTE
 
 _GROUP = ("topic", "msg_partition", "window_start")
-_COUNTS = ("n_messages", "n_tombstones", "value_bytes")
 
 
 def track_traffic(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
     """Keep `topic_traffic` current: the messages and bytes of each partition in every quarter of an hour.
 
-    A partition that stalls shows as missing windows followed by a burst. Each batch is added to the stored totals, so
-    a message is counted however far its topic lags behind the others.
+    A partition that stalls shows as missing windows followed by a burst. The state store never closes a window, so a
+    message is counted however far its topic lags behind the others.
     """
 
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = (total(name).alias(name) for name in _COUNTS)
-        return rows.groupBy(*_GROUP).agg(*sums, F.max("last_offset").alias("last_offset"))
-
-    def add(changes: Transaction, batch: DataFrame) -> None:
-        key = _GROUP[::-1]
-        arrived = changes.stage(summed(batch))
-        changes.upsert(TRAFFIC, summed(arrived.unionByName(changes.before.lookup(TRAFFIC, arrived, key))), key)
-
-    counts = messages.select(
-        "topic",
-        "msg_partition",
-        truncate("msg_time", WINDOW_SECONDS).alias("window_start"),
-        F.lit(1).alias("n_messages"),
-        F.col("msg_value").isNull().cast("int").alias("n_tombstones"),
-        F.octet_length("msg_value").alias("value_bytes"),
-        F.col("msg_offset").alias("last_offset"),
+    def store(changes: Transaction, totals: DataFrame) -> None:
+        replace_rows(changes, TRAFFIC, totals.where(~F.col("is_new")), _GROUP, totals.drop("is_new"))
+
+    counts = stamped(messages).groupBy(*_GROUP[:2], truncate("msg_time", WINDOW_SECONDS).alias("window_start")).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("msg_value").isNull()).alias("n_tombstones"),
+        total(F.octet_length("msg_value")).alias("value_bytes"),
+        F.max("msg_offset").alias("last_offset"),
+        is_new(),
     )
-    commit_batches(counts, warehouse, "traffic", add, interval, rebuilt=[TRAFFIC])
+    commit_batches(counts.select("*", day_of("window_start")), warehouse, "traffic", store, interval, owned=[TRAFFIC])
 
 
 @job
@@ -55,4 +48,4 @@ def topic_traffic_stream(
     warehouse = output_warehouse(spark, out_dir)
     messages = archive_stream(open_tables(spark, data_dir), "topic_messages", warehouse.root, files_per_batch)
     track_traffic(messages, warehouse)
-    return warehouse[TRAFFIC]
+    return warehouse[TRAFFIC].drop(DAY)
