@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.equality import EXACT
 from tillflow.functions.labels import all_labels
 from tillflow.functions.numbers import or_zero
 from tillflow.operators.joins import join_to_one
+from tillflow.operators.spellings import spellings_of
 from tillflow.schema import CASCADE, RESTRICT, TABLES, Field, Table
+from tillflow.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -22,19 +25,26 @@ def references_to(parent: str, on_delete: str) -> list[tuple[Table, Field]]:
     return [(table, field) for table, field in keys if field.parent == parent and field.on_delete == on_delete]
 
 
-def _with_matches(rows: DataFrame, fields: Sequence[Field], parents: Tables) -> DataFrame:
+def _with_matches(rows: DataFrame, fields: Sequence[Field], parents: Tables, equality: str = EXACT) -> DataFrame:
     """Add `_has_<column>` for each foreign key: true if `parents` holds its value, else null."""
+    marked = rows
     for field in fields:
-        ids = parents[field.parent].select(F.col("id").alias(field.name), F.lit(True).alias(f"_has_{field.name}"))
-        rows = join_to_one(rows, ids, field.name, "left")
-    return rows
+        ids = parents[field.parent].select("id")
+        if equality != EXACT and field.data_type == "string":
+            ids = materialize(spellings_of(ids, rows.select(field.name), equality))
+        known = ids.select(F.col("id").alias(field.name), F.lit(True).alias(f"_has_{field.name}"))
+        marked = join_to_one(marked, known, field.name, "left", keys_like=rows)
+    return marked
 
 
-def with_dangling_keys(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Add `dangling`: the sorted names of the foreign keys whose value has no parent. Null refers to nothing."""
+def with_dangling_keys(rows: DataFrame, table: Table, parents: Tables, equality: str = EXACT) -> DataFrame:
+    """Add `dangling`: the sorted names of the foreign keys whose value has no parent under `equality`.
+
+    Null refers to nothing.
+    """
     missing = {key.name: F.col(key.name).isNotNull() & F.col(f"_has_{key.name}").isNull() for key in table.foreign_keys}
     dangling = all_labels(missing).cast("array<string>")
-    return _with_matches(rows, table.foreign_keys, parents).select(*rows.columns, dangling.alias("dangling"))
+    return _with_matches(rows, table.foreign_keys, parents, equality).select(*rows.columns, dangling.alias("dangling"))
 
 
 def with_deleted_parents(rows: DataFrame, table: Table, deleted: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.equality import EXACT
 from tillflow.operators.integrity import delete_blockers, references_to, with_dangling_keys, with_deleted_parents
 from tillflow.operators.merge import parent_deletes
 from tillflow.registry import job
@@ -17,18 +18,20 @@ from tillflow.sources.warehouse import Transaction, output_warehouse
 
 
 @job
-def foreign_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def foreign_key_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, equality: str = EXACT
+) -> DataFrame:
     """Split each child table into accepted rows and orphans, and count the rows behind every dangling reference.
 
     Each is written as `checked_<table>`, partitioned by `is_orphan`. Each key is checked on its own, so a parent
-    that is an orphan itself still counts as present.
+    that is an orphan itself still counts as present. With `equality=source`, text keys ignore case and accents.
     """
     tables = open_tables(spark, data_dir)
     children = [table for table in TABLES if table.foreign_keys]
     warehouse = output_warehouse(spark, out_dir)
     with warehouse.transaction() as changes:
         for table in children:
-            checked = with_dangling_keys(tables[table.name], table, tables)
+            checked = with_dangling_keys(tables[table.name], table, tables, equality)
             flagged = checked.withColumn("is_orphan", F.size("dangling") > 0)
             changes.overwrite(f"checked_{table.name}", flagged, partition_by=["is_orphan"])
     stored = warehouse.snapshot()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.equality import EXACT, comparable
 from tillflow.functions.labels import first_label
 from tillflow.operators.conform import TOO_LONG, with_defaults
 from tillflow.operators.integrity import Tables, with_dangling_keys
@@ -116,11 +117,11 @@ def order_request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def primary_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_dedup(spark: SparkSession, data_dir: str, equality: str = EXACT) -> DataFrame:
     """Keep the first request for each order id. More than one version tells a conflict from a plain resend.
 
     Tills send again when an answer is lost. The first request is kept whole, nulls included, and requests without
-    an id are left out.
+    an id are left out. With `equality=source`, ids that differ only in case or accents are versions of one.
     """
     versions = (
         open_tables(spark, data_dir)["order_requests"]
@@ -130,7 +131,8 @@ def primary_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_id", "request_no", *_HEADER_VALUES, F.array_size("basket").alias("n_entries"), "n_sent")
     )
     counts = F.sum("n_sent").alias("n_requests"), F.count("*").alias("n_versions")
-    return first_per_key(versions, ["order_id"], F.col("request_no"), *counts).drop("n_sent")
+    keyed = versions.withColumn("key", comparable("order_id", equality))
+    return first_per_key(keyed, ["key"], F.col("request_no"), *counts).drop("key", "n_sent")
 
 
 @job
