@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, rows_of
 from tillflow.operators.keyed import missing_copies
 from tillflow.plans.relational.transfer import HELD_BACK_LINES, append_orders, extract_table, stored_order_totals
-from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, TABLES
+from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PRODUCTS, TABLES
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.jdbc import Database
 from tillflow.sources.warehouse import Warehouse
@@ -51,6 +51,16 @@ def test_an_extract_equals_the_table_whatever_the_ranges(spark, database, source
     assert rows_of(extract) == rows_of(source[CUSTOMERS.name])
 
 
+def test_text_keys_of_any_form_give_even_ranges(spark, database):
+    key = F.concat(F.when(F.col("id") % 10 == 0, "é\\").otherwise("TILL'7/"), F.col("id").cast("string"))
+    blanks = {"name": F.lit(""), "category_id": F.lit(1), "unit_price": F.lit(1)}
+    products = spark.range(1000).withColumns({"id": key, **blanks, "updated_at": F.lit(None).cast("timestamp_ntz")})
+    database.create_tables([PRODUCTS])
+    database.insert([(PRODUCTS, products)])
+    sizes = [row["count"] for row in database.read(PRODUCTS, 4).groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [249, 250, 250, 251]
+
+
 def test_ranges_are_even_when_ids_are_not(spark, database):
     ids = spark.range(1000).union(spark.range(2**60, 2**60 + 5)).union(spark.range(-(2**63), -(2**63) + 1))
     database.create_tables([CUSTOMERS])
