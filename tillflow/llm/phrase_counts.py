@@ -52,8 +52,8 @@ def frequent_phrases(
     tabs. Occurrences lie within a piece and may overlap. Words are told apart by 64-bit hashes.
 
     Returns `lang`, `words`, `n_occurrences` and `n_lang_words`, all words of the language, which is `und` for null. A
-    null or empty text has no words, a text of any length is read whole, repeated rows count each time, and other columns
-    aren't read. An empty table gives no rows. `max_broadcast_bytes` changes the plan but never the result.
+    null or empty text has no words, a text of any length is read whole, repeated rows count each time, and other
+    columns aren't read. An empty table gives no rows. `max_broadcast_bytes` changes the plan but never the result.
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2, and min_count at least 1")
