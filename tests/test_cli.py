@@ -75,7 +75,7 @@ def test_from_files_to_ready_orders_and_a_relational_copy(spark, empty_dir, tmp_
     assert rows_of(ready_notices(ready_topic(replica)).select("order_id", "order_total")) == [("A", 500)]
     assert rows_of(all_jobs()["order_summary"](spark, str(consumer))) == [("A", 1, 1, 2, 500)]
 
-    run("follow", "archive", topics, consumer)
+    run("archive", topics, consumer)
     reconciled = all_jobs()["order_ready_reconcile"](spark, str(consumer))
     assert rows_of(reconciled.select("order_id", "ready")) == [("A", True)]
     (waiting := tmp_path / "waiting").mkdir()
@@ -89,3 +89,29 @@ def test_from_files_to_ready_orders_and_a_relational_copy(spark, empty_dir, tmp_
     run("jdbc-append", url, tables, tmp_path / "quarantine")
     run("jdbc-extract", url, tmp_path / "extract", "order_details")
     assert rows_of(Warehouse(spark, str(tmp_path / "extract"))["order_details"]) == [("A", "P", 2, 0, 500, False)]
+
+
+def test_sql_reads_a_catalog_and_any_version_of_a_warehouse(spark, tmp_path, capsys):
+    database = f"cafe_{uuid.uuid4().hex}", tmp_path / "database"
+    run("sql", *database, "INSERT INTO product_category (id, name) VALUES (1, 'Hot')")
+    run("sql", *database, "SELECT concat(name, '!') FROM product_category")
+    spark.catalog.setCurrentDatabase("default")
+    for size in (701, 702):
+        Warehouse(spark, str(tmp_path / "tables")).overwrite("numbers", spark.range(size, numPartitions=1))
+    run("query", tmp_path / "tables", "SELECT count(*) AS n FROM numbers", "--version", 1)
+    run("obsolete", tmp_path / "tables", "--keep", 1)
+    shown = capsys.readouterr().out
+    assert "Hot!" in shown and "|701|" in shown and shown.count(".parquet") == 1
+
+
+def test_capture_goes_on_from_a_snapshot_in_chunks_once_that_is_finished(spark, awkward_dir, tmp_path):
+    (log := tmp_path / "log").mkdir()
+    shutil.copy(Path(awkward_dir) / "binlog_rows.parquet", log)
+    places, options = (awkward_dir, log, tmp_path / "topics"), ("--chunks", 2, "--tables", "customers")
+    run("snapshot", *places, *options, "--stop-after", 1)
+    with pytest.raises(RuntimeError, match="Finish the snapshot"):
+        run("capture", *places)
+    run("snapshot", *places, *options)
+    n_published = spark.read.parquet(str(places[2])).count()
+    run("capture", *places)
+    assert spark.read.parquet(str(places[2])).where("topic = 'mysql.cafe.customers'").count() == n_published

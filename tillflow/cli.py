@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.events import TOPIC_PREFIX
 from tillflow.operators.row_log import DATABASE
+from tillflow.plans.capture.chunked import LiveSource, snapshot_in_chunks
 from tillflow.plans.loading.bootstrap import create_tables
 from tillflow.plans.loading.dimensions import load_files
 from tillflow.plans.loading.exports import DELIVERY_HEADERS, export_deliveries, extend_customer_file
@@ -29,15 +30,17 @@ from tillflow.schema import (
     PRODUCTS,
     TABLES,
     TABLES_BY_NAME,
+    tables_named,
     with_message_keys,
 )
 from tillflow.session import build_session
+from tillflow.sources.catalog import SqlDatabase
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.files import folder_stream
 from tillflow.sources.jdbc import Database
 from tillflow.sources.topics import TopicFolder, read_kafka
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming import live_totals, readiness, replica, traffic
+from tillflow.streaming import archive, live_totals, readiness, replica, traffic
 from tillflow.streaming.capture import OfferedLog, capture_changes, relay
 from tillflow.streaming.intake import load_arriving_customers, take_in_orders
 from tillflow.streaming.suggestions import answer_requests, learn_companions
@@ -60,7 +63,7 @@ def _suggest(requests: DataFrame, warehouse: Warehouse, interval: str | None) ->
 
 # What `follow` can keep current: the feed that each consumer reads, and the consumer.
 CONSUMERS: dict[str, tuple[str, Callable[[DataFrame, Warehouse, str | None], None]]] = {
-    "archive": ("topic_messages", replica.archive_messages),
+    "archive": ("topic_messages", archive.archive_messages),
     "replica": ("topic_messages", replica.sync_replica),
     "change-feed": ("topic_messages", replica.deduplicate_changes),
     "ready-orders": ("topic_messages", _announce),
@@ -148,15 +151,46 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse[JOURNAL].groupBy("outcome").count()
 
 
-def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    SqlDatabase(spark, args.database, args.location).create()
+    spark.catalog.setCurrentDatabase(args.database)
+    return spark.sql(args.statement)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    for name, rows in Warehouse(spark, args.warehouse).snapshot(args.version).items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(args.statement)
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    for file in Warehouse(spark, args.warehouse).obsolete_files(args.keep):
+        print(file)
+
+
+def _log_folders(args: argparse.Namespace) -> dict[str, str]:
     folders = {"binlog_rows": args.log, "binlog_office_rows": args.office_log}
-    folders = {feed: folder for feed, folder in folders.items() if folder}
+    return {feed: folder for feed, folder in folders.items() if folder}
+
+
+def _logs_so_far(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     reader = spark.read.option("recursiveFileLookup", True)
+    return [reader.schema(FEEDS[feed]).parquet(folder) for feed, folder in _log_folders(args).items()]
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = LiveSource(lambda: open_tables(spark, args.data_dir), lambda: _logs_so_far(spark, args))
+    tables = tables_named(args.tables) if args.tables else TABLES
+    n_done = snapshot_in_chunks(source, TopicFolder(spark, args.topics), tables, args.chunks, args.stop_after)
+    print(json.dumps({"chunks_done": n_done, "chunks": args.chunks}))
+
+
+def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
     capture_changes(
-        [_file_stream(spark, feed, folder) for feed, folder in folders.items()],
+        [_file_stream(spark, feed, folder) for feed, folder in _log_folders(args).items()],
         open_tables(spark, args.data_dir),
         TopicFolder(spark, args.topics),
-        OfferedLog.of([reader.schema(FEEDS[feed]).parquet(folder) for feed, folder in folders.items()]),
+        OfferedLog.of(_logs_so_far(spark, args)),
         tables=with_message_keys({table: columns.split(",") for table, columns in args.key}),
         database=args.database,
         prefix=args.prefix,
@@ -169,17 +203,23 @@ def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     relay(TopicFolder(spark, args.topics), {"kafka.bootstrap.servers": args.servers}, interval=args.every)
 
 
+def _topic_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_kafka(spark, args.kafka, args.source) if args.kafka else TopicFolder(spark, args.source).read_stream()
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     feed, consume = CONSUMERS[args.consumer]
-    if feed != "topic_messages":
-        stream = _file_stream(spark, feed, args.source)
-    elif args.kafka:
-        stream = read_kafka(spark, args.kafka, args.source)
-    else:
-        stream = TopicFolder(spark, args.source).read_stream()
+    stream = _topic_stream(spark, args) if feed == "topic_messages" else _file_stream(spark, feed, args.source)
     consume(stream, Warehouse(spark, args.warehouse), args.every)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    before = warehouse.snapshot()
+    archive.archive_messages(_topic_stream(spark, args), warehouse, progress_dir=args.progress)
+    return archive.archive_report(before, warehouse.snapshot(), args.expired and spark.read.parquet(args.expired))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     load_arriving_customers(args.folder, Warehouse(spark, args.warehouse), interval=args.every)
 
@@ -230,12 +270,25 @@ def _add_batch_commands(commands: Commands) -> None:
     export.add_argument("--no-mark", action="store_true", help="leave out the byte-order mark")
     _command(commands, "intake", _intake, "check, price and store a folder of order requests", "warehouse", "requests")
 
+    _command(commands, "sql", _sql, "run SQL on a catalog of the seven tables", "database", "location", "statement")
+    query = _command(commands, "query", _query, "run SQL on one version of a warehouse", "warehouse", "statement")
+    query.add_argument("--version", type=int, help="an earlier version instead of the latest")
+    obsolete = _command(commands, "obsolete", _obsolete, "list the files that no recent version needs", "warehouse")
+    obsolete.add_argument("--keep", type=int, default=100, metavar="N", help="how many versions stay readable")
+
 
 def _add_stream_commands(commands: Commands) -> None:
     capture = _command(
         commands, "capture", _capture, "snapshot the tables once, then publish the row log", "data_dir", "log", "topics"
     )
-    capture.add_argument("--office-log", metavar="FOLDER", help="the log of stores, payment methods and categories")
+    snapshot = _command(
+        commands, "snapshot", _snapshot, "snapshot changing tables in chunks, or resume", "data_dir", "log", "topics"
+    )
+    snapshot.add_argument("--chunks", type=int, default=4)
+    snapshot.add_argument("--tables", nargs="+", choices=TABLES_BY_NAME)
+    snapshot.add_argument("--stop-after", type=int, metavar="N", help="take only this many chunks in this run")
+    for logged in (capture, snapshot):
+        logged.add_argument("--office-log", metavar="FOLDER", help="the log of stores, payment methods and categories")
     capture.add_argument("--key", type=_pair, action="append", default=[], metavar="TABLE=COLUMN,COLUMN")
     capture.add_argument("--database", default=DATABASE)
     capture.add_argument("--prefix", default=TOPIC_PREFIX)
@@ -246,7 +299,11 @@ def _add_stream_commands(commands: Commands) -> None:
     follow.add_argument("consumer", choices=CONSUMERS)
     follow.add_argument("source")
     follow.add_argument("warehouse")
-    follow.add_argument("--kafka", metavar="SERVERS", help="read topics from Kafka; the source is then a topic pattern")
+    keep = _command(commands, "archive", _archive, "archive what topics still offer, and report", "source", "warehouse")
+    keep.add_argument("--progress", metavar="FOLDER", help="where to keep the progress, if not in the warehouse")
+    keep.add_argument("--expired", metavar="FOLDER", help="Parquet with the coordinates of the expired messages")
+    for consumer in (follow, keep):
+        consumer.add_argument("--kafka", metavar="SERVERS", help="read from Kafka; the source is then a topic pattern")
     watch = _command(commands, "watch", _watch, "load customer files as they arrive in a folder", "folder", "warehouse")
     for stream in (capture, send, follow, watch):
         stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch each INTERVAL: '1 minute'")
