@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,17 +91,24 @@ def load_lines(
     current = {table.name: before[table.name] for table in DIMENSIONS if table.name in before}
     classified: dict[str, DataFrame] = {}
 
-    def classify(table: Table) -> DataFrame:
+    def load(table: Table, delivered: DataFrame) -> None:
+        judged = classify_lines(delivered, table, before, current, changes.stage)
         text = F.when(~has_outcome("loaded"), F.col("line_text"))
-        return stage(classify_lines(lines, table, before, current, changes.stage).withColumn("line_text", text))
-
-    # Only products have a parent, so two waves keep categories ahead of them.
-    for wave in ([t for t in tables if not t.foreign_keys], [t for t in tables if t.foreign_keys]):
-        for table, result in zip(wave, in_parallel(changes.spark, classify, wave)):
-            rows = stamp(result.where(has_outcome("loaded")), loaded_at).select(*table.columns)
-            changes.append(table.name, rows)
-            current[table.name] = current[table.name].unionByName(rows)
-            classified[table.name] = result
+        classified[table.name] = stage(judged.withColumn("line_text", text))
+        rows = stamp(classified[table.name].where(has_outcome("loaded")), loaded_at).select(*table.columns)
+        changes.append(table.name, rows)
+        current[table.name] = current[table.name].unionByName(rows)
+
+    def load_together(group: Sequence[Table]) -> None:
+        delivered = lines.where(F.col("target_table").isin(*(table.name for table in group)))
+        delivered = changes.stage(delivered) if len(group) > 1 else delivered
+        # Only products have a parent, so two waves keep categories ahead of them.
+        for wave in ([t for t in group if not t.foreign_keys], [t for t in group if t.foreign_keys]):
+            in_parallel(changes.spark, partial(load, delivered=delivered), wave)
+
+    # Most lines are customers. The rest are split off in one scan, and loaded beside them.
+    groups = [t for t in tables if t == CUSTOMERS], [t for t in tables if t != CUSTOMERS]
+    in_parallel(changes.spark, load_together, filter(None, groups))
     refused = reduce(
         DataFrame.unionByName,
         (

@@ -95,7 +95,7 @@ def order_versions(rows: DataFrame, key: Sequence[str], order: Column, *, last:
         order = F.when(~is_order, order)
     time = F.col("committed_at")
     extra = home_day(time), is_new().alias("is_new_order"), F.max(time).alias("last_commit")
-    return best_so_far(rows, ["is_order", *key], order, *extra, last=last)
+    return best_so_far(rows, [*key, "is_order"], order, *extra, last=last)
 
 
 def extend_history(changes: Transaction, name: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
