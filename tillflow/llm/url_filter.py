@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.frames import unused_name, workspace
 from tillflow.operators.joins import join_to_one
-from tillflow.scratch import materialize
+from tillflow.scratch import Stage, materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "host string, path string, verdict string"
@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, prefix
     with workspace(pages.sparkSession) as stage:
         listed = stage(_digested(rules))
         prefixes = stage(listed.select(_prefix(prefix_bytes)).distinct())
-        expressions = _expressions(located.select("host", "path").distinct(), listed).withColumns(
+        expressions = _expressions(located.select("host", "path").distinct(), listed, prefix_bytes, stage).withColumns(
             {"digest": _digest("expression"), "prefix": _prefix(prefix_bytes, _digest("expression"))}
         )
         hits = stage(join_to_one(expressions, prefixes, "prefix", "left_semi").select("host", "path", "digest"))
@@ -81,17 +81,23 @@ def _digested(rules: DataFrame) -> DataFrame:
     return distinct.withColumn("digest", _digest("rule"))
 
 
-def _expressions(places: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each `host` and `path` with every `expression` whose numbers of labels and path characters some rule has.
+def _expressions(places: DataFrame, listed: DataFrame, prefix_bytes: int, stage: Stage) -> DataFrame:
+    """Each `host` and `path` with every `expression` that has the shape of a rule for its host suffix.
 
-    The longest rule bounds those numbers, so a URL with thousands of dots or slashes costs no more than another.
+    Suffixes are joined first, by their own hash prefixes, and only those that meet a rule's host go on to be combined
+    with path prefixes. So neither thousands of dots or slashes nor the rules of other hosts make a URL cost more.
     """
-    n_labels, path_lengths = listed.agg(F.collect_set("n_labels"), F.collect_set("path_length")).first()
+    n_labels = listed.agg(F.collect_set("n_labels")).first()[0]
+    ruled = listed.withColumn("suffix", F.left("rule", F.length("rule") - F.col("path_length")))
+    by_suffix = _prefix(prefix_bytes, _digest("suffix"))
+    shapes = stage(ruled.groupBy(by_suffix).agg(F.collect_set("path_length").alias("path_lengths")))
+
     host, dot = F.col("host"), F.lit(".")
     hosts = F.transform(_integers(n_labels), lambda n: F.call_function("substring_index", host, dot, -n))
-    paths = F.transform(_integers(path_lengths), lambda n: F.substring("path", F.lit(1), n))
+    suffixes = places.withColumn("suffix", F.explode(F.array_distinct(hosts))).select("*", by_suffix)
+    paths = F.transform("path_lengths", lambda n: F.substring("path", F.lit(1), n))
     return (
-        places.withColumn("suffix", F.explode(F.array_distinct(hosts)))
+        join_to_one(suffixes, shapes, "prefix")
         .withColumn("start", F.explode(F.array_distinct(paths)))
         .select("host", "path", F.concat("suffix", "start").alias("expression"))
     )
