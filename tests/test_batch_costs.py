@@ -99,6 +99,18 @@ def test_a_thousand_recent_changes_rewrite_little_of_a_replica_and_disturb_no_re
         ]
 
 
+def test_changes_of_the_newest_customers_rewrite_little_of_their_snapshot(spark, tmp_path):
+    topics, warehouse = TopicFolder(spark, str(tmp_path / "topics")), Warehouse(spark, str(tmp_path / "out"))
+    values = {"name": F.md5(F.col("id").cast("string")), "phone_number": F.lit("0")}
+    customers = spark.range(300_000).withColumns({**values, "updated_at": wall_clock(awkward.SKIPPED_HOUR)})
+    for log_file, (rows, op) in enumerate([(customers, "r"), (customers.where("id >= 299000"), "u")]):
+        before = file_sizes(tmp_path / "out" / CUSTOMERS.name)
+        topics.publish(encode(row_events(rows, CUSTOMERS, op, [log_file, 0, 0], F.col("updated_at"))))
+        sync_replica(topics.read_stream(), warehouse, tables=[CUSTOMERS])
+    assert bytes_added(tmp_path / "out" / CUSTOMERS.name, before) < 0.05 * sum(before.values())
+    assert rows_of(warehouse[CUSTOMERS.name].groupBy("log_order.log_file").count()) == [(0, 299_000), (1, 1000)]
+
+
 def test_new_orders_read_no_stored_id_and_a_late_resend_is_still_refused(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(key_filters, "KEYS_PER_FILTER", 25_002)
     source, warehouse = open_tables(spark, awkward_dir), Warehouse(spark, str(tmp_path / "a b"))

@@ -74,6 +74,8 @@ def test_from_files_to_ready_orders_and_a_relational_copy(spark, empty_dir, tmp_
     replica = Warehouse(spark, str(consumer))
     assert rows_of(ready_notices(ready_topic(replica)).select("order_id", "order_total")) == [("A", 500)]
     assert rows_of(all_jobs()["order_summary"](spark, str(consumer))) == [("A", 1, 1, 2, 500)]
+    shutil.copy(Path(empty_dir) / "binlog_rows.parquet", consumer)
+    assert all_jobs()["daily_revenue_refresh"](spark, str(consumer)).isEmpty()
 
     run("archive", topics, consumer)
     reconciled = all_jobs()["order_ready_reconcile"](spark, str(consumer))

@@ -50,6 +50,8 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     warehouse = Warehouse(spark, data_dir)
     exported = {table.name: StoredTable.declared(table, [warehouse.root / f"{table.name}.parquet"]) for table in TABLES}
     feeds = {name: StoredTable(ddl, [warehouse.root / f"{name}.parquet"]) for name, ddl in FEEDS.items()}
-    # A feed keeps to its own columns, without any that only lays out its archive.
-    committed = {name: replace(own, ddl=FEEDS.get(name, own.ddl)) for name, own in warehouse.snapshot().tables.items()}
-    return Snapshot(spark, {**exported, **feeds, **committed})
+    tables = exported | feeds
+    for name, table in warehouse.snapshot().tables.items():
+        # A replica or an archive is read without the columns that only serve to keep it.
+        tables[name] = replace(table, ddl=tables[name].ddl) if table.partition_by and name in tables else table
+    return Snapshot(spark, tables)

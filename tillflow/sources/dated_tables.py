@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import date_of
 from tillflow.operators.keyed import matching, without
-from tillflow.sources.warehouse import Snapshot, Transaction
+from tillflow.sources.warehouse import ROWS_PER_FILE, Snapshot, Transaction
 
 DAY = "day"
 
+# A sorted write is cut into about this many files, as long as each gets the least number of rows.
+_FILES_PER_WRITE, _LEAST_ROWS_PER_FILE = 64, 4096
+
 
 def day_of(time: Column | str) -> Column:
     """The partition for a time: its date, kept within the years 1970 to 9999 and the first of them for null."""
@@ -26,8 +29,8 @@ def day_of(time: Column | str) -> Column:
 
 
 def in_periods_of(stored: Snapshot, name: str, rows: DataFrame) -> DataFrame:
-    """The partitions of a table that `rows` name in their column of the same name."""
-    if not (partition_by := stored.tables[name].partition_by):
+    """The partitions of a table that `rows` name in their column of the same name; without that, all of it."""
+    if not (partition_by := set(stored.tables[name].partition_by).intersection(rows.columns)):
         return stored[name]
     periods = {period for (period,) in rows.select(F.col(*partition_by).cast("string")).distinct().collect()}
     return stored.partitions(name, periods.__contains__)
@@ -43,17 +46,26 @@ def append_rows(changes: Transaction, name: str, rows: DataFrame, period: str |
     changes.append(name, rows.hint("rebalance", period) if period else rows, [period] if period else [])
 
 
+def append_sorted(changes: Transaction, name: str, rows: DataFrame, order: Sequence[str], n_rows: int) -> None:
+    """Append some `n_rows` by day and in `order`, in files that each hold a short stretch of that.
+
+    If the order is one of age, the rows that are still changing share a few files, even in a day of a large backfill.
+    """
+    rows_per_file = min(max(n_rows // _FILES_PER_WRITE, _LEAST_ROWS_PER_FILE), ROWS_PER_FILE)
+    changes.append(name, rows.repartitionByRange(DAY, *order).sortWithinPartitions(DAY, *order), [DAY], rows_per_file)
+
+
+def remove_rows(changes: Transaction, name: str, outdated: DataFrame, key: Sequence[str]) -> None:
+    """Remove the stored rows that share period and `key` with any of `outdated`, which is read thrice."""
+    if name in changes.before and (nearby := in_periods_of(changes.before, name, outdated)).inputFiles():
+        located = nearby.select(*key, F.col("_metadata.file_path").alias("_file"))
+        if files := [file for (file,) in matching(located, outdated, key).select("_file").distinct().collect()]:
+            changes.append(name, without(changes.take_out(name, files), outdated, key))
+
+
 def replace_rows(
     changes: Transaction, name: str, outdated: DataFrame, key: Sequence[str], rows: DataFrame, period: str | None = DAY
 ) -> None:
-    """Remove the stored rows that share period and `key` with any of `outdated`, which is read thrice, and add `rows`.
-
-    The new rows get files of their own, so a row that changes often soon lies in a small one.
-    """
-    if name in changes.before:
-        nearby = in_periods_of(changes.before, name, outdated) if period else changes.before[name]
-        if nearby.inputFiles():
-            located = nearby.select(*key, F.col("_metadata.file_path").alias("_file"))
-            if files := [file for (file,) in matching(located, outdated, key).select("_file").distinct().collect()]:
-                changes.append(name, without(changes.take_out(name, files), outdated, key))
+    """`remove_rows` and add `rows`. Those get files of their own, so a row that changes often lies in a small one."""
+    remove_rows(changes, name, outdated, key)
     append_rows(changes, name, rows, period)

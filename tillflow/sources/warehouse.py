@@ -123,7 +123,7 @@ class Transaction:
         self.tables = dict(before.tables)
         self.marks = dict(before.marks)
         self.draft = draft
-        self._added: dict[str, list[DataFrame]] = {}
+        self._added: dict[str, list[tuple[DataFrame, int]]] = {}
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
         """`stage` several frames side by side."""
@@ -146,7 +146,7 @@ class Transaction:
             if name not in self.tables:
                 original = source.tables[name]
                 ddl = original.ddl if original.partition_by else _ddl(self.spark.read.parquet(*original.paths))
-                self.tables[name] = replace(original, ddl=ddl, paths=())
+                self.tables[name] = replace(original, ddl=ddl, paths=(), partition_by=())
                 self.before = replace(self.before, tables={**self.before.tables, name: original})
                 self.append(name, replace(original, ddl=ddl).scan(self.spark))
 
@@ -159,10 +159,12 @@ class Transaction:
         self.tables, self.marks = others(self.tables), others(self.marks)
         self.before = replace(self.before, tables=others(self.before.tables), marks=others(self.before.marks))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
         """Add rows. A new table takes their columns and at most one to `partition_by`; an old one keeps its own."""
         self.tables.setdefault(name, StoredTable(_ddl(rows), partition_by=list(partition_by)))
-        self._added.setdefault(name, []).append(rows)
+        self._added.setdefault(name, []).append((rows, rows_per_file))
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the table's new version."""
@@ -181,14 +183,14 @@ class Transaction:
 
     def write_files(self) -> None:
         """Write everything added so far, side by side. `tables` then lists it, though no reader sees it yet."""
-        writes, self._added = [(name, rows) for name, added in self._added.items() for rows in added], {}
-        for (name, _), paths in zip(writes, in_parallel(self.spark, lambda write: self._write(*write), writes)):
+        writes, self._added = [(name, *write) for name, added in self._added.items() for write in added], {}
+        for (name, *_), paths in zip(writes, in_parallel(self.spark, lambda write: self._write(*write), writes)):
             self.tables[name] = replace(self.tables[name], paths=[*self.tables[name].paths, *paths])
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, rows_per_file: int) -> list[str]:
         table = self.tables[name]
         part = Folder(self.spark, self.draft / f"{name}/{first_path_of(self.version)}{uuid.uuid4().hex[:12]}")
-        writer = _fitted(rows, table).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = _fitted(rows, table).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(part.path, partitionBy=table.partition_by)
         return [part / entry for entry in part.names() if "=" in entry] if table.partition_by else [part.path]
 
