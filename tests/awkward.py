@@ -20,6 +20,7 @@ from tillflow.schema import (
     ORDER_DETAILS,
     ORDER_HEADERS,
     PRODUCTS,
+    STORES,
     TABLES,
     Table,
 )
@@ -69,7 +70,10 @@ def _log_fields(tables: tuple[Table, ...]) -> list[tuple[str, pa.DataType]]:
 
 SCHEMAS = {
     **{table.name: _table_fields(table) for table in TABLES},
-    "customers_resync": _table_fields(CUSTOMERS),
+    **{f"{table.name}_resync": _table_fields(table) for table in (CUSTOMERS, STORES, PRODUCTS)},
+    "lookups_resync": _fields(
+        table_name="string", id="bigint", name="string", bank="string", updated_at="timestamp_ntz"
+    ),
     "order_requests": _fields(
         request_no="bigint",
         order_id="string",
@@ -308,4 +312,13 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "binlog_rows": make.log(),
         "topic_messages": make.messages(),
         "binlog_office_rows": make.office_log(),
+        "stores_resync": [(1, "Cafe", "12 Long Way", "Town", "North", None), (2, "Cafe", "", "Town", "North", None)],
+        "products_resync": [make.product(product_id) for product_id in PRODUCT_IDS[2:] + UNKNOWN_PRODUCT_IDS],
+        "lookups_resync": [
+            ("payment_method", 1, "coins", "null", None),
+            ("payment_method", 2, "wire", None, None),
+            ("product_category", 1, "Hot", "ignored", None),
+            ("product_category", 5, "New", None, SKIPPED_HOUR),
+            ("store", 3, "Stray", None, None),
+        ],
     }

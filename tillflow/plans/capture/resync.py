@@ -8,17 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.labels import all_labels
 from tillflow.functions.times import load_time
-from tillflow.operators.events import SNAPSHOT_POSITION, TOPIC_PREFIX, diff_events, encode
+from tillflow.operators.events import SNAPSHOT_POSITION, TOPIC_PREFIX, diff_events, encode, table_diff
+from tillflow.operators.integrity import Tables
+from tillflow.operators.key_ranges import differing_parts
+from tillflow.operators.listing import listed_rows
 from tillflow.operators.merge import apply_changes, last_changes
-from tillflow.operators.row_log import DATABASE, POSITION, position
+from tillflow.operators.row_log import DATABASE, POSITION, UPDATE, position
 from tillflow.registry import job
-from tillflow.schema import CUSTOMERS, Table
-from tillflow.scratch import scratch_path, staging
+from tillflow.schema import CUSTOMERS, DIMENSIONS, Table
+from tillflow.scratch import in_parallel, scratch_path, staging
 from tillflow.sources.dataset import open_tables
 from tillflow.sources.topics import TopicFolder
 
@@ -57,6 +62,33 @@ def publish_difference(
     return repairs()
 
 
+def later_export(source: Tables, table: Table) -> DataFrame:
+    """The second export of a dimension table."""
+    if (own := f"{table.name}_resync") in source:
+        return source[own]
+    lookups = source["lookups_resync"].where(F.col("table_name") == table.source_name)
+    return lookups.withColumn("method_name", F.col("name")).select(*table.columns)
+
+
+@job
+def dimension_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare both exports of all five dimension tables by range digests, and list each row that differs.
+
+    This shows what a gap in the log has cost before anything is published. A row comes with its `op`, as text in its
+    newer version, and for an update with its `changed_columns`. See `differing_parts`.
+    """
+    source = open_tables(spark, data_dir)
+
+    def differences(table: Table) -> DataFrame:
+        diff = table_diff(*differing_parts(source[table.name], later_export(source, table), table), table)
+        before, after, is_update = F.col("before"), F.col("after"), F.col("op") == UPDATE
+        changed = all_labels({name: is_update & ~before[name].eqNullSafe(after[name]) for name in table.value_columns})
+        rows = diff.select(F.inline(F.array(F.coalesce(after, before))), "op", changed.alias("changed_columns"))
+        return listed_rows(rows, table, F.col("op"), F.col("changed_columns"))
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, differences, DIMENSIONS))
+
+
 @job
 def drift_repair_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the changes that take consumers from the customers as the log leaves them to the later export.

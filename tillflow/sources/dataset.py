@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tillflow.schema import CUSTOMERS, LOGGED_TABLES, OFFICE_TABLES, TABLES, Table
+from tillflow.schema import CUSTOMERS, LOGGED_TABLES, OFFICE_TABLES, PRODUCTS, STORES, TABLES, Table
 from tillflow.sources.warehouse import Snapshot, StoredTable, Warehouse
 
 # The row logs, in the order that decides between equal positions.
@@ -23,8 +23,11 @@ def _log_layout(tables: Sequence[Table]) -> str:
 
 
 FEEDS = {
-    # A later export of the customer table.
+    # Later exports of the dimensions. Payment methods and categories share one, under their `table_name`.
     "customers_resync": CUSTOMERS.ddl,
+    "stores_resync": STORES.ddl,
+    "products_resync": PRODUCTS.ddl,
+    "lookups_resync": "table_name string, id bigint, name string, bank string, updated_at timestamp_ntz",
     # Unpriced, unchecked orders from the tills.
     "order_requests": (
         "request_no bigint, order_id string, ordered_at timestamp_ntz, store_id bigint, customer_id bigint, "

@@ -67,8 +67,10 @@ def order_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     The rules are those of `order_intake`. An order id is stored once, however long after it a resend comes. Files
     that are waiting together make one batch, since it is the request number and not the file that says which is first.
     """
-    source = open_tables(spark, data_dir)
-    warehouse = output_warehouse(spark, out_dir).start_from(source, ORDER_HEADERS.name)
+    source, warehouse = open_tables(spark, data_dir), output_warehouse(spark, out_dir)
+    with warehouse.transaction() as changes:
+        changes.copy(source, ORDER_HEADERS.name)
+        cover_new_keys(changes, ORDER_HEADERS)
     take_in_orders(archive_stream(source, "order_requests", warehouse.root), warehouse, referenced=source)
     stored = warehouse.snapshot()
     lines = stored[ORDER_DETAILS.name].select("order_id", "line_no", "product_id", "quantity", "subtotal")
