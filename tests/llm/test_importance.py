@@ -58,6 +58,12 @@ def test_the_size_of_the_target_does_not_change_the_model(spark):
     assert len(fit_log_ratios(docs, docs.limit(1))) == len(fit_log_ratios(docs, docs)) == N_BUCKETS
 
 
+def test_long_texts_are_no_likelier_to_be_dropped_than_short_ones(spark):
+    target = documents(spark, [prose(seed, 1000) for seed in range(1000, 1100)])
+    raw = documents(spark, [prose(seed, [300, 5000][seed % 2]) for seed in range(200)])
+    assert 35 < resample(raw, target, k=100).where("selected AND doc_id % 2 = 1").count() < 65
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     labels = read_table(spark, large_dir, "labels")
     drawn = resample_towards_good(read_table(spark, large_dir, "documents"), labels.where("doc_id % 4 != 0"))

@@ -262,7 +262,7 @@ def test_importance_resampling(spark):
         pairs = [1 if a == b else scramble(a * GAMMA + b) for a, b in pairwise(hashes)]
         return [value % N_BUCKETS for value in (*hashes, *pairs, *[0] * bool(hashes))]
 
-    texts = [*(prose(seed, 60, ["en", "de"][seed % 3 == 0]) for seed in range(60)), *ODD_TEXTS]
+    texts = [*(prose(seed, 10 * seed + 10, ["en", "de"][seed % 3 == 0]) for seed in range(60)), *ODD_TEXTS]
     raw, target = (Counter(bucket for text in own for bucket in buckets_of(text)) for own in (texts, texts[:10]))
     keys = {}
     for number, text in enumerate(texts):
@@ -270,7 +270,7 @@ def test_importance_resampling(spark):
             in_raw = [(raw[bucket] + 1) / (raw.total() + N_BUCKETS) for bucket in buckets]
             ratios = ((target[n] / p + N_BUCKETS) / (target.total() + N_BUCKETS) for n, p in zip(buckets, in_raw))
             uniform = ((spark_hash(SEED, number, text.encode()) % 2**64 >> 12) + 0.5) / 2**52
-            keys[number] = sum(map(math.log, ratios)) - math.log(-math.log(uniform))
+            keys[number] = sum(map(math.log, ratios)) * min(256 / len(words_of(text)), 1) - math.log(-math.log(uniform))
     docs = documents(spark, texts)
     drawn = resample(docs, docs.where("doc_id < 10"), k=25).where("selected")
     best = sorted(keys, key=keys.get)[-25:]

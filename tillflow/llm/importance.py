@@ -3,6 +3,9 @@
 Two generative models over hashed words and word pairs are counted from all of the target and all of the raw texts. A
 document's importance is the ratio of its probabilities under them. Taking the k greatest log ratios after adding
 Gumbel noise draws k documents without replacement, in proportion to that ratio.
+
+The method compares passages of one length. Summed over a long document, the slightest error of the models would decide
+its fate. So a document that is longer than a passage is weighed as its average passage.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from tillflow.llm.key_tables import count_keys
 from tillflow.llm.words import SPACED_WORD, split_words
 
 N_BUCKETS = 10_000
+PASSAGE_WORDS = 256
 # The buckets of the pair that a text's first word makes with its start, and of every pair that says one word twice.
 _START_BUCKET, _STUTTER_BUCKET = 0, 1
 _SORTABLE_ROWS = 100_000
@@ -36,7 +40,14 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS
     return np.log(in_target / in_raw)
 
 
-def resample(raw: DataFrame, target: DataFrame, k: int, seed: int = 0, n_buckets: int = N_BUCKETS) -> DataFrame:
+def resample(
+    raw: DataFrame,
+    target: DataFrame,
+    k: int,
+    seed: int = 0,
+    n_buckets: int = N_BUCKETS,
+    passage_words: int = PASSAGE_WORDS,
+) -> DataFrame:
     """Draw `k` rows of `raw`, which has `doc_id` and `text`, towards the texts of `target`.
 
     Adds `log_weight`, `gumbel_key` (that plus the noise) and `selected`, in place of any columns with those names; all
@@ -50,8 +61,9 @@ def resample(raw: DataFrame, target: DataFrame, k: int, seed: int = 0, n_buckets
 
     def weigh(texts: pa.Array) -> pa.Array:
         buckets, bounds = _buckets(texts, n_buckets)
-        sums = list_sums(log_ratios.value[buckets], bounds)
-        return pa.array(sums, mask=np.diff(bounds) == 0)
+        n_words = np.diff(bounds) // 2
+        n_passages = np.maximum(n_words / passage_words, 1)
+        return pa.array(list_sums(log_ratios.value[buckets], bounds) / n_passages, mask=n_words == 0)
 
     weighed = raw.withColumn("log_weight", F.explode(F.array(in_blocks(weigh, "double")("text"))))
     keyed = weighed.withColumn("gumbel_key", F.col("log_weight") + gumbel_noise(F.lit(seed), "doc_id", "text"))
