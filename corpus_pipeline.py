@@ -25,7 +25,7 @@ from tillflow.scratch import materialize
 from tillflow.session import build_session
 
 # The share of the documents that pass the rules which the classifier draws.
-CLASSIFIER_KEPT_SHARE = 0.95
+CLASSIFIER_KEPT_SHARE = 0.97
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
