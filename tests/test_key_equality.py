@@ -35,7 +35,8 @@ def data_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
 def test_references_are_respelled_and_duplicates_set_aside(spark, data_dir, tmp_path, threshold):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, **apart}):
         key_collation_repair(spark, data_dir, str(tmp_path))
     stored = Warehouse(spark, str(tmp_path)).snapshot()
     assert set(rows_of(stored["order_details"].select("order_id", "product_id"))) == {

@@ -133,13 +133,16 @@ def test_backdated_files_are_read_once_and_expired_ones_change_nothing(spark, aw
     assert_matches_sql(result, expected_sql(name), awkward_dir)
 
 
-def test_a_rewritten_file_is_refused_and_changes_nothing(spark, tmp_path):
+def test_a_rewritten_file_is_refused_until_a_rebuild_is_asked_for(spark, awkward_dir, tmp_path):
     rows, out_dir = awkward.tables(), str(tmp_path / "out")
     data_dir = awkward.write_tables(tmp_path / "in", {"topic_messages": rows["topic_messages"][:100]})
     topic_traffic_stream(spark, data_dir, out_dir)
     with pytest.raises(ValueError, match="topic_messages.parquet has changed"):
         topic_traffic_stream(spark, awkward.write_tables(tmp_path / "in", rows), out_dir)
     assert Warehouse(spark, out_dir).snapshot().version == 1
+    shutil.rmtree(tmp_path / "out" / runner.CHECKPOINTS)
+    rebuilt = topic_traffic_stream(spark, data_dir, out_dir)
+    assert_matches_sql(rebuilt, expected_sql("topic_traffic_stream"), awkward_dir)
 
 
 def test_a_clock_that_has_gone_back_stops_the_stream_before_it_reads(inbox, monkeypatch):

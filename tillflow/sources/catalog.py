@@ -27,8 +27,8 @@ class SqlDatabase:
     def create(self, tables: Sequence[Table] = TABLES) -> list[Table]:
         """Create the database and those of `tables` that it lacks, in their order, and return those.
 
-        The columns have their declared types and defaults, so any insert gets those. Spark enforces no keys, and would
-        fail a whole insert for one overlong text; lengths and keys are therefore comments and table properties.
+        The columns have their declared types and defaults, so any insert gets those. On Parquet, Spark enforces neither
+        `NOT NULL` nor keys, and would fail a whole insert for one overlong text; so lengths and keys are only noted.
         """
         folder = Folder(self.spark, self.location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION {_literal(folder.path)}")

@@ -95,7 +95,7 @@ def archive_stream(source: Snapshot, name: str, root: Folder, files_per_batch: i
 
     Nothing is copied. A file is known by its path: a new one is read once, however old it looks, and one that has
     expired changes nothing. A file that was rewritten since an earlier run is refused, as its rows could not be told
-    from those that were read; such an archive must be read into a new folder.
+    from those that were read. To rebuild from such an archive, take the checkpoints away.
     """
     table, spark = source.tables[name], source.spark
     if not table.paths:
@@ -107,11 +107,12 @@ def archive_stream(source: Snapshot, name: str, root: Folder, files_per_batch: i
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", location[:-1]) + f"[{location[-1]}]"
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    files, record = listing.select("path", F.struct("length", "modificationTime").alias("now")), f"_archives/{name}"
+    files = listing.select("path", F.struct("length", "modificationTime").alias("now"))
+    record = f"{CHECKPOINTS}/files-of-{name}"
     if root.exists(record):
         known = files.join(spark.read.schema(files.schema).parquet(root / record).toDF("path", "then"), "path", "left")
         if rewritten := known.where(F.col("now") != F.col("then")).first():
-            raise ValueError(f"{rewritten.path} has changed since {root.path} took it in; read it into a new folder")
+            raise ValueError(f"{rewritten.path} has changed; to read everything again, remove {root / CHECKPOINTS}")
         files = known.where(F.col("then").isNull()).drop("then")
     files.coalesce(1).write.mode("append").parquet(root / record)
 
