@@ -6,6 +6,7 @@ Everything here is a Spark SQL expression on one row, so the job is a scan with
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tillflow.llm.words import SPACED_WORD
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
+_START_BITS = 31
 
 # Phrases of consent banners, footers and share buttons.
 BOILERPLATE = (
@@ -157,22 +159,30 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """The words inside any window that occurs twice. Sorting brings equal windows together, in n log n steps."""
-    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(0), n_windows - 1),
-        lambda start: F.struct(
-            F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW))).alias("words"),
-            start.alias("start"),
-        ),
-    )
+    """The words inside any window that occurs twice. Sorting brings equal windows together, in n log n steps.
+
+    All windows are sorted as numbers, with a hash above their start. Only those that share a hash are sorted as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset if offset else start] for offset in range(REPEAT_WINDOW)]
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    numbers = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start))
+    suspects = F.transform(_repeated(numbers, lambda number: F.shiftright(number, _START_BITS)), spelled)
+    repeats = _repeated(suspects, lambda suspect: suspect["words"])["start"]
+    inside = F.transform(repeats, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+    return F.size(F.array_distinct(F.flatten(inside)))
+
+
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The `items` whose `key`, by which they sort first, another has too."""
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), n_windows - 1), lambda place: ordered[place]["words"] == ordered[place - 1]["words"]
-        )
-        starts = F.flatten(F.transform(twins, lambda place: F.slice(ordered, place, 2)["start"]))
-        inside = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(F.flatten(inside)))
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), beside_a_twin)
