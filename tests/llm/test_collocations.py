@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, frame, lowered, prose
 from tests.support import rows_of
+from tillflow.llm import phrase_counts
 from tillflow.llm.collocations import mine_collocations, score_phrases
 from tillflow.llm.double_array import NO_WORD, PhraseTrie, distinct_rows
 from tillflow.llm.phrase_counts import frequent_phrases
@@ -66,7 +67,10 @@ def test_a_trie_counts_the_windows_that_start_with_each_phrase(n_words):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 30, 0], ids=["broadcast", "shuffled"])
-def test_every_frequent_phrase_is_counted_exactly(spark, max_broadcast_bytes):
+def test_every_frequent_phrase_is_counted_exactly_over_many_shards(spark, monkeypatch, max_broadcast_bytes):
+    bits = {"_BUCKETS_PER_SLICE": 17, "_CANDIDATES_PER_TRIE": 13, "_WINDOWS_PER_SHARD": 17, "_HELD_PER_TASK": 7}
+    for name, n_bits in bits.items():
+        monkeypatch.setattr(phrase_counts, name, 2**n_bits)
     counted = frequent_phrases(frame(spark, ROWS, DOCUMENTS), 4, 2, max_broadcast_bytes)
     expected = [(lang, words, n) for lang, f in plain_counts(ROWS, 4).items() for words, n in f.items() if n >= 2]
     assert rows_of(counted.drop("n_lang_words")) == sorted(expected, key=repr)
