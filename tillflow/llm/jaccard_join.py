@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import GOLDEN_GAMMA, bounds_of, list_sums, owners, ranges, scrambled, structs
 from tillflow.llm.frames import by_ids, in_blocks, let, one_row_per_id, with_fields, workspace
 from tillflow.llm.jaccard_tiles import parity_bitmaps, tile_candidates
-from tillflow.llm.words import SPACED_WORD, split_words
+from tillflow.llm.words import BLOCK_BYTES, SPACED_WORD, split_words
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import join_to_one
 from tillflow.scratch import Stage, materialize
+from tillflow.session import settings
 
 MAX_MATCHES = 8
 # Verifying a pair costs about as much as one prefix match for every this many shingles.
@@ -38,6 +39,8 @@ _SHINGLES_PER_MATCH = 16
 _SCREEN_STEP = 16
 # A block has about this many shingles, with a set counted as no fewer than the second number.
 _BLOCK_SHINGLES, _LEAST_WEIGHT = 1 << 19, 1 << 10
+# A text's shingles take more room than it does, and both the JVM and Python hold a batch of each.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES)}
 _SHINGLES = (
     "struct<n_shingles: bigint, fingerprint: struct<a: bigint, b: bigint>, parities: array<bigint>, "
     "shingles: array<bigint>>"
@@ -72,7 +75,7 @@ def jaccard_clusters(docs: DataFrame, width: int = 5, percent: int = 80, *, ever
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    with workspace(docs.sparkSession) as stage:
+    with workspace(docs.sparkSession) as stage, settings(docs.sparkSession, _SMALL_BATCHES):
         screens = stage(_shingled(texts, width, partial(_screen_length, percent=percent)).drop("parities"))
         copies = stage(_with_copy_of(screens.drop("shingles"), stage))
         hopeful = stage(_screened(screens, copies, percent))
