@@ -6,6 +6,7 @@ only those are searched for its spans.
 
 from __future__ import annotations
 
+import base64
 import ipaddress
 import math
 import re
@@ -35,8 +36,9 @@ class Recognizer:
     """One kind of personal data.
 
     `pattern` proposes spans, leftmost first and without overlap; its group `value` is the span if it has one, and
-    a match without that group proposes nothing. `trigger`, in RE2 syntax, occurs in every text that has a span. A
-    span that `is_valid` starts with the probability `prior`, which `cues` nearby raise and `counter_cues` lower.
+    a match without that group proposes nothing. Spans can overlap only if that group is inside a lookahead.
+    `trigger`, in RE2 syntax, occurs in every text that has a span. A span that `is_valid` starts with the probability
+    `prior`, which `cues` nearby raise and `counter_cues` lower.
     """
 
     kind: str
@@ -101,11 +103,51 @@ def _is_spanish_id(span: str) -> bool:
     return span[-1] == "TRWAGMYFPDXBNJZSQVHLCKE"[int(span[:8]) % 23]
 
 
-def _looks_random(span: str) -> bool:
-    """Whether a key has a digit and three bits of entropy a character, which words and placeholders lack."""
+def _is_varied(span: str) -> bool:
+    """Whether a key has three bits of entropy a character, which placeholders lack."""
     shares = [count / len(span) for count in Counter(span).values()]
-    return bool(_digits(span)) and -sum(share * math.log2(share) for share in shares) >= 3
+    return -sum(share * math.log2(share) for share in shares) >= 3
+
 
+def _looks_random(span: str) -> bool:
+    """Whether a key is varied and has a digit, which words lack."""
+    return bool(_digits(span)) and _is_varied(span)
+
+
+def _is_web_token(span: str) -> bool:
+    """Whether the first part decodes to a header that names its algorithm, as RFC 7515 demands."""
+    header = span.partition(".")[0]
+    return len(header) % 4 != 1 and b'"alg"' in base64.urlsafe_b64decode(header + "==")
+
+
+# The countries whose IBANs have each length, from the registry of ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "AL|AZ|BY|CY|DO|HU|LB|PL",
+    29: "BR|EG|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT",
+}
+# Its country's length tells where an IBAN ends, even before a year or a bank code. Others end with their last group.
+_IBAN = "|".join(
+    [
+        *(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
+        "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?<![A-Z]{3}))",
+    ]
+)
+# Card numbers as they are printed: 4-4-4-4 digits, or 4-6-5.
+_PRINTED_CARD = r"(?:[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9])"
 
 # Cue words in English, German, French and Spanish.
 _PHONE_CUES = ("phone", "tel", "call", "mobile", "fax", "telefon", "handy", "téléphone", "tél", "teléfono", "móvil")
@@ -146,10 +188,28 @@ PHONE = Recognizer(
 BASE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # `CARD` checks a whole run of digits, and so misses a card that stands next to its expiry date or another number.
+    Recognizer(
+        "embedded_card",
+        rf"(?<![0-9])(?=(?P<value>{_PRINTED_CARD}))(?:(?<=[0-9][ -])|(?=(?P=value)[ -][0-9]))",
+        r"[0-9]([ -]?[0-9]){15}",
+        _is_card,
+        0.25,
+        CARD.cues,
+        _NUMBER_COUNTER_CUES,
+    ),
+    Recognizer(
+        "spelled_email",
+        r"(?ai)(?<![\w.%+-])[\w.%+-]++ ?[\[(]at[\])] ?[a-z0-9-]++(?:(?: ?[\[(]dot[\])] ?|\.)[a-z0-9-]++)+",
+        r"[\[(][Aa][Tt][\])]",
+        bool,
+        0.7,
+        EMAIL.cues,
+    ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?<![A-Z]{3}))\b",
-        r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN})\b",
+        r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]){8}",
         _is_iban,
         0.9,
         ("iban", "bank", "account", "transfer", "konto", "compte", "cuenta"),
@@ -207,6 +267,22 @@ RECOGNIZERS = (
         ("api", "access", "auth", "bearer", "private"),
         ("public", "checksum", "cache"),
     ),
+    # Keys that their issuers mark with a documented prefix, so that they need no name in front.
+    Recognizer(
+        "access_key",
+        r"\b(?:A[KS]IA[A-Z0-9]{16}\b|(?:gh[opsur]_|[rs]k_live_)[A-Za-z0-9]{24,}+|xox[abprs]-[A-Za-z0-9-]{20,}+)",
+        r"A[KS]IA|gh[opsur]_|[rs]k_live_|xox[abprs]-",
+        _is_varied,
+        0.9,
+    ),
+    Recognizer("web_token", r"(?a)(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++", "eyJ", _is_web_token, 0.9),
+    Recognizer(
+        "private_key",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]++|-(?!----))++-----END \1-----",
+        "PRIVATE KEY",
+        bool,
+        0.95,
+    ),
 )
 
 
@@ -219,7 +295,8 @@ def find_personal_data(
 
     - `spans`: `kind`, `start`, `end` and `score` of each valid span that scores `min_score` or more. They count code
       points from 0, without the end, and come by start; ties go by the order of `recognizers`. At the default score,
-      no context removes an address, card or international phone number, but a national one needs a cue.
+      no context removes an address, card or international phone number; a national one, or a card among other
+      numbers, needs a cue.
     - `redacted`: the text with a marker such as `<EMAIL>` for each span. Spans that overlap share the first one's.
 
     A null or empty text has no spans and stays as it is. An empty table gives no rows.
