@@ -35,6 +35,7 @@ from tillflow.schema import (
 )
 from tillflow.session import build_session
 from tillflow.sources.catalog import SqlDatabase
+from tillflow.sources.compaction import Compaction, compact_tables
 from tillflow.sources.dataset import FEEDS, open_tables
 from tillflow.sources.files import folder_stream
 from tillflow.sources.jdbc import Database
@@ -163,6 +164,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    rules = Compaction(min_files=args.min_files, spared_commits=args.spare)
+    print(json.dumps({"files_merged": compact_tables(Warehouse(spark, args.warehouse), args.tables, rules)}))
+
+
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     for file in Warehouse(spark, args.warehouse).obsolete_files(args.keep):
         print(file)
@@ -273,6 +279,10 @@ def _add_batch_commands(commands: Commands) -> None:
     _command(commands, "sql", _sql, "run SQL on a catalog of the seven tables", "database", "location", "statement")
     query = _command(commands, "query", _query, "run SQL on one version of a warehouse", "warehouse", "statement")
     query.add_argument("--version", type=int, help="an earlier version instead of the latest")
+    compact = _command(commands, "compact", _compact, "merge the small files that batches have left", "warehouse")
+    compact.add_argument("--tables", nargs="+", help="these tables, even if they are still plain Parquet folders")
+    compact.add_argument("--min-files", type=int, default=Compaction.min_files, metavar="N", help="in one partition")
+    compact.add_argument("--spare", type=int, default=Compaction.spared_commits, metavar="N", help="latest commits")
     obsolete = _command(commands, "obsolete", _obsolete, "list the files that no recent version needs", "warehouse")
     obsolete.add_argument("--keep", type=int, default=100, metavar="N", help="how many versions stay readable")
 

@@ -28,6 +28,7 @@ from tillflow.sources.warehouse import ROWS_PER_FILE, Snapshot, Transaction, fir
 
 KEYS_PER_FILTER = ROWS_PER_FILE
 
+_SUFFIX = "_key_filters"
 _KEYS_PER_BLOCK = 24
 _WORDS = [f"word_{number}" for number in range(16)]
 
@@ -102,8 +103,25 @@ def cover_new_keys(changes: Transaction, table: Table) -> None:
     changes.marks[name] = asdict(runs)
 
 
+def follow_moved_keys(changes: Transaction, table: Table) -> None:
+    """Once rows of a table with filters have moved to new files, cover those, and drop the filters left without any."""
+    if (name := _filters_name(table)) not in changes.marks:
+        return
+    runs = _Runs(**changes.marks[name])
+    covered = (path for path in changes.tables[table.name].paths if within_table(path) < runs.end)
+    needed = {len(runs.starts) - 1}.union(*map(runs.filters_of, covered))
+    if unused := changes.before.partitions(name, lambda number: int(number) not in needed).inputFiles():
+        changes.take_out(name, unused)
+    cover_new_keys(changes, table)
+
+
+def holds_filters(name: str) -> bool:
+    """Whether the table of this name is the filters of another."""
+    return name.endswith(_SUFFIX)
+
+
 def _filters_name(table: Table) -> str:
-    return f"{table.name}_key_filters"
+    return table.name + _SUFFIX
 
 
 def _bits(table: Table, runs: _Runs, prefix: str = "") -> list[Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.scratch import measured
 from tillflow.session import settings
+from tillflow.sources.compaction import compact_tables, rewritten_tables
 from tillflow.sources.dated_tables import DAY, replace_rows, stored_rows
 from tillflow.sources.files import Folder, folder_stream
 from tillflow.sources.warehouse import MIXED_VERSIONS_NOTICE, Snapshot, Transaction, Warehouse, table_folder
@@ -19,6 +20,7 @@ from tillflow.streaming.state import STAMP, STATE_SETTINGS, stamped
 
 DEFAULT_FILES_PER_BATCH = 10_000
 CHECKPOINTS = "_checkpoints"
+BATCHES_PER_COMPACTION = 64
 
 # A query copies the session's settings as it starts, so two must not start at once.
 _STARTING = threading.Lock()
@@ -53,7 +55,8 @@ def commit_batches(
     `apply` reads it many times or is skipped.
 
     The `owned` tables and marks go together with the checkpoint: nothing else may have written them, and if it is taken
-    away they start from nothing as the whole source is read again.
+    away they start from nothing as the whole source is read again. Those in which rows get replaced have their small
+    files merged every `BATCHES_PER_COMPACTION` batches, as no other writer could do it while the stream runs.
     """
     mark = f"last batch of {name}"
     at_start = warehouse.snapshot()
@@ -74,6 +77,8 @@ def commit_batches(
             _check_clock(seen["time"], last)
             apply(changes, batch.drop(STAMP))
             changes.marks[mark] = {"query_id": query_id, "batch_no": batch_no, "time": seen["time"] or last.get("time")}
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_tables(warehouse, rewritten_tables(warehouse, owned))
 
     checkpoint_dir = checkpoint_dir or warehouse.root / f"{CHECKPOINTS}/{name}"
     run_batches(stamped(stream), checkpoint_dir, process, interval)
