@@ -12,12 +12,13 @@ from tests import awkward
 from tests.support import rows_of
 from tillflow.functions.times import seconds, wall_clock
 from tillflow.operators.events import encode, row_events, table_diff
-from tillflow.operators.key_ranges import differing_parts
+from tillflow.operators.key_ranges import covering_ranges, differing_parts
 from tillflow.plans.orders.intake import JOURNAL, take_in
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import materialize
 from tillflow.sources import key_filters
 from tillflow.sources.dataset import FEEDS, open_tables
+from tillflow.sources.dated_tables import DAY, append_sorted, day_of, remove_rows, rows_near
 from tillflow.sources.key_filters import cover_new_keys, rows_that_may_match
 from tillflow.sources.topics import TopicFolder
 from tillflow.sources.warehouse import Warehouse
@@ -111,6 +112,28 @@ def test_changes_of_the_newest_customers_rewrite_little_of_their_snapshot(spark,
     assert rows_of(warehouse[CUSTOMERS.name].groupBy("log_order.log_file").count()) == [(0, 299_000), (1, 1000)]
 
 
+def test_changes_of_the_oldest_and_newest_customers_read_little_of_their_snapshot(spark, tmp_path):
+    warehouse, name = Warehouse(spark, str(tmp_path)), CUSTOMERS.name
+    customers = spark.range(300_000).withColumn(DAY, day_of(wall_clock(awkward.SKIPPED_HOUR)))
+    with warehouse.transaction() as changes:
+        append_sorted(changes, name, customers, ["id"], 300_000)
+    changed = customers.where("id IN (1, 150000) OR id >= 299000")
+
+    nearby = rows_near(warehouse.snapshot(), name, changed, ["id"])
+    assert len(nearby.collect()) == 1002
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+    with warehouse.transaction() as changes:
+        remove_rows(changes, name, changed, ["id"])
+    assert rows_of(customers.exceptAll(warehouse[name])) == rows_of(changed)
+
+
+@pytest.mark.parametrize("ids", [[], [None], [-(2**63), -1, 0, 0, None, 2**63 - 1], [(-3) ** n for n in range(39)]])
+def test_covering_ranges_miss_no_value(spark, ids):
+    rows = spark.createDataFrame([(own,) for own in ids], "id bigint")
+    assert rows.where(covering_ranges(rows, "id", max_ranges=3)).count() == len(ids)
+
+
 def test_new_orders_read_no_stored_id_and_a_late_resend_is_still_refused(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(key_filters, "KEYS_PER_FILTER", 25_002)
     source, warehouse = open_tables(spark, awkward_dir), Warehouse(spark, str(tmp_path / "a b"))

@@ -2,7 +2,7 @@
 
 New rows are appended to their periods. To find or replace a stored row, the caller names its period along with its key;
 a stream remembers that period in its state. Only those partitions are opened, and only the files that hold such a row
-are written again. A table without partitions is searched whole.
+are written again. Within a period of many files, such as that of a snapshot, numeric keys narrow the search further.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import date_of
+from tillflow.operators.key_ranges import covering_ranges
 from tillflow.operators.keyed import matching, without
 from tillflow.sources.warehouse import ROWS_PER_FILE, Snapshot, Transaction
 
@@ -21,6 +22,8 @@ DAY = "day"
 
 # A sorted write is cut into about this many files, as long as each gets the least number of rows.
 _FILES_PER_WRITE, _LEAST_ROWS_PER_FILE = 64, 4096
+# Scanning the keys of this many files costs no more than finding out which of them to skip.
+_FEW_FILES = 8
 
 
 def day_of(time: Column | str) -> Column:
@@ -36,9 +39,17 @@ def in_periods_of(stored: Snapshot, name: str, rows: DataFrame) -> DataFrame:
     return stored.partitions(name, periods.__contains__)
 
 
+def rows_near(stored: Snapshot, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A small part of a table that has all its rows which share period and `key` with any of `rows`."""
+    nearby = in_periods_of(stored, name, rows)
+    if len(key) == 1 and dict(nearby.dtypes)[key[0]] in ("int", "bigint") and len(nearby.inputFiles()) > _FEW_FILES:
+        return nearby.where(covering_ranges(rows, key[0]))
+    return nearby
+
+
 def stored_rows(stored: Snapshot, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table's rows that share period and `key` with any of `rows`; none like them if it hasn't been written yet."""
-    return matching(in_periods_of(stored, name, rows), rows, key) if name in stored else rows.limit(0)
+    return matching(rows_near(stored, name, rows, key), rows, key) if name in stored else rows.limit(0)
 
 
 def append_rows(changes: Transaction, name: str, rows: DataFrame, period: str | None = DAY) -> None:
@@ -56,8 +67,8 @@ def append_sorted(changes: Transaction, name: str, rows: DataFrame, order: Seque
 
 
 def remove_rows(changes: Transaction, name: str, outdated: DataFrame, key: Sequence[str]) -> None:
-    """Remove the stored rows that share period and `key` with any of `outdated`, which is read thrice."""
-    if name in changes.before and (nearby := in_periods_of(changes.before, name, outdated)).inputFiles():
+    """Remove the stored rows that share period and `key` with any of `outdated`, which is read many times."""
+    if name in changes.before and (nearby := rows_near(changes.before, name, outdated, key)).inputFiles():
         located = nearby.select(*key, F.col("_metadata.file_path").alias("_file"))
         if files := [file for (file,) in matching(located, outdated, key).select("_file").distinct().collect()]:
             changes.append(name, without(changes.take_out(name, files), outdated, key))
