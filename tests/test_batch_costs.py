@@ -185,3 +185,10 @@ def test_a_diff_joins_only_the_ranges_that_changed(spark, table):
     assert len(events) == 42 and events == rows_of(table_diff(old, new, table))
     assert sum(part.count() for part in parts) < 1500
     assert all(part.isEmpty() for part in differing_parts(old, old, table))
+
+
+def test_the_copies_of_a_row_do_not_hide_each_other_from_a_diff(spark):
+    new = orders(spark, 0, 2000).select(*ORDER_DETAILS.columns)
+    gone = orders(spark, 5000, 5001).select(*ORDER_DETAILS.columns)
+    old_part, new_part = differing_parts(new.union(gone).union(gone), new, ORDER_DETAILS)
+    assert rows_of(old_part.exceptAll(new_part)) == rows_of(gone) * 2
