@@ -191,3 +191,8 @@ def test_altered_orders_stand_out_from_held_out_ones(spark, large_dir):
         compared = scored[scored.altered.isin(["none", name])]
         assert area_under_curve(compared.anomaly_score, compared.altered == name) > 0.9
         assert scored[scored.altered == name].main_signal.str.startswith(name).mean() > 0.9
+
+
+def test_segments_refuse_more_categories_than_their_bound(spark, small_dir):
+    with pytest.raises(ValueError, match="more than 2 categories"):
+        customer_segments(spark, small_dir, max_categories=2)

@@ -24,6 +24,7 @@ PRIOR_LINES = 4
 
 SEGMENTS = 6
 MIN_PROFILE_LINES = 5
+MAX_CATEGORIES = 1000
 # Clustering stops when at most this share of the customers would still change segment.
 SETTLED_SHARE = 0.005
 
@@ -189,13 +190,16 @@ def segment_customers(bought: DataFrame, categories: Sequence[int], n_segments:
 
 
 @job
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Cluster the regular customers into six segments by the mix of categories they order.
 
     The segments are audiences for offers. A customer is regular from five lines on, and `distance` tells how
-    untypical they are of their segment.
+    untypical they are of their segment. Every profile and centre has a number for each category, so a catalog with
+    more than `max_categories` is refused.
     """
     tables = open_tables(spark, data_dir)
     products = tables["products"]
-    categories = sorted(row.category_id for row in products.select("category_id").distinct().collect())
+    categories = sorted(row.category_id for row in products.select("category_id").distinct().take(max_categories + 1))
+    if len(categories) > max_categories:
+        raise ValueError(f"The products have more than {max_categories} categories; raise max_categories")
     return segment_customers(customer_lines(tables["order_headers"], tables["order_details"], products), categories)
