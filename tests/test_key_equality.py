@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests import awkward
 from tests.support import rows_of
 from tillflow.functions.equality import EXACT, SOURCE
+from tillflow.operators.spellings import with_canonical_ids
 from tillflow.plans.integrity.constraints import foreign_key_check
 from tillflow.plans.integrity.key_repair import key_collation_repair
 from tillflow.plans.orders.requests import primary_key_dedup
@@ -73,3 +76,15 @@ def test_primary_and_foreign_keys_follow_the_equality(spark, data_dir):
     assert kept(equality=SOURCE) == [("a1", 1), ("nëw", 2)]
     assert dangling() == {"A-1", "New", "café ", "a1", DECOMPOSED, "STRASSE"}
     assert dangling(equality=SOURCE) == {"A-1", "New", "café "}
+
+
+def test_spellings_are_shuffled_and_sorted_by_a_number_and_still_meet_their_equals(spark):
+    groups = [["CAFÉ", DECOMPOSED, "café"], ["STRASSE", "Straße"], ["café "], ["AB", "a\x01b", "\uff41\uff42"]]
+    rows = [("product", spelling, 0) for group in groups for spelling in group] + [("order", "cafe", None)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        settled = with_canonical_ids(spark.createDataFrame(rows, "id_kind string, spelling string, claim int"), SOURCE)
+        plan = settled._jdf.queryExecution().executedPlan().toString()
+        found = {row.spelling: row.canonical and row.canonical.spelling for row in settled.collect()}
+    assert found == {"cafe": None, **{spelling: group[0] for group in groups for spelling in group}}
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["_hash"] and plan.count("Exchange") == 1
+    assert re.findall(r"Sort \[(\w+)", plan) == ["_hash"]

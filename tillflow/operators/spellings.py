@@ -1,25 +1,34 @@
 """Settle on one spelling for text ids that are equal under a collation.
 
-Collated comparisons are slow, and salting can't hash them. So only the distinct spellings are ever compared that way,
-and rows meet theirs in an exact join, however hot an id is.
+Collated comparisons are slow, and the tasks of an executor take turns at them. So only the distinct spellings are ever
+compared that way, and rows meet theirs in an exact join, however hot an id is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.equality import comparable
+from tillflow.scratch import Stage, materialize
+from tillflow.session import settings
 
+# Without this, a text is hashed by its bytes whatever its collation.
+_HASH_BY_COLLATION = {"spark.sql.legacy.collationAwareHashFunctions": "true"}
 
-def with_canonical_ids(spellings: DataFrame, equality: str) -> DataFrame:
+
+def with_canonical_ids(spellings: DataFrame, equality: str, stage: Stage = materialize) -> DataFrame:
     """Add to each `spelling` the `canonical` one, with its `claim`: the lowest among equal ids of one `id_kind`.
 
-    Equal claims go by code point, and without any claim it is null. `spellings` is read twice.
+    Equal claims go by code point, and without any claim it is null. Each row is hashed once under the collation, and
+    then shuffled and sorted by that number. Only spellings that share a hash are compared as texts.
     """
-    keyed, key = spellings.withColumn("_key", comparable("spelling", equality)), ["id_kind", "_key"]
-    best = F.min(F.struct("claim", "spelling")).alias("canonical")
-    return keyed.join(keyed.where(F.col("claim").isNotNull()).groupBy(*key).agg(best), key, "left").drop("_key")
+    key = comparable("spelling", equality)
+    with settings(spellings.sparkSession, _HASH_BY_COLLATION):
+        hashed = stage(spellings.withColumn("_hash", F.xxhash64("id_kind", key)))
+    claimed = F.when(F.col("claim").isNotNull(), F.struct("claim", "spelling"))
+    best = F.min(claimed).over(Window.partitionBy("_hash", "id_kind", key))
+    return hashed.repartition("_hash").withColumn("canonical", best).drop("_hash")
 
 
 def spellings_of(ids: DataFrame, references: DataFrame, equality: str) -> DataFrame:

@@ -23,6 +23,7 @@ REQUESTS = "order_requests"
 _ORDER, _PRODUCT = "order", "product"
 # For each table that has an id of its own, its kind and column.
 _OWN_IDS = {PRODUCTS.name: (_PRODUCT, "id"), ORDER_HEADERS.name: (_ORDER, "id"), REQUESTS: (_ORDER, "order_id")}
+_USING_TABLES = (*_OWN_IDS, ORDER_DETAILS.name)
 
 
 def repair_keys(changes: Transaction, source: Tables, equality: str = SOURCE) -> None:
@@ -33,7 +34,7 @@ def repair_keys(changes: Transaction, source: Tables, equality: str = SOURCE) ->
     is a `duplicate` of another spelling moves to `duplicate_<table>`. An `orphan` stays as it is. Every spelling's
     outcome goes to `id_spellings`, and repairing the copies again changes nothing.
     """
-    spellings = changes.stage(_judged(with_canonical_ids(changes.stage(_spellings(source)), equality)))
+    spellings = changes.stage(_judged(with_canonical_ids(_spellings(source), equality, changes.stage)))
     changes.overwrite(SPELLINGS, spellings)
     amiss = changes.stage(spellings.where(F.col("outcome").isin("duplicate", "respelled")))
 
@@ -69,13 +70,17 @@ def _fixed_entry(entry: Column, place: Column) -> Column:
 
 
 def _spellings(source: Tables) -> DataFrame:
-    """Each spelling by table and kind, with its uses. Own ids have a `claim`: stored ones first, then by request."""
+    """Each spelling by kind, with its `uses` by table. Own ids have a `claim`: stored ones first, then by request."""
 
     def found(name: str, kind: str, spelling: Column, is_own: bool = False) -> DataFrame:
         request_no = F.col("request_no") if name == REQUESTS else F.lit(None).cast("bigint")
-        claim = F.when(F.lit(is_own), F.struct(request_no.alias("request_no")))
-        place = F.lit(name).alias("table_name"), F.lit(kind).alias("id_kind")
-        return source[name].select(*place, spelling.alias("spelling"), claim.alias("claim"))
+        place = F.lit(name).alias("table_name"), F.lit(kind).alias("id_kind"), F.lit(is_own).alias("is_own")
+        return source[name].select(*place, spelling.alias("spelling"), request_no.alias("request_no"))
+
+    def used_in(name: str) -> Column:
+        is_here = F.col("table_name") == name
+        n_uses, is_own = F.count_if(is_here).alias("n_uses"), F.bool_or(is_here & F.col("is_own")).alias("is_own")
+        return F.struct(F.lit(name).alias("table_name"), n_uses, is_own)
 
     uses = [
         *(found(name, kind, F.col(column), is_own=True) for name, (kind, column) in _OWN_IDS.items()),
@@ -83,16 +88,20 @@ def _spellings(source: Tables) -> DataFrame:
         found(ORDER_DETAILS.name, _PRODUCT, F.col("product_id")),
         found(REQUESTS, _PRODUCT, F.explode("basket.product_id")),
     ]
+    # Only numbers and flags are aggregated, since the least of a struct would have all uses sorted.
+    is_own, request_no = F.col("is_own"), F.col("request_no")
+    first_request = F.when(~F.bool_or(is_own & request_no.isNull()), F.min(F.when(is_own, request_no)))
+    claim = F.when(F.bool_or(is_own), F.struct(first_request.alias("request_no")))
     return (
         reduce(DataFrame.union, uses)
         .dropna(subset="spelling")
-        .groupBy("table_name", "id_kind", "spelling")
-        .agg(F.count("*").alias("n_uses"), F.min("claim").alias("claim"))
+        .groupBy("spelling", "id_kind")
+        .agg(F.array(*map(used_in, _USING_TABLES)).alias("uses"), claim.alias("claim"))
     )
 
 
 def _judged(spellings: DataFrame) -> DataFrame:
-    is_own = F.col("claim").isNotNull()
+    spellings, is_own = spellings.select("*", F.inline("uses")).where(F.col("n_uses") > 0), F.col("is_own")
     canonical = F.when(is_own | F.col("canonical.claim.request_no").isNull(), F.col("canonical.spelling"))
     outcome = first_label(
         {"orphan": canonical.isNull(), "kept": canonical == F.col("spelling"), "duplicate": is_own}, "respelled"
