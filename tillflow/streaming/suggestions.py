@@ -17,6 +17,8 @@ COMPANIONS = "product_companions"
 SUGGESTIONS = "order_suggestions"
 
 _REQUEST = ("request_no", "order_id", "basket")
+# A task adds up about this many pair counts, which bounds the candidates that it holds.
+_COUNTS_PER_TASK = 1 << 18
 
 
 def learn_companions(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> None:
@@ -37,9 +39,12 @@ def suggest(requests: DataFrame, companions: DataFrame, stage: Stage) -> DataFra
     """
     basket = F.sort_array(F.array_distinct(F.array_compact(F.col("basket.product_id"))))
     baskets = requests.select("request_no", "order_id", basket.alias("products"))
-    items = baskets.select("products").distinct().withColumn("product_id", F.explode("products"))
+    items = stage(baskets.select("products").distinct().withColumn("product_id", F.explode("products")))
+    listed = join_to_one(items, companions, "product_id")
+    n_counts = listed.agg(F.sum(F.size("companions"))).first()[0] or 0
     best = (
-        join_to_one(items, companions, "product_id")
+        # The number of tasks follows the work, since adaptive execution would merge baskets by their few bytes.
+        listed.repartition(n_counts // _COUNTS_PER_TASK + 1, "products")
         .select("products", F.inline("companions"))
         .where(~F.array_contains("products", F.col("candidate")))
         .groupBy("products", "candidate", "unit_price")
