@@ -86,3 +86,19 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     counts = [("en", ["a", "b"], a, 0), ("en", ["a"], left, 0), ("en", ["b"], right, 0)]
     table = spark.createDataFrame(counts, "lang string, words array<string>, n_occurrences long, n_lang_words long")
     assert score_phrases(table).first().score == 10**6 * a * a // (left * right) == 499_999
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark, monkeypatch):
+    keyed_blocks = phrase_counts._keyed_blocks
+
+    def in_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 6 << 20:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes")
+            yield from keyed_blocks([batch])
+
+    monkeypatch.setattr(phrase_counts, "_keyed_blocks", in_small_batches)
+    text = F.concat(F.lit("new york"), F.repeat(F.lit(" "), 100_000))
+    docs = spark.range(160, numPartitions=1).select(F.lit("en").alias("lang"), text.alias("text"))
+    counted = frequent_phrases(docs).select("words", "n_occurrences")
+    assert set(rows_of(counted)) == {(("new",), 160), (("york",), 160), (("new", "york"), 160)}

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import GOLDEN_GAMMA, grouped, list_sums, owners, scrambled
 from tillflow.llm.double_array import NO_WORD, PhraseTrie, distinct_rows
 from tillflow.llm.frames import Batches, in_groups, workspace
-from tillflow.llm.words import Words, block_slices, joined_bytes, split_words, string_hashes
+from tillflow.llm.words import BLOCK_BYTES, Words, block_slices, joined_bytes, split_words, string_hashes
 from tillflow.operators.joins import join_to_one
 from tillflow.scratch import Stage, materialize
+from tillflow.session import settings
 
 UNDETERMINED = "und"
 # No phrase reaches across one of these.
@@ -41,6 +42,8 @@ _WINDOWS_PER_SHARD = 1 << 21
 # A task gathers this many buckets before it sends their counts, and remembers as many candidates as proposed.
 _HELD_PER_TASK = 1 << 21
 _COUNTED = "keys array<bigint>, n_occurrences bigint"
+# Texts and shares reach Python a block or two at a time. Both sides hold a batch outside the heap, and keep its room.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES)}
 
 
 def frequent_phrases(
@@ -58,7 +61,7 @@ def frequent_phrases(
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2, and min_count at least 1")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), "text")
-    with workspace(docs.sparkSession) as stage:
+    with workspace(docs.sparkSession) as stage, settings(docs.sparkSession, _SMALL_BATCHES):
         vocabulary = stage(_word_counts(texts))
         totals = stage(vocabulary.groupBy("lang").agg(F.sum("n_occurrences").alias("n_lang_words")))
         n_words = totals.agg(F.sum("n_lang_words")).first()[0] or 0
