@@ -9,7 +9,7 @@ from tillflow.functions.labels import all_labels, first_label
 from tillflow.functions.numbers import or_zero, total
 from tillflow.functions.times import date_of
 from tillflow.operators.events import table_diff
-from tillflow.operators.joins import join_to_one
+from tillflow.operators.joins import join_to_one, with_true_size
 from tillflow.operators.merge import Cascade, apply_changes, apply_line_changes, last_changes, parent_deletes
 from tillflow.operators.pricing import with_order_totals
 from tillflow.operators.row_log import DELETE, INSERT, UPDATE
@@ -17,7 +17,7 @@ from tillflow.registry import job
 from tillflow.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS
 from tillflow.scratch import materialize
 from tillflow.sources.dataset import open_tables
-from tillflow.sources.dated_tables import replace_rows
+from tillflow.sources.dated_tables import replace_rows, with_file
 from tillflow.sources.warehouse import Transaction, output_warehouse
 
 DAILY_REVENUE = "daily_revenue"
@@ -96,17 +96,20 @@ def revenue_by_day(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _touched_orders(
-    lines: DataFrame, header_changes: DataFrame, line_changes: DataFrame, cascade: Cascade
-) -> DataFrame:
-    """The `order_id` of each order with a changed header or line, or with a line that loses its parent."""
-    orphaned = cascade.mark(lines.select(*ORDER_DETAILS.row_key)).where(F.col("cascaded_at").isNotNull())
-    return (
-        header_changes.select(F.col("id").alias("order_id"))
-        .union(line_changes.select("order_id"))
-        .union(orphaned.select("order_id"))
-        .distinct()
-    )
+def _touched_orders(header_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """The `order_id` of each order whose header or line the log changes."""
+    return header_changes.select(F.col("id").alias("order_id")).union(line_changes.select("order_id")).distinct()
+
+
+def _touched_lines(lines: DataFrame, orders: DataFrame, cascade: Cascade) -> DataFrame:
+    """The `lines` of `orders`, which include the deleted ones, and those that other orders lose with a product.
+
+    The remaining lines of those other orders add the same to the same day before and after, so they are left out.
+    """
+    products = with_true_size(cascade.of("product_id")).select("product_id", F.lit(True).alias("_loses_product"))
+    marked = join_to_one(lines.dropna(subset="order_id"), products, "product_id", "left")
+    marked = join_to_one(marked, orders.withColumn("_is_touched", F.lit(True)), "order_id", "left", keys_like=lines)
+    return marked.where(F.col("_is_touched") | F.col("_loses_product")).select(*lines.columns)
 
 
 def _moved_days(summary: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -135,15 +138,15 @@ def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
     are rewritten. The orders change in the same commit as the summary, so a second refresh finds no difference.
     """
     stored = changes.before
-    headers, lines = stored[ORDER_HEADERS.name], stored[ORDER_DETAILS.name]
+    headers, lines = with_file(stored[ORDER_HEADERS.name]), with_file(stored[ORDER_DETAILS.name])
     header_changes, line_changes, deletes = changes.stage_all(
         last_changes(log, ORDER_HEADERS), last_changes(log, ORDER_DETAILS), parent_deletes(log)
     )
     cascade = Cascade(deletes)
-    touched = changes.stage(_touched_orders(lines, header_changes, line_changes, cascade))
-    old_headers, old_lines = changes.stage_all(
-        headers.join(touched.toDF("id"), "id", "left_semi"), join_to_one(lines, touched, "order_id", "left_semi")
-    )
+    logged = changes.stage(_touched_orders(header_changes, line_changes))
+    old_lines = changes.stage(_touched_lines(lines, logged, cascade))
+    touched = logged.union(old_lines.select("order_id")).distinct()
+    old_headers = changes.stage(headers.join(touched.toDF("id"), "id", "left_semi"))
     new_headers = apply_changes(old_headers, header_changes, ORDER_HEADERS)
     new_lines = apply_line_changes(old_lines, line_changes, cascade)
     old, new = revenue_by_day(old_headers, old_lines), revenue_by_day(new_headers, new_lines)
@@ -152,8 +155,12 @@ def refresh_daily_revenue(changes: Transaction, log: DataFrame) -> DataFrame:
     days = moved.withColumnsRenamed({"new_orders": "n_orders", "new_revenue": "revenue"})
     replace_rows(changes, DAILY_REVENUE, days, _STORE_DAY, days.where(F.col("n_orders") > 0), period=None)
     line_upserts = changes.stage(cascade.line_upserts(old_lines, line_changes, "position"))
-    for table, upserts in ((ORDER_HEADERS, header_changes), (ORDER_DETAILS, line_upserts)):
-        replace_rows(changes, table.name, upserts, table.row_key, upserts.where(~F.col("is_deleted")), period=None)
+    for table, upserts, old_rows in (
+        (ORDER_HEADERS, header_changes, old_headers),
+        (ORDER_DETAILS, line_upserts, old_lines),
+    ):
+        present = upserts.where(~F.col("is_deleted"))
+        replace_rows(changes, table.name, upserts, table.row_key, present, period=None, among=old_rows)
     return moved
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.joins import has_hash_among, hot_key_hashes
 from tillflow.operators.keyed import new_rows
 from tillflow.operators.messages import COORDINATES, decode
 from tillflow.sources.dated_tables import DAY, append_rows, day_of, in_periods_of
@@ -30,7 +31,7 @@ def archive_messages(
     """
 
     def append(changes: Transaction, batch: DataFrame) -> None:
-        fresh = batch.dropDuplicates(list(COORDINATES))
+        fresh = _each_once(batch)
         if ARCHIVE in changes.before:
             fresh = new_rows(fresh, in_periods_of(changes.before, ARCHIVE, batch), COORDINATES)
         fresh = changes.stage(fresh)
@@ -42,6 +43,24 @@ def archive_messages(
     commit_batches(dated, warehouse, "archive", append, interval, checkpoint_dir=progress_dir)
 
 
+def _each_once(messages: DataFrame) -> DataFrame:
+    """One of the messages with the same topic, partition and offset.
+
+    Spark drops copies of text by sorting it. Before the shuffle that would be a whole scan split, which is many times
+    its size on disk and has few copies to drop, so it is left until after. Only the copies of a message that makes up
+    a large share of the batch are dropped first, as they would all go to one task.
+    """
+    key = list(COORDINATES)
+
+    def once_after_shuffle(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*key).dropDuplicates(key)
+
+    if not (hot := hot_key_hashes(messages, key)):
+        return once_after_shuffle(messages)
+    is_hot = has_hash_among(key, hot)
+    return once_after_shuffle(messages.where(~is_hot)).union(messages.where(is_hot).dropDuplicates(key))
+
+
 def archive_report(before: Snapshot, after: Snapshot, expired: DataFrame | None = None) -> DataFrame:
     """What the archive holds of each topic partition `after` a run, counted from its files.
 
